@@ -7,18 +7,23 @@ For ``n`` values with sum ``S`` and sum of squares ``Q``, the rule is therefore
     excess > 0  and  (n - 1) * excess ** 2 > k ** 2 * n * spread
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from loglantern.functions.arrays import bind
+
 # Wide enough for the squares of line counts in the trillions.
 WIDE_INTEGER = "decimal(38,0)"
 
+# Doubles hold every whole number below this exactly.
+_EXACT_DOUBLES = 2.0**53
+
+_LOW_BITS = 20
+
 
 def _squared(k: float) -> Fraction:
     if k < 0:
@@ -26,36 +31,77 @@ def _squared(k: float) -> Fraction:
     return Fraction(str(k)) ** 2
 
 
-def exceeds(size: Column, excess: Column, spread: Column, k: float) -> Column:
-    """The spike rule on whole numbers, without rounding. False for a single value."""
+def moments_of(value: Column, size: Column, total: Column, squares: Column) -> Column:
+    """The ``size``, ``excess`` and ``spread`` that the rule needs, as one struct."""
+    return F.struct(
+        size.alias("size"), (value * size - total).alias("excess"), (squares * size - total * total).alias("spread")
+    )
+
+
+def sample_stddev(moments: Column) -> Column:
+    """The sample standard deviation; null below two values."""
+    size = moments["size"]
+    return F.when(size > 1, F.sqrt(moments["spread"].cast("double") / size / (size - 1)))
+
+
+def exceeds(moments: Column, k: float) -> Column:
+    """The spike rule, as exact as the type of the moments. False for a single value."""
     k_squared = _squared(k)
-    wide_excess = excess.cast(WIDE_INTEGER)
-    height = wide_excess * wide_excess * (size - 1) * k_squared.denominator
-    threshold = spread.cast(WIDE_INTEGER) * size * k_squared.numerator
-    return (excess > 0) & (height > threshold)
+    size, excess = moments["size"], moments["excess"]
+    height = excess * excess * (size - 1) * k_squared.denominator
+    return (excess > 0) & (height > moments["spread"] * size * k_squared.numerator)
+
+
+def square_parts(count: Column) -> dict[str, Column]:
+    """The square of a count as three columns, from its high and low bits. Their sums cannot overflow."""
+    high, low = F.shiftright(count, _LOW_BITS), count % 2**_LOW_BITS
+    return {"_high": high * high, "_cross": 2 * high * low, "_low": low * low}
+
+
+def frame_sums(count: Column, frame: WindowSpec) -> Column:
+    """The sums of the counts and of their :func:`square_parts` over a window frame, as one struct."""
+    parts = [F.sum(name).over(frame).alias(name) for name in ("_high", "_cross", "_low")]
+    return F.struct(F.count(count).over(frame).alias("size"), F.sum(count).over(frame).alias("total"), *parts)
 
 
-def sample_stddev(size: Column, spread: Column) -> Column:
-    """The sample standard deviation of ``size`` values with the given spread; null below two values."""
-    return F.when(size > 1, F.sqrt(spread.cast("double") / size / (size - 1)))
+def _on_exact_moments(count: Column, sums: Column, result: Callable[[Column], Column], headroom: int = 1) -> Column:
+    """Work in doubles while they are exact, and in decimals, which are ten times slower, for enormous counts."""
+    size = sums["size"]
 
+    def squares(number_type: str) -> Column:
+        return (sums["_high"].cast(number_type) * 2**_LOW_BITS + sums["_cross"]) * 2**_LOW_BITS + sums["_low"]
 
-def frame_moments(value: Column, earlier: Sequence[Column], number_type: str = WIDE_INTEGER) -> Column:
-    """``struct<size, mean, excess, spread>`` of a value together with the earlier ones that are not null.
+    def moments(number_type: str) -> Column:
+        return moments_of(count.cast(number_type), size, sums["total"].cast(number_type), squares(number_type))
 
-    The sums run over distances from ``value``, so that large, close values lose no precision.
+    doubles_suffice = squares("double") * size * size * size * headroom < _EXACT_DOUBLES
+    return F.when(doubles_suffice, result(moments("double"))).otherwise(bind(moments(WIDE_INTEGER), result))
+
+
+def count_stddev(count: Column, sums: Column) -> Column:
+    """The sample standard deviation of the counts behind :func:`frame_sums`."""
+    return _on_exact_moments(count, sums, sample_stddev)
+
+
+def count_exceeds(count: Column, sums: Column, k: float) -> Column:
+    """The spike rule, without rounding, for a count and the :func:`frame_sums` of a frame that includes it."""
+    k_squared = _squared(k)
+    headroom = max(k_squared.numerator, k_squared.denominator)
+    return _on_exact_moments(count, sums, lambda moments: exceeds(moments, k), headroom)
+
+
+def measurement_moments(values: Column, scale: Column) -> Column:
+    """The moments, in floating point, for the first of an array of doubles, all multiplied by ``scale``.
+
+    They are taken over distances from the first value, so that large, close values lose no precision.
     """
-    size = reduce(add, (other.isNotNull().cast("int") for other in earlier), F.lit(1))
-    total = reduce(add, (F.coalesce(other, F.lit(0)) for other in earlier), value)
-    gaps = [F.coalesce(value - other, F.lit(0)) for other in earlier]
-    excess = reduce(add, gaps, F.lit(0)).cast(number_type)
-    squares = reduce(add, (gap.cast(number_type) * gap for gap in gaps), F.lit(0))
-    return F.struct(
-        size.alias("size"),
-        (total / size).alias("mean"),
-        excess.alias("excess"),
-        (squares * size - excess * excess).alias("spread"),
-    )
+    zero = F.lit(0.0)
+
+    def add(sums: Column, value: Column) -> Column:
+        distance = value * scale - values[0] * scale
+        return F.array(sums[0] + distance, sums[1] + distance * distance)
+
+    return F.aggregate(values, F.array(zero, zero), add, lambda sums: moments_of(zero, F.size(values), sums[0], sums[1]))
 
 
 def first_exceeds_exactly(values: Column, k: float) -> Column:

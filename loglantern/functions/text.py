@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglantern.functions.arrays import bind, index_range
+from loglantern.functions.arrays import bind
 
 # With (?U), \s is Unicode white space. A word character is a Unicode letter, a Unicode number or "_".
-_WORD = r"[\p{L}\p{N}_]"
-NON_WORD = r"[^\p{L}\p{N}_]+"
+_WORD = r"\p{L}\p{N}_"
+NON_WORD = rf"[^{_WORD}]+"
+
+# A pair is a word, ":" or "=", and a value that runs to the next white space or comma.
+_ANY_PAIR = rf"(?U)[{_WORD}]\s*+[:=]\s*+[^\s,]"
+
+# The text up to the next pair, or up to a separator that starts none. Running ahead to the separator and
+# stepping back to the key is faster than trying every word as a key, and stays linear on long dumps.
+_UP_TO_NEXT_PAIR = rf"(?U)(?>[^:=]+)\z|(?:[^:=]*[^:={_WORD}])?((?>[{_WORD}]+))\s*+[:=]\s*+([^\s,]+)|[^:=]*[:=]"
 
-# A pair is a word, ":" or "=", and a value that runs to the next white space or comma. Starting only at
-# the head of a word, and never backing up, keeps the search linear on long dumps.
-_PAIR = rf"(?<!{_WORD})({_WORD}++)\s*+[:=]\s*+([^\s,]++)"
-_ANY_PAIR = rf"(?U){_WORD}\s*+[:=]\s*+[^\s,]"
 _ALPHA_TOKEN = r"(?U)(?<!\S)\p{L}++(?!\S)"
 
 # Underscores, the step from "net2" to "Hub", and the end of an acronym as in "USB|Hub".
@@ -50,22 +53,26 @@ def has_pair(text: Column) -> Column:
 
 
 def pair_map(text: Column) -> Column:
-    """The ``key=value`` and ``key: value`` pairs as a map in key order; a repeated key keeps its last value.
+    """The ``key=value`` and ``key: value`` pairs as a map in key order; a repeated key keeps its last value."""
+    # One pass rewrites the text to "key value,key value,": neither part can hold a space or a comma.
+    listed = F.array_remove(_pieces(F.regexp_replace(text, _UP_TO_NEXT_PAIR, "$1 $2,"), ","), " ")
+    pairs = F.transform(listed, lambda item: _pair(F.substring_index(item, " ", 1), F.substring_index(item, " ", -1)))
+
+    def in_key_order(found: Column) -> Column:
+        keys_differ = F.size(F.array_distinct(found["key"])) == F.size(found)
+        return F.when(keys_differ, F.sort_array(found)).otherwise(_last_per_key(found))
+
+    return F.map_from_entries(bind(pairs, in_key_order))
 
-    One pass rewrites the text to "key value key value ...", which is safe because neither holds a space.
-    Sorting then puts the repeats of a key side by side, so that all but the last can be dropped.
-    """
-    alternating = _pieces(F.regexp_replace(text, rf"(?sU).*?(?:{_PAIR}|\z)", "$1 $2 "), " ")
 
-    def sorted_matches(items: Column) -> Column:
-        matches = F.transform(
-            index_range(F.shiftright(F.size(items), 1)),
-            lambda i: F.struct(items[2 * i].alias("key"), i.alias("order"), items[2 * i + 1].alias("value")),
-        )
-        return F.sort_array(matches)
+def _pair(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
 
-    def last_per_key(matches: Column) -> Column:
-        return F.filter(matches, lambda match, i: ~match["key"].eqNullSafe(F.get(matches, i + 1)["key"]))
 
-    winners = bind(bind(alternating, sorted_matches), last_per_key)
-    return F.map_from_entries(F.transform(winners, lambda match: F.struct(match["key"], match["value"])))
+def _last_per_key(pairs: Column) -> Column:
+    """Sorting puts the repeats of a key side by side, so that each needs only a look at its neighbour."""
+    numbered = F.transform(pairs, lambda pair, i: F.struct(pair["key"].alias("key"), i.alias("i"), pair.alias("pair")))
+    return bind(
+        F.sort_array(numbered),
+        lambda ordered: F.filter(ordered, lambda item, i: ~item["key"].eqNullSafe(F.get(ordered, i + 1)["key"])),
+    )["pair"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import utc_date
+from loglantern.operators.layout import use_all_cores
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import FIELDS, LOADED, triage_lines
 from loglantern.sources.store import Commit, TableStore
@@ -60,7 +61,7 @@ def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
     with store.commit() as commit:
         fresh = claim_new_uploads(commit, lines)
         accounts = (
-            load_lines(commit, fresh, year)
+            load_lines(commit, use_all_cores(fresh, "file_id"), year)
             .groupBy("file_id", "status")
             .agg(
                 F.count("*").alias("line_count"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.spike_rule import WIDE_INTEGER, exceeds, sample_stddev
+from loglantern.functions.spike_rule import WIDE_INTEGER, exceeds, moments_of, sample_stddev
 from loglantern.scratch import materialize
 
 
@@ -19,8 +19,8 @@ def _sums(size: Column, total: Column, squares: Column) -> Column:
     )
 
 
-def _spread(sums: Column) -> Column:
-    return sums["squares"] * sums["size"] - sums["total"] * sums["total"]
+def _moments(sums: Column, value: Column) -> Column:
+    return moments_of(value, sums["size"], sums["total"], sums["squares"])
 
 
 def _clipping_state(remaining: Column, basis: Column, passes: Column) -> Column:
@@ -49,18 +49,14 @@ def clipped_baseline(counts: DataFrame, key: str, k: float = 3) -> DataFrame:
 
     def step(state: Column, bar: Column) -> Column:
         value, remaining, basis, passes = bar["value"], state["remaining"], state["basis"], state["passes"]
-
-        def above(sums: Column) -> Column:
-            return exceeds(sums["size"], value * sums["size"] - sums["total"], _spread(sums), k)
-
         without_bar = _sums(
             remaining["size"] - bar["repeats"],
             remaining["total"] - value * bar["repeats"],
             remaining["squares"] - value * value * bar["repeats"],
         )
         return (
-            F.when((passes > 0) & above(basis), _clipping_state(without_bar, basis, passes))
-            .when(above(remaining), _clipping_state(without_bar, remaining, passes + 1))
+            F.when((passes > 0) & exceeds(_moments(basis, value), k), _clipping_state(without_bar, basis, passes))
+            .when(exceeds(_moments(remaining, value), k), _clipping_state(without_bar, remaining, passes + 1))
             .otherwise(state)
         )
 
@@ -73,7 +69,7 @@ def clipped_baseline(counts: DataFrame, key: str, k: float = 3) -> DataFrame:
         (whole["size"] - left["size"]).alias("removed"),
         F.col("end")["passes"].alias("passes"),
         (left["total"].cast("double") / left["size"]).alias("baseline_mean"),
-        sample_stddev(left["size"], _spread(left)).alias("baseline_stddev"),
+        sample_stddev(_moments(left, F.lit(0))).alias("baseline_stddev"),
     )
 
 

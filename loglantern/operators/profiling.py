@@ -116,7 +116,7 @@ def fatal_line_context(records: DataFrame, before: int = 5, lines_per_block: int
         before,
         by=["file_id"],
         order_by=[F.desc("line_no"), F.desc("line_id")],
-        blocks=[F.floor(F.col("line_no") / lines_per_block)],
+        block=F.floor(F.col("line_no") / lines_per_block),
     )
     fatal_ids = F.concat(F.array("_fatal_id"), F.col("history"))
     return (

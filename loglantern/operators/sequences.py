@@ -6,56 +6,67 @@ whole table. These operators give the same answers from bounded blocks of neighb
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglantern.functions.arrays import constant_array
 from loglantern.scratch import materialize
 
 
-def with_history(
+def with_trailing_window(
     df: DataFrame,
-    value: str,
-    depth: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    reach: int,
     *,
     order_by: Sequence[str | Column],
     by: Sequence[str] = (),
-    blocks: Sequence[Column] = (),
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add ``history``: the ``value`` of the ``depth`` previous rows, nearest first, null where there is none.
+    """Add window columns that look at most ``reach`` rows back, such as lags and rolling sums.
 
-    Each combination of ``by`` is one sequence, and ``order_by`` must order it without ties. ``blocks``
-    lists ways to cut a sequence into runs of consecutive rows, finest first, such as the minute and the day
-    of a timestamp. Blocks may be of any size, and gaps between them do no harm.
+    ``columns`` is given an ordered window and returns the columns by name. Each combination of ``by`` is one
+    sequence, and ``order_by`` must order it without ties. ``block`` cuts a sequence into runs of consecutive
+    rows, as the hour of a timestamp does. Blocks may be of any size, and gaps between them do no harm. Leave
+    it out only for sequences that are known to be short.
 
-    Only the first ``depth`` rows of a block look outside it, and only its last ``depth`` rows are looked
-    at from outside. These edge rows form a much shorter sequence, which is solved in the same way with the
-    next coarser blocks. Both branches read one shuffle, so ``df`` is computed once.
+    Only the first ``reach`` rows of a block look outside it, and only its last ``reach`` rows are looked at
+    from outside. A second window over just these edge rows corrects the first ones. Both windows read the
+    same shuffle, so ``df`` is computed once, provided that the window functions take plain columns.
     """
-    if depth < 1:
-        raise ValueError(f"depth must be at least 1, got {depth}")
-
-    def history(window) -> Column:
-        return F.array(*[F.lag(value, back).over(window) for back in range(1, depth + 1)])
-
-    if not blocks:
-        return df.withColumn("history", history(Window.partitionBy(*by).orderBy(*order_by)))
+    in_sequence = Window.partitionBy(*by).orderBy(*order_by)
+    if block is None:
+        return df.withColumns(columns(in_sequence))
 
-    block, *coarser = blocks
     in_block = Window.partitionBy(*by, block).orderBy(*order_by)
-    is_head = f"_is_head_{len(blocks)}"
+    is_head, is_tail = F.col("_is_head"), F.col("_is_tail")
     marked = df.withColumns(
         {
-            "history": history(in_block),
-            is_head: F.lag(F.lit(False), depth, True).over(in_block),
-            "_is_tail": F.lead(F.lit(False), depth, True).over(in_block),
+            **columns(in_block),
+            "_is_head": F.lag(F.lit(False), reach, True).over(in_block),
+            "_is_tail": F.lead(F.lit(False), reach, True).over(in_block),
         }
     )
-    edges = marked.where(F.col(is_head) | F.col("_is_tail")).drop("history", "_is_tail")
-    heads = with_history(edges, value, depth, order_by=order_by, by=by, blocks=coarser).where(F.col(is_head))
-    return marked.where(~F.col(is_head)).drop("_is_tail").unionByName(heads).drop(is_head)
+    heads = marked.where(is_head | is_tail).withColumns(columns(in_sequence)).where(is_head)
+    return marked.where(~is_head).unionByName(heads).drop("_is_head", "_is_tail")
+
+
+def with_history(
+    df: DataFrame,
+    value: str,
+    depth: int,
+    *,
+    order_by: Sequence[str | Column],
+    by: Sequence[str] = (),
+    block: Column | None = None,
+) -> DataFrame:
+    """Add ``history``: the ``value`` of the ``depth`` previous rows, nearest first, null where there is none."""
+
+    def history(window: WindowSpec) -> dict[str, Column]:
+        return {"history": F.array(*[F.lag(value, back).over(window) for back in range(1, depth + 1)])}
+
+    return with_trailing_window(df, history, depth, order_by=order_by, by=by, block=block)
 
 
 def with_range_blocks(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:

@@ -4,20 +4,20 @@ A series has the columns ``datetime`` and ``line_count``. With ``by=()`` all row
 time and then by level; otherwise each combination of ``by`` is a series of its own. Gaps are not filled
 unless asked for. A row's *frame* is the row itself and those just before it, ``rows`` in all.
 
-``blocks`` gives the spans, in seconds, into which a series is cut so that no task holds all of it (see
-:func:`loglantern.operators.sequences.with_history`). They affect speed only, never the result.
+A series is cut into blocks of ``block_seconds`` so that no task holds all of it (see
+:func:`loglantern.operators.sequences.with_trailing_window`). That affects speed only, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from loglantern.functions.spike_rule import exceeds, frame_moments, sample_stddev
+from loglantern.functions.spike_rule import count_exceeds, count_stddev, frame_sums, square_parts
 from loglantern.functions.times import DAY, HOUR, MINUTE, bucket_number, bucket_start
-from loglantern.operators.sequences import with_history
+from loglantern.operators.sequences import with_trailing_window
 from loglantern.scratch import materialize
 
 FRAME_ROWS = 6
@@ -25,8 +25,8 @@ SPIKE_DEVIATIONS = 0.5
 LAGS = (1, 5)
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
-# However many lines are logged, five minutes hold at most 300,000 millisecond counts per level.
-MILLISECOND_BLOCKS = (5 * MINUTE, DAY)
+# However many lines are logged, half an hour holds at most 1.8 million millisecond counts per level.
+BLOCK_SECONDS = 30 * MINUTE
 
 
 def counts_by_timestamp(records: DataFrame, keys: Sequence[str] = ("level",)) -> DataFrame:
@@ -74,33 +74,53 @@ def fill_gaps(counts: DataFrame, seconds: int) -> DataFrame:
     return add_up_counts(counts.unionByName(zeros))
 
 
-def with_count_history(
-    counts: DataFrame, depth: int, by: Sequence[str] = (), blocks: Sequence[int] = MILLISECOND_BLOCKS
+def _over_series(
+    counts: DataFrame,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    reach: int,
+    by: Sequence[str],
+    block_seconds: int | None = BLOCK_SECONDS,
 ) -> DataFrame:
-    """Add ``history``: the ``line_count`` of the ``depth`` previous rows of the series, nearest first."""
     ties = ["level"] if "level" in counts.columns and "level" not in by else []
-    spans = [bucket_number(F.col("datetime"), seconds) for seconds in blocks]
-    return with_history(counts, "line_count", depth, order_by=["datetime", *ties], by=by, blocks=spans)
-
+    block = bucket_number(F.col("datetime"), block_seconds) if block_seconds else None
+    return with_trailing_window(counts, columns, reach, order_by=["datetime", *ties], by=by, block=block)
 
-def count_frame(rows: int) -> Column:
-    """The moments of a frame of ``rows`` counts, from ``line_count`` and a ``history`` that is deep enough."""
-    return frame_moments(F.col("line_count"), [F.col("history")[back] for back in range(rows - 1)])
 
-
-def _lag_columns(offsets: Sequence[int]) -> dict[str, Column]:
+def _lags(window: WindowSpec, offsets: Sequence[int]) -> dict[str, Column]:
     return {
-        "prev_count" if back == 1 else f"prev_{back}_count": F.col("history")[back - 1] for back in offsets
+        "prev_count" if back == 1 else f"prev_{back}_count": F.lag("line_count", back).over(window)
+        for back in offsets
     }
 
 
+def with_frame_sums(
+    counts: DataFrame,
+    frames: Mapping[str, int],
+    by: Sequence[str] = (),
+    offsets: Sequence[int] = (),
+    block_seconds: int | None = BLOCK_SECONDS,
+) -> DataFrame:
+    """Add the exact sums over frames of several lengths, each under its name in ``frames``, and any lags."""
+    if min(frames.values()) < 1:
+        raise ValueError("A frame holds at least the row itself")
+    count = F.col("line_count")
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        sums = {name: frame_sums(count, window.rowsBetween(1 - rows, 0)) for name, rows in frames.items()}
+        return {**_lags(window, offsets), **sums}
+
+    parts = square_parts(count)
+    reach = max([max(frames.values()) - 1, *offsets])
+    return _over_series(counts.withColumns(parts), columns, reach, by, block_seconds).drop(*parts)
+
+
 def flag_anomalies(
     counts: DataFrame,
     k: float = SPIKE_DEVIATIONS,
     rows: int = FRAME_ROWS,
     by: Sequence[str] = (),
     offsets: Sequence[int] = LAGS,
-    blocks: Sequence[int] = MILLISECOND_BLOCKS,
+    block_seconds: int | None = BLOCK_SECONDS,
 ) -> DataFrame:
     """Add the lags, ``rolling_mean``, ``rolling_stddev`` and ``anomaly`` in a single pass over the series.
 
@@ -108,33 +128,33 @@ def flag_anomalies(
     deviations, null in a series' first row, and otherwise 0. The frame includes the row itself, so no
     count can stand more than ``(rows - 1) / sqrt(rows)`` deviations above it.
     """
-    framed = with_count_history(counts, max([rows - 1, *offsets]), by, blocks).withColumn(
-        "_frame", count_frame(rows)
-    )
-    size, mean, excess, spread = (F.col("_frame")[name] for name in ("size", "mean", "excess", "spread"))
-    return framed.withColumns(
-        {
-            **_lag_columns(offsets),
-            "rolling_mean": mean,
-            "rolling_stddev": sample_stddev(size, spread),
-            "anomaly": F.when(size > 1, exceeds(size, excess, spread, k).cast("int")),
-        }
-    ).drop("history", "_frame")
+    count, sums = F.col("line_count"), F.col("_sums")
+    statistics = {
+        "rolling_mean": sums["total"] / sums["size"],
+        "rolling_stddev": count_stddev(count, sums),
+        "anomaly": F.when(sums["size"] > 1, count_exceeds(count, sums, k).cast("int")),
+    }
+    return with_frame_sums(counts, {"_sums": rows}, by, offsets, block_seconds).withColumns(statistics).drop("_sums")
 
 
 def lag_counts(counts: DataFrame, offsets: Sequence[int] = LAGS, by: Sequence[str] = ()) -> DataFrame:
     """Add the count that many rows back, as ``prev_count`` and ``prev_<n>_count``; null where there is none."""
-    return with_count_history(counts, max(offsets), by).withColumns(_lag_columns(offsets)).drop("history")
+    return _over_series(counts, lambda window: _lags(window, offsets), max(offsets), by)
 
 
 def rolling_mean(counts: DataFrame, rows: int = FRAME_ROWS, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rolling_mean``, the mean count of each row's frame."""
-    return flag_anomalies(counts, rows=rows, by=by, offsets=()).select(*counts.columns, "rolling_mean")
+
+    def mean(window: WindowSpec) -> dict[str, Column]:
+        return {"rolling_mean": F.avg("line_count").over(window.rowsBetween(1 - rows, 0))}
+
+    return _over_series(counts, mean, rows - 1, by)
 
 
 def rolling_stddev(counts: DataFrame, rows: int = FRAME_ROWS, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rolling_stddev``, the sample standard deviation of each row's frame; null for a single row."""
-    return flag_anomalies(counts, rows=rows, by=by, offsets=()).select(*counts.columns, "rolling_stddev")
+    stddev = count_stddev(F.col("line_count"), F.col("_sums"))
+    return with_frame_sums(counts, {"_sums": rows}, by).withColumn("rolling_stddev", stddev).drop("_sums")
 
 
 def only_spikes(flagged: DataFrame) -> DataFrame:

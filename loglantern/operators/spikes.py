@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.spike_rule import exceeds, first_exceeds_exactly, frame_moments, sample_stddev
+from loglantern.functions.spike_rule import count_exceeds, first_exceeds_exactly, measurement_moments, sample_stddev
 from loglantern.functions.times import DAY, HOUR, MINUTE
 from loglantern.operators.attributes import with_measurement
 from loglantern.operators.layout import with_column_once
@@ -21,11 +21,10 @@ from loglantern.operators.series import (
     FRAME_ROWS,
     SPIKE_DEVIATIONS,
     add_up_counts,
-    count_frame,
     counts_by_time_bucket,
     flag_anomalies,
     only_spikes,
-    with_count_history,
+    with_frame_sums,
 )
 from loglantern.scratch import materialize
 
@@ -38,12 +37,13 @@ _HUGE, _TINY, _RESCALE = 1e120, 1e-120, 2.0**600
 
 def flag_level_buckets(counts: DataFrame, by: Sequence[str] = ("level",)) -> DataFrame:
     """Flag minute or hour counts of levels. There are few such series, so each is cut into days."""
-    return flag_anomalies(counts, by=by, offsets=(), blocks=[DAY])
+    return flag_anomalies(counts, by=by, offsets=(), block_seconds=DAY)
 
 
 def flag_minutes(records: DataFrame, key: str) -> DataFrame:
     """Count the records of each ``key`` per minute and flag each key against its own history."""
-    return flag_anomalies(counts_by_time_bucket(records, MINUTE, [key]), by=[key], offsets=(), blocks=())
+    counts = counts_by_time_bucket(records, MINUTE, [key])
+    return flag_anomalies(counts, by=[key], offsets=(), block_seconds=None)
 
 
 def device_error_spikes(records: DataFrame) -> DataFrame:
@@ -96,21 +96,22 @@ def spike_top_components(records: DataFrame, seconds: int = HOUR, n: int = 3) ->
 
 def threshold_sweep(counts: DataFrame, frames: Sequence[int], ks: Sequence[float]) -> DataFrame:
     """Count the spikes that each frame length and ``k`` would find, all from one pass over the series."""
-    framed = with_count_history(counts, max(frames) - 1)
-    for rows in frames:
-        framed = with_column_once(framed, f"frame_{rows}", count_frame(rows))
-
-    def outcome(rows: int, k: float):
-        frame = F.col(f"frame_{rows}")
-        return F.struct(
-            F.lit(rows).alias("frame_rows"),
-            F.lit(float(k)).alias("k"),
-            F.count(F.col("history")[0]).alias("scored_rows"),
-            F.count(F.when(exceeds(frame["size"], frame["excess"], frame["spread"], k), 1)).alias("spikes"),
-        )
-
-    outcomes = F.array(*[outcome(rows, k) for rows in frames for k in ks])
-    return framed.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    count = F.col("line_count")
+    names = {f"_sums_{rows}": rows for rows in frames}
+    lengths = [F.struct(F.lit(rows).alias("frame_rows"), F.col(name).alias("sums")) for name, rows in names.items()]
+    framed = with_frame_sums(counts, names).select(count, F.inline(F.array(*lengths))).where(F.col("sums.size") > 1)
+    flags = {f"spike_{at}": count_exceeds(count, F.col("sums"), k) for at, k in enumerate(ks)}
+    outcomes = [F.struct(F.lit(float(k)).alias("k"), F.count_if(flag).alias("spikes")) for flag, k in zip(flags, ks)]
+    # One blank row per frame length makes every setting appear, even for a series too short to score.
+    blanks = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias("frame_rows"))
+    return (
+        framed.withColumns(flags)
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("frame_rows")
+        .agg(F.count(count).alias("scored_rows"), F.array(*outcomes).alias("outcomes"))
+        .select("frame_rows", "scored_rows", F.inline("outcomes"))
+        .select("frame_rows", "k", "scored_rows", "spikes")
+    )
 
 
 def measurement_spikes(
@@ -124,29 +125,25 @@ def measurement_spikes(
     order = ["datetime", "line_id"]
     readings = materialize(with_measurement(records, key).select("component", *order, "measurement"), "readings")
     blocked = with_range_blocks(readings, ["component", *order])
-    series = with_history(
-        blocked, "measurement", rows - 1, order_by=order, by=["component"], blocks=[F.col("block")]
+    series = with_history(blocked, "measurement", rows - 1, order_by=order, by=["component"], block=F.col("block"))
+
+    value, values, scale, moments = map(F.col, ("measurement", "_values", "_scale", "_moments"))
+    magnitude = F.greatest(F.array_max(values), -F.array_min(values))
+    rising = (
+        series.where(value > F.array_min("history"))
+        .withColumn("_values", F.array_compact(F.array_prepend("history", value)))
+        .withColumn("_scale", F.when(magnitude > _HUGE, 1 / _RESCALE).when(magnitude < _TINY, _RESCALE).otherwise(1.0))
     )
-
-    value, earlier = F.col("measurement"), [F.col("history")[back] for back in range(rows - 1)]
-    magnitude, scale, frame = F.col("_magnitude"), F.col("_scale"), F.col("_frame")
-    rising = series.where(value > F.array_min("history"))
-    sized = with_column_once(rising, "_magnitude", F.greatest(*map(F.abs, [value, *earlier]))).withColumn(
-        "_scale", F.when(magnitude > _HUGE, 1 / _RESCALE).when(magnitude < _TINY, _RESCALE).otherwise(1.0)
-    )
-    framed = with_column_once(
-        sized, "_frame", frame_moments(value * scale, [other * scale for other in earlier], "double")
-    )
-
-    stddev = sample_stddev(frame["size"], frame["spread"])
-    margin = (frame["excess"] / frame["size"] - k * stddev) / (magnitude * scale)
-    close_call = F.when(margin <= _CLOSE_CALL, F.array_compact(F.array(value, *earlier)))
+    stddev = sample_stddev(moments)
+    margin = (moments["excess"] / moments["size"] - k * stddev) / (magnitude * scale)
+    close_call = F.when(margin <= _CLOSE_CALL, values)
     return (
-        framed.where(margin >= -_CLOSE_CALL)
+        with_column_once(rising, "_moments", measurement_moments(values, scale))
+        .where(margin >= -_CLOSE_CALL)
         .where((margin > _CLOSE_CALL) | first_exceeds_exactly(close_call, k))
         .select(
             *readings.columns,
-            (frame["mean"] / scale).alias("rolling_mean"),
+            ((value * scale * moments["size"] - moments["excess"]) / moments["size"] / scale).alias("rolling_mean"),
             (stddev / scale).alias("rolling_stddev"),
         )
     )

@@ -22,10 +22,12 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session that shows times in UTC and serves no web page.
 
+    It also skips recording the Python call site of every expression, which makes large plans slow to build.
     No result depends on these settings, so the library works as well in a session started elsewhere.
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -75,6 +75,10 @@ class Commit:
         self.store = store
         self.state = state
 
+    def mark(self, name: str) -> int | None:
+        """A progress mark as it will stand after this commit."""
+        return self.state["marks"].get(name)
+
     def set_mark(self, name: str, value: int) -> None:
         """Record progress together with the changes."""
         self.state["marks"][name] = value
@@ -101,10 +105,10 @@ class Commit:
             added[name] = self._read(folders.values(), schema)
         return added
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as they were written."""
         self.state["tables"].pop(table, None)
-        self.append(table, rows)
+        return self.append(table, rows)
 
     def upsert(
         self, table: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], partition: Column

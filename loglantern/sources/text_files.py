@@ -12,6 +12,9 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
 LINES_PER_FILE = 1_000_000
 
+# Files are spread over this many parent folders, so that reading lists them with a task per parent, not per file.
+_SHARDS = 64
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several as a list; none at all is an error rather than an empty table."""
@@ -46,7 +49,7 @@ def write_text_files(
 ) -> None:
     """Write ``raw_line`` to one text file per value of the integer ``key``, in ``line_no`` order.
 
-    Each file lies in a folder ``file=<key>``. A long one rolls over into ``file=<key>.1`` and so on, as a
+    Each file lies in a folder ``shard=<n>/file=<key>``. A long one rolls over into ``file=<key>.1`` and so on, as a
     rotated log does, so that many tasks can write it. A null line is written as an empty one, and a line
     break inside a line as a space. ``header``, if given, opens every file.
     """
@@ -59,12 +62,12 @@ def write_text_files(
     if header is not None:
         headers = rows.select("file").distinct().withColumn("text", F.lit(header))
         rows = rows.unionByName(headers, allowMissingColumns=True)
-    ordered = rows.repartition("file").sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-    ordered.drop("line_no").write.partitionBy("file").text(path)
+    sharded = rows.repartition("file").withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
+    ordered = sharded.sortWithinPartitions("shard", "file", F.asc_nulls_first("line_no"))
+    ordered.drop("line_no").write.partitionBy("shard", "file").text(path)
 
 
 def written_key(file_path: Column) -> Column:
     """The key under which :func:`write_text_files` wrote the file at ``file_path``."""
-    return F.substring_index(F.substring_index(F.substring_index(file_path, "/file=", -1), "/", 1), ".", 1).cast(
-        "bigint"
-    )
+    folder = F.substring_index(F.substring_index(file_path, "/file=", -1), "/", 1)
+    return F.substring_index(folder, ".", 1).cast("bigint")

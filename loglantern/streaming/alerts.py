@@ -14,9 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglantern.functions.times import MINUTE
 from loglantern.operators.parsing import timed_records
 from loglantern.operators.sequences import top_per_group
-from loglantern.operators.series import FRAME_ROWS, only_spikes
-from loglantern.operators.spikes import flag_level_buckets
-from loglantern.scratch import cached
+from loglantern.operators.series import FRAME_ROWS, flag_anomalies, only_spikes
 from loglantern.sources.store import Commit, TableStore
 from loglantern.streaming.feed import write_to_store
 
@@ -25,6 +23,9 @@ ALERTS = "alerts"
 # The minutes that are still open, and for each level the last settled ones, which are its baseline.
 RECENT_MINUTES = "recent_minutes"
 
+# The counts that the last micro-batch changed. Writing them down runs the stateful part of the plan only once.
+LAST_UPDATE = "last_update"
+
 CLOCK_TOLERANCE = 10 * MINUTE
 
 _SETTLING_TIME = 2 * CLOCK_TOLERANCE + MINUTE
@@ -60,19 +61,22 @@ def _settle(commit: Commit, running_counts: DataFrame, settling_time: int) -> No
     """Take in newer counts, and test the minutes that now lie ``settling_time`` or more behind the newest."""
     store = commit.store
     second = F.unix_seconds("datetime")
-    settled_until = store.mark(_SETTLED_UNTIL)
-    is_untested = F.lit(True) if settled_until is None else second > settled_until
+    settled_before = store.mark(_SETTLED_UNTIL)
+    is_untested = F.lit(True) if settled_before is None else second > settled_before
+
+    counts = commit.replace(LAST_UPDATE, running_counts.where(is_untested))
+    newest = counts.agg(F.max(second)).first()[0]
+    if newest is None and RECENT_MINUTES in store:
+        return
+    if newest is not None and (settled_before is None or newest - settling_time > settled_before):
+        commit.set_mark(_SETTLED_UNTIL, newest - settling_time)
+    is_settled = second <= F.lit(commit.mark(_SETTLED_UNTIL))
 
-    counts = running_counts.where(is_untested)
     if RECENT_MINUTES in store:
-        counts = store.read(RECENT_MINUTES).unionByName(counts)
-    with cached(counts.groupBy("datetime", "level").agg(F.max("line_count").alias("line_count"))) as minutes:
-        newest = minutes.agg(F.max(second)).first()[0]
-        if newest is not None and (settled_until is None or newest - settling_time > settled_until):
-            settled_until = newest - settling_time
-            commit.set_mark(_SETTLED_UNTIL, settled_until)
-        is_settled = second <= F.lit(settled_until)
-        settled = minutes.where(is_settled)
-        commit.append(ALERTS, only_spikes(flag_level_buckets(settled)).where(is_untested).drop("anomaly"))
-        baseline = top_per_group(settled, ["level"], [F.desc("datetime")], FRAME_ROWS - 1).drop("position")
-        commit.replace(RECENT_MINUTES, baseline.unionByName(minutes.where(~is_settled)))
+        counts = counts.unionByName(store.read(RECENT_MINUTES))
+    minutes = counts.groupBy("datetime", "level").agg(F.max("line_count").alias("line_count"))
+    settled = minutes.where(is_settled)
+    flagged = flag_anomalies(settled, by=["level"], offsets=(), block_seconds=None)
+    commit.append(ALERTS, only_spikes(flagged).where(is_untested).drop("anomaly"))
+    baseline = top_per_group(settled, ["level"], [F.desc("datetime")], FRAME_ROWS - 1).drop("position")
+    commit.replace(RECENT_MINUTES, baseline.unionByName(minutes.where(~is_settled)))
