@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.times import HOUR, utc_date
 from loglantern.jobs.ingest import claim_new_uploads
-from loglantern.operators.layout import use_all_cores
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import timed_records
 from loglantern.operators.series import add_up_counts, counts_by_time_bucket
 from loglantern.operators.spikes import flag_level_buckets
-from loglantern.scratch import materialize, scratch_path
-from loglantern.sources.filesystem import Folder
+from loglantern.scratch import materialize
+from loglantern.sources.backlog import assign_batches, write_batches
 from loglantern.sources.store import Commit, TableStore
 
 CURRENT_LINES = "current_lines"
@@ -21,27 +20,10 @@ FILE_DAYS = "file_days"
 HOURLY_SPIKES = "hourly_spikes"
 
 
-def assign_batches(uploads: DataFrame, batches: int) -> DataFrame:
-    """Add ``batch``, from 0, which cuts the uploads by ``uploaded_at`` into parts of about equal size."""
-    arrival = F.unix_micros("uploaded_at")
-    shares = [part / batches for part in range(1, batches + 1)]
-    cuts = (uploads.agg(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]
-    return uploads.withColumn("batch", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
-
-
 def split_by_arrival(lines: DataFrame, uploads: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a backlog into ``batches`` of whole uploads, oldest first, plus one for any uploads that are not listed.
-
-    The lines are written out by batch in one pass, so that reading a batch touches no other.
-    """
-    spark = lines.sparkSession
-    batch_of_upload = Lookup(assign_batches(uploads, batches).select("file_id", "batch"), ("file_id",))
-    placed = batch_of_upload.attach(lines).fillna({"batch": batches})
-    path = scratch_path(spark, "batches")
-    placed.write.partitionBy("batch").parquet(path)
-    has_unlisted = f"batch={batches}" in Folder(spark, path).names()
-    backlog = spark.read.schema(placed.schema).parquet(path)
-    return [backlog.where(F.col("batch") == batch).drop("batch") for batch in range(batches + has_unlisted)]
+    """Cut a backlog into ``batches`` of whole uploads, oldest first, plus one for any uploads that are not listed."""
+    listed = assign_batches(uploads, "uploaded_at", batches).select("file_id", "batch")
+    return write_batches(Lookup(listed, ("file_id",)).attach(lines).fillna({"batch": batches}), batches)
 
 
 def refresh_hourly_spikes(store: TableStore, lines: DataFrame, year: int) -> None:
@@ -52,7 +34,7 @@ def refresh_hourly_spikes(store: TableStore, lines: DataFrame, year: int) -> Non
     the list of loaded uploads are committed together, so no upload is counted twice.
     """
     with store.commit() as commit:
-        fresh = claim_new_uploads(commit, use_all_cores(lines, "line_id"))
+        fresh = claim_new_uploads(commit, lines)
         counts = counts_by_time_bucket(timed_records(fresh, year), HOUR)
         if HOURLY_SPIKES in store:
             counts = add_up_counts(counts.unionByName(store.read(HOURLY_SPIKES).drop("anomaly")))
@@ -67,7 +49,7 @@ def merge_uploads(store: TableStore, lines: DataFrame, uploads: DataFrame) -> No
     """
     with store.commit() as commit:
         versions = uploads.select("file_id", "file_path", "uploaded_at")
-        placed = materialize(versions.join(_file_days(commit, versions), "file_path"), "uploads")
+        placed = materialize(Lookup(_file_days(commit, versions), ("file_path",)).attach(versions), "uploads")
         changes = Lookup(placed, ("file_id",)).attach(lines.select("file_id", "line_no", "raw_line"), "inner")
         commit.upsert(CURRENT_LINES, changes, _latest_version, F.col("first_seen"))
 

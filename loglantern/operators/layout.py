@@ -16,6 +16,9 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores. Large inputs are left as they are."""
+    """Spread a scan that would leave half of the cores idle. Large inputs are left as they are.
+
+    Pass a plain scan: counting the partitions of a plan that shuffles would run its shuffles.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs import ingest, uploads
 from loglantern.operators import csv_lines
+from loglantern.operators.layout import use_all_cores
 from loglantern.plans import inputs
 from loglantern.plans.definitions import RECORDS, STATUS, boolean_of, counts_per, flags_of, number_of
 from loglantern.scratch import scratch_path
+from loglantern.sources.backlog import assign_batches
 from loglantern.sources.csv_files import read_csv_strictly
 from loglantern.sources.tables import read_table
 from loglantern.sources.text_files import read_log_text, write_text_files, written_key
@@ -85,7 +87,8 @@ FROM headers LEFT JOIN filled_cells USING (sheet_id, position) GROUP BY sheet_id
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw lines into a record table stored by day, quarantine the rest, and account for each upload."""
     store = inputs.new_store(spark, "ingest")
-    ingest.ingest_uploads(store, read_table(spark, data_dir, "log_lines"), inputs.LOG_YEAR)
+    lines = use_all_cores(read_table(spark, data_dir, "log_lines"), "file_id")
+    ingest.ingest_uploads(store, lines, inputs.LOG_YEAR)
     return store.read(ingest.ACCOUNTS)
 
 
@@ -99,7 +102,7 @@ def merge_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the uploads into one current copy of each log file, so that a file sent again counts once."""
     batches = 2
     lines = read_table(spark, data_dir, "log_lines")
-    listed = uploads.assign_batches(read_table(spark, data_dir, "log_files"), batches)
+    listed = assign_batches(read_table(spark, data_dir, "log_files"), "uploaded_at", batches)
     store = inputs.new_store(spark, "current-files")
     for batch in range(batches):
         uploads.merge_uploads(store, lines, listed.where(F.col("batch") == batch))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglantern.jobs.anomaly_detection import backtest_spike_forest, detect_anomalies, fit_spike_forest
 from loglantern.jobs.level_classification import classify_levels
 from loglantern.jobs.report import log_report
-from loglantern.jobs.scoring import label_message_csv, label_new_data
+from loglantern.jobs.scoring import label_message_csv, score_feature_csv
 from loglantern.ml import explain, selection
 from loglantern.ml.level_features import MessageEncoder
 from loglantern.ml.level_model import fit_level_model, fit_level_pipeline, probability_of, split_examples
@@ -17,7 +17,7 @@ from loglantern.ml.storage import load_level_model, save_model
 from loglantern.operators.layout import use_all_cores
 from loglantern.operators.parsing import LEVELS, filter_levels
 from loglantern.plans import inputs
-from loglantern.scratch import materialize, scratch_path
+from loglantern.scratch import scratch_path
 from loglantern.sources.csv_files import read_csv_strictly, write_csv
 from loglantern.sources.tables import read_stop_words, read_table
 from loglantern.sources.text_files import written_key
@@ -68,13 +68,13 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on the labelled rows of the feature sheets, save it, and label the other rows with it."""
     features = ["col1"]
-    rows = read_csv_strictly(spark, inputs.export_sheets(spark, data_dir), inputs.SHEET_SCHEMA)
-    usable = rows.where("well_formed").dropna(subset=features)
-    usable = materialize(usable.select(written_key(F.col("file_path")).alias("sheet_id"), *features, "level"), "rows")
+    sheets = inputs.export_sheets(spark, data_dir)
+    labelled = filter_levels(read_csv_strictly(spark, sheets, inputs.SHEET_SCHEMA).where("well_formed"))
     model_path = scratch_path(spark, "numeric-model")
-    save_model(spark, fit_numeric_model(filter_levels(usable), features), model_path)
-    scored = label_new_data(model_path, usable.where(F.col("level").isNull()), features)
-    return scored.select("sheet_id", *features, "predicted", "confidence")
+    save_model(spark, fit_numeric_model(labelled, features), model_path)
+    scored = score_feature_csv(spark, model_path, sheets, features, inputs.SHEET_SCHEMA)
+    wanted = scored.where(F.col("well_formed") & F.col("level").isNull()).dropna(subset=features)
+    return wanted.select(written_key(F.col("file_path")).alias("sheet_id"), *features, "predicted", "confidence")
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

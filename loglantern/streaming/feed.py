@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.times import utc_date
+from loglantern.sources.backlog import assign_batches, write_batches
 from loglantern.sources.store import Commit, TableStore
 from loglantern.sources.tables import SCHEMAS
 
@@ -17,6 +19,8 @@ SEEN_MESSAGES = "seen_messages"
 # A backlog is worked off in micro-batches of at most this much input.
 BYTES_PER_BATCH = 64 * 1024**3
 
+ROWS_PER_SLICE = 200_000_000
+
 _LAST_BATCH = "last_batch"
 
 
@@ -81,22 +85,16 @@ def first_deliveries(commit: Commit, batch: DataFrame) -> DataFrame:
         F.min("message_id"), F.max("message_id"), F.collect_set(day.cast("string"))
     ).first()
     seen = commit.store.read(SEEN_MESSAGES, days).where(F.col("message_id").between(first, last))
-    return messages.join(seen.select("message_id"), "message_id", "left_anti")
+    return messages.join(seen.select("message_id").distinct(), "message_id", "left_anti")
 
 
-def replay_in_order(history: DataFrame, inbox: str, slices: int) -> Iterator[None]:
-    """Copy stored messages into ``inbox`` by ``received_at``, pausing after each of ``slices`` time ranges.
+def replay_in_order(history: DataFrame, inbox: str, rows_per_slice: int = ROWS_PER_SLICE) -> Iterator[None]:
+    """Copy stored messages into ``inbox`` in two or more slices of ``received_at``, pausing after each.
 
-    This backfills a job that relies on arrival order: let its query catch up at every pause.
+    This backfills a job that relies on arrival order: let its query catch up at every pause. The size of a
+    slice limits the state that the query has to hold.
     """
-    arrival = F.unix_micros("received_at")
-    shares = [part / slices for part in range(1, slices + 1)]
-    cuts = sorted(set((history.agg(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]))
-    for after, until in zip([None, *cuts], [*cuts, None]):
-        piece = history
-        if after is not None:
-            piece = piece.where(F.col("received_at") > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            piece = piece.where(F.col("received_at") <= F.timestamp_micros(F.lit(until)))
+    slices = max(2, math.ceil(history.count() / rows_per_slice))
+    for piece in write_batches(assign_batches(history, "received_at", slices), slices):
         piece.write.mode("append").parquet(inbox)
         yield
