@@ -48,7 +48,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the live feed in arrival order and raise an alert whenever a level's lines per minute spike."""
     store = inputs.new_store(spark, "alerts")
     inbox = scratch_path(spark, "inbox")
-    for _ in replay_in_order(read_table(spark, data_dir, "live_lines"), inbox, slices=2):
+    for _ in replay_in_order(read_table(spark, data_dir, "live_lines"), inbox):
         feed = read_feed(spark, inbox, SCHEMAS["live_lines"], bytes_per_batch=None)
         alerts.start_spike_alerts(feed, store, inputs.LOG_YEAR).awaitTermination()
     alerts.finish_spike_alerts(store)
