@@ -30,22 +30,24 @@ def index_range(length: Column) -> Column:
 def value_counts(values: Column) -> Column:
     """Each distinct element of a null-free array with its repeats, as ``array<struct<value, repeats>>``."""
 
+    def counted(value: Column, repeats: Column) -> Column:
+        return F.struct(value.alias("value"), repeats.alias("repeats"))
+
     def run_lengths(ordered: Column) -> Column:
-        run_ends = F.filter(
-            index_range(F.size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i + 1))
-        )
+        run_ends = F.filter(index_range(F.size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i + 1)))
         return bind(
             run_ends,
             lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("value"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("repeats"),
-                ),
+                ends, lambda end, run: counted(ordered[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
             ),
         )
 
-    return bind(F.sort_array(values), run_lengths)
+    def count_all(bound: Column) -> Column:
+        all_differ = F.size(F.array_distinct(bound)) == F.size(bound)
+        each_once = F.transform(bound, lambda value: counted(value, F.lit(1)))
+        return F.when(all_differ, each_once).otherwise(bind(F.sort_array(bound), run_lengths))
+
+    return bind(values, count_all)
 
 
 def densify(entries: Column, size: int) -> Column:

@@ -54,7 +54,7 @@ def exceeds(moments: Column, k: float) -> Column:
 
 def square_parts(count: Column) -> dict[str, Column]:
     """The square of a count as three columns, from its high and low bits. Their sums cannot overflow."""
-    high, low = F.shiftright(count, _LOW_BITS), count % 2**_LOW_BITS
+    high, low = F.shiftright(count, _LOW_BITS), count.bitwiseAND(2**_LOW_BITS - 1)
     return {"_high": high * high, "_cross": 2 * high * low, "_low": low * low}
 
 
@@ -95,13 +95,13 @@ def measurement_moments(values: Column, scale: Column) -> Column:
 
     They are taken over distances from the first value, so that large, close values lose no precision.
     """
-    zero = F.lit(0.0)
+    zero, size = F.lit(0.0), F.size(values)
 
     def add(sums: Column, value: Column) -> Column:
         distance = value * scale - values[0] * scale
         return F.array(sums[0] + distance, sums[1] + distance * distance)
 
-    return F.aggregate(values, F.array(zero, zero), add, lambda sums: moments_of(zero, F.size(values), sums[0], sums[1]))
+    return F.aggregate(values, F.array(zero, zero), add, lambda sums: moments_of(zero, size, sums[0], sums[1]))
 
 
 def first_exceeds_exactly(values: Column, k: float) -> Column:

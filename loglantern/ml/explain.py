@@ -84,8 +84,9 @@ def forest_rules(model: PipelineModel, examples: DataFrame) -> DataFrame:
     ]
     rules = small_table(examples.sparkSession, leaves, "tree int, leaf int, rule string, predicted int")
     routed = forest.transform(assembler.transform(examples), {forest.leafCol: "leaves"})
+    leaf_per_tree = vector_to_array(F.col("leaves")).cast("array<int>")
     coverage = (
-        routed.select("anomaly", F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf"))
+        routed.select("anomaly", F.posexplode(leaf_per_tree).alias("tree", "leaf"))
         .groupBy("tree", "leaf")
         .agg(F.count("*").alias("covered_rows"), F.avg("anomaly").alias("spike_share"))
     )

@@ -54,9 +54,9 @@ class MessageEncoder:
             paired = filter_has_pairs(paired)
         return self.hash_terms(numeric_key_values(paired).drop("pairs"))
 
-    def examples(self, records: DataFrame, require_pairs: bool = True) -> DataFrame:
+    def examples(self, records: DataFrame, require_pairs: bool = True, keep: Sequence[str] = ("line_id",)) -> DataFrame:
         """Encode kept records into a narrow scratch table, so that no pass of a fit reads text again."""
-        encoded = self.encode(records.select("line_id", "level", "component", "content"), require_pairs)
+        encoded = self.encode(records.select(*keep, "level", "component", "content"), require_pairs)
         return materialize(encoded.drop("content"), "examples")
 
 
@@ -78,7 +78,11 @@ class LevelFeatures:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, buckets: int = BUCKETS, max_keys: int = MAX_KEYS, groups: Sequence[str] = DEFAULT_GROUPS
+        cls,
+        examples: DataFrame,
+        buckets: int = BUCKETS,
+        max_keys: int = MAX_KEYS,
+        groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> LevelFeatures:
         """Learn the layout from encoded rows. The four scans read one column each and run side by side."""
         fitted = run_concurrently(

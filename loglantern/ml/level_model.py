@@ -32,7 +32,9 @@ LEVEL_SEED = 1234
 _VALUE_LIMIT = 1e100
 
 
-def with_level_probabilities(vectors: DataFrame, classifier: LogisticRegressionModel, levels: Sequence[str]) -> DataFrame:
+def with_level_probabilities(
+    vectors: DataFrame, classifier: LogisticRegressionModel, levels: Sequence[str]
+) -> DataFrame:
     """Score ``features``: add the map ``probabilities``, the likeliest level ``predicted`` and its ``confidence``."""
     only_probability = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     scored = classifier.transform(vectors, only_probability)
@@ -65,7 +67,11 @@ class TrainingSetup:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, encoder: MessageEncoder, max_keys: int = MAX_KEYS, groups: Sequence[str] = DEFAULT_GROUPS
+        cls,
+        examples: DataFrame,
+        encoder: MessageEncoder,
+        max_keys: int = MAX_KEYS,
+        groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> TrainingSetup:
         """Learn the setup from rows that ``encoder`` has encoded."""
         features, levels = run_concurrently(

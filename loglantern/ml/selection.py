@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
@@ -15,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loglantern.functions.times import utc_date
 from loglantern.ml.level_features import ALL_GROUPS, DEFAULT_GROUPS, MessageEncoder
 from loglantern.ml.level_model import (
     LEVEL_SEED,
@@ -176,6 +178,18 @@ def find_unexpected_levels(examples: DataFrame, encoder: MessageEncoder, folds:
     return scored.withColumns({"own_probability": own, "unexpected": own < UNEXPECTED_BELOW})
 
 
+def backtest_level_model(records: DataFrame, encoder: MessageEncoder, cutoff: datetime) -> DataFrame:
+    """Fit the level model on the timed records before ``cutoff``, and score it on each later ``log_date``.
+
+    A random split puts copies of a repeated line on both sides. A split by time shows what to expect tomorrow.
+    """
+    examples = encoder.examples(records, keep=["datetime"])
+    is_earlier = F.col("datetime") < F.lit(cutoff)
+    scored = fit_level_model(examples.where(is_earlier), encoder).score_encoded(examples.where(~is_earlier))
+    dated = scored.withColumn("log_date", utc_date(F.col("datetime")))
+    return overall_scores(confusion_counts(dated, "level", by=["log_date"]), ["log_date"])
+
+
 def fit_until_converged(records: DataFrame, encoder: MessageEncoder) -> tuple[DataFrame, list[float]]:
     """Fit the classifier on the term counts of all records until it stops improving.
 

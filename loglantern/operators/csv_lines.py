@@ -48,21 +48,27 @@ def infer_csv_schema(lines: DataFrame, key: str) -> DataFrame:
     Spark's own inference gives one schema per read; this types any number of files in a single pass.
     Lines with unsound quoting and fields beyond the header are ignored.
     """
-    is_header = F.col("line_no") == 1
+    is_header = F.col("is_header")
     fields = F.coalesce(csv_fields(F.col("raw_line")), F.when(is_header, F.split("raw_line", ",")))
-    cells = lines.where(F.col("raw_line") != "").select(key, "line_no", F.posexplode(fields).alias("index", "text"))
+    cells = (
+        lines.where(F.col("raw_line") != "")
+        .withColumn("is_header", F.col("line_no") == 1)
+        .select(key, "is_header", F.posexplode(fields).alias("index", "text"))
+    )
 
-    value = F.when(~is_header, F.col("text"))
-    filled = F.count(value)
-    fitting_types = [
-        F.when((filled > 0) & (F.count(read(value)) == filled), type_name) for type_name, read in _READERS.items()
-    ]
+    # The header's name is a grouping key at first, because a text aggregate would make Spark sort all cells.
+    name, value = F.when(is_header, F.col("text")).alias("column_name"), F.when(~is_header, F.col("text"))
+    fitting_values = cells.groupBy(key, "index", "is_header", name).agg(
+        *[F.count(read(value)).alias(type_name) for type_name, read in _READERS.items()]
+    )
+    filled = F.sum("string")
+    narrowest_type = F.coalesce(*[F.when(F.sum(type_name) == filled, type_name) for type_name in _READERS])
     return (
-        cells.groupBy(key, (F.col("index") + 1).alias("position"))
+        fitting_values.groupBy(key, (F.col("index") + 1).alias("position"))
         .agg(
             F.bool_or(is_header).alias("in_header"),
-            F.min(F.when(is_header, F.col("text"))).alias("column_name"),
-            F.coalesce(*fitting_types, F.lit("string")).alias("column_type"),
+            F.min("column_name").alias("column_name"),
+            F.when(filled > 0, narrowest_type).otherwise("string").alias("column_type"),
             filled.alias("filled"),
         )
         .where("in_header")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import log_timestamp, utc_date, utc_minute
@@ -42,14 +42,21 @@ def parse_log_lines(df: DataFrame, col: str = "raw_line", pattern: str = LOG_FOR
     if pattern == LOG_FORMAT:
         # Only the last field can hold a space, so a single match can deliver all seven as one string.
         whole_line = rf"\A(?:(?s:.*?){pattern})?(?s:.*)"
-        joined = F.regexp_replace(col, whole_line, " ".join(f"${group}" for group in groups))
-        df = with_column_once(df, "_fields", F.split(joined, " ", len(FIELDS)))
-        fields = {name: F.col("_fields")[group - 1] for name, group in zip(FIELDS, groups)}
+        spaced_groups = " ".join(f"${group}" for group in groups)
+        df = with_column_once(df, "_record", F.regexp_replace(col, whole_line, spaced_groups))
+        values = _cut_at_spaces(F.col("_record"), len(FIELDS))
     else:
-        fields = {name: F.regexp_extract(col, pattern, group) for name, group in zip(FIELDS, groups)}
+        values = [F.regexp_extract(col, pattern, group) for group in groups]
+    fields = dict(zip(FIELDS, values))
     for name in ("pid", "tid"):
         fields[name] = F.when(fields[name] != "", fields[name].try_cast("int"))
-    return df.withColumns(fields).drop("_fields")
+    return df.withColumns(fields).drop("_record")
+
+
+def _cut_at_spaces(text: Column, parts: int) -> list[Column]:
+    """Like ``split`` with a limit, but a part that no one uses is never cut out."""
+    heads = [F.substring_index(text, " ", count) for count in range(1, parts)]
+    return [*(F.substring_index(head, " ", -1) for head in heads), F.substr(text, F.length(heads[-1]) + 2)]
 
 
 def recover_wide_tags(lines: DataFrame, pattern: str = WIDE_LOG_FORMAT, col: str = "raw_line") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ def _count_name(level: str) -> str:
     return f"count_{level.lower()}"
 
 
+def _pattern() -> Column:
+    return F.array_join(alpha_tokens(F.col("content")), " ").alias("pattern")
+
+
 def count_lines(lines: DataFrame, year: int) -> DataFrame:
     """One row: the number of raw lines, and how many of them survive each step of parsing and filtering."""
     kept = F.col("level").isin(*LEVELS)
@@ -88,14 +94,13 @@ def message_patterns(records: DataFrame) -> DataFrame:
     merged first, so a message that is logged a billion times is tokenized once.
     """
     messages = records.groupBy("component", "content").agg(F.count("*").alias("copies"), *_counts_per_level())
-    pattern = F.array_join(alpha_tokens(F.col("content")), " ").alias("pattern")
     top = F.least(
         *[
             F.struct((-F.sum(_count_name(level))).alias("negated"), F.lit(level).alias("level"))
             for level in LEVELS
         ]
     )
-    return messages.groupBy("component", pattern).agg(
+    return messages.groupBy("component", _pattern()).agg(
         F.sum("copies").alias("line_count"),
         F.count("*").alias("distinct_contents"),
         top["level"].alias("top_level"),
@@ -103,6 +108,22 @@ def message_patterns(records: DataFrame) -> DataFrame:
     )
 
 
+def new_message_patterns(records: DataFrame, since: datetime) -> DataFrame:
+    """The components and wordings of timed records that never occur before ``since``.
+
+    A new kind of message is an anomaly that no count can show, and often the first sign of a new fault.
+    """
+    return (
+        records.groupBy("component", _pattern())
+        .agg(
+            F.min("datetime").alias("first_seen"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("level") == ERROR).alias("error_lines"),
+        )
+        .where(F.col("first_seen") >= F.lit(since))
+    )
+
+
 def fatal_line_context(records: DataFrame, before: int = 5, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each fatal record and the ``before`` records ahead of it in its file, with ``steps_back`` from 0.
 

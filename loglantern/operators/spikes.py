@@ -22,6 +22,7 @@ from loglantern.operators.series import (
     SPIKE_DEVIATIONS,
     add_up_counts,
     counts_by_time_bucket,
+    fill_gaps,
     flag_anomalies,
     only_spikes,
     with_frame_sums,
@@ -46,6 +47,16 @@ def flag_minutes(records: DataFrame, key: str) -> DataFrame:
     return flag_anomalies(counts, by=[key], offsets=(), block_seconds=None)
 
 
+def volume_drops(counts: DataFrame, seconds: int, k: float = 2, rows: int = 24) -> DataFrame:
+    """The buckets in which a level fell more than ``k`` deviations below its rolling mean, silent ones included.
+
+    This is the spike rule upside down. It finds outages, in which devices or their uploads go quiet.
+    """
+    negated = fill_gaps(counts, seconds).withColumn("line_count", -F.col("line_count"))
+    drops = only_spikes(flag_anomalies(negated, k, rows, by=["level"], offsets=(), block_seconds=7 * DAY))
+    return drops.withColumns({"line_count": -F.col("line_count"), "rolling_mean": -F.col("rolling_mean")})
+
+
 def device_error_spikes(records: DataFrame) -> DataFrame:
     """Per device with errors: how many it logged, in how many minutes, and how often and when they spiked."""
     errors = records.where((F.col("level") == ERROR) & F.col("device_id").isNotNull())

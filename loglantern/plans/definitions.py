@@ -81,7 +81,8 @@ flagged AS (
 
 def counts_per(unit: str, key: str = "level", records: str = "timed") -> str:
     """A subquery that counts records per ``key`` and time ``unit``."""
-    return f"(SELECT date_trunc('{unit}', datetime) AS datetime, {key}, count(*) AS line_count FROM {records} GROUP BY 1, 2)"
+    return f"""(SELECT date_trunc('{unit}', datetime) AS datetime, {key}, count(*) AS line_count
+        FROM {records} GROUP BY 1, 2)"""
 
 
 ENGLISH = "(SELECT coalesce(list(lower(word)), []) FROM stop_words WHERE list_name = 'english')"

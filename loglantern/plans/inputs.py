@@ -45,6 +45,11 @@ def modelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_has_pairs(kept(spark, data_dir))
 
 
+def unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new messages that are to be labelled."""
+    return use_all_cores(read_table(spark, data_dir, "unlabeled_logs"), "record_id")
+
+
 def new_store(spark: SparkSession, label: str) -> TableStore:
     """An empty table store in scratch space."""
     return TableStore(spark, scratch_path(spark, label))

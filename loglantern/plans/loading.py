@@ -65,7 +65,7 @@ WHERE line_no <> 1 AND len(fields) = 5 AND (fields[1] IS NULL) = (col1 IS NULL)
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the column names and types of each CSV file from all of its values."""
-    return csv_lines.infer_csv_schema(read_table(spark, data_dir, "csv_lines"), "sheet_id")
+    return csv_lines.infer_csv_schema(use_all_cores(read_table(spark, data_dir, "csv_lines"), "row_id"), "sheet_id")
 
 
 INFER_CSV_SCHEMA_SQL = f"""WITH {_CSV_ROWS},

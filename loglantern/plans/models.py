@@ -14,12 +14,13 @@ from loglantern.ml.level_features import MessageEncoder
 from loglantern.ml.level_model import fit_level_model, fit_level_pipeline, probability_of, split_examples
 from loglantern.ml.numeric_model import fit_numeric_model
 from loglantern.ml.storage import load_level_model, save_model
-from loglantern.operators.layout import use_all_cores
+from loglantern.operators.metrics import class_metrics, confusion_counts
 from loglantern.operators.parsing import LEVELS, filter_levels
+from loglantern.operators.sampling import TEST
 from loglantern.plans import inputs
 from loglantern.scratch import scratch_path
 from loglantern.sources.csv_files import read_csv_strictly, write_csv
-from loglantern.sources.tables import read_stop_words, read_table
+from loglantern.sources.tables import read_stop_words
 from loglantern.sources.text_files import written_key
 
 _SAME_PROBABILITY = 1e-9
@@ -30,10 +31,6 @@ def _encoded_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Me
     return split_examples(inputs.kept(spark, data_dir), encoder), encoder
 
 
-def _unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "unlabeled_logs"), "record_id")
-
-
 def level_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the level model, and return every modelled record with its prediction."""
     run = classify_levels(
@@ -57,7 +54,7 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved level model and label a CSV of new messages with the probability of each level."""
     _, model_path = inputs.saved_level_model(spark, data_dir)
     csv_path = scratch_path(spark, "unlabeled-csv")
-    write_csv(_unlabeled(spark, data_dir), csv_path)
+    write_csv(inputs.unlabeled(spark, data_dir), csv_path)
     return label_message_csv(spark, model_path, csv_path).select(
         F.col("record_id").cast("bigint"),
         "predicted",
@@ -80,7 +77,7 @@ def csv_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the level model, load it, and confirm that both copies label new messages alike."""
     fitted, model_path = inputs.saved_level_model(spark, data_dir)
-    messages = _unlabeled(spark, data_dir)
+    messages = inputs.unlabeled(spark, data_dir)
     before = fitted.transform(messages).select(
         *messages.columns, F.col("predicted").alias("predicted_before"), F.col("probabilities").alias("before")
     )
@@ -111,6 +108,19 @@ def level_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.feature_ablation(*_encoded_examples(spark, data_dir))
 
 
+def level_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the level model's precision, recall and F1 for each level on its held-out rows."""
+    model, examples = fit_level_pipeline(inputs.kept(spark, data_dir), read_stop_words(spark, data_dir))
+    tested = model.score_encoded(examples.where(F.col("split") == TEST))
+    return class_metrics(confusion_counts(tested, "level")).withColumnRenamed("class", "level")
+
+
+def level_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the level model on earlier days and give its accuracy and macro F1 on each later day."""
+    encoder = MessageEncoder(read_stop_words(spark, data_dir))
+    return selection.backtest_level_model(inputs.timed(spark, data_dir), encoder, inputs.CUTOFF)
+
+
 def level_model_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the level classifier on term counts until it converges, and report how well it fits each level."""
     encoder = MessageEncoder(read_stop_words(spark, data_dir))

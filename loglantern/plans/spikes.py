@@ -94,16 +94,31 @@ def gap_filled_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("level", F.col("datetime").alias("hour_start"), "line_count", "anomaly")
 
 
-GAP_FILLED_SPIKES_SQL = f"""WITH {RECORDS}, counts AS {counts_per("hour")},
+_FILLED_HOURS = f"""{RECORDS}, counts AS {counts_per("hour")},
 grid AS (
     SELECT level, unnest(generate_series(
         (SELECT min(datetime) FROM counts), (SELECT max(datetime) FROM counts), INTERVAL 1 HOUR)) AS datetime
     FROM (SELECT DISTINCT level FROM counts)),
-filled AS (SELECT level, datetime, coalesce(line_count, 0) AS line_count FROM grid NATURAL LEFT JOIN counts),
-{flags_of("filled", _PER_LEVEL)}
+filled AS (SELECT level, datetime, coalesce(line_count, 0) AS line_count FROM grid NATURAL LEFT JOIN counts)"""
+GAP_FILLED_SPIKES_SQL = f"""WITH {_FILLED_HOURS}, {flags_of("filled", _PER_LEVEL)}
 SELECT level, datetime AS hour_start, line_count, anomaly FROM flagged"""
 
 
+def hourly_level_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours in which a level fell two deviations below its last 24 hours, as in an outage."""
+    found = spikes.volume_drops(series.counts_by_time_bucket(inputs.timed(spark, data_dir), HOUR), HOUR)
+    return found.select("level", F.col("datetime").alias("hour_start"), *_ROLLING)
+
+
+HOURLY_LEVEL_DROPS_SQL = f"""WITH {_FILLED_HOURS},
+frames AS (
+    SELECT *, count(*) OVER w AS n, sum(line_count) OVER w AS s, sum(line_count * line_count) OVER w AS q,
+        avg(line_count) OVER w AS rolling_mean, stddev_samp(line_count) OVER w AS rolling_stddev
+    FROM filled WINDOW w AS ({_PER_LEVEL} ROWS 23 PRECEDING))
+SELECT level, datetime AS hour_start, line_count, rolling_mean, rolling_stddev FROM frames
+WHERE n * line_count < s AND (n - 1) * (s - n * line_count) * (s - n * line_count) > 4 * n * (n * q - s * s)"""
+
+
 def component_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minutes in which a single component logged unusually much."""
     found = series.only_spikes(spikes.flag_minutes(inputs.timed(spark, data_dir), "component"))

@@ -9,7 +9,7 @@ from loglantern.operators import text
 from loglantern.operators.weighting import unseen_terms
 from loglantern.plans import inputs
 from loglantern.plans.definitions import ENGLISH, KEPT_TERMS, MODELLED_TERMS, RECORDS, TOKENS, neighbours
-from loglantern.sources.tables import read_stop_words, read_table
+from loglantern.sources.tables import read_stop_words
 
 
 def preprocess_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ FROM (SELECT line_id, unnest(bigrams) AS bigram FROM terms) GROUP BY bigram"""
 def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before labelling new messages, show which of their components and words the training logs never had."""
     stop_words = read_stop_words(spark, data_dir)
-    new = text.with_terms(read_table(spark, data_dir, "unlabeled_logs"), stop_words)
+    new = text.with_terms(inputs.unlabeled(spark, data_dir), stop_words)
     return unseen_terms(new, text.with_terms(inputs.modelled(spark, data_dir), stop_words), "record_id")
 
 

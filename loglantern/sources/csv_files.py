@@ -46,11 +46,13 @@ def read_csv_strictly(spark: SparkSession, paths: Paths, schema: str) -> DataFra
     """Read every data line with its ``file_path``, ``raw_line``, typed fields and whether it is ``well_formed``.
 
     Spark's CSV source skips the header of each file, warns if it differs from ``schema``, and drops blank
-    lines. It is given a separator that no line can hold, and so leaves the fields to the strict parser.
+    lines. It is given a separator and a quote that no line holds, and so leaves the fields to the strict parser.
     """
     header = csv_header(schema)
-    whole_lines = spark.read.option("recursiveFileLookup", True).csv(
-        path_list(paths), schema=StructType([StructField(header, StringType())]), header=True, sep="\r", quote=""
+    whole_lines = (
+        spark.read.schema(StructType([StructField(header, StringType())]))
+        .options(header=True, sep="\r", quote="\uffff", recursiveFileLookup=True)
+        .csv(path_list(paths))
     )
     lines = whole_lines.select(source_file().alias("file_path"), F.col(f"`{header}`").alias("raw_line"))
     return parse_csv_lines(lines, schema)

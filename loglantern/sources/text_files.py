@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
@@ -15,6 +15,8 @@ LINES_PER_FILE = 1_000_000
 # Files are spread over this many parent folders, so that reading lists them with a task per parent, not per file.
 _SHARDS = 64
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several as a list; none at all is an error rather than an empty table."""
@@ -62,9 +64,17 @@ def write_text_files(
     if header is not None:
         headers = rows.select("file").distinct().withColumn("text", F.lit(header))
         rows = rows.unionByName(headers, allowMissingColumns=True)
-    sharded = rows.repartition("file").withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
-    ordered = sharded.sortWithinPartitions("shard", "file", F.asc_nulls_first("line_no"))
-    ordered.drop("line_no").write.partitionBy("shard", "file").text(path)
+    # Readers drop a byte order mark that opens a file, so one that belongs to the first line is doubled.
+    is_first = F.row_number().over(Window.partitionBy("shard", "file").orderBy("line_no")) == 1
+    extra_mark = F.when(is_first & F.col("text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    (
+        rows.withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
+        .withColumn("text", F.concat_ws("", extra_mark, "text"))
+        .sortWithinPartitions("shard", "file", F.asc_nulls_first("line_no"))
+        .drop("line_no")
+        .write.partitionBy("shard", "file")
+        .text(path)
+    )
 
 
 def written_key(file_path: Column) -> Column:

@@ -81,7 +81,9 @@ def start_latest_attributes(feed: DataFrame, store: TableStore, year: int, every
     return write_to_store(feed, store, apply_batch, every)
 
 
-def start_level_scoring(feed: DataFrame, store: TableStore, model_path: str, every: str | None = None) -> StreamingQuery:
+def start_level_scoring(
+    feed: DataFrame, store: TableStore, model_path: str, every: str | None = None
+) -> StreamingQuery:
     """Append every record once to ``labelled_records``, with the level that the saved model gives it."""
     model = load_level_model(store.spark, model_path)
 

@@ -74,7 +74,7 @@ def _log_lines() -> list[tuple]:
     return [
         (1000 - 7 * i, rng.choice([1, 1, 1, 2, 3, -4, 99]), i + 1, rng.choice([1, 1, 2, None]), text)
         for i, text in enumerate(texts)
-    ] + [(5000 + i, 5, i + 1, 1, None if i % 2 else "sent again") for i in range(30)]
+    ] + [(5000 + i, 5, i + 1, 1, None if i % 2 else "\ufeffsent again") for i in range(30)]
 
 
 def _live_lines() -> list[tuple]:
@@ -104,6 +104,8 @@ def _csv_lines() -> list[tuple]:
             '3,4,true,"""",I',
             "3,4,true,back\\slash\\,I",
             "#5,4,true,hash,I",
+            "5,4,true,nul\0inside\0,\0",
+            "\x005,4,true,nul first,I",
             None,
             "",
             header,

@@ -35,7 +35,9 @@ def learnable_lines(count: int, levels: str = "DDDIIIEWV", seed: int = 7) -> lis
     """Lines whose wording gives their level away."""
     rng = random.Random(seed)
     return [
-        log_line(f"{WORDING[level]} of the unit n={rng.randrange(9)}", level, rng.choice(["Net", "Disk"]), at(seconds=i))
+        log_line(
+            f"{WORDING[level]} of the unit n={rng.randrange(9)}", level, rng.choice(["Net", "Disk"]), at(seconds=i)
+        )
         for i, level in enumerate(rng.choices(levels, k=count))
     ]
 

@@ -13,7 +13,8 @@ _MESSAGE = "stopped by the test"
 @contextmanager
 def stop_before_commit():
     """The job inside must fail after it has written its data but before it has published it."""
-    with patch.object(CommitLog, "add", side_effect=InterruptedError(_MESSAGE)), pytest.raises(Exception, match=_MESSAGE):
+    stop = InterruptedError(_MESSAGE)
+    with patch.object(CommitLog, "add", side_effect=stop), pytest.raises(Exception, match=_MESSAGE):
         yield
 
 

@@ -48,7 +48,7 @@ def test_pairs_and_their_numeric_part(spark):
     assert column_values(found, "numeric_pairs") == list(numeric)
 
 
-@given(st.lists(st.text("ab1_é𐐀 \t　\n,:==-🔋$\\", max_size=25), min_size=100, max_size=150))
+@given(st.lists(st.text("ab1_é𐐀 \t\u3000\n,:==-🔋$\\", max_size=25), min_size=100, max_size=150))
 def test_pairs_agree_with_a_plain_search(spark, contents):
     expected = [dict(PAIR.findall(content)) for content in contents]
     table = contents_table(spark, contents)
@@ -90,6 +90,7 @@ def test_the_wide_table_keeps_its_keys_for_later_data(spark, tmp_path):
     write_attribute_table(TableStore(spark, tmp_path), kept_records(lines))
     store = TableStore(spark, tmp_path)
     assert_rows(store.read(ATTRIBUTES), [(1, 1.0, 2.0), (2, 3.0, None), (3, None, None)])
-    later = map_to_columns(numeric_table(spark, ["ID=9 new=1"]).select("line_id", "numeric_pairs"), keys=stored_keys(store))
+    new_maps = numeric_table(spark, ["ID=9 new=1"]).select("line_id", "numeric_pairs")
+    later = map_to_columns(new_maps, keys=stored_keys(store))
     assert later.columns == store.read(ATTRIBUTES).columns
     assert_rows(later, [(0, None, 9.0)])

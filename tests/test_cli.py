@@ -50,7 +50,8 @@ def test_classify_then_label(spark, tmp_path, command, logs):
 def test_detect_logs_its_report(spark, tmp_path, command, logs, caplog):
     with caplog.at_level(logging.INFO, "loglantern"):
         command("detect", *logs, "--year", YEAR, "--output", tmp_path / "flags")
-    assert all(f"{title}:" in caplog.text for title in ("level_counts", "series_preview", "test_accuracy", "test_confusion"))
+    for title in ("level_counts", "series_preview", "test_accuracy", "test_confusion"):
+        assert f"{title}:" in caplog.text
     assert spark.read.parquet(str(tmp_path / "flags")).where("anomaly = 1").count() == 29
 
 

@@ -38,7 +38,8 @@ def test_text_files_are_ordered_and_roll_over(spark, tmp_path):
 
 
 def test_csv_values_survive_a_write_and_a_read(spark, tmp_path):
-    messages = contents_table(spark, [' padded, "quoted" ', "two\nlines", "back\\", '\\"', "größe 🔋", None])
+    values = [' padded, "quoted" ', "two\nlines", "cr\r\nlf\r", "nul\0byte", "back\\", '\\"', "größe 🔋", None]
+    messages = contents_table(spark, values)
     write_csv(messages, str(tmp_path / "out"))
     assert_rows(read_csv(spark, tmp_path / "out", "line_id bigint, content string", multiline=True), rows_of(messages))
 

@@ -32,7 +32,8 @@ def fit(spark, lines):
 
 
 def messages(spark, *rows):
-    return small_table(spark, [(i, *row) for i, row in enumerate(rows)], "line_id int, component string, content string")
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    return small_table(spark, numbered, "line_id int, component string, content string")
 
 
 @pytest.fixture(scope="module")
@@ -167,7 +168,8 @@ def test_features_are_scored_from_csv_and_gaps_stay(spark, tmp_path, numeric_pat
     (tmp_path / "new.csv").write_text("note,col1\nlow,2\nhigh,88\ngap,\nword,n/a\n")
     expected = [("low", "D"), ("high", "E"), ("gap", None), ("word", None)]
     for schema in (None, "note string, col1 double"):
-        assert_rows(score_feature_csv(spark, numeric_path, tmp_path, ["col1"], schema).select("note", "predicted"), expected)
+        scored = score_feature_csv(spark, numeric_path, tmp_path, ["col1"], schema)
+        assert_rows(scored.select("note", "predicted"), expected)
 
 
 def test_scoring_fails_early_on_the_wrong_columns(spark, tmp_path, model_path, numeric_path):

@@ -46,6 +46,17 @@ def test_the_level_model_beats_the_commonest_level(spark, small_dir):
     assert 0.15 <= len(tested) / len(rows) <= 0.25
     assert (tested.predicted == tested.level).mean() >= majority_share(tested.level) + 0.25
 
+    recall = models.level_model_scores(spark, small_dir).toPandas().set_index("level").recall
+    assert recall.to_dict() == pytest.approx((tested.predicted == tested.level).groupby(tested.level).mean().to_dict())
+
+
+def test_the_level_model_holds_up_on_later_days(spark, small_dir, levels):
+    result = models.level_model_backtest(spark, small_dir)
+    later = f"""WITH {PAIRS} SELECT datetime::DATE AS log_date, count(*) AS result_count
+        FROM modelled WHERE datetime >= '2024-03-04' GROUP BY 1"""
+    assert_matches_sql(result.select("log_date", "result_count"), later, small_dir)
+    assert result.toPandas().accuracy.min() >= majority_share(levels) + 0.25
+
 
 def test_familiar_messages_get_their_usual_level(spark, medium_dir):
     rows = models.batch_scoring_job(spark, medium_dir).toPandas().set_index("record_id")
@@ -56,7 +67,8 @@ def test_familiar_messages_get_their_usual_level(spark, medium_dir):
     assert (shares.idxmax(axis=1) == "p_" + rows.predicted.str.lower()).all()
 
     usual = defaultdict(Counter)
-    for component, tokens, level in database.sql(f"WITH {MODELLED_TERMS} SELECT component, tokens, level FROM terms").fetchall():
+    known = f"WITH {MODELLED_TERMS} SELECT component, tokens, level FROM terms"
+    for component, tokens, level in database.sql(known).fetchall():
         usual[component, tuple(tokens)][level] += 1
     new = f"WITH {pairs_of('unlabeled_logs', 'record_id')} SELECT DISTINCT record_id, component, {TOKENS} FROM pairs"
     hits = [
@@ -79,7 +91,8 @@ def test_a_reloaded_model_labels_awkward_messages_as_before(spark, awkward_dir):
 def test_the_numeric_model_gives_each_level_one_useful_interval(spark, medium_dir):
     result = models.csv_scoring_job(spark, medium_dir)
     usable = f"SELECT * FROM ({READ_FEATURE_CSV_SQL}) WHERE col1 IS NOT NULL"
-    assert_matches_sql(result.select("sheet_id", "col1"), f"SELECT sheet_id, col1 FROM ({usable}) WHERE level IS NULL", medium_dir)
+    unlabelled = f"SELECT sheet_id, col1 FROM ({usable}) WHERE level IS NULL"
+    assert_matches_sql(result.select("sheet_id", "col1"), unlabelled, medium_dir)
     rows = result.toPandas().sort_values("col1")
     assert len(list(itertools.groupby(rows.predicted))) == rows.predicted.nunique()
     labelled = connect(medium_dir).sql(f"{usable} AND level IN {LEVELS} ORDER BY col1").df()

@@ -48,12 +48,12 @@ def test_a_wider_format_reads_dotted_and_padded_tags(spark):
     assert [row[5] for row in fields_of(spark, lines, pattern=WIDE_LOG_FORMAT)] == ["net.sync", "vold"]
 
 
-fragments = st.sampled_from([*filter(None, BROKEN_LINES), " ", "\n", "\r", " ", "$1", "\\", ":"])
+fragments = st.sampled_from([*filter(None, BROKEN_LINES), " ", "\n", "\r", "\u2028", "$1", "\\", ":"])
 
 
 @given(st.lists(st.lists(fragments, max_size=4).map("".join), min_size=40, max_size=80))
 def test_the_single_match_parser_agrees_with_a_plain_search(spark, lines):
-    pattern = re.compile(LOG_FORMAT.replace("(.*)", "([^\n\r\x85  ]*)"), re.ASCII)
+    pattern = re.compile(LOG_FORMAT.replace("(.*)", "([^\n\r\x85\u2028\u2029]*)"), re.ASCII)
 
     def expected(line):
         if not (match := pattern.search(line)):

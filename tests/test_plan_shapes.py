@@ -78,4 +78,5 @@ def test_only_the_needed_column_is_read(final_plan):
 
 
 def test_top_terms_are_cut_before_the_shuffle(final_plan):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in final_plan("top_terms_by_level").splitlines())
+    nodes = final_plan("top_terms_by_level").splitlines()
+    assert any("WindowGroupLimit" in node and "Partial" in node for node in nodes)

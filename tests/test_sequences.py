@@ -21,7 +21,7 @@ sequences = st.dictionaries(
 
 def plain_history(sequence, depth):
     for (key, time), value in sequence.items():
-        earlier = [other for (its_key, its_time), other in sorted(sequence.items()) if its_key == key and its_time < time]
+        earlier = [other for place, other in sorted(sequence.items()) if (key, 0) <= place < (key, time)]
         yield key, time, value, (earlier[::-1] + [None] * depth)[:depth]
 
 
@@ -60,7 +60,8 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
 
 
 def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, many_partitions):
-    rows = spark.range(0, 3200, numPartitions=16).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    mostly_zero = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 3200, numPartitions=16).withColumn("key", mostly_zero)
     table = materialize(spark.range(3200).select(F.col("id").alias("key"), F.col("id").alias("value")), "table")
     joined = Lookup(table, ("key",), broadcast_bytes=0).attach(rows)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -97,6 +98,7 @@ def test_a_split_depends_on_key_and_seed_alone(spark):
 def test_the_split_is_even_within_each_level_and_half(spark, medium_dir):
     rows = sorted(features.train_test_split(spark, medium_dir).collect())
     middle = len(rows) // 2
-    for group in [rows, rows[:middle], rows[middle:], *([row for row in rows if row.level == each] for each in "DEIVW")]:
+    per_level = [[row for row in rows if row.level == level] for level in "DEIVW"]
+    for group in [rows, rows[:middle], rows[middle:], *per_level]:
         share = sum(row.split == TRAIN for row in group) / len(group)
         assert abs(share - 0.8) <= 2 / len(group) ** 0.5

@@ -1,6 +1,5 @@
 """The streaming jobs equal their batch definitions when fed in pieces, with copies, stops and restarts."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from loglantern.jobs.ingest import QUARANTINE, RECORDS
@@ -70,7 +69,8 @@ def test_level_counts(spark, tmp_path, awkward_dir):
 
 def test_latest_attributes(spark, tmp_path, awkward_dir):
     store = Job(spark, tmp_path, live_tables.start_latest_attributes, YEAR).run_with_stops(MESSAGES)
-    latest = store.read(live_tables.LATEST_ATTRIBUTES).select("device_id", "pair_key", "latest_value", "datetime", "message_id")
+    columns = ["device_id", "pair_key", "latest_value", "datetime", "message_id"]
+    latest = store.read(live_tables.LATEST_ATTRIBUTES).select(*columns)
     assert_matches_sql(latest, streams.STREAM_LATEST_ATTRIBUTES_SQL, awkward_dir)
 
 

@@ -29,7 +29,7 @@ def test_an_empty_stop_list_removes_nothing(spark):
     assert column_values(text.with_terms(contents_table(spark, ["the end"]), []), "words") == [["the", "end"]]
 
 
-@given(st.lists(st.text("aÉ𐐀接1_: \t 　\x1c🔋", max_size=15), min_size=100, max_size=150))
+@given(st.lists(st.text("aÉ𐐀接1_: \t\u00a0\u3000\x1c🔋", max_size=15), min_size=100, max_size=150))
 def test_tokenizers_agree_with_plain_python(spark, contents):
     table = contents_table(spark, contents)
     alphabetic = [[piece for piece in regex.split(r"\p{White_Space}", each) if piece.isalpha()] for each in contents]
@@ -46,7 +46,9 @@ def test_regex_tokens_are_lowered_after_splitting(spark):
     ]
 
 
-@pytest.mark.parametrize(("words", "expected"), [(None, ["The", "up", "up"]), ([], ["The", "up", "up"]), (["up"], ["The", "the"])])
+@pytest.mark.parametrize(
+    ("words", "expected"), [(None, ["The", "up", "up"]), ([], ["The", "up", "up"]), (["up"], ["The", "the"])]
+)
 def test_custom_stop_words_respect_case_and_fall_back_to_defaults(spark, words, expected):
     tokens = text.tokenize_alpha(contents_table(spark, ["The the up up"]))
     assert column_values(text.remove_custom_stopwords(tokens, words), "words") == [expected]
@@ -81,7 +83,8 @@ def test_idf_agrees_with_spark_ml_and_smoothing_adds_one(spark):
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 def test_dense_counts_add_up_the_buckets_of_each_word(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    files = dict(connect(data_dir).sql(f"WITH {KEPT_TERMS} SELECT file_id, flatten(list(words)) FROM terms GROUP BY 1").fetchall())
+    words_per_file = f"WITH {KEPT_TERMS} SELECT file_id, flatten(list(words)) FROM terms GROUP BY 1"
+    files = dict(connect(data_dir).sql(words_per_file).fetchall())
     vocabulary = sorted({word for words in files.values() for word in words})
     alone = column_values(weighting.hashing_tf(documents(spark, [[word] for word in vocabulary]), "words", "tf"), "tf")
     bucket = {word: vector.indices[0] for word, vector in zip(vocabulary, alone)}

@@ -31,7 +31,8 @@ def of_files(df, *file_ids):
 
 def test_ingest_stores_records_by_day_and_quarantines_text(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    ingest.ingest_uploads(store, lines_table(spark, [log_line(), log_line("later", when=at(days=1)), "junk", None]), YEAR)
+    upload = lines_table(spark, [log_line(), log_line("later", when=at(days=1)), "junk", None])
+    ingest.ingest_uploads(store, upload, YEAR)
     assert {"line_id", "file_id", *FIELDS, "datetime"} <= set(store.read(ingest.RECORDS).columns)
     assert_rows(store.read(ingest.RECORDS, ["2024-02-29"]).select("pid", "content"), [(412, "later")])
     assert_rows(store.read(ingest.QUARANTINE).select("status", "raw_line"), [("unparsed", "junk"), ("blank", None)])
@@ -62,7 +63,7 @@ def test_merging_ignores_the_order_of_batches_and_replays(spark, tmp_path, lines
     for file_ids in batches:
         uploads.merge_uploads(TableStore(spark, tmp_path), lines, of_files(listed, *file_ids))
     current = TableStore(spark, tmp_path).read(uploads.CURRENT_LINES)
-    assert_matches_sql(current.select("file_path", "line_no", "file_id", "raw_line"), MERGE_REUPLOADED_FILES_SQL, awkward_dir)
+    assert_matches_sql(current.drop("first_seen", "uploaded_at"), MERGE_REUPLOADED_FILES_SQL, awkward_dir)
 
 
 def test_spike_refresh_counts_no_upload_twice(spark, tmp_path, lines, awkward_dir):
@@ -72,14 +73,16 @@ def test_spike_refresh_counts_no_upload_twice(spark, tmp_path, lines, awkward_di
     uploads.refresh_hourly_spikes(TableStore(spark, tmp_path), of_files(lines, 1, 2, 3, -4, 5), YEAR)
 
     store = TableStore(spark, tmp_path)
-    hourly = store.read(uploads.HOURLY_SPIKES).select("level", F.col("datetime").alias("hour_start"), "line_count", "anomaly")
+    columns = ["level", F.col("datetime").alias("hour_start"), "line_count", "anomaly"]
+    hourly = store.read(uploads.HOURLY_SPIKES).select(*columns)
     assert_matches_sql(hourly, INCREMENTAL_SPIKE_REFRESH_SQL, awkward_dir)
     assert_rows(store.read(ingest.LOADED_UPLOADS), [(file_id,) for file_id in (1, 2, 3, -4, 5, 99)])
 
 
 def test_a_backlog_is_cut_by_arrival_with_unlisted_uploads_last(lines, listed):
     arrival = {row.file_id: row.uploaded_at for row in listed.collect()}
-    *batches, unlisted = [{row.file_id for row in batch.collect()} for batch in uploads.split_by_arrival(lines, listed, 3)]
+    backlog = uploads.split_by_arrival(lines, listed, 3)
+    *batches, unlisted = [{row.file_id for row in batch.collect()} for batch in backlog]
     assert unlisted == {99}
     assert len(batches) == 3
     for earlier, later in itertools.pairwise(batches):
