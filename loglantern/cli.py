@@ -10,14 +10,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.jobs.anomaly_detection import detect_anomalies_in_files
+from loglantern.jobs.feature_sheets import score_feature_csv, train_on_feature_csv
 from loglantern.jobs.ingest import ACCOUNTS, ingest_uploads
-from loglantern.jobs.level_classification import classify_log_files
-from loglantern.jobs.scoring import label_message_csv, score_feature_csv
-from loglantern.jobs.uploads import HOURLY_SPIKES, refresh_hourly_spikes
+from loglantern.jobs.level_classification import classify_log_files, tune_level_model
+from loglantern.jobs.scoring import label_message_csv
+from loglantern.jobs.uploads import CURRENT_LINES, HOURLY_SPIKES, merge_uploads, refresh_hourly_spikes
 from loglantern.plans.catalog import QUERIES
 from loglantern.session import build_session
 from loglantern.sources.store import TableStore
-from loglantern.sources.tables import SCHEMAS
+from loglantern.sources.tables import SCHEMAS, read_table
 from loglantern.sources.text_files import read_log_text
 from loglantern.streaming import alerts, live_tables
 from loglantern.streaming.feed import read_feed
@@ -32,13 +33,26 @@ _LINE_STREAMS = {
 }
 
 
+def _word_list(path: str) -> list[str]:
+    return Path(path).read_text(encoding="utf-8").split()
+
+
 def _classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save the level model on log files."""
-    stop_words = args.stop_words.read_text(encoding="utf-8").split() if args.stop_words else None
-    run = classify_log_files(spark, args.logs, args.model, args.year, stop_words, args.overwrite)
+    run = classify_log_files(spark, args.logs, args.model, args.year, args.stop_words, args.overwrite)
     return run.predictions.select("line_id", "component", "level", "split", "predicted", "confidence")
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose the level model's penalty by cross-validation on log files, and save the best model."""
+    return tune_level_model(read_log_text(spark, args.logs), args.model, args.stop_words, overwrite=args.overwrite)
+
+
+def _train_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save a level model on the numeric columns of CSV files."""
+    train_on_feature_csv(spark, args.model, args.csv, args.features.split(","), args.schema, args.overwrite)
+
+
 def _detect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Flag spikes in the volume of log files, and train and evaluate the spike forest."""
     return detect_anomalies_in_files(spark, args.logs, args.year).predictions
@@ -58,6 +72,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.read(ACCOUNTS)
 
 
+def _merge_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Upsert a batch of uploads into a store that holds one current copy of each log file."""
+    store = TableStore(spark, args.store)
+    merge_uploads(store, read_table(spark, args.data, "log_lines"), read_table(spark, args.data, "log_files"))
+    return store.read(CURRENT_LINES)
+
+
 def _refresh_spikes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add new log files to a store of hourly level counts and spike flags."""
     store = TableStore(spark, args.store)
@@ -95,8 +116,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _ARGUMENTS = {
     "logs": {"nargs": "+", "help": "log text files, folders or globs"},
+    "csv": {"nargs": "+", "help": "CSV files with a header"},
+    "--data": {"required": True, "help": "the folder of the input tables"},
     "--year": {"type": int, "required": True, "help": "the year of the logs, which their lines do not state"},
     "--model": {"required": True, "help": "the folder of the model"},
+    "--overwrite": {"action": "store_true", "help": "supersede a model that is already there"},
+    "--stop-words": {"type": _word_list, "help": "a local file of stop words; default: Spark's English list"},
     "--store": {"required": True, "help": "the folder of this job's tables"},
     "--feed": {"required": True, "help": "the folder in which the feed's Parquet files arrive"},
     "--every": {"help": 'run at this interval, such as "1 minute"; default: stop once caught up'},
@@ -116,27 +141,27 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         return subparser
 
-    classify = add("classify", _classify, "logs", "--year", "--model", "--output")
-    classify.add_argument("--stop-words", type=Path, help="a local file of stop words; default: Spark's English list")
-    classify.add_argument("--overwrite", action="store_true", help="supersede a model that is already there")
+    add("classify", _classify, "logs", "--year", "--model", "--overwrite", "--stop-words", "--output")
+    add("tune", _tune, "logs", "--model", "--overwrite", "--stop-words", "--output")
     add("detect", _detect, "logs", "--year", "--output")
 
-    label = add("label", _label, "--model", "--output")
-    label.add_argument("csv", nargs="+", help="CSV files with a header")
-    label.add_argument("--features", help="comma-separated numeric columns")
-    label.add_argument("--schema", help='read feature files strictly with these columns, as in "a double, b string"')
+    train = add("train-features", _train_features, "csv", "--model", "--overwrite")
+    label = add("label", _label, "csv", "--model", "--output")
+    for subparser, required in ((train, True), (label, False)):
+        subparser.add_argument("--features", required=required, help="comma-separated numeric columns")
+        subparser.add_argument("--schema", required=required, help='all columns, as in "a double, level string"')
     label.add_argument("--single-line", action="store_true", help="no message holds a line break, so split big files")
 
     add("ingest", _ingest, "logs", "--year", "--store", "--output")
+    add("merge-uploads", _merge_uploads, "--data", "--store", "--output")
     add("refresh-spikes", _refresh_spikes, "logs", "--year", "--store", "--output")
     add("stream", _stream_lines, "--feed", "--year", "--store", "--every").add_argument("job", choices=_LINE_STREAMS)
     add("stream-labels", _stream_labels, "--feed", "--model", "--store", "--every")
     add("stream-accuracy", _stream_accuracy, "--feed", "--store", "--every")
     add("table", _table, "--store", "--output").add_argument("name")
 
-    query = add("query", _query, "--output")
+    query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=QUERIES, metavar="name", help=f"one of: {', '.join(QUERIES)}")
-    query.add_argument("--data", required=True, help="the folder of the input tables")
     return parser
 
 

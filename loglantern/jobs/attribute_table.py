@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loglantern.operators.attributes import (
     MAX_KEYS,
@@ -22,9 +21,6 @@ from loglantern.sources.store import TableStore
 ATTRIBUTES = "attributes"
 ATTRIBUTE_KEYS = "attribute_keys"
 
-# Beyond 100 fields Spark neither reads in batches nor generates code, so columns are summed up in groups.
-_COLUMNS_PER_SCAN = 32
-
 
 def write_attribute_table(store: TableStore, records: DataFrame, max_keys: int = MAX_KEYS) -> None:
     """Write ``attributes``, with a row per record that has a pair and a column per common numeric key.
@@ -51,17 +47,13 @@ def stored_keys(store: TableStore) -> list[str]:
 
 def describe_attribute_table(store: TableStore) -> DataFrame:
     """Each key of the stored table with its ``filled`` and ``missing`` cells and the range of its values."""
-    table, key_list = store.read(ATTRIBUTES), store.read(ATTRIBUTE_KEYS)
-    summaries = [
-        f"struct({position} AS position, count(`{name}`) AS filled, count(*) - count(`{name}`) AS missing, "
-        f"min(`{name}`) AS min_value, max(`{name}`) AS max_value)"
-        for position, name in enumerate(table.drop("line_id").columns, 1)
-    ]
-    scans = [
-        table.selectExpr(f"inline(array({', '.join(summaries[first : first + _COLUMNS_PER_SCAN])}))")
-        for first in range(0, len(summaries), _COLUMNS_PER_SCAN)
-    ]
-    no_columns = small_table(
-        store.spark, [], "position int, filled bigint, missing bigint, min_value double, max_value double"
+    table = store.read(ATTRIBUTES)
+    # Nearly all cells are null, and JSON leaves those out. That avoids a plan with three aggregates per column.
+    filled_cells = F.from_json(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}), "map<string,double>")
+    summary = (
+        table.select(F.explode(filled_cells).alias("column_name", "value"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("filled"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     )
-    return key_list.join(reduce(DataFrame.unionByName, scans, no_columns), "position")
+    described = store.read(ATTRIBUTE_KEYS).join(summary, "column_name")
+    return described.withColumn("missing", table.count() - F.col("filled"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglantern.functions.times import utc_date
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import FIELDS, LOADED, triage_lines
+from loglantern.sources.csv_files import read_csv_strictly
 from loglantern.sources.store import Commit, TableStore
+from loglantern.sources.text_files import Paths
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -18,7 +21,14 @@ ACCOUNTS = "accounts"
 LOADED_UPLOADS = "loaded_uploads"
 
 
-def _route(commit: Commit, rows: DataFrame, usable, keep: Sequence[str], typed: Sequence[str], partition=None):
+def _route(
+    commit: Commit,
+    rows: DataFrame,
+    usable: Column,
+    keep: Sequence[str],
+    typed: Sequence[str],
+    partition: Column | None = None,
+) -> dict[str, DataFrame]:
     """Send usable rows to ``records`` with their typed columns, and the rest to ``quarantine`` with their text."""
     narrowed = rows.select(
         *keep,
@@ -74,11 +84,11 @@ def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
             raise RuntimeError(f"Read {expected} lines but wrote {written}; nothing was committed")
 
 
-def ingest_csv_rows(store: TableStore, rows: DataFrame, keep: Sequence[str] = ("file_path",)) -> None:
-    """Append strictly read CSV rows: well-formed ones to ``records``, and the text of the rest to ``quarantine``.
+def ingest_csv_files(store: TableStore, paths: Paths, schema: str) -> None:
+    """Append the well-formed rows of CSV files to ``records``, and the text of the others to ``quarantine``.
 
-    ``keep`` names the columns that say where a row came from; they go to both tables.
+    Both tables give each row's ``file_path``.
     """
-    typed = [name for name in rows.columns if name not in (*keep, "raw_line", "well_formed")]
+    rows = read_csv_strictly(store.spark, paths, schema)
     with store.commit() as commit:
-        _route(commit, rows, F.col("well_formed"), keep, typed)
+        _route(commit, rows, F.col("well_formed"), ["file_path"], StructType.fromDDL(schema).names)

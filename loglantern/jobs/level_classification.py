@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.jobs.report import Report, TrainingRun, collect_sections, log_report, profile_input
-from loglantern.ml.level_model import LevelModel, fit_level_pipeline
+from loglantern.ml.level_features import MessageEncoder
+from loglantern.ml.level_model import LevelModel, fit_level_model, fit_level_pipeline
+from loglantern.ml.selection import PENALTIES, cross_validate_penalties
 from loglantern.ml.storage import require_free, save_model
 from loglantern.operators.metrics import accuracy, class_metrics, confusion_by_actual, confusion_counts
 from loglantern.operators.parsing import LEVELS, kept_records
@@ -57,6 +59,24 @@ def classify_log_files(
     return classify_levels(read_log_text(spark, paths), model_path, year, stop_words, overwrite)
 
 
+def tune_level_model(
+    lines: DataFrame,
+    model_path: str,
+    stop_words: Sequence[str] | None = None,
+    penalties: Sequence[float] = PENALTIES,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Cross-validate the penalties, refit on all records with the best, and save that model. Returns the scores."""
+    spark = lines.sparkSession
+    require_free(spark, model_path, overwrite)
+    encoder = MessageEncoder(english_stop_words() if stop_words is None else stop_words)
+    examples = encoder.examples(kept_records(lines))
+    scores = cross_validate_penalties(examples, encoder, penalties)
+    best = fit_level_model(examples, encoder, penalty=scores.where("chosen").first()["penalty"])
+    save_model(spark, best, model_path, overwrite)
+    return scores
+
+
 def _describe(lines: DataFrame, year: int, stop_words: Sequence[str]) -> Report:
     preprocessed = preprocess_logs(kept_records(lines), year, stop_words)
     preview = preprocessed.select("datetime", "component", "content", "tokens", "words", "bigrams", "pairs")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglantern.ml.level_model import LevelModel
+from loglantern.ml.level_model import LevelModel, probability_of
 from loglantern.ml.numeric_model import named_classifier, score_features
 from loglantern.ml.storage import load_level_model, load_model
-from loglantern.sources.csv_files import read_csv, read_csv_strictly, require_columns
+from loglantern.operators.parsing import LEVELS
+from loglantern.sources.csv_files import read_csv, require_columns
 from loglantern.sources.text_files import Paths
 
 MESSAGE_COLUMNS = ("component", "content")
@@ -33,18 +35,10 @@ def label_new_data(model_path: str, df: DataFrame, feature_cols: Sequence[str] |
 def label_message_csv(spark: SparkSession, model_path: str, csv_paths: Paths, multiline: bool = True) -> DataFrame:
     """Label the ``component`` and ``content`` of CSV files. Their other columns pass through as text.
 
-    Turn ``multiline`` off if no message holds a line break; Spark can then split large files among tasks.
+    Each row gets its ``features``, the level ``predicted``, its ``confidence``, and the probability of every
+    level as ``p_d`` to ``p_w``. Turn ``multiline`` off if no message holds a line break; Spark can then split
+    large files among tasks.
     """
-    return label_new_data(model_path, read_csv(spark, csv_paths, infer=False, multiline=multiline))
-
-
-def score_feature_csv(
-    spark: SparkSession, model_path: str, csv_paths: Paths, feature_cols: Sequence[str], schema: str | None = None
-) -> DataFrame:
-    """Score the numeric ``feature_cols`` of CSV files.
-
-    With a ``schema`` the files are read strictly and each row says whether it is ``well_formed``. Without
-    one, the column types are inferred.
-    """
-    rows = read_csv(spark, csv_paths) if schema is None else read_csv_strictly(spark, csv_paths, schema)
-    return label_new_data(model_path, rows, feature_cols)
+    labelled = label_new_data(model_path, read_csv(spark, csv_paths, infer=False, multiline=multiline))
+    per_level = {f"p_{level.lower()}": probability_of(F.lit(level)) for level in LEVELS}
+    return labelled.withColumns(per_level).drop("probabilities")

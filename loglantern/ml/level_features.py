@@ -25,7 +25,7 @@ from loglantern.operators.attributes import (
 )
 from loglantern.operators.indexing import apply_index, fit_frequency_index
 from loglantern.operators.lookup import Lookup
-from loglantern.operators.text import with_terms
+from loglantern.operators.text import ngrams, remove_stopwords, tokenize_alpha
 from loglantern.operators.weighting import BUCKETS, apply_weights, fit_idf, hashing_tf
 from loglantern.scratch import materialize
 from loglantern.session import run_concurrently
@@ -43,9 +43,10 @@ class MessageEncoder:
 
     def hash_terms(self, messages: DataFrame) -> DataFrame:
         """Add the sparse vectors ``word_counts`` and ``bigram_counts``."""
-        terms = with_terms(messages, self.stop_words)
-        terms = hashing_tf(terms, "words", "word_counts", self.buckets)
-        return hashing_tf(terms, "bigrams", "bigram_counts", self.buckets).drop("tokens", "words", "bigrams")
+        terms = tokenize_alpha(messages, output="_tokens")
+        terms = ngrams(remove_stopwords(terms, self.stop_words, "_tokens", "_words"), "_words", "_bigrams")
+        terms = hashing_tf(terms, "_words", "word_counts", self.buckets)
+        return hashing_tf(terms, "_bigrams", "bigram_counts", self.buckets).drop("_tokens", "_words", "_bigrams")
 
     def encode(self, messages: DataFrame, require_pairs: bool = False) -> DataFrame:
         """Add all three columns. With ``require_pairs``, messages without a pair are dropped first."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from loglantern.scratch import cached
 from loglantern.sources.csv_files import require_columns
 
 
-def named_classifier(classifier, levels: Sequence[str]) -> PipelineModel:
+def named_classifier(classifier: Model, levels: Sequence[str]) -> PipelineModel:
     """A fitted classifier followed by a stage that turns its class number into the level ``predicted``."""
     return PipelineModel([classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=list(levels))])
 

@@ -5,7 +5,7 @@ All of them start from rows that are encoded once, and fit their independent mod
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
@@ -82,7 +82,7 @@ def _sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(F.col("split") == TRAIN), examples.where(F.col("split") == TEST)
 
 
-def _map_concurrently(examples: DataFrame, function: Callable, items) -> list:
+def _map_concurrently(examples: DataFrame, function: Callable, items: Iterable) -> list:
     return run_concurrently(examples.sparkSession, [partial(function, item) for item in items])
 
 

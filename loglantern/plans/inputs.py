@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglantern.ml.level_model import LevelModel, fit_level_pipeline
 from loglantern.ml.storage import save_model
@@ -13,17 +12,13 @@ from loglantern.operators.attributes import filter_has_pairs
 from loglantern.operators.layout import use_all_cores
 from loglantern.operators.parsing import kept_records, timed_records
 from loglantern.scratch import scratch_path
-from loglantern.sources.csv_files import csv_header
 from loglantern.sources.store import TableStore
 from loglantern.sources.tables import read_stop_words, read_table
-from loglantern.sources.text_files import write_text_files
 
 # Log lines carry no year. Tests by time take what lies before the cutoff as history.
 LOG_YEAR = 2024
 CUTOFF = datetime(2024, 3, 4, tzinfo=timezone.utc)
 
-SHEET_SCHEMA = "col1 double, col2 double, charging boolean, note string, level string"
-
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every uploaded log file."""
@@ -55,14 +50,6 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, label))
 
 
-def export_sheets(spark: SparkSession, data_dir: str) -> str:
-    """Write the stored feature sheets as CSV files, each under the declared header, and return their folder."""
-    folder = scratch_path(spark, "sheet-files")
-    data_lines = read_table(spark, data_dir, "csv_lines").where(F.col("line_no") != 1)
-    write_text_files(data_lines, folder, "sheet_id", header=csv_header(SHEET_SCHEMA))
-    return folder
-
-
 def saved_level_model(spark: SparkSession, data_dir: str) -> tuple[LevelModel, str]:
     """Fit the level model on the uploaded logs and save it in scratch space. Returns the model and its path."""
     model, _ = fit_level_pipeline(kept(spark, data_dir), read_stop_words(spark, data_dir))

@@ -9,20 +9,12 @@ from loglantern.jobs import ingest, uploads
 from loglantern.operators import csv_lines
 from loglantern.operators.layout import use_all_cores
 from loglantern.plans import inputs
-from loglantern.plans.definitions import RECORDS, STATUS, boolean_of, counts_per, flags_of, number_of
+from loglantern.plans.definitions import CSV_ROWS, RECORDS, STATUS, boolean_of, counts_per, flags_of, number_of
 from loglantern.scratch import scratch_path
 from loglantern.sources.backlog import assign_batches
-from loglantern.sources.csv_files import read_csv_strictly
 from loglantern.sources.tables import read_table
 from loglantern.sources.text_files import read_log_text, write_text_files, written_key
 
-_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
-_CSV_ROWS = f"""
-csv_rows AS (
-    SELECT sheet_id, line_no, list_transform(regexp_extract_all(raw_line || ',', '({_FIELD}),', 1),
-        lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS fields
-    FROM csv_lines WHERE raw_line <> '' AND regexp_full_match(raw_line, '{_FIELD}(,{_FIELD})*'))"""
-
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the uploads as text files, read them all as one table, and count what each file holds."""
@@ -46,29 +38,12 @@ SELECT file_id, count(*) AS line_count, count(*) FILTER (coalesce(raw_line, '')
 FROM log_lines GROUP BY file_id"""
 
 
-def read_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read CSV files of features with a header and a declared schema, setting malformed lines aside."""
-    rows = read_csv_strictly(spark, inputs.export_sheets(spark, data_dir), inputs.SHEET_SCHEMA)
-    store = inputs.new_store(spark, "sheets")
-    with_sheet = rows.withColumn("sheet_id", written_key(F.col("file_path"))).drop("file_path")
-    ingest.ingest_csv_rows(store, with_sheet, keep=["sheet_id"])
-    return store.read(ingest.RECORDS)
-
-
-READ_FEATURE_CSV_SQL = f"""WITH {_CSV_ROWS}
-SELECT sheet_id, {number_of("fields[1]")} AS col1, {number_of("fields[2]")} AS col2,
-    {boolean_of("fields[3]")} AS charging, fields[4] AS note, fields[5] AS level
-FROM csv_rows
-WHERE line_no <> 1 AND len(fields) = 5 AND (fields[1] IS NULL) = (col1 IS NULL)
-    AND (fields[2] IS NULL) = (col2 IS NULL) AND (fields[3] IS NULL) = (charging IS NULL)"""
-
-
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the column names and types of each CSV file from all of its values."""
     return csv_lines.infer_csv_schema(use_all_cores(read_table(spark, data_dir, "csv_lines"), "row_id"), "sheet_id")
 
 
-INFER_CSV_SCHEMA_SQL = f"""WITH {_CSV_ROWS},
+INFER_CSV_SCHEMA_SQL = f"""WITH {CSV_ROWS},
 cells AS (
     SELECT sheet_id, line_no, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS cell FROM csv_rows),
 headers AS (SELECT sheet_id, position, cell AS column_name FROM cells WHERE line_no = 1),

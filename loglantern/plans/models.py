@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.jobs.anomaly_detection import backtest_spike_forest, detect_anomalies, fit_spike_forest
-from loglantern.jobs.level_classification import classify_levels
+from loglantern.jobs.level_classification import classify_levels, tune_level_model
 from loglantern.jobs.report import log_report
-from loglantern.jobs.scoring import label_message_csv, score_feature_csv
 from loglantern.ml import explain, selection
 from loglantern.ml.level_features import MessageEncoder
-from loglantern.ml.level_model import fit_level_model, fit_level_pipeline, probability_of, split_examples
-from loglantern.ml.numeric_model import fit_numeric_model
+from loglantern.ml.level_model import fit_level_pipeline, probability_of, split_examples
 from loglantern.ml.storage import load_level_model, save_model
 from loglantern.operators.metrics import class_metrics, confusion_counts
-from loglantern.operators.parsing import LEVELS, filter_levels
 from loglantern.operators.sampling import TEST
 from loglantern.plans import inputs
 from loglantern.scratch import scratch_path
-from loglantern.sources.csv_files import read_csv_strictly, write_csv
 from loglantern.sources.tables import read_stop_words
-from loglantern.sources.text_files import written_key
 
 _SAME_PROBABILITY = 1e-9
 
@@ -50,30 +45,6 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved level model and label a CSV of new messages with the probability of each level."""
-    _, model_path = inputs.saved_level_model(spark, data_dir)
-    csv_path = scratch_path(spark, "unlabeled-csv")
-    write_csv(inputs.unlabeled(spark, data_dir), csv_path)
-    return label_message_csv(spark, model_path, csv_path).select(
-        F.col("record_id").cast("bigint"),
-        "predicted",
-        *[probability_of(F.lit(level)).alias(f"p_{level.lower()}") for level in LEVELS],
-    )
-
-
-def csv_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model on the labelled rows of the feature sheets, save it, and label the other rows with it."""
-    features = ["col1"]
-    sheets = inputs.export_sheets(spark, data_dir)
-    labelled = filter_levels(read_csv_strictly(spark, sheets, inputs.SHEET_SCHEMA).where("well_formed"))
-    model_path = scratch_path(spark, "numeric-model")
-    save_model(spark, fit_numeric_model(labelled, features), model_path)
-    scored = score_feature_csv(spark, model_path, sheets, features, inputs.SHEET_SCHEMA)
-    wanted = scored.where(F.col("well_formed") & F.col("level").isNull()).dropna(subset=features)
-    return wanted.select(written_key(F.col("file_path")).alias("sheet_id"), *features, "predicted", "confidence")
-
-
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the level model, load it, and confirm that both copies label new messages alike."""
     fitted, model_path = inputs.saved_level_model(spark, data_dir)
@@ -96,11 +67,8 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_level_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the level model's penalty by cross-validation, then refit on all records and save that model."""
-    examples, encoder = _encoded_examples(spark, data_dir)
-    scores = selection.cross_validate_penalties(examples, encoder)
-    best = fit_level_model(examples, encoder, penalty=scores.where("chosen").first()["penalty"])
-    save_model(spark, best, scratch_path(spark, "level-model"))
-    return scores
+    model_path = scratch_path(spark, "level-model")
+    return tune_level_model(inputs.lines(spark, data_dir), model_path, read_stop_words(spark, data_dir))
 
 
 def level_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

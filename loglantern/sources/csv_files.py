@@ -30,13 +30,6 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files that keep every value as it is, including outer white space."""
-    df.write.csv(
-        path, header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
-
 def csv_header(schema: str) -> str:
     """The header line that goes with a schema."""
     return ",".join(StructType.fromDDL(schema).names)

@@ -68,7 +68,8 @@ def write_text_files(
     is_first = F.row_number().over(Window.partitionBy("shard", "file").orderBy("line_no")) == 1
     extra_mark = F.when(is_first & F.col("text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     (
-        rows.withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
+        rows.repartition("file")
+        .withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
         .withColumn("text", F.concat_ws("", extra_mark, "text"))
         .sortWithinPartitions("shard", "file", F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def majority_share(labels: pd.Series) -> float:
+    """The accuracy of always guessing the commonest label."""
+    return labels.value_counts(normalize=True).max()
+
+
 def _plain(value):
     return value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) and value.tzinfo else value
 

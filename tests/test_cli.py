@@ -47,6 +47,14 @@ def test_classify_then_label(spark, tmp_path, command, logs):
     assert_rows(spark.read.parquet(str(labelled)).select("predicted"), [("E",)])
 
 
+def test_train_on_features_then_label(spark, tmp_path, command):
+    sheet, model, labelled = tmp_path / "sheet.csv", tmp_path / "model", tmp_path / "labelled"
+    sheet.write_text("\n".join(["load,level", *(f"{load},{'DE'[load > 9]}" for load in range(20)), "n/a,D", "30,"]))
+    command("train-features", sheet, "--model", model, "--features", "load", "--schema", "load double, level string")
+    command("label", sheet, "--model", model, "--features", "load", "--output", labelled)
+    assert_rows(spark.read.parquet(str(labelled)).where("level IS NULL").select("predicted"), [("E",)])
+
+
 def test_detect_logs_its_report(spark, tmp_path, command, logs, caplog):
     with caplog.at_level(logging.INFO, "loglantern"):
         command("detect", *logs, "--year", YEAR, "--output", tmp_path / "flags")

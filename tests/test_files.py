@@ -1,16 +1,17 @@
+import csv
 import gzip
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loglantern.jobs.ingest import QUARANTINE, RECORDS, ingest_csv_rows
+from loglantern.jobs.ingest import QUARANTINE, RECORDS, ingest_csv_files
 from loglantern.operators.csv_lines import parse_csv_lines
-from loglantern.sources.csv_files import read_csv, read_csv_strictly, write_csv
+from loglantern.sources.csv_files import read_csv
 from loglantern.sources.store import TableStore
 from loglantern.sources.text_files import read_log_text, write_text_files, written_key
-from tests.builders import contents_table, line_rows, lines_table, table
-from tests.comparison import assert_rows, rows_of
+from tests.builders import line_rows, lines_table, table
+from tests.comparison import assert_rows
 
 
 def test_many_files_read_as_one_table(spark, tmp_path):
@@ -37,11 +38,11 @@ def test_text_files_are_ordered_and_roll_over(spark, tmp_path):
     assert_rows(keys, [(7, 7), (-2, 2)])
 
 
-def test_csv_values_survive_a_write_and_a_read(spark, tmp_path):
+def test_quoted_csv_values_are_read_as_written(spark, tmp_path):
     values = [' padded, "quoted" ', "two\nlines", "cr\r\nlf\r", "nul\0byte", "back\\", '\\"', "größe 🔋", None]
-    messages = contents_table(spark, values)
-    write_csv(messages, str(tmp_path / "out"))
-    assert_rows(read_csv(spark, tmp_path / "out", "line_id bigint, content string", multiline=True), rows_of(messages))
+    with open(tmp_path / "new.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([("n", "text"), *enumerate(values)])
+    assert_rows(read_csv(spark, tmp_path, "n int, text string", multiline=True), enumerate(values))
 
 
 def test_csv_types_are_inferred_unless_declined(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_malformed_csv_lines_are_quarantined_with_their_text(spark, tmp_path):
     malformed = ["1.5,half", '3,"open', "4", "5,x,extra", "2147483648,wide"]
     (tmp_path / "sheet.csv").write_text("\r\n".join(["n,note", '1,"a,b"', "", ",", *malformed]), newline="")
     store = TableStore(spark, tmp_path / "store")
-    ingest_csv_rows(store, read_csv_strictly(spark, tmp_path / "sheet.csv", "n int, note string"))
+    ingest_csv_files(store, tmp_path / "sheet.csv", "n int, note string")
     assert_rows(store.read(RECORDS).drop("file_path"), [(1, "a,b"), (None, None)])
     quarantined = store.read(QUARANTINE).select(F.col("file_path").endswith("sheet.csv"), "raw_line")
     assert_rows(quarantined, [(True, line) for line in malformed])

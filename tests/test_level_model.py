@@ -8,7 +8,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.sql import functions as F
 
-from loglantern.jobs.scoring import label_message_csv, label_new_data, score_feature_csv
+from loglantern.jobs.feature_sheets import score_feature_csv
+from loglantern.jobs.scoring import label_message_csv, label_new_data
 from loglantern.ml.level_features import LevelFeatures, MessageEncoder
 from loglantern.ml.level_model import fit_level_pipeline, probability_of
 from loglantern.ml.numeric_model import fit_numeric_model
@@ -159,7 +160,7 @@ def test_one_versus_rest_in_the_jvm_agrees_with_spark_ml(spark):
 def test_messages_are_labelled_from_csv(spark, tmp_path, model_path):
     (tmp_path / "new.csv").write_text(f'content,ticket,component\n"{WORDING["E"]}\nat ""x"", y",007,Net\n,008,\n')
     scored = label_message_csv(spark, model_path, tmp_path)
-    assert {"features", "probabilities"} <= set(scored.columns)
+    assert {"features", "p_d", "p_e", "p_i", "p_v", "p_w"} <= set(scored.columns)
     assert dict(scored.select("ticket", "predicted").collect()).keys() == {"007", "008"}
     assert scored.where("ticket = '007'").first()["predicted"] == "E"
 

@@ -1,8 +1,5 @@
 """The model queries on typical logs: held-out quality, and agreement with plain recomputation."""
 
-import itertools
-from collections import Counter, defaultdict
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,12 +8,11 @@ from pyspark.sql import functions as F
 from loglantern.ml.spike_forest import SPIKE_FEATURES, spike_examples, train_anomaly_classifier
 from loglantern.operators.parsing import LEVELS
 from loglantern.plans import inputs, models, streams
-from loglantern.plans.definitions import LIVE_RECORDS, MODELLED_TERMS, PAIRS, TOKENS, pairs_of
+from loglantern.plans.definitions import LIVE_RECORDS, MODELLED_TERMS, PAIRS, pairs_of
 from loglantern.plans.features import HASHING_TF_SQL
-from loglantern.plans.loading import READ_FEATURE_CSV_SQL
 from loglantern.plans.spikes import FLAG_ANOMALIES_SQL
 from loglantern.scratch import materialize
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, connect, majority_share
 
 MODELLED_SQL = f"WITH {PAIRS} SELECT line_id, level FROM modelled ORDER BY line_id"
 SERIES_COLUMNS = ["datetime", "level", "line_count", "anomaly"]
@@ -28,10 +24,6 @@ def levels(small_dir):
     return connect(small_dir).sql(MODELLED_SQL).df().level
 
 
-def majority_share(values: pd.Series) -> float:
-    return values.value_counts(normalize=True).max()
-
-
 def roc_area(rows: pd.DataFrame) -> float:
     spikes = rows.anomaly == 1
     positives, negatives = spikes.sum(), (~spikes).sum()
@@ -58,46 +50,10 @@ def test_the_level_model_holds_up_on_later_days(spark, small_dir, levels):
     assert result.toPandas().accuracy.min() >= majority_share(levels) + 0.25
 
 
-def test_familiar_messages_get_their_usual_level(spark, medium_dir):
-    rows = models.batch_scoring_job(spark, medium_dir).toPandas().set_index("record_id")
-    database = connect(medium_dir)
-    assert sorted(rows.index) == sorted(database.sql("SELECT record_id FROM unlabeled_logs").df().record_id)
-    shares = rows.drop(columns="predicted")
-    np.testing.assert_allclose(shares.sum(axis=1), 1)
-    assert (shares.idxmax(axis=1) == "p_" + rows.predicted.str.lower()).all()
-
-    usual = defaultdict(Counter)
-    known = f"WITH {MODELLED_TERMS} SELECT component, tokens, level FROM terms"
-    for component, tokens, level in database.sql(known).fetchall():
-        usual[component, tuple(tokens)][level] += 1
-    new = f"WITH {pairs_of('unlabeled_logs', 'record_id')} SELECT DISTINCT record_id, component, {TOKENS} FROM pairs"
-    hits = [
-        seen[rows.predicted[record_id]] == max(seen.values())
-        for record_id, component, tokens in database.sql(new).fetchall()
-        if (seen := usual.get((component, tuple(tokens))))
-    ]
-    assert len(hits) >= 50
-    assert np.mean(hits) >= 0.7
-
-
 def test_a_reloaded_model_labels_awkward_messages_as_before(spark, awkward_dir):
-    rows = models.model_save_reload(spark, awkward_dir).toPandas().set_index("record_id").sort_index()
+    rows = models.model_save_reload(spark, awkward_dir).toPandas()
     assert rows.predicted_before.isin(LEVELS).all()
     assert (rows.predicted_before == rows.predicted_after).all() and rows.same_probabilities.all()
-    through_csv = models.batch_scoring_job(spark, awkward_dir).toPandas().set_index("record_id").sort_index()
-    assert (through_csv.predicted == rows.predicted_after).all()
-
-
-def test_the_numeric_model_gives_each_level_one_useful_interval(spark, medium_dir):
-    result = models.csv_scoring_job(spark, medium_dir)
-    usable = f"SELECT * FROM ({READ_FEATURE_CSV_SQL}) WHERE col1 IS NOT NULL"
-    unlabelled = f"SELECT sheet_id, col1 FROM ({usable}) WHERE level IS NULL"
-    assert_matches_sql(result.select("sheet_id", "col1"), unlabelled, medium_dir)
-    rows = result.toPandas().sort_values("col1")
-    assert len(list(itertools.groupby(rows.predicted))) == rows.predicted.nunique()
-    labelled = connect(medium_dir).sql(f"{usable} AND level IN {LEVELS} ORDER BY col1").df()
-    nearest = pd.merge_asof(labelled, rows, on="col1", direction="nearest")
-    assert (nearest.predicted == nearest.level).mean() > majority_share(labelled.level)
 
 
 def test_classifiers_are_ranked_on_the_same_rows(spark, small_dir, levels):
