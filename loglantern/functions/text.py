@@ -11,11 +11,13 @@ from loglantern.functions.arrays import bind
 _WORD = r"\p{L}\p{N}_"
 NON_WORD = rf"[^{_WORD}]+"
 
-# A pair is a word, ":" or "=", and a value that runs to the next white space or comma.
+# A pair is a word, ":" or "=", and a value that runs to the next white space or comma:
+#     (\w+)\s*[:=]\s*([^\s,]+)
+# Searched for as it stands, that takes quadratic time on a long word. The two patterns below find the same pairs.
 _ANY_PAIR = rf"(?U)[{_WORD}]\s*+[:=]\s*+[^\s,]"
 
 # The text up to the next pair, or up to a separator that starts none. Running ahead to the separator and
-# stepping back to the key is faster than trying every word as a key, and stays linear on long dumps.
+# stepping back to the key is faster than trying every word as a key.
 _UP_TO_NEXT_PAIR = rf"(?U)(?>[^:=]+)\z|(?:[^:=]*[^:={_WORD}])?((?>[{_WORD}]+))\s*+[:=]\s*+([^\s,]+)|[^:=]*[:=]"
 
 _ALPHA_TOKEN = r"(?U)(?<!\S)\p{L}++(?!\S)"

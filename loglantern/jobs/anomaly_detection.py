@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import utc_date
-from loglantern.jobs.report import TrainingRun, collect_sections, log_report, profile_input
+from loglantern.jobs.report import TrainingRun, collect_sections, log_report, volume_sections
 from loglantern.ml.spike_forest import (
     SERIES_KEY,
     SPIKE_SEED,
@@ -19,39 +19,41 @@ from loglantern.ml.spike_forest import (
 )
 from loglantern.ml.storage import load_model, require_free, save_model
 from loglantern.operators.metrics import accuracy, confusion_by_prediction, confusion_counts
-from loglantern.operators.parsing import timed_records
+from loglantern.operators.parsing import LEVELS, filter_levels, parse_log_lines, parse_timestamp, timed_records
 from loglantern.operators.sampling import TEST, TRAIN, train_test_split
+from loglantern.operators.series import counts_by_timestamp
 from loglantern.scratch import materialize
-from loglantern.session import run_concurrently
 from loglantern.sources.text_files import Paths, read_log_text
 
 PREVIEW_ROWS = 5
 
 
-def fit_spike_forest(lines: DataFrame, year: int) -> tuple[PipelineModel, DataFrame]:
+def fit_spike_forest(counts: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit the forest on a random 80% of the flagged series. Also returns the series, with each row's ``split``."""
-    series = materialize(spike_examples(timed_records(lines, year)), "series")
-    examples = train_test_split(series, SPIKE_SEED, key=SERIES_KEY)
+    examples = train_test_split(materialize(spike_examples(counts), "series"), SPIKE_SEED, key=SERIES_KEY)
     return train_anomaly_classifier(examples.where(F.col("split") == TRAIN)), examples
 
 
 def detect_anomalies(lines: DataFrame, year: int) -> TrainingRun:
     """Flag spikes in the millisecond counts of ``raw_line``, train the forest on 80% and test it on the rest.
 
-    The report holds a profile of the input, the first rows of the series, and the accuracy and confusion
+    The report holds the line and level counts, the first rows of the series, and the accuracy and confusion
     matrix on the test rows.
     """
-    profile, (forest, examples) = run_concurrently(
-        lines.sparkSession, [lambda: profile_input(lines), lambda: fit_spike_forest(lines, year)]
-    )
+    # Unusable lines are counted too, under a null time or another level, so that the text is parsed only once.
+    counts = materialize(counts_by_timestamp(parse_timestamp(parse_log_lines(lines), year)), "counts")
+    per_level = dict(counts.groupBy("level").sum("line_count").collect())
+    volume = volume_sections(sum(per_level.values()), {level: per_level.get(level, 0) for level in LEVELS})
+
+    forest, examples = fit_spike_forest(filter_levels(counts).dropna(subset="datetime"))
     predictions = predict_spikes(forest, examples)
-    counts = materialize(confusion_counts(predictions.where(F.col("split") == TEST), "anomaly"), "confusion")
+    confusion = materialize(confusion_counts(predictions.where(F.col("split") == TEST), "anomaly"), "confusion")
     sections = {
         "series_preview": examples.orderBy(*SERIES_KEY).limit(PREVIEW_ROWS),
-        "test_accuracy": accuracy(counts),
-        "test_confusion": confusion_by_prediction(counts, [0, 1]).orderBy("predicted"),
+        "test_accuracy": accuracy(confusion),
+        "test_confusion": confusion_by_prediction(confusion, [0, 1]).orderBy("predicted"),
     }
-    report = {**profile, **collect_sections(sections)}
+    report = {**volume, **collect_sections(sections)}
     log_report(report)
     return TrainingRun(predictions, report)
 
@@ -71,7 +73,7 @@ def backtest_spike_forest(
     """
     spark = lines.sparkSession
     require_free(spark, model_path, overwrite)
-    series = materialize(spike_examples(timed_records(lines, year)), "series")
+    series = materialize(spike_examples(counts_by_timestamp(timed_records(lines, year))), "series")
     is_earlier = F.col("datetime") < F.lit(cutoff)
     save_model(spark, train_anomaly_classifier(series.where(is_earlier)), model_path, overwrite)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from loglantern.functions.times import utc_date
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import FIELDS, LOADED, triage_lines
+from loglantern.scratch import materialize
 from loglantern.sources.csv_files import read_csv_strictly
 from loglantern.sources.store import Commit, TableStore
 from loglantern.sources.text_files import Paths
@@ -53,12 +54,23 @@ def load_lines(commit: Commit, lines: DataFrame, year: int) -> DataFrame:
     return written[RECORDS].unionByName(written[QUARANTINE], allowMissingColumns=True)
 
 
-def claim_new_uploads(commit: Commit, lines: DataFrame) -> DataFrame:
-    """The lines of the uploads that the store has not loaded yet, which the commit now records as loaded."""
+def claim_new_uploads(commit: Commit, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Record as loaded the uploads that the store lacks. Returns their lines, and each one's ``line_count``.
+
+    Only upload ids meet the long list of loaded uploads. The lines meet just those that come a second time,
+    usually none, and so need no shuffle.
+    """
+    uploads = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
     if LOADED_UPLOADS in commit.store:
-        lines = Lookup(commit.store.read(LOADED_UPLOADS), ("file_id",)).attach(lines, "left_anti")
-    commit.append(LOADED_UPLOADS, lines.select("file_id").distinct())
-    return lines
+        loaded = commit.store.read(LOADED_UPLOADS).select("file_id", F.lit(True).alias("is_repeat"))
+        marked = materialize(uploads.join(loaded, "file_id", "left"), "uploads")
+        lines = Lookup(marked.where("is_repeat").select("file_id"), ("file_id",)).attach(lines, "left_anti")
+        uploads = marked.where(F.col("is_repeat").isNull()).drop("is_repeat")
+    return lines, commit.append(LOADED_UPLOADS, uploads)
+
+
+def _total_lines(counts: DataFrame) -> int:
+    return counts.agg(F.sum("line_count")).first()[0] or 0
 
 
 def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
@@ -68,7 +80,7 @@ def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
     committed unless the rows written add up to the rows read.
     """
     with store.commit() as commit:
-        fresh = claim_new_uploads(commit, lines)
+        fresh, claimed = claim_new_uploads(commit, lines)
         accounts = (
             load_lines(commit, fresh, year)
             .groupBy("file_id", "status")
@@ -78,8 +90,7 @@ def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
                 F.max("datetime").alias("last_datetime"),
             )
         )
-        written = commit.append(ACCOUNTS, accounts).agg(F.sum("line_count")).first()[0] or 0
-        expected = fresh.count()
+        expected, written = _total_lines(claimed), _total_lines(commit.append(ACCOUNTS, accounts))
         if written != expected:
             raise RuntimeError(f"Read {expected} lines but wrote {written}; nothing was committed")
 

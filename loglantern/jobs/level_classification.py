@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.jobs.report import Report, TrainingRun, collect_sections, log_report, profile_input
+from loglantern.jobs.report import Report, TrainingRun, collect_sections, log_report, volume_sections
 from loglantern.ml.level_features import MessageEncoder
 from loglantern.ml.level_model import LevelModel, fit_level_model, fit_level_pipeline
 from loglantern.ml.selection import PENALTIES, cross_validate_penalties
 from loglantern.ml.storage import require_free, save_model
 from loglantern.operators.metrics import accuracy, class_metrics, confusion_by_actual, confusion_counts
-from loglantern.operators.parsing import LEVELS, kept_records
+from loglantern.operators.parsing import LEVELS, kept_records, parse_log_lines
+from loglantern.operators.profiling import length_statistics
 from loglantern.operators.sampling import TEST
 from loglantern.operators.text import english_stop_words, preprocess_logs
 from loglantern.scratch import materialize
@@ -22,6 +23,8 @@ from loglantern.sources.text_files import Paths, read_log_text
 
 PREVIEW_ROWS = 20
 
+_PREVIEW_COLUMNS = ("datetime", "component", "content", "tokens", "words", "bigrams", "pairs")
+
 
 def classify_levels(
     lines: DataFrame, model_path: str, year: int, stop_words: Sequence[str] | None = None, overwrite: bool = False
@@ -34,15 +37,16 @@ def classify_levels(
     spark = lines.sparkSession
     require_free(spark, model_path, overwrite)
     stop_words = english_stop_words() if stop_words is None else stop_words
-    records = kept_records(lines)
 
-    description, (model, examples) = run_concurrently(
-        spark, [lambda: _describe(lines, year, stop_words), lambda: fit_level_pipeline(records, stop_words)]
+    profile, (model, examples) = run_concurrently(
+        spark, [lambda: _profile(lines), lambda: fit_level_pipeline(kept_records(lines), stop_words)]
     )
+    preprocessed = preprocess_logs(kept_records(lines), year, stop_words)
     evaluation, _ = run_concurrently(
-        spark, [lambda: _evaluate(model, examples), lambda: save_model(spark, model, model_path, overwrite)]
+        spark,
+        [lambda: _evaluate(model, examples, preprocessed), lambda: save_model(spark, model, model_path, overwrite)],
     )
-    report = {**description, **evaluation}
+    report = {**profile, **evaluation}
     log_report(report)
     return TrainingRun(model.score_encoded(examples), report)
 
@@ -77,19 +81,29 @@ def tune_level_model(
     return scores
 
 
-def _describe(lines: DataFrame, year: int, stop_words: Sequence[str]) -> Report:
-    preprocessed = preprocess_logs(kept_records(lines), year, stop_words)
-    preview = preprocessed.select("datetime", "component", "content", "tokens", "words", "bigrams", "pairs")
-    return {**profile_input(lines), **collect_sections({"record_preview": preview.limit(PREVIEW_ROWS)})}
+def _profile(lines: DataFrame) -> Report:
+    """The line count, the level counts and the lengths of the kept messages, from a single pass."""
+    per_level = [F.count_if(F.col("level") == level).alias(level) for level in LEVELS]
+    line_count, levels, lengths = (
+        parse_log_lines(lines)
+        .withColumn("content_length", F.when(F.col("level").isin(*LEVELS), F.length("content")))
+        .agg(F.count("*"), F.struct(*per_level), F.struct(*length_statistics()))
+        .first()
+    )
+    return {**volume_sections(line_count, levels.asDict()), "content_lengths": [lengths.asDict()]}
 
 
-def _evaluate(model: LevelModel, examples: DataFrame) -> Report:
+def _evaluate(model: LevelModel, examples: DataFrame, preprocessed: DataFrame) -> Report:
     tested = model.score_encoded(examples.where(F.col("split") == TEST))
+    previews = {
+        "record_preview": preprocessed.select(*_PREVIEW_COLUMNS),
+        "feature_preview": tested.select("line_id", "level", "features"),
+        "prediction_preview": tested.select("line_id", "level", "predicted", "confidence"),
+    }
     counts = materialize(confusion_counts(tested, "level", "predicted"), "confusion")
     return collect_sections(
         {
-            "feature_preview": tested.select("line_id", "level", "features").limit(PREVIEW_ROWS),
-            "prediction_preview": tested.select("line_id", "level", "predicted", "confidence").limit(PREVIEW_ROWS),
+            **{title: rows.limit(PREVIEW_ROWS) for title, rows in previews.items()},
             "test_accuracy": accuracy(counts),
             "test_confusion": confusion_by_actual(counts, LEVELS).orderBy("actual"),
             "test_scores": class_metrics(counts).withColumnRenamed("class", "level").orderBy("level"),

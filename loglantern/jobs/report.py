@@ -11,8 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.operators.parsing import LEVELS, parse_log_lines
-from loglantern.operators.profiling import length_statistics
 from loglantern.session import run_concurrently
 
 Report = dict[str, list[dict]]
@@ -39,24 +37,12 @@ def collect_sections(sections: Mapping[str, DataFrame]) -> Report:
     return dict(zip(sections, run_concurrently(spark, [partial(_as_dicts, each) for each in sections.values()])))
 
 
-def profile_input(lines: DataFrame) -> Report:
-    """The raw line count, the level counts with the largest first, and message lengths, from a single pass."""
-    kept_length = F.when(F.col("level").isin(*LEVELS), F.length("content"))
-    profile = (
-        parse_log_lines(lines)
-        .withColumn("content_length", kept_length)
-        .agg(
-            F.count("*").alias("lines"),
-            F.struct(*[F.count_if(F.col("level") == level).alias(level) for level in LEVELS]).alias("levels"),
-            F.struct(*length_statistics()).alias("lengths"),
-        )
-        .first()
-    )
-    largest_first = sorted(profile["levels"].asDict().items(), key=lambda entry: (-entry[1], entry[0]))
+def volume_sections(line_count: int, per_level: Mapping[str, int]) -> Report:
+    """The number of raw lines, and the lines of each level that occurs with the largest first."""
+    largest_first = sorted(per_level.items(), key=lambda entry: (-entry[1], entry[0]))
     return {
-        "input": [{"line_count": profile["lines"]}],
+        "input": [{"line_count": line_count}],
         "level_counts": [{"level": level, "line_count": count} for level, count in largest_first if count],
-        "content_lengths": [profile["lengths"].asDict()],
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.times import HOUR, utc_date
+from loglantern.functions.times import DAY, HOUR, bucket_start
 from loglantern.jobs.ingest import claim_new_uploads
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import timed_records
@@ -16,7 +16,7 @@ from loglantern.sources.backlog import assign_batches, write_batches
 from loglantern.sources.store import Commit, TableStore
 
 CURRENT_LINES = "current_lines"
-FILE_DAYS = "file_days"
+KNOWN_FILES = "known_files"
 HOURLY_SPIKES = "hourly_spikes"
 
 
@@ -34,36 +34,38 @@ def refresh_hourly_spikes(store: TableStore, lines: DataFrame, year: int) -> Non
     the list of loaded uploads are committed together, so no upload is counted twice.
     """
     with store.commit() as commit:
-        fresh = claim_new_uploads(commit, lines)
+        fresh, _ = claim_new_uploads(commit, lines)
         counts = counts_by_time_bucket(timed_records(fresh, year), HOUR)
         if HOURLY_SPIKES in store:
             counts = add_up_counts(counts.unionByName(store.read(HOURLY_SPIKES).drop("anomaly")))
         commit.replace(HOURLY_SPIKES, flag_level_buckets(counts).select(*counts.columns, "anomaly"))
 
 
-def merge_uploads(store: TableStore, lines: DataFrame, uploads: DataFrame) -> None:
+def merge_uploads(store: TableStore, lines: DataFrame, uploads: DataFrame, partition_seconds: int = DAY) -> None:
     """Upsert the lines of ``uploads`` into ``current_lines``, which has one row per path and line number.
 
     The latest upload that has a line wins, ties to the greater ``file_id``. Each row remembers its upload
     time, so neither an older upload nor a replay changes anything. Lines of other uploads are ignored.
+
+    A file lives for good in the partition of the time when it was first seen. New files thus open new
+    partitions, and an old one is rewritten only if one of its files returns. On a busy fleet, shorten
+    ``partition_seconds`` to make such rewrites smaller; it may change from batch to batch.
     """
     with store.commit() as commit:
         versions = uploads.select("file_id", "file_path", "uploaded_at")
-        placed = materialize(Lookup(_file_days(commit, versions), ("file_path",)).attach(versions), "uploads")
-        changes = Lookup(placed, ("file_id",)).attach(lines.select("file_id", "line_no", "raw_line"), "inner")
-        commit.upsert(CURRENT_LINES, changes, _latest_version, F.col("first_seen"))
-
-
-def _file_days(commit: Commit, uploads: DataFrame) -> DataFrame:
-    """The day on which each path was ``first_seen``, which is the partition that its lines live in for good.
-
-    New files thus open new partitions, and an old partition is rewritten only if one of its files returns.
-    """
-    days = uploads.groupBy("file_path").agg(utc_date(F.min("uploaded_at")).alias("first_seen"))
-    if FILE_DAYS not in commit.store:
-        return commit.append(FILE_DAYS, days)
-    known = commit.store.read(FILE_DAYS)
-    return known.unionByName(commit.append(FILE_DAYS, days.join(known, "file_path", "left_anti")))
+        files = Lookup(_register_files(commit, versions, partition_seconds), ("file_path",))
+        placed = Lookup(materialize(files.attach(versions), "uploads"), ("file_id",))
+        changes = placed.attach(lines.select("file_id", "line_no", "raw_line"), "inner")
+        commit.upsert(CURRENT_LINES, changes, _latest_version, F.unix_seconds("first_seen"))
+
+
+def _register_files(commit: Commit, uploads: DataFrame, partition_seconds: int) -> DataFrame:
+    """Add the new paths to ``known_files``, and return all paths with the period they were ``first_seen`` in."""
+    files = uploads.groupBy("file_path").agg(bucket_start(F.min("uploaded_at"), partition_seconds).alias("first_seen"))
+    if KNOWN_FILES not in commit.store:
+        return commit.append(KNOWN_FILES, files)
+    known = commit.store.read(KNOWN_FILES)
+    return known.unionByName(commit.append(KNOWN_FILES, files.join(known, "file_path", "left_anti")))
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.arrays import bind, constant_array
 from loglantern.functions.vectors import size_metadata, sparse_vector
-from loglantern.ml.training import assemble_features
+from loglantern.ml.training import assemble_features, clip
 from loglantern.operators.attributes import (
     MAX_KEYS,
     commonest_keys,
@@ -153,7 +153,7 @@ class LevelFeatures:
             F.map_entries("numeric_pairs"),
             lambda pair: F.struct(
                 (F.array_position(keys, pair["key"]) - 1).alias("position"),
-                F.least(F.greatest(pair["value"], F.lit(-limit)), F.lit(limit)).alias("value"),
+                clip(pair["value"], limit).alias("value"),
             ),
         )
         return bind(

@@ -14,6 +14,7 @@ from loglantern.ml.level_features import DEFAULT_GROUPS, LevelFeatures, MessageE
 from loglantern.ml.training import (
     MAX_ITERATIONS,
     PENALTY,
+    VALUE_LIMIT,
     level_label,
     levels_by_frequency,
     train_level_classifier,
@@ -28,9 +29,6 @@ from loglantern.sources.filesystem import Folder
 
 LEVEL_SEED = 1234
 
-# Logged numbers can be as large as a double gets. Beyond this, their squares would overflow during a fit.
-_VALUE_LIMIT = 1e100
-
 
 def with_level_probabilities(
     vectors: DataFrame, classifier: LogisticRegressionModel, levels: Sequence[str]
@@ -85,7 +83,7 @@ class TrainingSetup:
 
     def vectorize(self, encoded: DataFrame) -> DataFrame:
         """Add ``features`` to encoded rows."""
-        return self.features.transform(encoded, _VALUE_LIMIT)
+        return self.features.transform(encoded, VALUE_LIMIT)
 
     def labelled_vectors(self, examples: DataFrame) -> DataFrame:
         """The ``features`` and ``label`` of encoded rows, as Spark ML's classifiers expect them."""

@@ -9,11 +9,11 @@ from operator import and_
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.vectors import size_metadata
-from loglantern.ml.training import assemble_features, level_label, levels_by_frequency, train_level_classifier
+from loglantern.ml.training import assemble_features, clip, level_label, levels_by_frequency, train_level_classifier
 from loglantern.scratch import cached
 from loglantern.sources.csv_files import require_columns
 
@@ -23,11 +23,18 @@ def named_classifier(classifier: Model, levels: Sequence[str]) -> PipelineModel:
     return PipelineModel([classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=list(levels))])
 
 
+def _feature_values(feature_cols: Sequence[str]) -> dict[str, Column]:
+    """The feature columns as doubles, under working names; null where a value is no finite number."""
+    numbers = [F.col(f"`{name}`").try_cast("double") for name in feature_cols]
+    return {f"_value_{at}": F.when(F.abs(number) < float("inf"), clip(number)) for at, number in enumerate(numbers)}
+
+
 def fit_numeric_model(rows: DataFrame, feature_cols: Sequence[str]) -> PipelineModel:
     """Fit logistic regression from the given columns to ``level``, on the rows that have all of them."""
-    with cached(rows.select(*feature_cols, "level").dropna()) as complete:
+    values = _feature_values(feature_cols)
+    with cached(rows.withColumns(values).select(*values, "level").dropna()) as complete:
         levels = levels_by_frequency(complete)
-        vectors = assemble_features(complete, feature_cols).select("features", level_label(levels))
+        vectors = assemble_features(complete, list(values)).select("features", level_label(levels))
         return named_classifier(train_level_classifier(vectors), levels)
 
 
@@ -43,12 +50,12 @@ def score_features(model: PipelineModel, rows: DataFrame, feature_cols: Sequence
     if expected != len(feature_cols):
         raise ValueError(f"The model expects {expected} feature(s), but {len(feature_cols)} were named")
 
-    values = {f"_value_{at}": F.col(f"`{name}`").try_cast("double") for at, name in enumerate(feature_cols)}
+    values = _feature_values(feature_cols)
     assembler = VectorAssembler(inputCols=list(values), outputCol="features", handleInvalid="keep")
     vectors = assembler.transform(rows.withColumns(values)).withMetadata("features", size_metadata(expected))
     scored = model.transform(vectors).drop("rawPrediction")
     scored = scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
-    complete = reduce(and_, (F.abs(F.col(name)) < float("inf") for name in values))
+    complete = reduce(and_, (F.col(name).isNotNull() for name in values))
     outputs = [name for name in scored.columns if name not in vectors.columns]
     return scored.withColumns({name: F.when(complete, F.col(name)) for name in outputs}).drop(*values)

@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, OneVsRestModel
+from pyspark.ml.classification import LinearSVC, OneVsRest, OneVsRestModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ from loglantern.ml.training import (
     assemble_features,
     level_label,
     levels_by_frequency,
+    logistic_regression,
     random_forest,
     train_level_classifier,
+    without_summary,
 )
+from loglantern.operators.layout import with_column_once
 from loglantern.operators.metrics import confusion_counts, overall_scores
 from loglantern.operators.parsing import LEVELS
 from loglantern.operators.sampling import TEST, TRAIN, assign_folds
@@ -54,7 +57,7 @@ _CONVERGED_MAX_ITERATIONS = 10_000
 def default_candidates() -> dict[str, Estimator]:
     """Logistic regression and a one-versus-rest linear SVM under the same penalty, and a small forest."""
     return {
-        "logistic": LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, regParam=PENALTY),
+        "logistic": logistic_regression(),
         "linear_svm": OneVsRest(
             classifier=LinearSVC(maxIter=MAX_ITERATIONS, regParam=PENALTY), parallelism=len(LEVELS)
         ),
@@ -75,7 +78,8 @@ def predict(model: Model, vectors: DataFrame) -> DataFrame:
 
 
 def _scores(model: Model, vectors: DataFrame) -> Row:
-    return overall_scores(confusion_counts(predict(model, vectors), "label", "prediction")).fillna(0).first()
+    predictions = with_column_once(predict(without_summary(model), vectors), "predicted", F.col("prediction"))
+    return overall_scores(confusion_counts(predictions, "label")).fillna(0).first()
 
 
 def _sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -198,7 +202,7 @@ def fit_until_converged(records: DataFrame, encoder: MessageEncoder) -> tuple[Da
     counts = assemble_features(encoder.hash_terms(records), ["word_counts", "bigram_counts"])
     vectors = materialize(counts.select("level", "features"), "vectors")
     levels = levels_by_frequency(vectors)
-    classifier = train_level_classifier(
-        vectors.select("features", level_label(levels)), _CONVERGED_MAX_ITERATIONS, tol=_CONVERGED_TOLERANCE
-    )
-    return with_level_probabilities(vectors, classifier, levels), list(classifier.summary.objectiveHistory)
+    estimator = logistic_regression(_CONVERGED_MAX_ITERATIONS).setTol(_CONVERGED_TOLERANCE)
+    classifier = estimator.fit(vectors.select("features", level_label(levels)))
+    objectives = list(classifier.summary.objectiveHistory)
+    return with_level_probabilities(vectors, without_summary(classifier), levels), objectives

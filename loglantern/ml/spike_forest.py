@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.ml.training import TREES, as_label, random_forest
+from loglantern.ml.training import TREES, as_label, random_forest, without_summary
+from loglantern.operators.layout import with_column_once
 from loglantern.operators.parsing import calendar_parts
-from loglantern.operators.series import counts_by_timestamp, drop_unscored, fill_missing_lags, flag_anomalies
+from loglantern.operators.series import drop_unscored, fill_missing_lags, flag_anomalies
 
 SPIKE_SEED = 42
 SERIES_KEY = ("datetime", "level")
@@ -26,9 +27,9 @@ _ROWS_PER_TASK = 1_000_000
 _MIN_TASKS = 8
 
 
-def spike_examples(records: DataFrame) -> DataFrame:
-    """The millisecond series of timed records with ``SPIKE_FEATURES`` and ``anomaly``, less its first row."""
-    return calendar_parts(fill_missing_lags(drop_unscored(flag_anomalies(counts_by_timestamp(records)))))
+def spike_examples(counts: DataFrame) -> DataFrame:
+    """A series of level counts with ``SPIKE_FEATURES`` and ``anomaly``, less its first row."""
+    return calendar_parts(fill_missing_lags(drop_unscored(flag_anomalies(counts))))
 
 
 def train_anomaly_classifier(examples: DataFrame, num_trees: int = TREES, seed: int = SPIKE_SEED) -> PipelineModel:
@@ -42,12 +43,13 @@ def train_anomaly_classifier(examples: DataFrame, num_trees: int = TREES, seed:
         raise ValueError("There are no rows to train on")
     tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
     laid_out = examples.repartition(tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
-    stages = [VectorAssembler(inputCols=list(SPIKE_FEATURES), outputCol="features"), random_forest(seed, num_trees)]
-    return Pipeline(stages=stages).fit(laid_out.select(*SPIKE_FEATURES, as_label(F.col("anomaly"), 2)))
+    assembler = VectorAssembler(inputCols=list(SPIKE_FEATURES), outputCol="features")
+    vectors = assembler.transform(laid_out).select("features", as_label(F.col("anomaly"), 2))
+    return PipelineModel([assembler, without_summary(random_forest(seed, num_trees).fit(vectors))])
 
 
 def predict_spikes(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``spike_probability``, and ``predicted``: 1 where that exceeds one half, else 0."""
-    probability = vector_to_array(F.col("probability"))[1].alias("spike_probability")
-    scored = model.transform(examples).select(*examples.columns, probability)
-    return scored.withColumn("predicted", (F.col("spike_probability") > 0.5).cast("int"))
+    scored = with_column_once(model.transform(examples), "spike_probability", vector_to_array(F.col("probability"))[1])
+    predicted = (F.col("spike_probability") > 0.5).cast("int").alias("predicted")
+    return scored.select(*examples.columns, "spike_probability", predicted)

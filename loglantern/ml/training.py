@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TypeVar
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.operators.profiling import level_counts, sort_by_count
 
+M = TypeVar("M", bound=Model)
+
+# The default settings of the classifiers: L2 penalty and iterations of linear models, and the size of forests.
 PENALTY = 0.1
 MAX_ITERATIONS = 10
 TREES = 10
 TREE_DEPTH = 5
 
+# Logged numbers can be as large as a double gets. Beyond this, sums of their squares could overflow in a fit.
+VALUE_LIMIT = 1e100
+
+
+def clip(value: Column, limit: float = VALUE_LIMIT) -> Column:
+    """Hold a number within ``limit`` of zero. Null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Join numeric and vector columns, in order, into one vector."""
@@ -40,13 +54,29 @@ def level_label(levels: Sequence[str]) -> Column:
     return as_label(F.array_position(F.lit(list(levels)), F.col("level")) - 1, len(levels))
 
 
+def without_summary(model: M) -> M:
+    """Drop a fitted model's training summary, which would otherwise travel to every task that scores with it.
+
+    A two-class summary holds on to the session. In Spark 4.1 that makes scoring fail with "Task not
+    serializable" once anyone has used ``DataFrame.observe`` in that session.
+    """
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
+def logistic_regression(
+    max_iter: int = MAX_ITERATIONS, reg: float = PENALTY, elastic_net: float = 0.0
+) -> LogisticRegression:
+    """An unfitted multinomial regression from ``features`` to ``label`` that penalises standardized weights."""
+    return LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net)
+
+
 def train_level_classifier(
-    df: DataFrame, max_iter: int = MAX_ITERATIONS, reg: float = PENALTY, elastic_net: float = 0.0, tol: float = 1e-6
+    df: DataFrame, max_iter: int = MAX_ITERATIONS, reg: float = PENALTY, elastic_net: float = 0.0
 ) -> LogisticRegressionModel:
-    """Fit multinomial logistic regression from ``features`` to ``label``, penalising standardized weights."""
-    return LogisticRegression(
-        family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, tol=tol
-    ).fit(df)
+    """Fit :func:`logistic_regression`."""
+    return without_summary(logistic_regression(max_iter, reg, elastic_net).fit(df))
 
 
 def random_forest(seed: int, num_trees: int = TREES, depth: int = TREE_DEPTH) -> RandomForestClassifier:

@@ -20,9 +20,11 @@ from loglantern.functions.times import DAY, HOUR, MINUTE, bucket_number, bucket_
 from loglantern.operators.sequences import with_trailing_window
 from loglantern.scratch import materialize
 
+# The default spike rule: the rows in a frame, the standard deviations above its mean, and the lags to report.
 FRAME_ROWS = 6
 SPIKE_DEVIATIONS = 0.5
 LAGS = (1, 5)
+
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 # However many lines are logged, half an hour holds at most 1.8 million millisecond counts per level.

@@ -1,5 +1,6 @@
 """Records, pairs, words and spikes in plain DuckDB SQL: the common table expressions that the queries share."""
 
+# DuckDB's \s and dot differ slightly from Java's, so the log format spells both out here.
 SPACE = r"[ \t\n\v\f\r]"
 REST_OF_LINE = r"([^\n\r\x{85}\x{2028}\x{2029}]*)"
 HEADER = rf"(\d\d-\d\d){SPACE}+(\d\d:\d\d:\d\d\.\d\d\d){SPACE}+(\d+){SPACE}+(\d+){SPACE}+(\w){SPACE}+"

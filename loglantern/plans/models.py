@@ -14,6 +14,7 @@ from loglantern.ml.level_model import fit_level_pipeline, probability_of, split_
 from loglantern.ml.storage import load_level_model, save_model
 from loglantern.operators.metrics import class_metrics, confusion_counts
 from loglantern.operators.sampling import TEST
+from loglantern.operators.series import counts_by_timestamp
 from loglantern.plans import inputs
 from loglantern.scratch import scratch_path
 from loglantern.sources.tables import read_stop_words
@@ -123,7 +124,7 @@ def spike_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the spike forest: a row of kind ``rule`` per leaf, and one of kind ``importance`` per feature."""
-    forest, examples = fit_spike_forest(inputs.lines(spark, data_dir), inputs.LOG_YEAR)
+    forest, examples = fit_spike_forest(counts_by_timestamp(inputs.timed(spark, data_dir)))
     rules = explain.forest_rules(forest, examples).select(F.lit("rule").alias("kind"), "*")
     importances = explain.forest_importances(spark, forest).withColumn("kind", F.lit("importance"))
     return rules.unionByName(importances, allowMissingColumns=True)

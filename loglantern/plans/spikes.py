@@ -67,7 +67,7 @@ SELECT {_FLAG_COLUMNS} FROM flagged"""
 def anomaly_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the seven series features and the spike label that the forest trains on."""
     features = F.array(*[F.col(name).cast("double") for name in SPIKE_FEATURES]).alias("features")
-    return spike_examples(inputs.timed(spark, data_dir)).select("datetime", "level", features, "anomaly")
+    return spike_examples(_millisecond_counts(spark, data_dir)).select("datetime", "level", features, "anomaly")
 
 
 ANOMALY_FEATURE_VECTORS_SQL = f"""WITH {RECORDS}, {flags_of(_MILLISECONDS, _ONE_SERIES)}

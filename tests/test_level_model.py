@@ -166,8 +166,8 @@ def test_messages_are_labelled_from_csv(spark, tmp_path, model_path):
 
 
 def test_features_are_scored_from_csv_and_gaps_stay(spark, tmp_path, numeric_path):
-    (tmp_path / "new.csv").write_text("note,col1\nlow,2\nhigh,88\ngap,\nword,n/a\n")
-    expected = [("low", "D"), ("high", "E"), ("gap", None), ("word", None)]
+    (tmp_path / "new.csv").write_text("note,col1\nlow,2\nhigh,88\nhuge,1.7e308\ngap,\nword,n/a\n")
+    expected = [("low", "D"), ("high", "E"), ("huge", "E"), ("gap", None), ("word", None)]
     for schema in (None, "note string, col1 double"):
         scored = score_feature_csv(spark, numeric_path, tmp_path, ["col1"], schema)
         assert_rows(scored.select("note", "predicted"), expected)

@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loglantern.ml.spike_forest import SPIKE_FEATURES, spike_examples, train_anomaly_classifier
 from loglantern.operators.parsing import LEVELS
+from loglantern.operators.series import counts_by_timestamp
 from loglantern.plans import inputs, models, streams
 from loglantern.plans.definitions import LIVE_RECORDS, MODELLED_TERMS, PAIRS, pairs_of
 from loglantern.plans.features import HASHING_TF_SQL
@@ -145,6 +147,11 @@ def test_the_forest_recognises_spikes(spark, small_dir):
     assert (tested.predicted == tested.anomaly).mean() >= majority_share(tested.anomaly) - 0.05
 
 
+def test_the_forest_scores_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert models.anomaly_detection_job(spark, awkward_dir).toPandas().spike_probability.between(0, 1).all()
+
+
 def test_the_forest_holds_up_on_later_days(spark, medium_dir):
     result = models.spike_forest_backtest(spark, medium_dir)
     assert_matches_sql(result.select(*SERIES_COLUMNS), f"{SERIES_SQL} AND datetime >= '2024-03-04'", medium_dir)
@@ -152,7 +159,7 @@ def test_the_forest_holds_up_on_later_days(spark, medium_dir):
 
 
 def test_the_forest_depends_on_its_rows_and_not_on_their_layout(spark, small_dir):
-    examples = materialize(spike_examples(inputs.timed(spark, small_dir)), "series")
+    examples = materialize(spike_examples(counts_by_timestamp(inputs.timed(spark, small_dir))), "series")
     layouts = [examples, examples.orderBy(F.desc("datetime")).repartition(3)]
     first, second = [train_anomaly_classifier(rows).stages[-1].toDebugString.splitlines()[1:] for rows in layouts]
     assert first == second
@@ -162,7 +169,7 @@ def test_each_printed_rule_selects_the_rows_of_its_leaf(spark, small_dir):
     rows = models.spike_forest_rules(spark, small_dir).toPandas()
     importances, rules = rows[rows.kind == "importance"], rows[rows.kind == "rule"]
     assert list(importances.feature) == list(SPIKE_FEATURES) and importances.importance.sum() == pytest.approx(1)
-    series = spike_examples(inputs.timed(spark, small_dir)).toPandas()
+    series = spike_examples(counts_by_timestamp(inputs.timed(spark, small_dir))).toPandas()
     assert list(rules.groupby("tree").covered_rows.sum()) == [len(series)] * 10
     for rule in rules.itertuples():
         assert len(series.query(rule.rule.replace("AND", "and"))) == rule.covered_rows

@@ -5,13 +5,14 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from loglantern.functions.times import DAY, HOUR
 from loglantern.jobs import ingest, uploads
 from loglantern.operators.parsing import FIELDS
 from loglantern.plans.loading import INCREMENTAL_SPIKE_REFRESH_SQL, LOG_INGEST_JOB_SQL, MERGE_REUPLOADED_FILES_SQL
 from loglantern.sources.store import TableStore
 from loglantern.sources.tables import read_table
 from tests.builders import YEAR, at, lines_table, log_line
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.faults import stop_before_commit
 
 
@@ -60,8 +61,8 @@ def test_ingest_commits_nothing_if_rows_go_missing(spark, tmp_path, lines, monke
 
 @pytest.mark.parametrize("batches", [[(2,), (1, 3), (5, -4, 6)], [(-4,), (5, 3), (1, 2, 6), (5, 3)]])
 def test_merging_ignores_the_order_of_batches_and_replays(spark, tmp_path, lines, listed, awkward_dir, batches):
-    for file_ids in batches:
-        uploads.merge_uploads(TableStore(spark, tmp_path), lines, of_files(listed, *file_ids))
+    for file_ids, partition_seconds in zip(batches, itertools.cycle([HOUR, DAY])):
+        uploads.merge_uploads(TableStore(spark, tmp_path), lines, of_files(listed, *file_ids), partition_seconds)
     current = TableStore(spark, tmp_path).read(uploads.CURRENT_LINES)
     assert_matches_sql(current.drop("first_seen", "uploaded_at"), MERGE_REUPLOADED_FILES_SQL, awkward_dir)
 
@@ -76,7 +77,7 @@ def test_spike_refresh_counts_no_upload_twice(spark, tmp_path, lines, awkward_di
     columns = ["level", F.col("datetime").alias("hour_start"), "line_count", "anomaly"]
     hourly = store.read(uploads.HOURLY_SPIKES).select(*columns)
     assert_matches_sql(hourly, INCREMENTAL_SPIKE_REFRESH_SQL, awkward_dir)
-    assert_rows(store.read(ingest.LOADED_UPLOADS), [(file_id,) for file_id in (1, 2, 3, -4, 5, 99)])
+    assert_rows(store.read(ingest.LOADED_UPLOADS), rows_of(lines.groupBy("file_id").count()))
 
 
 def test_a_backlog_is_cut_by_arrival_with_unlisted_uploads_last(lines, listed):
