@@ -22,12 +22,17 @@ WIDE_INTEGER = "decimal(38,0)"
 # Doubles hold every whole number below this exactly.
 _EXACT_DOUBLES = 2.0**53
 
+# A finer k would overflow WIDE_INTEGER.
+_K_DECIMALS = 4
+
 _LOW_BITS = 20
 
 
 def _squared(k: float) -> Fraction:
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
+    if Fraction(str(k)).denominator > 10**_K_DECIMALS:
+        raise ValueError(f"k may have at most {_K_DECIMALS} decimal places, got {k}")
     return Fraction(str(k)) ** 2
 
 
@@ -54,7 +59,8 @@ def exceeds(moments: Column, k: float) -> Column:
 
 def square_parts(count: Column) -> dict[str, Column]:
     """The square of a count as three columns, from its high and low bits. Their sums cannot overflow."""
-    high, low = F.shiftright(count, _LOW_BITS), count.bitwiseAND(2**_LOW_BITS - 1)
+    wide = count.cast("bigint")
+    high, low = F.shiftright(wide, _LOW_BITS), wide.bitwiseAND(2**_LOW_BITS - 1)
     return {"_high": high * high, "_cross": 2 * high * low, "_low": low * low}
 
 
@@ -65,7 +71,7 @@ def frame_sums(count: Column, frame: WindowSpec) -> Column:
 
 
 def _on_exact_moments(count: Column, sums: Column, result: Callable[[Column], Column], headroom: int = 1) -> Column:
-    """Work in doubles while they are exact, and in decimals, which are ten times slower, for enormous counts."""
+    """Work in doubles while they are exact, and in decimals, which are much slower, for enormous counts."""
     size = sums["size"]
 
     def squares(number_type: str) -> Column:

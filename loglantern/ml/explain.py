@@ -33,7 +33,7 @@ def top_level_features(model: LevelModel, records: DataFrame, examples: DataFram
     """
     setup = model.setup
     features = setup.features
-    slots = [(group, index) for group in features.groups for index in range(features.group_size(group))]
+    slots = features.slots
     deviations = setup.vectorize(examples).agg(Summarizer.std(F.col("features"))).first()[0].toArray()
 
     strongest = []

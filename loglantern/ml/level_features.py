@@ -77,6 +77,10 @@ class LevelFeatures:
     components: Lookup
     groups: Sequence[str] = DEFAULT_GROUPS
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.groups) - set(ALL_GROUPS):
+            raise ValueError(f"Unknown feature group(s) {sorted(unknown)}; choose from {', '.join(ALL_GROUPS)}")
+
     @classmethod
     def fit(
         cls,
@@ -97,45 +101,41 @@ class LevelFeatures:
         )
         return cls(*fitted, groups)
 
-    def group_size(self, group: str) -> int:
-        """The number of vector positions that one group takes."""
-        if group == "component_one_hot":
-            return self.components.row_count
-        sizes = {
-            "words": len(self.word_weights),
-            "bigrams": len(self.bigram_weights),
-            "attributes": len(self.attribute_keys),
-            "component_rank": 1,
-        }
-        if group not in sizes:
-            raise ValueError(f"Unknown feature group {group!r}; choose from {', '.join(ALL_GROUPS)}")
-        return sizes[group]
+    @property
+    def slots(self) -> list[tuple[str, int]]:
+        """For each position of the vector, its group and its place within that group."""
+        return [(group, place) for group in self.groups for place in range(len(self._weights(group)))]
 
     @property
     def size(self) -> int:
         """The length of the feature vector."""
-        return sum(map(self.group_size, self.groups))
+        return len(self.slots)
 
     def transform(self, encoded: DataFrame, value_limit: float = float("inf")) -> DataFrame:
         """Add ``features`` to encoded rows, with attribute values held within ``value_limit`` of zero."""
-        uses_component = any(group.startswith("component") for group in self.groups)
-        rows = apply_index(encoded, self.components) if uses_component else encoded
-        groups = [group for group in self.groups if self.group_size(group)]
-        parts = {
-            f"_{group}": self._column(group, value_limit).alias(f"_{group}", metadata=self._metadata(group))
-            for group in groups
-        }
-        term_weights = {"words": self.word_weights, "bigrams": self.bigram_weights}
-        weights = [weight for group in groups for weight in term_weights.get(group, [1.0] * self.group_size(group))]
+        parts, weights = {}, []
+        for group in self.groups:
+            if own_weights := self._weights(group):
+                metadata = {} if group == "component_rank" else size_metadata(len(own_weights))
+                parts[f"_{group}"] = self._column(group, value_limit).alias(f"_{group}", metadata=metadata)
+                weights += own_weights
         if not parts:
             # Spark ML cannot fit an empty vector; a constant feature leaves only the intercepts to learn.
             parts, weights = {"_constant": F.lit(0.0).alias("_constant")}, [1.0]
+
+        uses_component = any(group.startswith("component") for group in self.groups)
+        rows = apply_index(encoded, self.components) if uses_component else encoded
         assembled = assemble_features(rows.select("*", *parts.values()), list(parts), "_unweighted")
         weighted = apply_weights(assembled, "_unweighted", "features", weights)
         return weighted.drop("component_index", "_unweighted", *parts)
 
-    def _metadata(self, group: str) -> dict:
-        return {} if group == "component_rank" else size_metadata(self.group_size(group))
+    def _weights(self, group: str) -> Sequence[float]:
+        """The factor for each position of a group."""
+        if group == "attributes":
+            return [1.0] * len(self.attribute_keys)
+        if group == "component_one_hot":
+            return [1.0] * self.components.row_count
+        return {"words": self.word_weights, "bigrams": self.bigram_weights, "component_rank": [1.0]}[group]
 
     def _column(self, group: str, value_limit: float) -> Column:
         if group == "attributes":

@@ -56,6 +56,12 @@ def test_one_line_decides_the_flag_even_among_trillions(spark, scale, nudge, fla
     assert in_order(series.flag_anomalies(count_series(spark, counts)), "anomaly")[-1] == flag
 
 
+def test_32_bit_counts_do_not_overflow(spark):
+    counts = count_series(spark, [count * 100_000 for count in COUNTS])
+    narrow = counts.withColumn("line_count", counts["line_count"].cast("int"))
+    assert in_order(series.flag_anomalies(narrow), "anomaly") == [None, 1, 0, 0, 0, 0, 1, 0]
+
+
 def test_large_close_counts_keep_their_small_deviation(spark):
     flagged = series.flag_anomalies(count_series(spark, [10**12 + count for count in COUNTS[:6]]))
     assert in_order(flagged, "rolling_stddev")[-1] == 2.0
@@ -70,6 +76,8 @@ def test_flags_agree_with_exact_fractions(spark, counts, k, rows):
 def test_bad_settings_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         series.flag_anomalies(count_series(spark, COUNTS), k=-1)
+    with pytest.raises(ValueError, match="decimal places"):
+        series.flag_anomalies(count_series(spark, COUNTS), k=1 / 3)
     with pytest.raises(ValueError, match="at least"):
         series.flag_anomalies(count_series(spark, COUNTS), rows=0)
 

@@ -129,6 +129,7 @@ def test_a_continuous_query_picks_up_new_files(spark, tmp_path):
         query.processAllAvailable()
         write_rows(tmp_path / "next.parquet", "live_lines", [(1, 1, at(), log_line()), (2, 1, at(days=20), log_line())])
         (tmp_path / "next.parquet").rename(tmp_path / "inbox" / "next.parquet")
+        # The first wait can end on a trigger that listed the inbox just before the file came.
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
