@@ -51,6 +51,7 @@ def volume_drops(counts: DataFrame, seconds: int, k: float = 2, rows: int = 24)
     """The buckets in which a level fell more than ``k`` deviations below its rolling mean, silent ones included.
 
     This is the spike rule upside down. It finds outages, in which devices or their uploads go quiet.
+    It needs steady traffic: where the deviation exceeds ``mean / k``, not even silence counts as a drop.
     """
     negated = fill_gaps(counts, seconds).withColumn("line_count", -F.col("line_count"))
     drops = only_spikes(flag_anomalies(negated, k, rows, by=["level"], offsets=(), block_seconds=7 * DAY))

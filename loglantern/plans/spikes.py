@@ -105,8 +105,9 @@ SELECT level, datetime AS hour_start, line_count, anomaly FROM flagged"""
 
 
 def hourly_level_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a level fell two deviations below its last 24 hours, as in an outage."""
-    found = spikes.volume_drops(series.counts_by_time_bucket(inputs.timed(spark, data_dir), HOUR), HOUR)
+    """Find the hours in which a level fell more than one deviation below its last 24 hours: lulls and outages."""
+    # The fleet logs in bursts, and its hourly counts vary too much for a drop of two deviations ever to occur.
+    found = spikes.volume_drops(series.counts_by_time_bucket(inputs.timed(spark, data_dir), HOUR), HOUR, k=1)
     return found.select("level", F.col("datetime").alias("hour_start"), *_ROLLING)
 
 
@@ -116,7 +117,7 @@ frames AS (
         avg(line_count) OVER w AS rolling_mean, stddev_samp(line_count) OVER w AS rolling_stddev
     FROM filled WINDOW w AS ({_PER_LEVEL} ROWS 23 PRECEDING))
 SELECT level, datetime AS hour_start, line_count, rolling_mean, rolling_stddev FROM frames
-WHERE n * line_count < s AND (n - 1) * (s - n * line_count) * (s - n * line_count) > 4 * n * (n * q - s * s)"""
+WHERE n * line_count < s AND (n - 1) * (s - n * line_count) * (s - n * line_count) > n * (n * q - s * s)"""
 
 
 def component_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

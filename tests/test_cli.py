@@ -6,7 +6,8 @@ import pytest
 
 from loglantern.cli import build_parser, run
 from loglantern.jobs.level_classification import classify_log_files
-from tests.builders import WORDING, YEAR, at, learnable_lines, log_line, write_rows
+from loglantern.sources.store import TableStore
+from tests.builders import WORDING, YEAR, at, learnable_lines, line_rows, log_line, write_rows, write_tables
 from tests.comparison import assert_rows
 
 
@@ -80,6 +81,33 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, command):
     assert_rows(spark.read.parquet(str(tmp_path / "copy")), [(at(), "I", 1, 0)])
 
 
+def test_tune_then_label_a_feed(spark, tmp_path, command, logs):
+    model, store, feed, stop_words = (tmp_path / name for name in ("model", "store", "feed", "stop.txt"))
+    stop_words.write_text("of\nthe\n")
+    command("tune", *logs, "--model", model, "--stop-words", stop_words)
+    write_rows(feed / "1.parquet", "live_lines", [(1, 1, at(), log_line(WORDING["E"], "D"))])
+    command("stream-labels", "--feed", feed, "--model", model, "--store", store)
+    assert_rows(TableStore(spark, store).read("labelled_records").select("logged_level", "predicted"), [("D", "E")])
+
+
+def test_accuracy_is_tracked_from_a_feed(spark, tmp_path, command):
+    write_rows(tmp_path / "feed" / "1.parquet", "holdout_results", [(1, 7, 0, 0, 0.9, at()), (2, 7, 0, 1, 0.6, at())])
+    command("stream-accuracy", "--feed", tmp_path / "feed", "--store", tmp_path / "store")
+    assert_rows(TableStore(spark, tmp_path / "store").read("daily_accuracy"), [(7, at().date(), 2, 0, 1, 0.5)])
+
+
+def test_uploads_are_merged_and_counted(spark, tmp_path, command, logs):
+    data = write_tables(
+        tmp_path / "data",
+        log_lines=[*line_rows(["old", "kept"], file_id=1), *line_rows(["new"], file_id=2, first_id=3)],
+        log_files=[(1, "main.log", at()), (2, "main.log", at(hours=1))],
+    )
+    command("merge-uploads", "--data", data, "--store", tmp_path / "files", "--output", tmp_path / "current")
+    assert_rows(spark.read.parquet(str(tmp_path / "current")).select("line_no", "raw_line"), [(1, "new"), (2, "kept")])
+    command("refresh-spikes", *logs, "--year", YEAR, "--store", tmp_path / "spikes", "--output", tmp_path / "hourly")
+    assert sum(row.line_count for row in spark.read.parquet(str(tmp_path / "hourly")).collect()) == 330
+
+
 def test_a_query_runs_by_name(command, small_dir, capsys):
     command("query", "level_counts", "--data", small_dir)
     assert "line_count" in capsys.readouterr().out

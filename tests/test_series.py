@@ -9,7 +9,7 @@ from loglantern.functions.times import HOUR
 from loglantern.operators import series
 from loglantern.operators.baselines import clipped_baseline, majority_baseline
 from loglantern.operators.parsing import timed_records
-from loglantern.operators.spikes import measurement_spikes, spike_episodes
+from loglantern.operators.spikes import measurement_spikes, spike_episodes, volume_drops
 from loglantern.plans.inputs import CUTOFF
 from loglantern.session import small_table
 from tests.builders import YEAR, at, lines_table, log_line
@@ -86,6 +86,18 @@ def test_gaps_are_filled_with_zeros(spark):
     assert in_order(series.fill_gaps(count_series(spark, [2, 5], 180), HOUR), "line_count") == [2, 0, 0, 5]
 
 
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_a_silent_hour_and_a_slump_are_drops_but_a_spike_is_not(spark, scale):
+    hourly = [count * scale for count in [*[100, 104, 97] * 10, 0, *[100, 104, 97] * 10, 60, 100, 300]]
+    heard = count_series(spark, hourly, minutes_apart=60).where("line_count > 0")
+    last_day = frames(hourly, 24)
+    expected = [
+        (at(hours=hour), hourly[hour], statistics.fmean(last_day[hour]), statistics.stdev(last_day[hour]))
+        for hour in (30, 61)
+    ]
+    assert_rows(volume_drops(heard, HOUR).select("datetime", "line_count", "rolling_mean", "rolling_stddev"), expected)
+
+
 def test_only_spikes_in_adjacent_minutes_form_an_episode(spark):
     per_minute = {118: 1, 119: 5, 120: 20, 122: 60}
     lines = [log_line(when=at(minutes=minute)) for minute, count in per_minute.items() for _ in range(count)]
