@@ -18,6 +18,11 @@ class Folder:
         self._location = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, as Spark resolves it."""
+        return self._fs.makeQualified(self._location).toString()
+
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._location, name)
 
