@@ -67,6 +67,14 @@ ENTITY_KINDS = (
     EntityKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15), "+"),
 )
 
+# A phone or card number that stands right beside another number makes one match with it, and that match is invalid.
+# This pattern finds such a number by itself.
+RUN_ON_NUMBER = EntityKind(
+    "number",
+    r"[+0-9](?:(?<=\+)[0-9](?:[\x20().-]{0,2}[0-9]){7,14}|(?<!\+|[0-9A-Za-z]{2})[0-9]{15,18})(?![0-9A-Za-z])",
+    lambda value: value.startswith("+") | _is_card_number(value),
+)
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -107,6 +115,11 @@ def entity_spans(text: Column, kinds: Sequence[EntityKind] = ENTITY_KINDS) -> Co
     return F.concat(*map(of_kind, kinds))
 
 
+def _followed_by_uncovered(spans: Column, more: Column, kind: str) -> Column:
+    """``spans``, and then those of ``more``, which are all of one ``kind``, that cover something new."""
+    return F.concat(spans, F.filter(outermost(F.concat(spans, more)), lambda span: span["kind"] == kind))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
@@ -125,7 +138,7 @@ def _mentions(text: Column, spans: Column, reach: int) -> Column:
 
     def mention(chunks: Column, span: Column) -> Column:
         value = F.lower(text_between(chunks, span["start"], span["end"]))
-        value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(value)
+        value = F.when(span["kind"].isin("card", "phone", RUN_ON_NUMBER.name), _digits(value)).otherwise(value)
         before = text_between(chunks, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"])
         after = text_between(chunks, span["end"], span["end"] + reach + 1)
         around = F.concat(F.lpad(before, reach + 1, " "), F.lit(" "), F.rpad(after, reach + 1, " "))
@@ -176,15 +189,14 @@ def _term_edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy)
     return per_term.groupBy("text_key").agg(F.array_join(F.collect_list(edit), " ").alias("edits"))
 
 
-def _term_spans(text: Column, edits: Column, entities: Column) -> Column:
-    """Every occurrence of the terms in ``edits`` that no entity covers."""
+def _term_spans(text: Column, edits: Column) -> Column:
+    """Every occurrence of the terms in ``edits``."""
 
     def spans(replacements: Column) -> Column:
         def replaced(match: Column) -> Column:
             return _span(match, TERM_KIND, F.try_element_at(replacements, F.lower(match["value"])))
 
-        listed = F.filter(F.transform(match_spans(text, TERM), replaced), lambda span: span["replacement"].isNotNull())
-        return F.filter(outermost(F.concat(entities, listed)), lambda span: span["kind"] == TERM_KIND)
+        return F.filter(F.transform(match_spans(text, TERM), replaced), lambda span: span["replacement"].isNotNull())
 
     return F.when(edits.isNotNull(), bind(F.str_to_map(edits, F.lit(" "), F.lit("=")), spans)).otherwise(F.array())
 
@@ -194,9 +206,10 @@ def sanitize(
 ) -> DataFrame:
     """Add ``pii_spans`` and ``sanitized_text`` for the whole ``text`` of every row.
 
-    ``pii_spans`` holds the :func:`entity_spans`, followed by spans of kind ``term``: every occurrence in the document
-    of a term that stands near one of its entities and discloses it. Terms are compared in lower case. In
-    ``sanitized_text`` an entity reads ``[EMAIL]`` or the like, and a term is its stem or ``[REDACTED]``.
+    ``pii_spans`` holds the :func:`entity_spans`, then each ``RUN_ON_NUMBER`` that these miss, and then spans of kind
+    ``term``: every occurrence in the document of a term that stands near one of its entities and discloses it. Terms
+    are compared in lower case. In ``sanitized_text`` an entity reads ``[EMAIL]`` or the like, and a term is its stem
+    or ``[REDACTED]``.
 
     A document without entities has no spans and keeps its text, and a null text stays null. Equal texts get equal
     results and each counts as a document. An entity that is in every document has nothing left to disclose. No
@@ -204,7 +217,9 @@ def sanitize(
     """
     text, text_key = F.col("text"), F.sha2("text", 256)
     texts = docs.select("text")
-    found = with_column_once(texts, "spans", entity_spans(text, kinds)).where(F.size("spans") > 0)
+    run_on = entity_spans(text, [RUN_ON_NUMBER])
+    protected = bind(entity_spans(text, kinds), lambda own: _followed_by_uncovered(own, run_on, RUN_ON_NUMBER.name))
+    found = with_column_once(texts, "spans", protected).where(F.size("spans") > 0)
     found = found.select(
         text_key.alias("text_key"),
         F.to_json("spans").alias("entities"),
@@ -217,11 +232,11 @@ def sanitize(
     findings = materialize(findings.toDF("_pii_key", "_pii_entities", "_pii_edits"), "findings")
 
     entities = F.from_json("_pii_entities", "array<struct<kind: string, start: int, end: int, replacement: string>>")
-    spans = bind(entities, lambda own: F.concat(own, _term_spans(text, F.col("_pii_edits"), own)))
+    spans = bind(entities, lambda own: _followed_by_uncovered(own, _term_spans(text, F.col("_pii_edits")), TERM_KIND))
     return (
         Lookup(findings, ("_pii_key",))
         .attach(docs.drop(*findings.columns).withColumn("_pii_key", text_key))
-        .withColumn("pii_spans", F.coalesce(spans, F.array()))
+        .withColumn("pii_spans", F.when(F.col("_pii_entities").isNotNull(), spans).otherwise(F.array()))
         .withColumn("sanitized_text", bind(F.col("pii_spans"), lambda own: replace_spans(text, own)))
         .drop(*findings.columns)
     )

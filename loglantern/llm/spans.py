@@ -74,13 +74,13 @@ def text_between(chunks: Column, start: Column, end: Column) -> Column:
 
 
 def outermost(spans: Column) -> Column:
-    """The spans in order of position, less those that lie wholly within what earlier ones cover."""
+    """The spans in order of position, less those that lie wholly within others. Of equal ones the first stays."""
 
     def uncovered(ordered: Column) -> Column:
         reaches = running(ordered["end"], F.greatest)
         return bind(reaches, lambda reach: F.filter(ordered, lambda span, at: span["end"] > reach[at]))
 
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    keyed = F.transform(spans, lambda span, at: F.struct(span["start"], -span["end"], at, span.alias("span")))
     return bind(F.sort_array(keyed)["span"], uncovered)
 
 

@@ -70,8 +70,10 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
         "Ask Onceonly at 10.0.0.1 today": "Ask Onceonly at [IP] today",
         "Ask Common on +1 555 010 0100": "Ask Common on [PHONE]",
         "Common has +1 (555) 010-0100 today": "Common has [PHONE] today",
+        "+1 (555) 010-0199 4111111111111111 4012888888881881": "[NUMBER] [NUMBER] [NUMBER]",
     }
-    clean = [None, "", *[f"Ask at the common market today, stall {n}" for n in range(30)] * 2]
+    clean = [None, "", "Order 4111111111111112, +3 each"]
+    clean += [f"Ask at the common market today, stall {n}" for n in range(30)] * 2
     docs = small_table(spark, [(text, 1, 2) for text in [*changed, *clean]], "text string, pii_spans int, term int")
     result = sanitize(docs)
     assert result.columns == ["text", "pii_spans", "term", "sanitized_text"]

@@ -90,7 +90,7 @@ def test_personal_data_holds_the_plain_spans(spark, small_dir, texts):
     for doc_id, text in texts:
         base, row = ",".join(plain_spans(text)), rows[doc_id]
         assert row[1:6] == (*map(base.count, PLAIN_KINDS), sha256(base))
-        assert re.fullmatch(rf"{base}(,term:\d+:\d+)*", row.spans)
+        assert re.fullmatch(rf"{base}(,(number|term):\d+:\d+)*", row.spans)
 
 
 def test_quality_is_right_on_held_out_labels(spark, medium_dir):
