@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglantern.session import small_table
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CELL = 24
 
 
