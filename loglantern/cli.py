@@ -8,16 +8,19 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglantern.jobs.anomaly_detection import detect_anomalies_in_files
+from loglantern.jobs.crashes import report_crashes
 from loglantern.jobs.feature_sheets import score_feature_csv, train_on_feature_csv
-from loglantern.jobs.ingest import ACCOUNTS, ingest_uploads
+from loglantern.jobs.growing_files import file_lines, load_growing_files
+from loglantern.jobs.ingest import ACCOUNTS, compact_records, ingest_log_files
 from loglantern.jobs.level_classification import classify_log_files, tune_level_model
 from loglantern.jobs.scoring import label_message_csv
-from loglantern.jobs.uploads import CURRENT_LINES, HOURLY_SPIKES, merge_uploads, refresh_hourly_spikes
+from loglantern.jobs.uploads import CURRENT_LINES, HOURLY_SPIKES, merge_uploads, refresh_from_log_files
 from loglantern.plans.catalog import QUERIES
 from loglantern.session import build_session
-from loglantern.sources.store import TableStore
+from loglantern.sources.store import FILE_BYTES, TableStore
 from loglantern.sources.tables import SCHEMAS, read_table
 from loglantern.sources.text_files import read_log_text
 from loglantern.streaming import alerts, live_tables
@@ -29,8 +32,8 @@ _LINE_STREAMS = {
     "ingest": live_tables.start_log_ingest,
     "level-counts": live_tables.start_level_counts,
     "latest-attributes": live_tables.start_latest_attributes,
-    "spike-alerts": alerts.start_spike_alerts,
 }
+_ALERT_STREAM = "spike-alerts"
 
 
 def _word_list(path: str) -> list[str]:
@@ -55,7 +58,7 @@ def _train_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Flag spikes in the volume of log files, and train and evaluate the spike forest."""
-    return detect_anomalies_in_files(spark, args.logs, args.year).predictions
+    return detect_anomalies_in_files(spark, args.logs, args.year, args.cut).predictions
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,12 +69,30 @@ def _label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new log files into a store of records by day, with a quarantine."""
+    """Load what is new in log files into a store of records by day, with a quarantine."""
     store = TableStore(spark, args.store)
-    ingest_uploads(store, read_log_text(spark, args.logs), args.year)
+    ingest_log_files(store, args.logs, args.year)
     return store.read(ACCOUNTS)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a store of every line of log files that grow or are replaced under the same name."""
+    store = TableStore(spark, args.store)
+    load_growing_files(store, args.logs)
+    return file_lines(store)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a store's record table."""
+    return compact_records(TableStore(spark, args.store), args.file_bytes)
+
+
+def _crashes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the stack traces of log files and group them into crashes. Each file counts as one device."""
+    lines = read_log_text(spark, args.logs).withColumn("device_id", F.col("file_id"))
+    return report_crashes(TableStore(spark, args.store), lines, args.year)
+
+
 def _merge_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a batch of uploads into a store that holds one current copy of each log file."""
     store = TableStore(spark, args.store)
@@ -80,16 +101,19 @@ def _merge_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh_spikes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add new log files to a store of hourly level counts and spike flags."""
+    """Add what is new in log files to a store of hourly level counts and spike flags."""
     store = TableStore(spark, args.store)
-    refresh_hourly_spikes(store, read_log_text(spark, args.logs), args.year)
+    refresh_from_log_files(store, args.logs, args.year)
     return store.read(HOURLY_SPIKES)
 
 
 def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a store current from a feed of live lines."""
-    feed = read_feed(spark, args.feed, SCHEMAS["live_lines"])
-    _LINE_STREAMS[args.job](feed, TableStore(spark, args.store), args.year, args.every).awaitTermination()
+    settings = TableStore(spark, args.store), args.year, args.every
+    if args.job == _ALERT_STREAM:
+        alerts.start_spike_alerts(args.feed, *settings).awaitTermination()
+    else:
+        _LINE_STREAMS[args.job](read_feed(spark, args.feed, SCHEMAS["live_lines"]), *settings).awaitTermination()
 
 
 def _stream_labels(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("classify", _classify, "logs", "--year", "--model", "--overwrite", "--stop-words", "--output")
     add("tune", _tune, "logs", "--model", "--overwrite", "--stop-words", "--output")
-    add("detect", _detect, "logs", "--year", "--output")
+    detect = add("detect", _detect, "logs", "--year", "--output")
+    detect.add_argument("--cut", type=float, default=0.5, help="the probability above which a spike is predicted")
 
     train = add("train-features", _train_features, "csv", "--model", "--overwrite")
     label = add("label", _label, "csv", "--model", "--output")
@@ -155,7 +180,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "logs", "--year", "--store", "--output")
     add("merge-uploads", _merge_uploads, "--data", "--store", "--output")
     add("refresh-spikes", _refresh_spikes, "logs", "--year", "--store", "--output")
-    add("stream", _stream_lines, "--feed", "--year", "--store", "--every").add_argument("job", choices=_LINE_STREAMS)
+    add("follow", _follow, "logs", "--store", "--output")
+    add("crashes", _crashes, "logs", "--year", "--store", "--output")
+    compact = add("compact", _compact, "--store", "--output")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size that files should have")
+
+    stream = add("stream", _stream_lines, "--feed", "--year", "--store", "--every")
+    stream.add_argument("job", choices=[*_LINE_STREAMS, _ALERT_STREAM])
     add("stream-labels", _stream_labels, "--feed", "--model", "--store", "--every")
     add("stream-accuracy", _stream_accuracy, "--feed", "--store", "--every")
     add("table", _table, "--store", "--output").add_argument("name")

@@ -23,7 +23,7 @@ from loglantern.operators.parsing import LEVELS, filter_levels, parse_log_lines,
 from loglantern.operators.sampling import TEST, TRAIN, train_test_split
 from loglantern.operators.series import counts_by_timestamp
 from loglantern.scratch import materialize
-from loglantern.sources.text_files import Paths, read_log_text
+from loglantern.sources.text_files import Paths, scan_log_text
 
 PREVIEW_ROWS = 5
 
@@ -34,11 +34,11 @@ def fit_spike_forest(counts: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return train_anomaly_classifier(examples.where(F.col("split") == TRAIN)), examples
 
 
-def detect_anomalies(lines: DataFrame, year: int) -> TrainingRun:
+def detect_anomalies(lines: DataFrame, year: int, cut: float = 0.5) -> TrainingRun:
     """Flag spikes in the millisecond counts of ``raw_line``, train the forest on 80% and test it on the rest.
 
     The report holds the line and level counts, the first rows of the series, and the accuracy and confusion
-    matrix on the test rows.
+    matrix on the test rows. A row is predicted to be a spike if its probability exceeds ``cut``.
     """
     # Unusable lines are counted too, under a null time or another level, so that the text is parsed only once.
     counts = materialize(counts_by_timestamp(parse_timestamp(parse_log_lines(lines), year)), "counts")
@@ -46,7 +46,7 @@ def detect_anomalies(lines: DataFrame, year: int) -> TrainingRun:
     volume = volume_sections(sum(per_level.values()), {level: per_level.get(level, 0) for level in LEVELS})
 
     forest, examples = fit_spike_forest(filter_levels(counts).dropna(subset="datetime"))
-    predictions = predict_spikes(forest, examples)
+    predictions = predict_spikes(forest, examples, cut)
     confusion = materialize(confusion_counts(predictions.where(F.col("split") == TEST), "anomaly"), "confusion")
     sections = {
         "series_preview": examples.orderBy(*SERIES_KEY).limit(PREVIEW_ROWS),
@@ -58,9 +58,9 @@ def detect_anomalies(lines: DataFrame, year: int) -> TrainingRun:
     return TrainingRun(predictions, report)
 
 
-def detect_anomalies_in_files(spark: SparkSession, paths: Paths, year: int) -> TrainingRun:
+def detect_anomalies_in_files(spark: SparkSession, paths: Paths, year: int, cut: float = 0.5) -> TrainingRun:
     """Run :func:`detect_anomalies` on any number of log text files."""
-    return detect_anomalies(read_log_text(spark, paths), year)
+    return detect_anomalies(scan_log_text(spark, paths), year, cut)
 
 
 def backtest_spike_forest(

@@ -1,7 +1,7 @@
 """Training on, and scoring, CSV files of ready-made numeric features.
 
-With a ``schema`` the files are read strictly, and each row says whether it is ``well_formed``. Without one,
-the column types are inferred.
+With a ``schema`` the files are read strictly, and each row says whether it is ``well_formed``; ``line_end`` may
+then name what ends a line. Without one, the column types are inferred.
 """
 
 from __future__ import annotations
@@ -25,18 +25,25 @@ def train_on_feature_csv(
     feature_cols: Sequence[str],
     schema: str,
     overwrite: bool = False,
+    line_end: str | None = None,
 ) -> None:
     """Fit a model from ``feature_cols`` to ``level`` on the well-formed rows with an ordinary level, and save it."""
     require_free(spark, model_path, overwrite)
-    rows = read_csv_strictly(spark, csv_paths, schema)
+    rows = read_csv_strictly(spark, csv_paths, schema, line_end)
     require_columns(rows, [*feature_cols, "level"])
     model = fit_numeric_model(filter_levels(rows.where("well_formed")), feature_cols)
     save_model(spark, model, model_path, overwrite)
 
 
 def score_feature_csv(
-    spark: SparkSession, model_path: str, csv_paths: Paths, feature_cols: Sequence[str], schema: str | None = None
+    spark: SparkSession,
+    model_path: str,
+    csv_paths: Paths,
+    feature_cols: Sequence[str],
+    schema: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Score the ``feature_cols`` of every row with a saved model. Nothing is fitted."""
-    rows = read_csv(spark, csv_paths) if schema is None else read_csv_strictly(spark, csv_paths, schema)
-    return label_new_data(model_path, rows, feature_cols)
+    if schema is None:
+        return label_new_data(model_path, read_csv(spark, csv_paths, required=feature_cols), feature_cols)
+    return label_new_data(model_path, read_csv_strictly(spark, csv_paths, schema, line_end), feature_cols)

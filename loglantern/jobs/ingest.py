@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglantern.functions.times import utc_date
+from loglantern.jobs.growing_files import GENERATIONS, follow_files
 from loglantern.operators.lookup import Lookup
-from loglantern.operators.parsing import FIELDS, LOADED, triage_lines
+from loglantern.operators.parsing import FIELDS, LOADED, triage_lines, union_logs
 from loglantern.scratch import materialize
+from loglantern.session import small_table
 from loglantern.sources.csv_files import read_csv_strictly
-from loglantern.sources.store import Commit, TableStore
+from loglantern.sources.store import FILE_BYTES, Commit, TableStore, partition_name
 from loglantern.sources.text_files import Paths
 
 RECORDS = "records"
@@ -54,25 +57,49 @@ def load_lines(commit: Commit, lines: DataFrame, year: int) -> DataFrame:
     return written[RECORDS].unionByName(written[QUARANTINE], allowMissingColumns=True)
 
 
-def claim_new_uploads(commit: Commit, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Record as loaded the uploads that the store lacks. Returns their lines, and each one's ``line_count``.
+def claim_new_uploads(commit: Commit, rows: DataFrame, line_count: Column) -> tuple[DataFrame, DataFrame]:
+    """Record as loaded the uploads that the store lacks. Returns their rows, and each one's ``line_count``.
 
-    Only upload ids meet the long list of loaded uploads. The lines meet just those that come a second time,
+    ``line_count`` is an aggregate over an upload's rows. An upload never changes, so one that comes again with
+    another number of lines is an error; text files that grow are for :func:`ingest_log_files`.
+
+    Only upload ids meet the long list of loaded uploads. The rows meet just those that come a second time,
     usually none, and so need no shuffle.
     """
-    uploads = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+    uploads = rows.groupBy("file_id").agg(line_count.alias("line_count"))
     if LOADED_UPLOADS in commit.store:
-        loaded = commit.store.read(LOADED_UPLOADS).select("file_id", F.lit(True).alias("is_repeat"))
+        loaded = commit.store.read(LOADED_UPLOADS).withColumnRenamed("line_count", "loaded_count")
         marked = materialize(uploads.join(loaded, "file_id", "left"), "uploads")
-        lines = Lookup(marked.where("is_repeat").select("file_id"), ("file_id",)).attach(lines, "left_anti")
-        uploads = marked.where(F.col("is_repeat").isNull()).drop("is_repeat")
-    return lines, commit.append(LOADED_UPLOADS, uploads)
+        if changed := marked.where("line_count != loaded_count").first():
+            raise ValueError("Upload {} has {} lines but was loaded with {}; nothing was committed".format(*changed))
+        repeats = marked.where(F.col("loaded_count").isNotNull()).select("file_id")
+        rows = Lookup(repeats, ("file_id",)).attach(rows, "left_anti")
+        uploads = marked.where(F.col("loaded_count").isNull()).drop("loaded_count")
+    return rows, commit.append(LOADED_UPLOADS, uploads)
 
 
 def _total_lines(counts: DataFrame) -> int:
     return counts.agg(F.sum("line_count")).first()[0] or 0
 
 
+def _require_all_written(expected: int, accounts: DataFrame) -> None:
+    if (written := _total_lines(accounts)) != expected:
+        raise RuntimeError(f"Read {expected} lines but wrote {written}; nothing was committed")
+
+
+def _tallies(stored_lines: DataFrame, sign: int = 1) -> DataFrame:
+    times = [F.col("datetime").alias(name) for name in ("first_datetime", "last_datetime")]
+    return stored_lines.select("file_id", "status", F.lit(sign).cast("bigint").alias("line_count"), *times)
+
+
+def _accounts(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("file_id", "status").agg(
+        F.sum("line_count").alias("line_count"),
+        F.min("first_datetime").alias("first_datetime"),
+        F.max("last_datetime").alias("last_datetime"),
+    )
+
+
 def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
     """Load whole uploads into ``records`` and ``quarantine``, and sum each up by status in ``accounts``.
 
@@ -80,26 +107,55 @@ def ingest_uploads(store: TableStore, lines: DataFrame, year: int) -> None:
     committed unless the rows written add up to the rows read.
     """
     with store.commit() as commit:
-        fresh, claimed = claim_new_uploads(commit, lines)
-        accounts = (
-            load_lines(commit, fresh, year)
-            .groupBy("file_id", "status")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.min("datetime").alias("first_datetime"),
-                F.max("datetime").alias("last_datetime"),
-            )
-        )
-        expected, written = _total_lines(claimed), _total_lines(commit.append(ACCOUNTS, accounts))
-        if written != expected:
-            raise RuntimeError(f"Read {expected} lines but wrote {written}; nothing was committed")
-
-
-def ingest_csv_files(store: TableStore, paths: Paths, schema: str) -> None:
+        fresh, claimed = claim_new_uploads(commit, lines, F.count("*"))
+        accounts = commit.append(ACCOUNTS, _accounts(_tallies(load_lines(commit, fresh, year))))
+        _require_all_written(_total_lines(claimed), accounts)
+
+
+def ingest_log_files(store: TableStore, paths: Paths, year: int) -> None:
+    """Bring the tables of :func:`ingest_uploads` up to date with text files that may have changed since the last run.
+
+    A grown file adds its new lines, and its last line is replaced if it had been cut. A file that was replaced
+    under the same name counts as a new upload. Nothing is committed unless the accounts add up to the files' lines.
+    """
+    with store.commit() as commit:
+        changes = follow_files(commit, paths)
+        earlier = [store.read(ACCOUNTS), _withdraw(commit, changes.superseded(), year)] if ACCOUNTS in store else []
+        tallies = union_logs(*earlier, _tallies(load_lines(commit, changes.added(), year)))
+        accounts = commit.replace(ACCOUNTS, _accounts(tallies).where("line_count != 0"))
+        _require_all_written(_total_lines(commit.read(GENERATIONS)), accounts)
+
+
+def _withdraw(commit: Commit, lines: DataFrame, year: int) -> DataFrame:
+    """Take lines out of ``records`` and ``quarantine``, and return tallies that take them off the accounts."""
+    day = partition_name(F.when(F.col("status") == LOADED, utc_date(F.col("datetime"))))
+    placed = materialize(triage_lines(lines, year).select("line_id", day.alias("day")), "cut-lines")
+    days = {row.day for row in placed.select("day").distinct().collect()}
+    line_ids = Lookup(placed.select("line_id"), ("line_id",))
+    records, quarantined = (commit.take_out(table, line_ids, days) for table in (RECORDS, QUARANTINE))
+    return _tallies(records.unionByName(quarantined, allowMissingColumns=True), -1)
+
+
+def ingest_csv_files(store: TableStore, paths: Paths, schema: str, line_end: str | None = None) -> None:
     """Append the well-formed rows of CSV files to ``records``, and the text of the others to ``quarantine``.
 
     Both tables give each row's ``file_path``.
     """
-    rows = read_csv_strictly(store.spark, paths, schema)
+    rows = read_csv_strictly(store.spark, paths, schema, line_end)
     with store.commit() as commit:
         _route(commit, rows, F.col("well_formed"), ["file_path"], StructType.fromDDL(schema).names)
+
+
+def compact_records(store: TableStore, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files of ``records``, and describe each day with its number of files before and after."""
+    before = store.file_sizes(RECORDS)
+    store.compact(RECORDS, file_bytes)
+    counts = [(date.fromisoformat(day), len(before[day]), len(own)) for day, own in store.file_sizes(RECORDS).items()]
+    files = small_table(store.spark, counts, "log_date date, files_before bigint, files_after bigint")
+    days = store.read(RECORDS).groupBy(utc_date(F.col("datetime")).alias("log_date"))
+    return days.agg(
+        F.count("*").alias("line_count"),
+        F.sum(F.length("content")).alias("char_count"),
+        F.min("datetime").alias("first_datetime"),
+        F.max("datetime").alias("last_datetime"),
+    ).join(files, "log_date")

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs.report import Report, TrainingRun, collect_sections, log_report, volume_sections
 from loglantern.ml.level_features import MessageEncoder
-from loglantern.ml.level_model import LevelModel, fit_level_model, fit_level_pipeline
+from loglantern.ml.level_model import LEVEL_SEED, LevelModel, fit_level_model
 from loglantern.ml.selection import PENALTIES, cross_validate_penalties
 from loglantern.ml.storage import require_free, save_model
+from loglantern.operators.attributes import extract_key_values, numeric_key_values
 from loglantern.operators.metrics import accuracy, class_metrics, confusion_by_actual, confusion_counts
 from loglantern.operators.parsing import LEVELS, kept_records, parse_log_lines
 from loglantern.operators.profiling import length_statistics
-from loglantern.operators.sampling import TEST
-from loglantern.operators.text import english_stop_words, preprocess_logs
+from loglantern.operators.sampling import TEST, TRAIN, train_test_split
+from loglantern.operators.text import StopWords, english_stop_words, preprocess_logs
 from loglantern.scratch import materialize
 from loglantern.session import run_concurrently
 from loglantern.sources.text_files import Paths, read_log_text
@@ -27,7 +28,7 @@ _PREVIEW_COLUMNS = ("datetime", "component", "content", "tokens", "words", "bigr
 
 
 def classify_levels(
-    lines: DataFrame, model_path: str, year: int, stop_words: Sequence[str] | None = None, overwrite: bool = False
+    lines: DataFrame, model_path: str, year: int, stop_words: StopWords | None = None, overwrite: bool = False
 ) -> TrainingRun:
     """Train the level model on 80% of the records that have a pair, test it on the rest, and save it.
 
@@ -38,8 +39,11 @@ def classify_levels(
     require_free(spark, model_path, overwrite)
     stop_words = english_stop_words() if stop_words is None else stop_words
 
-    profile, (model, examples) = run_concurrently(
-        spark, [lambda: _profile(lines), lambda: fit_level_pipeline(kept_records(lines), stop_words)]
+    encoder = MessageEncoder(stop_words)
+    encoded = _encode_lines(lines, encoder)
+    examples = train_test_split(encoded.where("modelled").drop("modelled", "content_length"), LEVEL_SEED)
+    profile, model = run_concurrently(
+        spark, [lambda: _profile(encoded), lambda: fit_level_model(examples.where(F.col("split") == TRAIN), encoder)]
     )
     preprocessed = preprocess_logs(kept_records(lines), year, stop_words)
     evaluation, _ = run_concurrently(
@@ -56,7 +60,7 @@ def classify_log_files(
     paths: Paths,
     model_path: str,
     year: int,
-    stop_words: Sequence[str] | None = None,
+    stop_words: StopWords | None = None,
     overwrite: bool = False,
 ) -> TrainingRun:
     """Run :func:`classify_levels` on any number of log text files."""
@@ -66,7 +70,7 @@ def classify_log_files(
 def tune_level_model(
     lines: DataFrame,
     model_path: str,
-    stop_words: Sequence[str] | None = None,
+    stop_words: StopWords | None = None,
     penalties: Sequence[float] = PENALTIES,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -81,15 +85,22 @@ def tune_level_model(
     return scores
 
 
-def _profile(lines: DataFrame) -> Report:
-    """The line count, the level counts and the lengths of the kept messages, from a single pass."""
-    per_level = [F.count_if(F.col("level") == level).alias(level) for level in LEVELS]
-    line_count, levels, lengths = (
-        parse_log_lines(lines)
-        .withColumn("content_length", F.when(F.col("level").isin(*LEVELS), F.length("content")))
-        .agg(F.count("*"), F.struct(*per_level), F.struct(*length_statistics()))
-        .first()
+def _encode_lines(lines: DataFrame, encoder: MessageEncoder) -> DataFrame:
+    """The one pass over the text: each line's level and length, and the encoded message of those ``modelled``."""
+    is_kept, has_pairs = F.col("level").isin(*LEVELS), F.size("pairs") > 0
+    records = parse_log_lines(lines).withColumn("content", F.when(is_kept, F.col("content")))
+    paired = numeric_key_values(extract_key_values(records.select("line_id", "level", "component", "content")))
+    marked = paired.withColumns(
+        {"content_length": F.length("content"), "modelled": has_pairs, "content": F.when(has_pairs, F.col("content"))}
     )
+    return materialize(encoder.hash_terms(marked).drop("content", "pairs"), "examples")
+
+
+def _profile(encoded: DataFrame) -> Report:
+    """The line count, the level counts and the lengths of the kept messages."""
+    per_level = [F.count_if(F.col("level") == level).alias(level) for level in LEVELS]
+    summary = encoded.agg(F.count("*"), F.struct(*per_level), F.struct(*length_statistics()))
+    line_count, levels, lengths = summary.first()
     return {**volume_sections(line_count, levels.asDict()), "content_lengths": [lengths.asDict()]}
 
 

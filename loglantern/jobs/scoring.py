@@ -36,9 +36,10 @@ def label_message_csv(spark: SparkSession, model_path: str, csv_paths: Paths, mu
     """Label the ``component`` and ``content`` of CSV files. Their other columns pass through as text.
 
     Each row gets its ``features``, the level ``predicted``, its ``confidence``, and the probability of every
-    level as ``p_d`` to ``p_w``. Turn ``multiline`` off if no message holds a line break; Spark can then split
-    large files among tasks.
+    level as ``p_d`` to ``p_w``. Files may order their columns differently. Turn ``multiline`` off if no message
+    holds a line break; Spark can then split large files as it reads them, which saves a shuffle.
     """
-    labelled = label_new_data(model_path, read_csv(spark, csv_paths, infer=False, multiline=multiline))
+    messages = read_csv(spark, csv_paths, infer=False, multiline=multiline, required=MESSAGE_COLUMNS)
+    labelled = label_new_data(model_path, messages)
     per_level = {f"p_{level.lower()}": probability_of(F.lit(level)) for level in LEVELS}
     return labelled.withColumns(per_level).drop("probabilities")

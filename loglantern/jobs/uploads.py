@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import DAY, HOUR, bucket_start
+from loglantern.jobs.growing_files import follow_files
 from loglantern.jobs.ingest import claim_new_uploads
 from loglantern.operators.lookup import Lookup
-from loglantern.operators.parsing import timed_records
+from loglantern.operators.parsing import filter_levels, parse_log_lines, parse_timestamp
 from loglantern.operators.series import add_up_counts, counts_by_time_bucket
 from loglantern.operators.spikes import flag_level_buckets
 from loglantern.scratch import materialize
 from loglantern.sources.backlog import assign_batches, write_batches
-from loglantern.sources.store import Commit, TableStore
+from loglantern.sources.store import Commit, TableStore, latest_rows
+from loglantern.sources.text_files import Paths
 
 CURRENT_LINES = "current_lines"
 KNOWN_FILES = "known_files"
 HOURLY_SPIKES = "hourly_spikes"
 
+PATH_BUCKETS = 4
 
-def split_by_arrival(lines: DataFrame, uploads: DataFrame, batches: int) -> list[DataFrame]:
+
+def split_by_arrival(rows: DataFrame, uploads: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog into ``batches`` of whole uploads, oldest first, plus one for any uploads that are not listed."""
     listed = assign_batches(uploads, "uploaded_at", batches).select("file_id", "batch")
-    return write_batches(Lookup(listed, ("file_id",)).attach(lines).fillna({"batch": batches}), batches)
+    return write_batches(Lookup(listed, ("file_id",)).attach(rows).fillna({"batch": batches}), batches)
+
+
+def upload_counts(lines: DataFrame, year: int) -> DataFrame:
+    """All lines counted per upload, hour and level. Unusable ones come under a null hour or another level."""
+    return counts_by_time_bucket(parse_timestamp(parse_log_lines(lines), year), HOUR, ["file_id", "level"])
 
 
 def refresh_hourly_spikes(store: TableStore, lines: DataFrame, year: int) -> None:
@@ -33,42 +42,84 @@ def refresh_hourly_spikes(store: TableStore, lines: DataFrame, year: int) -> Non
     again from the stored counts, at most 120 rows a day, and old uploads are never read again. Counts and
     the list of loaded uploads are committed together, so no upload is counted twice.
     """
+    add_upload_counts(store, materialize(upload_counts(lines, year), "upload-counts"))
+
+
+def add_upload_counts(store: TableStore, counts: DataFrame) -> None:
+    """:func:`refresh_hourly_spikes` from the :func:`upload_counts` of a batch, which should be cheap to read again."""
     with store.commit() as commit:
-        fresh, _ = claim_new_uploads(commit, lines)
-        counts = counts_by_time_bucket(timed_records(fresh, year), HOUR)
-        if HOURLY_SPIKES in store:
-            counts = add_up_counts(counts.unionByName(store.read(HOURLY_SPIKES).drop("anomaly")))
-        commit.replace(HOURLY_SPIKES, flag_level_buckets(counts).select(*counts.columns, "anomaly"))
+        fresh, _ = claim_new_uploads(commit, counts, F.sum("line_count"))
+        _add_to_hours(commit, fresh)
 
 
-def merge_uploads(store: TableStore, lines: DataFrame, uploads: DataFrame, partition_seconds: int = DAY) -> None:
+def refresh_from_log_files(store: TableStore, paths: Paths, year: int) -> None:
+    """Bring ``hourly_spikes`` up to date with text files that may have grown or been replaced since the last run."""
+    with store.commit() as commit:
+        changes = follow_files(commit, paths)
+        withdrawn = upload_counts(changes.superseded(), year).withColumn("line_count", -F.col("line_count"))
+        _add_to_hours(commit, upload_counts(changes.added(), year).unionByName(withdrawn))
+
+
+def _add_to_hours(commit: Commit, counts: DataFrame) -> None:
+    counts = filter_levels(counts).dropna(subset="datetime").drop("file_id")
+    if HOURLY_SPIKES in commit.store:
+        counts = counts.unionByName(commit.store.read(HOURLY_SPIKES).drop("anomaly"))
+    hours = add_up_counts(counts).where("line_count > 0")
+    commit.replace(HOURLY_SPIKES, flag_level_buckets(hours).select(*hours.columns, "anomaly"))
+
+
+def merge_uploads(
+    store: TableStore,
+    lines: DataFrame,
+    uploads: DataFrame,
+    partition_seconds: int = DAY,
+    path_buckets: int = PATH_BUCKETS,
+) -> None:
     """Upsert the lines of ``uploads`` into ``current_lines``, which has one row per path and line number.
 
     The latest upload that has a line wins, ties to the greater ``file_id``. Each row remembers its upload
     time, so neither an older upload nor a replay changes anything. Lines of other uploads are ignored.
 
-    A file lives for good in the partition of the time when it was first seen. New files thus open new
-    partitions, and an old one is rewritten only if one of its files returns. On a busy fleet, shorten
-    ``partition_seconds`` to make such rewrites smaller; it may change from batch to batch.
+    Most paths come once, and their lines are simply appended. Only a path with several versions is merged. A file
+    lives for good in its ``home`` partition: the period in which it was first seen and a bucket of its path's hash.
+    A returning file rewrites only the folders there that hold it. On a busy fleet, raise ``path_buckets`` or
+    shorten ``partition_seconds`` to make those smaller; both may change from batch to batch.
     """
     with store.commit() as commit:
         versions = uploads.select("file_id", "file_path", "uploaded_at")
-        files = Lookup(_register_files(commit, versions, partition_seconds), ("file_path",))
-        placed = Lookup(materialize(files.attach(versions), "uploads"), ("file_id",))
-        changes = placed.attach(lines.select("file_id", "line_no", "raw_line"), "inner")
-        commit.upsert(CURRENT_LINES, changes, _latest_version, F.unix_seconds("first_seen"))
-
-
-def _register_files(commit: Commit, uploads: DataFrame, partition_seconds: int) -> DataFrame:
-    """Add the new paths to ``known_files``, and return all paths with the period they were ``first_seen`` in."""
-    files = uploads.groupBy("file_path").agg(bucket_start(F.min("uploaded_at"), partition_seconds).alias("first_seen"))
-    if KNOWN_FILES not in commit.store:
-        return commit.append(KNOWN_FILES, files)
-    known = commit.store.read(KNOWN_FILES)
-    return known.unionByName(commit.append(KNOWN_FILES, files.join(known, "file_path", "left_anti")))
-
-
-def _latest_version(versions: DataFrame) -> DataFrame:
-    key = ["file_path", "line_no", "first_seen"]
-    winner = F.max(F.struct("uploaded_at", "file_id", "raw_line")).alias("winner")
-    return versions.groupBy(*key).agg(winner).select(*key, "winner.*")
+        files = _register_files(commit, versions, partition_seconds, path_buckets)
+        placed = materialize(Lookup(files.drop("returns"), ("file_path",)).attach(versions), "uploads")
+
+        def lines_of(condition: str) -> DataFrame:
+            own = Lookup(placed.where(condition).drop("contested"), ("file_id",))
+            rows = own.attach(lines.select("file_id", "line_no", "raw_line"), "inner")
+            return rows.select("file_path", "line_no", "home", "uploaded_at", "file_id", "raw_line")
+
+        contested = lines_of("contested")
+        if CURRENT_LINES in store:
+            returning = files.where("returns")
+            homes = {row.home for row in returning.select("home").distinct().collect()}
+            stored = commit.take_out(CURRENT_LINES, Lookup(returning.select("file_path"), ("file_path",)), homes)
+            contested = contested.unionByName(stored)
+        merged = latest_rows(contested, ["file_path", "line_no"], ["uploaded_at", "file_id"])
+        commit.append(CURRENT_LINES, lines_of("NOT contested").unionByName(merged), F.col("home"))
+
+
+def _register_files(commit: Commit, uploads: DataFrame, partition_seconds: int, path_buckets: int) -> DataFrame:
+    """Add new paths to ``known_files``. Gives each path's ``home`` and whether it ``returns`` or is ``contested``."""
+    period = F.unix_seconds(bucket_start(F.min("uploaded_at"), partition_seconds))
+    new_home = F.concat_ws("_", period, F.pmod(F.xxhash64("file_path"), F.lit(path_buckets)))
+    files = uploads.groupBy("file_path").agg(new_home.alias("new_home"), F.count("*").alias("versions"))
+    if KNOWN_FILES in commit.store:
+        files = files.join(commit.store.read(KNOWN_FILES), "file_path", "left")
+    else:
+        files = files.withColumn("home", F.lit(None).cast("string"))
+    files = files.selectExpr(
+        "file_path",
+        "coalesce(home, new_home) AS home",
+        "home IS NOT NULL AS returns",
+        "home IS NOT NULL OR versions > 1 AS contested",
+    )
+    files = materialize(files, "paths")
+    commit.append(KNOWN_FILES, files.where("NOT returns").select("file_path", "home"))
+    return files

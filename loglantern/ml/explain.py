@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,6 +95,13 @@ def forest_rules(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each series ``feature`` with its share of the forest's impurity reduction."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    return small_table(spark, zip(SPIKE_FEATURES, shares), "feature string, importance double")
+    """Each series ``feature`` with its mean share of a tree's impurity reduction, its splits, and its rank from 1."""
+    forest = model.stages[-1]
+    splits = Counter(SPIKE_FEATURES[int(at)] for at in re.findall(r"If \(feature (\d+) ", forest.toDebugString))
+    shares = dict(zip(SPIKE_FEATURES, forest.featureImportances.toArray().tolist()))
+    ranking = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), 1)
+    return small_table(
+        spark,
+        [(name, shares[name], splits[name], position) for position, name in ranking],
+        "feature string, importance double, split_count int, position int",
+    )

@@ -10,35 +10,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglantern.functions.arrays import bind, constant_array
 from loglantern.functions.vectors import size_metadata, sparse_vector
-from loglantern.ml.training import assemble_features, clip
-from loglantern.operators.attributes import (
-    MAX_KEYS,
-    commonest_keys,
-    extract_key_values,
-    filter_has_pairs,
-    numeric_key_values,
-)
-from loglantern.operators.indexing import apply_index, fit_frequency_index
+from loglantern.ml.training import assemble_features, rescale, scale_factor
+from loglantern.operators.attributes import MAX_KEYS, extract_key_values, filter_has_pairs, numeric_key_values
+from loglantern.operators.indexing import apply_index, index_from_counts
 from loglantern.operators.lookup import Lookup
-from loglantern.operators.text import ngrams, remove_stopwords, tokenize_alpha
-from loglantern.operators.weighting import BUCKETS, apply_weights, fit_idf, hashing_tf
+from loglantern.operators.text import StopWords, ngrams, remove_stopwords, tokenize_alpha
+from loglantern.operators.weighting import BUCKETS, apply_weights, hashing_tf, idf_weights, used_positions
 from loglantern.scratch import materialize
 from loglantern.session import run_concurrently
 
 DEFAULT_GROUPS = ("words", "bigrams", "attributes", "component_rank")
 ALL_GROUPS = (*DEFAULT_GROUPS, "component_one_hot")
+ENCODED_COLUMNS = ("word_counts", "bigram_counts", "numeric_pairs")
 
 
 @dataclass(frozen=True)
 class MessageEncoder:
     """Turns ``content`` into ``word_counts``, ``bigram_counts`` and ``numeric_pairs``."""
 
-    stop_words: Sequence[str]
+    stop_words: StopWords
     buckets: int = BUCKETS
 
     def hash_terms(self, messages: DataFrame) -> DataFrame:
@@ -61,12 +56,39 @@ class MessageEncoder:
         return materialize(encoded.drop("content"), "examples")
 
 
+def tally_examples(examples: DataFrame) -> DataFrame:
+    """All that fitting needs to know of encoded rows, from one pass, as a scratch table.
+
+    Each row has a ``kind``: a bucket (``position``) of ``words`` or ``bigrams``, or an ``attribute``, ``component``
+    or ``level`` by ``name``. It gives the ``line_count`` of the rows with that, and an attribute's ``largest`` size.
+    """
+    absent = {"position": F.lit(-1), "name": F.lit(""), "size": F.lit(0.0)}
+
+    def item(kind: str, **fields: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), *(value.alias(name) for name, value in (absent | fields).items()))
+
+    items = F.concat(
+        F.transform(used_positions(F.col("word_counts")), lambda at: item("words", position=at)),
+        F.transform(used_positions(F.col("bigram_counts")), lambda at: item("bigrams", position=at)),
+        F.transform(F.map_entries("numeric_pairs"), lambda pair: item("attribute", name=pair.key, size=pair.value)),
+        F.array(item("component", name=F.col("component")), item("level", name=F.col("level"))),
+    )
+    per_item = examples.select(F.inline(items)).groupBy("kind", "position", "name")
+    return materialize(per_item.agg(F.count("*").alias("line_count"), F.max(F.abs("size")).alias("largest")), "tallies")
+
+
+def commonest(tallies: DataFrame, kind: str, n: int) -> list[Row]:
+    """The ``n`` :func:`tally_examples` rows of a kind with the most lines, ties in code point order."""
+    return tallies.where(F.col("kind") == kind).orderBy(F.desc("line_count"), "name").limit(n).collect()
+
+
 @dataclass(frozen=True)
 class LevelFeatures:
     """A fitted layout of the feature vector, which is the following ``groups`` in the order given:
 
     - ``words`` and ``bigrams``: TF-IDF per hashed bucket.
-    - ``attributes``: the value of each of ``attribute_keys``, 0 where it is absent.
+    - ``attributes``: the value of each of ``attribute_keys``, 0 where it is absent. Classifiers get it multiplied
+      by the key's entry in ``attribute_factors``, a power of two.
     - ``component_rank``: the component's rank by frequency. An unseen one ranks after all known ones.
     - ``component_one_hot``: one indicator per known component.
     """
@@ -74,6 +96,7 @@ class LevelFeatures:
     word_weights: Sequence[float]
     bigram_weights: Sequence[float]
     attribute_keys: Sequence[str]
+    attribute_factors: Sequence[float]
     components: Lookup
     groups: Sequence[str] = DEFAULT_GROUPS
 
@@ -89,17 +112,27 @@ class LevelFeatures:
         max_keys: int = MAX_KEYS,
         groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> LevelFeatures:
-        """Learn the layout from encoded rows. The four scans read one column each and run side by side."""
-        fitted = run_concurrently(
-            examples.sparkSession,
+        """Learn the layout from encoded rows, which are read once."""
+        return cls.from_tallies(tally_examples(examples), buckets, max_keys, groups)
+
+    @classmethod
+    def from_tallies(cls, tallies: DataFrame, buckets: int, max_keys: int, groups: Sequence[str]) -> LevelFeatures:
+        """Learn the layout from :func:`tally_examples`."""
+        components = tallies.where("kind = 'component' AND name IS NOT NULL").withColumnRenamed("name", "component")
+        counts, keys, ranks = run_concurrently(
+            tallies.sparkSession,
             [
-                lambda: fit_idf(examples, "word_counts", buckets),
-                lambda: fit_idf(examples, "bigram_counts", buckets),
-                lambda: commonest_keys(examples, max_keys=max_keys),
-                lambda: fit_frequency_index(examples, "component"),
+                lambda: tallies.where(F.col("kind").isin("words", "bigrams", "level")).collect(),
+                lambda: commonest(tallies, "attribute", max_keys),
+                lambda: index_from_counts(components.select("component", "line_count"), "component"),
             ],
         )
-        return cls(*fitted, groups)
+        documents = sum(row.line_count for row in counts if row.kind == "level")
+        weights = [
+            idf_weights({row.position: row.line_count for row in counts if row.kind == kind}, documents, buckets)
+            for kind in ("words", "bigrams")
+        ]
+        return cls(*weights, [key.name for key in keys], [scale_factor(key.largest) for key in keys], ranks, groups)
 
     @property
     def slots(self) -> list[tuple[str, int]]:
@@ -111,13 +144,13 @@ class LevelFeatures:
         """The length of the feature vector."""
         return len(self.slots)
 
-    def transform(self, encoded: DataFrame, value_limit: float = float("inf")) -> DataFrame:
-        """Add ``features`` to encoded rows, with attribute values held within ``value_limit`` of zero."""
+    def transform(self, encoded: DataFrame, scaled: bool = False) -> DataFrame:
+        """Add ``features`` to encoded rows, with attribute values as logged or ``scaled`` for a classifier."""
         parts, weights = {}, []
         for group in self.groups:
             if own_weights := self._weights(group):
                 metadata = {} if group == "component_rank" else size_metadata(len(own_weights))
-                parts[f"_{group}"] = self._column(group, value_limit).alias(f"_{group}", metadata=metadata)
+                parts[f"_{group}"] = self._column(group, scaled).alias(f"_{group}", metadata=metadata)
                 weights += own_weights
         if not parts:
             # Spark ML cannot fit an empty vector; a constant feature leaves only the intercepts to learn.
@@ -137,9 +170,9 @@ class LevelFeatures:
             return [1.0] * self.components.row_count
         return {"words": self.word_weights, "bigrams": self.bigram_weights, "component_rank": [1.0]}[group]
 
-    def _column(self, group: str, value_limit: float) -> Column:
+    def _column(self, group: str, scaled: bool) -> Column:
         if group == "attributes":
-            return self._attribute_vector(value_limit)
+            return self._attribute_vector(scaled)
         if group == "component_rank":
             return F.coalesce("component_index", F.lit(self.components.row_count)).cast("double")
         if group == "component_one_hot":
@@ -147,16 +180,18 @@ class LevelFeatures:
             return sparse_vector(self.components.row_count, position, F.array_repeat(F.lit(1.0), F.size(position)))
         return F.col({"words": "word_counts", "bigrams": "bigram_counts"}[group])
 
-    def _attribute_vector(self, limit: float) -> Column:
-        keys = constant_array(self.attribute_keys, "string")
+    def _attribute_vector(self, scaled: bool) -> Column:
+        keys, factors = constant_array(self.attribute_keys, "string"), constant_array(self.attribute_factors, "double")
         placed = F.transform(
             F.map_entries("numeric_pairs"),
             lambda pair: F.struct(
-                (F.array_position(keys, pair["key"]) - 1).alias("position"),
-                clip(pair["value"], limit).alias("value"),
+                (F.array_position(keys, pair["key"]) - 1).cast("int").alias("position"), pair["value"].alias("value")
             ),
         )
-        return bind(
-            F.sort_array(F.filter(placed, lambda entry: entry["position"] >= 0)),
-            lambda entries: sparse_vector(len(self.attribute_keys), entries["position"], entries["value"]),
-        )
+
+        def vector(entries: Column) -> Column:
+            rescaled = F.transform(entries, lambda entry: rescale(entry["value"], factors[entry["position"]]))
+            values = rescaled if scaled else entries["value"]
+            return sparse_vector(len(self.attribute_keys), entries["position"], values)
+
+        return bind(F.sort_array(F.filter(placed, lambda entry: entry["position"] >= 0)), vector)

@@ -10,25 +10,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.ml.level_features import DEFAULT_GROUPS, LevelFeatures, MessageEncoder
-from loglantern.ml.training import (
-    MAX_ITERATIONS,
-    PENALTY,
-    VALUE_LIMIT,
-    level_label,
-    levels_by_frequency,
-    train_level_classifier,
+from loglantern.ml.level_features import (
+    DEFAULT_GROUPS,
+    ENCODED_COLUMNS,
+    LevelFeatures,
+    MessageEncoder,
+    commonest,
+    tally_examples,
 )
+from loglantern.ml.training import MAX_ITERATIONS, PENALTY, NothingToLearn, level_label, train_level_classifier
 from loglantern.operators.attributes import MAX_KEYS
 from loglantern.operators.layout import with_column_once
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.sampling import TRAIN, train_test_split
-from loglantern.scratch import cached
+from loglantern.operators.text import StopWords
+from loglantern.scratch import materialize
 from loglantern.session import run_concurrently
 from loglantern.sources.filesystem import Folder
 
 LEVEL_SEED = 1234
 
+# A level is one ASCII letter, digit or underscore.
+_MOST_LEVELS = 63
+
 
 def with_level_probabilities(
     vectors: DataFrame, classifier: LogisticRegressionModel, levels: Sequence[str]
@@ -72,18 +76,21 @@ class TrainingSetup:
         groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> TrainingSetup:
         """Learn the setup from rows that ``encoder`` has encoded."""
+        tallies = tally_examples(examples)
         features, levels = run_concurrently(
             examples.sparkSession,
             [
-                lambda: LevelFeatures.fit(examples, encoder.buckets, max_keys, groups),
-                lambda: levels_by_frequency(examples),
+                lambda: LevelFeatures.from_tallies(tallies, encoder.buckets, max_keys, groups),
+                lambda: commonest(tallies, "level", _MOST_LEVELS),
             ],
         )
-        return cls(encoder, features, levels)
+        if not levels:
+            raise NothingToLearn
+        return cls(encoder, features, tuple(level.name for level in levels))
 
     def vectorize(self, encoded: DataFrame) -> DataFrame:
         """Add ``features`` to encoded rows."""
-        return self.features.transform(encoded, VALUE_LIMIT)
+        return self.features.transform(encoded, scaled=True)
 
     def labelled_vectors(self, examples: DataFrame) -> DataFrame:
         """The ``features`` and ``label`` of encoded rows, as Spark ML's classifiers expect them."""
@@ -100,7 +107,7 @@ class LevelModel:
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``features``, ``probabilities``, ``predicted`` and ``confidence`` to encoded rows."""
         scored = with_level_probabilities(self.setup.vectorize(encoded), self.classifier, self.setup.levels)
-        return scored.drop("word_counts", "bigram_counts", "numeric_pairs")
+        return scored.drop(*ENCODED_COLUMNS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """Score any rows with ``component`` and ``content``. None is dropped; nulls count as empty and unseen."""
@@ -118,13 +125,16 @@ class LevelModel:
                 lambda: components.write.parquet(f"{path}/components"),
             ],
         )
+        if is_table := isinstance(encoder.stop_words, Lookup):
+            encoder.stop_words.table.write.parquet(f"{path}/stop_words")
         settings = {
             "levels": list(self.setup.levels),
-            "encoder": {"stop_words": list(encoder.stop_words), "buckets": encoder.buckets},
+            "encoder": {"stop_words": None if is_table else list(encoder.stop_words), "buckets": encoder.buckets},
             "features": {
                 "word_weights": list(features.word_weights),
                 "bigram_weights": list(features.bigram_weights),
                 "attribute_keys": list(features.attribute_keys),
+                "attribute_factors": list(features.attribute_factors),
                 "groups": list(features.groups),
             },
         }
@@ -135,6 +145,9 @@ class LevelModel:
         """Read a folder that :meth:`save` wrote. The training data is not needed."""
         settings = Folder(spark, path).read_json("setup.json")
         ranks = spark.read.schema("component string, component_index int").parquet(f"{path}/components")
+        if settings["encoder"]["stop_words"] is None:
+            settings["encoder"]["stop_words"] = Lookup(spark.read.parquet(f"{path}/stop_words"), ("word",))
+        settings["features"].setdefault("attribute_factors", [1.0] * len(settings["features"]["attribute_keys"]))
         features = LevelFeatures(components=Lookup(ranks, ("component",)), **settings["features"])
         setup = TrainingSetup(MessageEncoder(**settings["encoder"]), features, tuple(settings["levels"]))
         return cls(setup, LogisticRegressionModel.load(f"{path}/classifier"))
@@ -148,10 +161,13 @@ def fit_level_model(
     max_keys: int = MAX_KEYS,
     groups: Sequence[str] = DEFAULT_GROUPS,
 ) -> LevelModel:
-    """Fit features and classifier on rows that ``encoder`` has encoded."""
+    """Fit features and classifier on rows that ``encoder`` has encoded.
+
+    The vectors go to a scratch table rather than a cache, because Spark ML caches a copy of its own.
+    """
     setup = TrainingSetup.fit(examples, encoder, max_keys, groups)
-    with cached(setup.labelled_vectors(examples)) as vectors:
-        return LevelModel(setup, train_level_classifier(vectors, max_iter, penalty))
+    vectors = materialize(setup.labelled_vectors(examples), "vectors")
+    return LevelModel(setup, train_level_classifier(vectors, max_iter, penalty))
 
 
 def split_examples(records: DataFrame, encoder: MessageEncoder, require_pairs: bool = True) -> DataFrame:
@@ -159,7 +175,7 @@ def split_examples(records: DataFrame, encoder: MessageEncoder, require_pairs: b
     return train_test_split(encoder.examples(records, require_pairs), LEVEL_SEED)
 
 
-def fit_level_pipeline(records: DataFrame, stop_words: Sequence[str]) -> tuple[LevelModel, DataFrame]:
+def fit_level_pipeline(records: DataFrame, stop_words: StopWords) -> tuple[LevelModel, DataFrame]:
     """Fit the level model on the training side of kept records. Also returns the encoded rows of both sides."""
     encoder = MessageEncoder(stop_words)
     examples = split_examples(records, encoder)

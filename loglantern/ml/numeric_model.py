@@ -7,16 +7,26 @@ from functools import reduce
 from operator import and_
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import IndexToString, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, IndexToString, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.vectors import size_metadata
-from loglantern.ml.training import assemble_features, clip, level_label, levels_by_frequency, train_level_classifier
+from loglantern.ml.training import (
+    assemble_features,
+    level_label,
+    levels_by_frequency,
+    rescale,
+    scale_factor,
+    train_level_classifier,
+)
 from loglantern.scratch import cached
 from loglantern.sources.csv_files import require_columns
 
+_SCALED = "_scaled_features"
+
 
 def named_classifier(classifier: Model, levels: Sequence[str]) -> PipelineModel:
     """A fitted classifier followed by a stage that turns its class number into the level ``predicted``."""
@@ -26,24 +36,32 @@ def named_classifier(classifier: Model, levels: Sequence[str]) -> PipelineModel:
 def _feature_values(feature_cols: Sequence[str]) -> dict[str, Column]:
     """The feature columns as doubles, under working names; null where a value is no finite number."""
     numbers = [F.col(f"`{name}`").try_cast("double") for name in feature_cols]
-    return {f"_value_{at}": F.when(F.abs(number) < float("inf"), clip(number)) for at, number in enumerate(numbers)}
+    return {f"_value_{at}": F.when(F.abs(number) < float("inf"), number) for at, number in enumerate(numbers)}
 
 
 def fit_numeric_model(rows: DataFrame, feature_cols: Sequence[str]) -> PipelineModel:
-    """Fit logistic regression from the given columns to ``level``, on the rows that have all of them."""
+    """Fit logistic regression from the given columns to ``level``, on the rows that have all of them.
+
+    The model's first stage scales each column by a power of two, so that numbers of any size can be fitted.
+    """
     values = _feature_values(feature_cols)
     with cached(rows.withColumns(values).select(*values, "level").dropna()) as complete:
         levels = levels_by_frequency(complete)
-        vectors = assemble_features(complete, list(values)).select("features", level_label(levels))
-        return named_classifier(train_level_classifier(vectors), levels)
+        factors = map(scale_factor, complete.agg(*[F.max(F.abs(name)) for name in values]).first())
+        scaler = ElementwiseProduct(scalingVec=Vectors.dense(list(factors)), inputCol="features", outputCol=_SCALED)
+        vectors = scaler.transform(assemble_features(complete, list(values)))
+        classifier = train_level_classifier(vectors.select(F.col(_SCALED).alias("features"), level_label(levels)))
+        return PipelineModel([scaler, *named_classifier(classifier.setFeaturesCol(_SCALED), levels).stages])
 
 
 def score_features(model: PipelineModel, rows: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Add ``features``, the model's outputs and ``confidence``. Rows that lack a value stay, with null outputs.
 
-    The model's first stage must be a classifier that reads ``features``.
+    The model must start with a classifier that reads ``features``, or be one from :func:`fit_numeric_model`.
     """
     require_columns(rows, feature_cols)
+    is_scaled = isinstance(model.stages[0], ElementwiseProduct)
+    scaler, model = (model.stages[0], PipelineModel(model.stages[1:])) if is_scaled else (None, model)
     expected = getattr(model.stages[0], "numFeatures", None)
     if expected is None:
         raise ValueError(f"The model starts with {type(model.stages[0]).__name__}, not with a classifier")
@@ -53,9 +71,13 @@ def score_features(model: PipelineModel, rows: DataFrame, feature_cols: Sequence
     values = _feature_values(feature_cols)
     assembler = VectorAssembler(inputCols=list(values), outputCol="features", handleInvalid="keep")
     vectors = assembler.transform(rows.withColumns(values)).withMetadata("features", size_metadata(expected))
+    if scaler:
+        factors = scaler.getScalingVec().toArray().tolist()
+        scaled = [F.coalesce(rescale(F.col(name), F.lit(factor)), F.lit(0.0)) for name, factor in zip(values, factors)]
+        vectors = vectors.withColumn(scaler.getOutputCol(), array_to_vector(F.array(*scaled)))
     scored = model.transform(vectors).drop("rawPrediction")
     scored = scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
     complete = reduce(and_, (F.col(name).isNotNull() for name in values))
     outputs = [name for name in scored.columns if name not in vectors.columns]
-    return scored.withColumns({name: F.when(complete, F.col(name)) for name in outputs}).drop(*values)
+    return scored.withColumns({name: F.when(complete, F.col(name)) for name in outputs}).drop(*values, _SCALED)

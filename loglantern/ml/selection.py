@@ -1,6 +1,8 @@
 """Experiments around the level model: other classifiers, fewer features, other penalties, longer training.
 
-All of them start from rows that are encoded once, and fit their independent models side by side.
+All of them start from rows that are encoded once, and fit their independent models side by side. Comparisons fit
+on at most about ``max_fit_rows`` training rows, drawn by hash and shared by all their models, and score every
+held-out row.
 """
 
 from __future__ import annotations
@@ -13,11 +15,11 @@ from functools import partial, reduce
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, OneVsRest, OneVsRestModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import utc_date
-from loglantern.ml.level_features import ALL_GROUPS, DEFAULT_GROUPS, MessageEncoder
+from loglantern.ml.level_features import ALL_GROUPS, DEFAULT_GROUPS, ENCODED_COLUMNS, MessageEncoder
 from loglantern.ml.level_model import (
     LEVEL_SEED,
     TrainingSetup,
@@ -28,6 +30,7 @@ from loglantern.ml.level_model import (
 from loglantern.ml.training import (
     MAX_ITERATIONS,
     PENALTY,
+    NothingToLearn,
     assemble_features,
     level_label,
     levels_by_frequency,
@@ -39,12 +42,14 @@ from loglantern.ml.training import (
 from loglantern.operators.layout import with_column_once
 from loglantern.operators.metrics import confusion_counts, overall_scores
 from loglantern.operators.parsing import LEVELS
-from loglantern.operators.sampling import TEST, TRAIN, assign_folds
+from loglantern.operators.sampling import TEST, assign_folds, bounded_sample
 from loglantern.scratch import cached, materialize
 from loglantern.session import run_concurrently, small_table
 
 FOLDS = 3
 PENALTIES = (0.01, 0.1, 1.0)
+# A forest holds about 9 KB for each row that it is fitted on, and one-hot components are no more than the rows.
+MAX_FIT_ROWS = 1_000_000
 FEATURE_SETS = {**{group: (group,) for group in ALL_GROUPS}, "all": DEFAULT_GROUPS}
 
 # A level is unexpected if the model gives it less than this probability.
@@ -82,8 +87,8 @@ def _scores(model: Model, vectors: DataFrame) -> Row:
     return overall_scores(confusion_counts(predictions, "label")).fillna(0).first()
 
 
-def _sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return examples.where(F.col("split") == TRAIN), examples.where(F.col("split") == TEST)
+def _sides(examples: DataFrame, held_out: Column, max_fit_rows: int) -> tuple[DataFrame, DataFrame]:
+    return bounded_sample(examples.where(~held_out), max_fit_rows, LEVEL_SEED), examples.where(held_out)
 
 
 def _map_concurrently(examples: DataFrame, function: Callable, items: Iterable) -> list:
@@ -91,13 +96,17 @@ def _map_concurrently(examples: DataFrame, function: Callable, items: Iterable)
 
 
 def compare_classifiers(
-    examples: DataFrame, encoder: MessageEncoder, candidates: Mapping[str, Estimator] | None = None
+    examples: DataFrame,
+    encoder: MessageEncoder,
+    candidates: Mapping[str, Estimator] | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit each candidate on the same features and ``split``, and rank them by test accuracy, then macro F1."""
     candidates = candidates or default_candidates()
-    train, test = _sides(examples)
+    train, test = _sides(examples, F.col("split") == TEST, max_fit_rows)
     setup = TrainingSetup.fit(train, encoder)
-    with cached(setup.labelled_vectors(train)) as known, cached(setup.labelled_vectors(test)) as held_out:
+    held_out = materialize(setup.labelled_vectors(test), "held-out")
+    with cached(setup.labelled_vectors(train)) as known:
         scores = _map_concurrently(examples, lambda each: _scores(each.fit(known), held_out), candidates.values())
     ranking = sorted(zip(candidates, scores), key=lambda entry: (-entry[1].accuracy, -entry[1].macro_f1, entry[0]))
     record_count = examples.count()
@@ -112,10 +121,13 @@ def compare_classifiers(
 
 
 def feature_ablation(
-    examples: DataFrame, encoder: MessageEncoder, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
+    examples: DataFrame,
+    encoder: MessageEncoder,
+    feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """The test accuracy of the level classifier when it is given only some groups of features."""
-    train, test = _sides(examples)
+    train, test = _sides(examples, F.col("split") == TEST, max_fit_rows)
     full = TrainingSetup.fit(train, encoder)
 
     def score(groups: Sequence[str]) -> Row:
@@ -134,24 +146,29 @@ def feature_ablation(
 
 
 def cross_validate_penalties(
-    examples: DataFrame, encoder: MessageEncoder, penalties: Sequence[float] = PENALTIES, folds: int = FOLDS
+    examples: DataFrame,
+    encoder: MessageEncoder,
+    penalties: Sequence[float] = PENALTIES,
+    folds: int = FOLDS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """The accuracy of each penalty over the folds. ``chosen`` marks the best mean, ties to the greater penalty.
 
     Features are fitted once per fold and shared by its penalties; ``CrossValidator`` would fit them anew
-    for each.
+    for each. Folds run in turn, so only one fold's training vectors are cached at a time.
     """
     dealt = assign_folds(examples, LEVEL_SEED, folds)
 
     def fold_accuracies(fold: int) -> list[float]:
-        train, test = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        train, test = _sides(dealt, F.col("fold") == fold, max_fit_rows)
         setup = TrainingSetup.fit(train, encoder)
-        with cached(setup.labelled_vectors(train)) as known, cached(setup.labelled_vectors(test)) as held_out:
+        held_out = materialize(setup.labelled_vectors(test), "held-out")
+        with cached(setup.labelled_vectors(train)) as known:
             return _map_concurrently(
                 examples, lambda reg: _scores(train_level_classifier(known, reg=reg), held_out).accuracy, penalties
             )
 
-    by_penalty = dict(zip(penalties, zip(*_map_concurrently(examples, fold_accuracies, range(folds)))))
+    by_penalty = dict(zip(penalties, zip(*map(fold_accuracies, range(folds)))))
     means = {penalty: sum(accuracies) / folds for penalty, accuracies in by_penalty.items()}
     best = max(penalties, key=lambda penalty: (means[penalty], penalty))
     record_count = examples.count()
@@ -169,13 +186,21 @@ def cross_validate_penalties(
 def find_unexpected_levels(examples: DataFrame, encoder: MessageEncoder, folds: int = FOLDS) -> DataFrame:
     """Add each row's ``own_probability`` of its logged level, and whether that makes the level ``unexpected``.
 
-    Every row is scored by a model that was fitted without it, so a wrong level cannot vouch for itself.
+    Every row is scored by a model that was fitted without it, so a wrong level cannot vouch for itself. If the other
+    folds are empty there is no such model, and all levels count as equally likely.
     """
     dealt = assign_folds(examples, LEVEL_SEED, folds)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_level_model(dealt.where(F.col("fold") != fold), encoder)
-        return model.score_encoded(dealt.where(F.col("fold") == fold)).drop("features")
+        held_out = dealt.where(F.col("fold") == fold)
+        try:
+            model = fit_level_model(dealt.where(F.col("fold") != fold), encoder)
+        except NothingToLearn:
+            even = F.lit(1 / len(LEVELS))
+            guess = {"predicted": F.lit(LEVELS[0]), "confidence": even}
+            shares = F.map_from_arrays(F.lit(list(LEVELS)), F.array_repeat(even, len(LEVELS)))
+            return held_out.drop(*ENCODED_COLUMNS).withColumns({"probabilities": shares, **guess})
+        return model.score_encoded(held_out).drop("features")
 
     own = probability_of(F.col("level"))
     scored = reduce(DataFrame.unionByName, _map_concurrently(examples, score_fold, range(folds)))
@@ -194,15 +219,20 @@ def backtest_level_model(records: DataFrame, encoder: MessageEncoder, cutoff: da
     return overall_scores(confusion_counts(dated, "level", by=["log_date"]), ["log_date"])
 
 
-def fit_until_converged(records: DataFrame, encoder: MessageEncoder) -> tuple[DataFrame, list[float]]:
+def fit_until_converged(
+    records: DataFrame, encoder: MessageEncoder, max_iter: int = _CONVERGED_MAX_ITERATIONS
+) -> tuple[DataFrame, list[float]]:
     """Fit the classifier on the term counts of all records until it stops improving.
 
     Returns the records' levels with their scores, and the objective at the start and after each iteration.
+    A fit that is still improving after ``max_iter`` iterations is an error, not a result.
     """
     counts = assemble_features(encoder.hash_terms(records), ["word_counts", "bigram_counts"])
     vectors = materialize(counts.select("level", "features"), "vectors")
     levels = levels_by_frequency(vectors)
-    estimator = logistic_regression(_CONVERGED_MAX_ITERATIONS).setTol(_CONVERGED_TOLERANCE)
+    estimator = logistic_regression(max_iter).setTol(_CONVERGED_TOLERANCE)
     classifier = estimator.fit(vectors.select("features", level_label(levels)))
     objectives = list(classifier.summary.objectiveHistory)
+    if classifier.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"The fit has not converged in {max_iter} iterations; its objective is {objectives[-1]}")
     return with_level_probabilities(vectors, without_summary(classifier), levels), objectives

@@ -7,6 +7,7 @@ incidents are found.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -14,10 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.ml.training import TREES, as_label, random_forest, without_summary
+from loglantern.ml.training import TREES, NothingToLearn, as_label, random_forest, without_summary
 from loglantern.operators.layout import with_column_once
 from loglantern.operators.parsing import calendar_parts
+from loglantern.operators.sampling import TEST, TRAIN
 from loglantern.operators.series import drop_unscored, fill_missing_lags, flag_anomalies
+from loglantern.session import small_table
 
 SPIKE_SEED = 42
 SERIES_KEY = ("datetime", "level")
@@ -40,7 +43,7 @@ def train_anomaly_classifier(examples: DataFrame, num_trees: int = TREES, seed:
     """
     row_count = examples.count()
     if not row_count:
-        raise ValueError("There are no rows to train on")
+        raise NothingToLearn
     tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
     laid_out = examples.repartition(tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
     assembler = VectorAssembler(inputCols=list(SPIKE_FEATURES), outputCol="features")
@@ -48,8 +51,40 @@ def train_anomaly_classifier(examples: DataFrame, num_trees: int = TREES, seed:
     return PipelineModel([assembler, without_summary(random_forest(seed, num_trees).fit(vectors))])
 
 
-def predict_spikes(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Add ``spike_probability``, and ``predicted``: 1 where that exceeds one half, else 0."""
+def predict_spikes(model: PipelineModel, examples: DataFrame, cut: float = 0.5) -> DataFrame:
+    """Add ``spike_probability``, and ``predicted``: 1 where that exceeds ``cut``, else 0.
+
+    Spikes are a minority, and at one half the forest may predict none. :func:`probability_cuts` chooses a better cut.
+    """
     scored = with_column_once(model.transform(examples), "spike_probability", vector_to_array(F.col("probability"))[1])
-    predicted = (F.col("spike_probability") > 0.5).cast("int").alias("predicted")
+    predicted = (F.col("spike_probability") > cut).cast("int").alias("predicted")
     return scored.select(*examples.columns, "spike_probability", predicted)
+
+
+def probability_cuts(predictions: DataFrame) -> DataFrame:
+    """For each ``split`` and ``cut_percent`` from 0 to 100, the outcomes and scores of predicting spikes above it.
+
+    ``chosen`` marks the cut with the highest F1 on the training rows, ties to the greater cut. Spark counts the rows
+    by the highest cut that they exceed, and those few hundred counts give every cut.
+    """
+    probability = F.col("spike_probability")
+    nearest = F.round(probability * 100).cast("int")
+    highest_cut = nearest - (probability <= nearest / 100).cast("int")
+    counts = predictions.groupBy("split", "anomaly", highest_cut).count().collect()
+
+    def scores(split: str, cut: int) -> tuple:
+        tp, fp, fn, tn = (
+            sum(count for side, actual, highest, count in counts if (side, actual, highest >= cut) == (split, *outcome))
+            for outcome in ((1, True), (0, True), (1, False), (0, False))
+        )
+        shares = ((tp, tp + fp), (tp, tp + fn), (2 * tp, 2 * tp + fp + fn))
+        return tp, fp, fn, tn, *(Fraction(part, whole or 1) for part, whole in shares)
+
+    table = {(split, cut): scores(split, cut) for split in (TRAIN, TEST) for cut in range(101)}
+    best = max(range(101), key=lambda cut: (table[TRAIN, cut][-1], cut))
+    return small_table(
+        predictions.sparkSession,
+        [(split, cut, *own[:4], *map(float, own[4:]), cut == best) for (split, cut), own in table.items()],
+        "split string, cut_percent int, tp bigint, fp bigint, fn bigint, tn bigint, precision double, recall double, "
+        "f1 double, chosen boolean",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -22,13 +23,35 @@ MAX_ITERATIONS = 10
 TREES = 10
 TREE_DEPTH = 5
 
-# Logged numbers can be as large as a double gets. Beyond this, sums of their squares could overflow in a fit.
-VALUE_LIMIT = 1e100
+# A value this many doublings beyond all training values decides a prediction by itself.
+_SATURATION = 800
 
 
-def clip(value: Column, limit: float = VALUE_LIMIT) -> Column:
-    """Hold a number within ``limit`` of zero. Null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+class NothingToLearn(ValueError):
+    """A model was to be fitted on no rows."""
+
+    def __init__(self) -> None:
+        super().__init__("There are no rows to train on")
+
+
+def scale_factor(largest: float) -> float:
+    """The power of two that brings numbers up to ``largest`` within 1.
+
+    Logged numbers can be as large as a double gets, and sums of their squares would overflow in a fit. Multiplying
+    by a power of two is exact, so a fit on standardized features is unchanged by it.
+    """
+    return math.ldexp(1.0, -max(math.frexp(largest)[1], -1022))
+
+
+def rescale(value: Column, factor: Column) -> Column:
+    """``value`` times its :func:`scale_factor`.
+
+    Beyond 2**800 times the largest training value the result rises more slowly, though it still rises. Probabilities
+    are 0 or 1 long before that, and so a model's weighted sums cannot overflow.
+    """
+    surplus = F.log2(F.abs(value)) + F.log2(factor) - _SATURATION
+    slowed = F.signum(value) * F.pow(2.0, _SATURATION + surplus / 16)
+    return F.when(F.abs(value * factor) > 2.0**_SATURATION, slowed).otherwise(value * factor)
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
@@ -40,7 +63,7 @@ def levels_by_frequency(examples: DataFrame) -> tuple[str, ...]:
     """The levels of the training rows, commonest first. A level's place here is its class number."""
     levels = tuple(row.level for row in sort_by_count(level_counts(examples)).collect())
     if not levels:
-        raise ValueError("There are no rows to train on")
+        raise NothingToLearn
     return levels
 
 

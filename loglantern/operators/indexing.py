@@ -13,20 +13,28 @@ from loglantern.operators.lookup import Lookup
 from loglantern.operators.sequences import number_rows
 
 
-def _fit_index(df: DataFrame, col: str, order_by: list[str | Column]) -> Lookup:
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_rows"))
+def _counted(df: DataFrame, col: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("line_count"))
+
+
+def _numbered(counts: DataFrame, col: str, order_by: list[str | Column]) -> Lookup:
     numbered = number_rows(counts, order_by, "_number")
     return Lookup(numbered.select(col, F.col("_number").cast("int").alias(f"{col}_index")), (col,))
 
 
+def index_from_counts(counts: DataFrame, col: str) -> Lookup:
+    """:func:`fit_frequency_index` from each value of ``col`` with its ``line_count``."""
+    return _numbered(counts, col, [F.desc("line_count"), col])
+
+
 def fit_frequency_index(df: DataFrame, col: str) -> Lookup:
     """Number the values of ``col`` from 0, the most frequent first and ties in code point order."""
-    return _fit_index(df, col, [F.desc("_rows"), col])
+    return index_from_counts(_counted(df, col), col)
 
 
 def fit_alphabetical_index(df: DataFrame, col: str) -> Lookup:
     """Number the values of ``col`` from 0 in code point order."""
-    return _fit_index(df, col, [col])
+    return _numbered(_counted(df, col), col, [col])
 
 
 def apply_index(df: DataFrame, index: Lookup, strict: bool = False) -> DataFrame:

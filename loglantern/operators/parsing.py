@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.times import log_timestamp, utc_date, utc_minute
 from loglantern.operators.layout import with_column_once
+from loglantern.operators.lookup import Lookup
+from loglantern.scratch import materialize
 
 # The logcat "threadtime" line format, with one group for each of FIELDS. The wide form also accepts
 # dotted, padded and non-ASCII tags, and a message that follows the colon directly.
@@ -32,11 +34,13 @@ FATAL = "F"
 LOADED = "loaded"
 
 
-def parse_log_lines(df: DataFrame, col: str = "raw_line", pattern: str = LOG_FORMAT) -> DataFrame:
+def parse_log_lines(
+    df: DataFrame, col: str = "raw_line", pattern: str = LOG_FORMAT, ids_as_written: bool = False
+) -> DataFrame:
     """Add the seven ``FIELDS`` from the leftmost match of ``pattern``, which needs a group for each.
 
     No row is dropped: an unmatched line gives empty strings and a null line gives nulls. ``pid`` and
-    ``tid`` are integers, null where they are missing or exceed 32 bits.
+    ``tid`` are integers, null where they are missing or exceed 32 bits; with ``ids_as_written`` they stay text.
     """
     groups = range(1, len(FIELDS) + 1)
     if pattern == LOG_FORMAT:
@@ -48,7 +52,7 @@ def parse_log_lines(df: DataFrame, col: str = "raw_line", pattern: str = LOG_FOR
     else:
         values = [F.regexp_extract(col, pattern, group) for group in groups]
     fields = dict(zip(FIELDS, values))
-    for name in ("pid", "tid"):
+    for name in () if ids_as_written else ("pid", "tid"):
         fields[name] = F.when(fields[name] != "", fields[name].try_cast("int"))
     return df.withColumns(fields).drop("_record")
 
@@ -83,6 +87,12 @@ def calendar_parts(df: DataFrame) -> DataFrame:
     )
 
 
+def in_uploads_with(lines: DataFrame, pattern: str) -> DataFrame:
+    """All lines of the uploads in which some line matches ``pattern``, so that the others need not be parsed."""
+    uploads = lines.where(F.col("raw_line").rlike(pattern)).select("file_id").distinct()
+    return Lookup(materialize(uploads, "uploads"), ("file_id",)).attach(lines, "left_semi")
+
+
 def all_records(lines: DataFrame) -> DataFrame:
     """The parsed lines that hold a record, at any level."""
     return parse_log_lines(lines).where(F.col("level") != "")

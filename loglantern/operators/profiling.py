@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.text import alpha_tokens, has_pair
 from loglantern.functions.times import log_timestamp
+from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import ERROR, FATAL, LEVELS, parse_log_lines
 from loglantern.operators.sequences import preview_rows, with_history
+from loglantern.scratch import materialize
 
 LINES_PER_BLOCK = 100_000
 
@@ -127,10 +129,12 @@ def new_message_patterns(records: DataFrame, since: datetime) -> DataFrame:
 def fatal_line_context(records: DataFrame, before: int = 5, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each fatal record and the ``before`` records ahead of it in its file, with ``steps_back`` from 0.
 
-    Every record looks ahead for fatal ones, so only ids pass between rows and no message is copied until
-    it is known to be wanted. A long file is cut into blocks of ``lines_per_block`` line numbers.
+    Every record looks ahead for fatal ones. Only ids are shuffled and sorted for that, and the other columns are
+    attached to the few rows that are wanted. A long file is cut into blocks of ``lines_per_block`` line numbers.
     """
-    marked = records.withColumn("_fatal_id", F.when(F.col("level") == FATAL, F.col("line_id")))
+    records = materialize(records, "records")
+    fatal_id = F.when(F.col("level") == FATAL, F.col("line_id")).alias("_fatal_id")
+    marked = records.select("file_id", "line_no", "line_id", fatal_id)
     looking_ahead = with_history(
         marked,
         "_fatal_id",
@@ -140,7 +144,6 @@ def fatal_line_context(records: DataFrame, before: int = 5, lines_per_block: int
         block=F.floor(F.col("line_no") / lines_per_block),
     )
     fatal_ids = F.concat(F.array("_fatal_id"), F.col("history"))
-    return (
-        looking_ahead.select(F.posexplode(fatal_ids).alias("steps_back", "fatal_line_id"), *records.columns)
-        .where(F.col("fatal_line_id").isNotNull())
-    )
+    wanted = looking_ahead.select(F.posexplode(fatal_ids).alias("steps_back", "fatal_line_id"), "line_id")
+    wanted = materialize(wanted.where(F.col("fatal_line_id").isNotNull()), "context")
+    return Lookup(wanted, ("line_id",)).attach(records, "inner").select("steps_back", "fatal_line_id", *records.columns)

@@ -35,3 +35,9 @@ def assign_folds(df: DataFrame, seed: int, folds: int = 3, key: Sequence[str] =
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
     return df.withColumn("fold", _draw(key, seed, folds))
+
+
+def bounded_sample(df: DataFrame, max_rows: int, seed: int, key: Sequence[str] = ("line_id",)) -> DataFrame:
+    """All rows if there are at most ``max_rows``, and else about that many, drawn independently of splits and folds."""
+    rows = df.count()
+    return df if rows <= max_rows else df.where(F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(rows)) < max_rows)

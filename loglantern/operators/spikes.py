@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.spike_rule import count_exceeds, first_exceeds_exactly, measurement_moments, sample_stddev
@@ -47,15 +47,25 @@ def flag_minutes(records: DataFrame, key: str) -> DataFrame:
     return flag_anomalies(counts, by=[key], offsets=(), block_seconds=None)
 
 
-def volume_drops(counts: DataFrame, seconds: int, k: float = 2, rows: int = 24) -> DataFrame:
-    """The buckets in which a level fell more than ``k`` deviations below its rolling mean, silent ones included.
+def volume_drops(
+    counts: DataFrame, seconds: int, share: float = 0.2, days: int = 7, min_days: int = 3, min_usual: int = 5
+) -> DataFrame:
+    """The buckets in which a level fell below ``share`` of its ``usual_count``, silent ones included.
 
-    This is the spike rule upside down. It finds outages, in which devices or their uploads go quiet.
-    It needs steady traffic: where the deviation exceeds ``mean / k``, not even silence counts as a drop.
+    This finds outages, in which devices or their uploads go quiet. The usual count is the median for the same time
+    of day over up to ``days`` earlier days, so an ordinary night is no drop and one storm or outage does not move it.
+    A bucket is judged once it has ``min_days`` of history and usually holds ``min_usual`` lines or more.
     """
-    negated = fill_gaps(counts, seconds).withColumn("line_count", -F.col("line_count"))
-    drops = only_spikes(flag_anomalies(negated, k, rows, by=["level"], offsets=(), block_seconds=7 * DAY))
-    return drops.withColumns({"line_count": -F.col("line_count"), "rolling_mean": -F.col("rolling_mean")})
+    same_time = Window.partitionBy("level", F.pmod(F.unix_seconds("datetime"), F.lit(DAY))).orderBy("datetime")
+    history, known = F.col("history"), F.size("history")
+    middle = sum(F.get(history, F.floor(place / 2).cast("int")) for place in (known - 1, known)) / 2
+    return (
+        fill_gaps(counts, seconds)
+        .withColumn("history", F.sort_array(F.collect_list("line_count").over(same_time.rowsBetween(-days, -1))))
+        .withColumn("usual_count", middle)
+        .where((known >= min_days) & (middle >= min_usual) & (F.col("line_count") < share * middle))
+        .drop("history")
+    )
 
 
 def device_error_spikes(records: DataFrame) -> DataFrame:

@@ -6,16 +6,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.ml.feature import NGram, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.arrays import value_counts
+from loglantern.functions.arrays import bind, value_counts
 from loglantern.functions.text import NON_WORD, alpha_tokens, regex_tokens, tag_tokens
 from loglantern.operators.attributes import extract_key_values, filter_has_pairs
+from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import parse_timestamp
+from loglantern.scratch import materialize
+
+# A list of stop words, or a table of them in a column ``word`` if they are too many to travel with every task.
+StopWords = Sequence[str] | Lookup
 
 # The noise words that are removed when a caller names none.
 DEFAULT_NOISE_WORDS = ("a", "an", "and", "but", "for", "if", "in", "of", "on", "or", "the", "to", "with")
@@ -39,39 +45,55 @@ def tokenize_regex(
 
 
 def remove_stopwords(
-    df: DataFrame, stop_words: Sequence[str] | None = None, col: str = "tokens", output: str = "words"
+    df: DataFrame, stop_words: StopWords | None = None, col: str = "tokens", output: str = "words"
 ) -> DataFrame:
     """Add the tokens that are not stop words, ignoring case. ``None`` stands for Spark's English list."""
+    if isinstance(stop_words, Lookup):
+        return _remove_by_join(df, stop_words, col, output, F.lower)
     words = english_stop_words() if stop_words is None else list(stop_words)
     return StopWordsRemover(inputCol=col, outputCol=output, stopWords=words, locale="en").transform(df)
 
 
 def remove_custom_stopwords(
-    df: DataFrame, words: Sequence[str] | None = None, col: str = "tokens", output: str = "words"
+    df: DataFrame, words: StopWords | None = None, col: str = "tokens", output: str = "words"
 ) -> DataFrame:
     """Add the tokens that are not exactly one of ``words``, or of ``DEFAULT_NOISE_WORDS`` if there are none."""
+    if isinstance(words, Lookup):
+        return _remove_by_join(df, words, col, output, F.col)
     remover = StopWordsRemover(
         inputCol=col, outputCol=output, stopWords=list(words or DEFAULT_NOISE_WORDS), caseSensitive=True
     )
     return remover.transform(df)
 
 
+def _remove_by_join(df: DataFrame, words: Lookup, col: str, output: str, fold: Callable[[str], Column]) -> DataFrame:
+    """Find the stop words of each distinct token sequence by a join, and filter by those. ``df`` is read twice."""
+    keyed = df.withColumn("_tokens_key", F.md5(F.to_json(col)))
+    tokens = keyed.select("_tokens_key", F.explode(col).alias("token")).withColumn("word", fold("token"))
+    listed = replace(words, table=words.table.select(fold("word").alias("word"))).attach(tokens, "left_semi")
+    found = listed.groupBy("_tokens_key").agg(F.to_json(F.collect_set("token")).alias("_listed"))
+    own = F.coalesce(F.from_json("_listed", "array<string>"), F.array())
+    kept = bind(own, lambda stop_words: F.filter(col, lambda token: ~F.array_contains(stop_words, token)))
+    marked = Lookup(materialize(found, "stop-words"), ("_tokens_key",)).attach(keyed)
+    return marked.withColumn(output, kept).drop("_tokens_key", "_listed")
+
+
 def ngrams(df: DataFrame, col: str = "words", output: str = "bigrams", n: int = 2) -> DataFrame:
     """Add each run of ``n`` neighbours in ``col``, joined by single spaces."""
     return NGram(n=n, inputCol=col, outputCol=output).transform(df)
 
 
-def with_terms(df: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
+def with_terms(df: DataFrame, stop_words: StopWords | None = None) -> DataFrame:
     """Add the ``tokens``, ``words`` and ``bigrams`` of ``content``. Those that go unused cost nothing."""
     return ngrams(remove_stopwords(tokenize_alpha(df), stop_words))
 
 
-def tokenize_component(df: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
+def tokenize_component(df: DataFrame, stop_words: StopWords | None = None) -> DataFrame:
     """Add the ``tokens``, ``words`` and ``bigrams`` of the ``component`` tag, cut at case changes and "_"."""
     return ngrams(remove_stopwords(df.withColumn("tokens", tag_tokens(F.col("component"))), stop_words))
 
 
-def preprocess_logs(records: DataFrame, year: int, stop_words: Sequence[str] | None = None) -> DataFrame:
+def preprocess_logs(records: DataFrame, year: int, stop_words: StopWords | None = None) -> DataFrame:
     """The records that have a pair, with ``datetime``, ``pairs``, ``tokens``, ``words`` and ``bigrams``."""
     return with_terms(parse_timestamp(filter_has_pairs(extract_key_values(records)), year), stop_words)
 

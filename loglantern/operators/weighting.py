@@ -51,19 +51,28 @@ def hashing_tf_dense(df: DataFrame, col: str, by: Sequence[str], num_features: i
     )
 
 
-def fit_idf(df: DataFrame, col: str, num_features: int = BUCKETS, smooth: bool = False) -> list[float]:
-    """The weight ``ln((N + 1) / (df + 1))`` of each position of the count vectors in ``col``.
+def used_positions(counts: Column) -> Column:
+    """The positions at which a vector of counts is above 0."""
+    return F.filter(vector_entries(counts), lambda entry: entry["value"] > 0)["position"]
 
-    ``smooth`` adds 1, so that a term found in every row still counts. One pass finds both ``N`` and the
-    frequencies, and unlike Spark ML's ``IDF`` it accepts an empty table.
+
+def idf_weights(frequency: Mapping[int, int], documents: int, num_features: int, smooth: bool = False) -> list[float]:
+    """``ln((N + 1) / (df + 1))`` for each position. ``smooth`` adds 1, so that a term in every row still counts."""
+    return [smooth + math.log((documents + 1) / (frequency.get(at, 0) + 1)) for at in range(num_features)]
+
+
+def fit_idf(df: DataFrame, cols: Sequence[str], num_features: int = BUCKETS, smooth: bool = False) -> list[list[float]]:
+    """The :func:`idf_weights` of each of several columns of count vectors.
+
+    One pass finds ``N`` and all frequencies, and unlike Spark ML's ``IDF`` it accepts an empty table.
     """
     every_row = -1
-    used = F.filter(vector_entries(F.col(col)), lambda entry: entry["value"] > 0)["position"]
-    positions = df.select(F.explode(F.array_append(used, every_row)).alias("position"))
-    frequency = dict(positions.groupBy("position").count().collect())
-    documents = frequency.get(every_row, 0)
-    floor = 1.0 if smooth else 0.0
-    return [floor + math.log((documents + 1) / (frequency.get(at, 0) + 1)) for at in range(num_features)]
+    used = F.array_append(used_positions(F.col("stacked")), every_row)
+    positions = _stack(df, dict(zip(cols, cols))).select("kind", F.explode(used).alias("position"))
+    frequencies: dict[str, dict[int, int]] = {col: {} for col in cols}
+    for col, position, count in positions.groupBy("kind", "position").count().collect():
+        frequencies[col][position] = count
+    return [idf_weights(own, own.get(every_row, 0), num_features, smooth) for own in frequencies.values()]
 
 
 def apply_weights(df: DataFrame, col: str, output: str, weights: Sequence[float]) -> DataFrame:
@@ -73,7 +82,7 @@ def apply_weights(df: DataFrame, col: str, output: str, weights: Sequence[float]
 
 def tf_idf(df: DataFrame, col: str, output: str, num_features: int = BUCKETS, smooth: bool = False) -> DataFrame:
     """Add the count vectors of ``col`` weighted by their rarity in ``df``, which is read twice."""
-    return apply_weights(df, col, output, fit_idf(df, col, num_features, smooth))
+    return apply_weights(df, col, output, *fit_idf(df, [col], num_features, smooth))
 
 
 def explode_buckets(df: DataFrame, vectors: Mapping[str, str], keep: Sequence[str]) -> DataFrame:

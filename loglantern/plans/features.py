@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.functions.arrays import constant_array
 from loglantern.functions.vectors import vector_entries
 from loglantern.ml.level_features import LevelFeatures, MessageEncoder
 from loglantern.ml.level_model import LEVEL_SEED
 from loglantern.operators import indexing, sampling, weighting
 from loglantern.operators.layout import with_column_once
+from loglantern.operators.parsing import LEVELS
+from loglantern.operators.profiling import level_counts, sort_by_count
 from loglantern.operators.text import with_terms
 from loglantern.plans import inputs
 from loglantern.plans.definitions import MODELLED_TERMS, NUMERIC_KEY_RANKS, PAIRS, RECORDS
@@ -91,7 +94,9 @@ def hashing_tf_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each message's hashed word and bigram counts by their rarity across all messages."""
     counts = materialize(_term_counts(spark, data_dir), "term-counts")
-    weighted = weighting.tf_idf(weighting.tf_idf(counts, "word_counts", "word"), "bigram_counts", "bigram")
+    word_weights, bigram_weights = weighting.fit_idf(counts, ["word_counts", "bigram_counts"])
+    weighted = weighting.apply_weights(counts, "word_counts", "word", word_weights)
+    weighted = weighting.apply_weights(weighted, "bigram_counts", "bigram", bigram_weights)
     cells = weighting.explode_buckets(weighted, {"word": "word", "bigram": "bigram"}, ["line_id"])
     return cells.withColumnRenamed("value", "weight")
 
@@ -125,10 +130,10 @@ FROM (SELECT kind, bucket, term, count(*) AS n FROM hashed GROUP BY ALL) GROUP B
 def index_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace components and levels by numbers, the most frequent first."""
     records = materialize(inputs.modelled(spark, data_dir).select("line_id", "component", "level"), "categories")
-    indexed = indexing.apply_index(
-        indexing.index_by_frequency(records, "component"), indexing.fit_frequency_index(records, "level")
-    )
-    return indexed.select("line_id", "component", "component_index", "level", "level_index")
+    levels = [row.level for row in sort_by_count(level_counts(records)).limit(len(LEVELS)).collect()]
+    level_index = (F.array_position(constant_array(levels, "string"), F.col("level")) - 1).cast("int")
+    indexed = indexing.index_by_frequency(records, "component")
+    return indexed.select("line_id", "component", "component_index", "level", level_index.alias("level_index"))
 
 
 INDEX_BY_FREQUENCY_SQL = f"""WITH {PAIRS}

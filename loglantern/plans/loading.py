@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglantern.jobs import ingest, uploads
+from loglantern.functions.times import utc_date
+from loglantern.jobs import growing_files, ingest, uploads
 from loglantern.operators import csv_lines
 from loglantern.operators.layout import use_all_cores
+from loglantern.operators.lookup import Lookup
+from loglantern.operators.parsing import timed_records
 from loglantern.plans import inputs
-from loglantern.plans.definitions import CSV_ROWS, RECORDS, STATUS, boolean_of, counts_per, flags_of, number_of
-from loglantern.scratch import scratch_path
-from loglantern.sources.backlog import assign_batches
+from loglantern.plans.definitions import (
+    CSV_ROWS,
+    LIVE_RECORDS,
+    RECORDS,
+    STATUS,
+    boolean_of,
+    counts_per,
+    flags_of,
+    number_of,
+    utc,
+)
+from loglantern.scratch import materialize, scratch_path
+from loglantern.sources.backlog import assign_batches, write_batches
 from loglantern.sources.tables import read_table
-from loglantern.sources.text_files import read_log_text, write_text_files, written_key
+from loglantern.sources.text_files import read_log_text, scan_log_text, write_text_files, written_key
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +35,7 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_text_files(read_table(spark, data_dir, "log_lines"), folder, "file_id")
     length = F.length("raw_line")
     return (
-        read_log_text(spark, [folder])
+        scan_log_text(spark, [folder])
         .groupBy(written_key(F.col("file_path")).alias("file_id"))
         .agg(
             F.count("*").alias("line_count"),
@@ -91,10 +104,10 @@ QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY uploaded_at
 
 def incremental_spike_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly level counts and spike flags current as uploads arrive, without reading old uploads again."""
-    lines, listed = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files")
+    counts = uploads.upload_counts(inputs.lines(spark, data_dir), inputs.LOG_YEAR)
     store = inputs.new_store(spark, "hourly-spikes")
-    for batch in uploads.split_by_arrival(lines, listed, batches=3):
-        uploads.refresh_hourly_spikes(store, batch, inputs.LOG_YEAR)
+    for batch in uploads.split_by_arrival(counts, read_table(spark, data_dir, "log_files"), batches=3):
+        uploads.add_upload_counts(store, batch)
     hourly = store.read(uploads.HOURLY_SPIKES)
     return hourly.select("level", F.col("datetime").alias("hour_start"), "line_count", "anomaly")
 
@@ -102,3 +115,55 @@ def incremental_spike_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_SPIKE_REFRESH_SQL = f"""WITH {RECORDS},
 {flags_of(counts_per("hour"), "PARTITION BY level ORDER BY datetime")}
 SELECT level, datetime AS hour_start, line_count, anomaly FROM flagged"""
+
+
+def growing_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each upload as a state of its path's text file, and follow the files as they grow or are replaced."""
+    runs = 2
+    folder = scratch_path(spark, "file-states")
+    write_text_files(read_table(spark, data_dir, "log_lines"), folder, "file_id")
+    lines = read_log_text(spark, folder).select(written_key(F.col("file_path")).alias("file_id"), "line_no", "raw_line")
+    version = F.row_number().over(Window.partitionBy("file_path").orderBy("uploaded_at", "file_id")).cast("bigint")
+    states = assign_batches(read_table(spark, data_dir, "log_files"), "uploaded_at", runs)
+    states = materialize(states.withColumn("version", version), "versions")
+    store = inputs.new_store(spark, "growing-files")
+    for run in range(runs):
+        of_run = Lookup(states.where(F.col("batch") == run), ("file_id",))
+        growing_files.load_file_states(store, of_run.attach(lines, "inner"))
+    return growing_files.file_lines(store)
+
+
+GROWING_LOG_INGEST_JOB_SQL = rf"""WITH states AS (
+    SELECT file_path, uploaded_at, file_id,
+        list(regexp_replace(coalesce(raw_line, ''), '[\r\n]', ' ', 'g') ORDER BY line_no, line_id) AS lines
+    FROM log_files JOIN log_lines USING (file_id) GROUP BY ALL),
+paired AS (SELECT *, lag(lines) OVER (PARTITION BY file_path ORDER BY uploaded_at, file_id) AS earlier FROM states),
+generations AS (
+    SELECT *, (count(*) FILTER (
+        (lines[1 : len(earlier) - 1] = earlier[1 : len(earlier) - 1]
+            AND starts_with(lines[len(earlier)], earlier[-1])) IS NOT TRUE)
+        OVER (PARTITION BY file_path ORDER BY uploaded_at, file_id))::INT AS generation FROM paired)
+SELECT file_path, generation, position, last(raw_line ORDER BY uploaded_at, file_id) AS raw_line,
+    {utc("min(uploaded_at)")} AS first_uploaded_at
+FROM (SELECT file_path, generation, uploaded_at, file_id, generate_subscripts(lines, 1) AS position,
+    unnest(lines) AS raw_line FROM generations)
+GROUP BY file_path, generation, position"""
+
+
+def record_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the live lines into a record table in five batches, merge its small files, and describe each day."""
+    batches = 5
+    messages = assign_batches(read_table(spark, data_dir, "live_lines"), "received_at", batches)
+    records = timed_records(messages.dropDuplicates(["message_id"]), inputs.LOG_YEAR)
+    records = records.select("batch", "message_id", "datetime", "level", "component", "content")
+    store = inputs.new_store(spark, "records")
+    for batch in write_batches(records, batches):
+        with store.commit() as commit:
+            commit.append(ingest.RECORDS, batch, utc_date(F.col("datetime")))
+    return ingest.compact_records(store)
+
+
+DAILY_RECORDS_SQL = f"""WITH {LIVE_RECORDS}
+SELECT datetime::DATE AS log_date, count(*) AS line_count, sum(length(content))::BIGINT AS char_count,
+    min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM timed GROUP BY log_date"""

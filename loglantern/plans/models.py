@@ -11,12 +11,15 @@ from loglantern.jobs.report import log_report
 from loglantern.ml import explain, selection
 from loglantern.ml.level_features import MessageEncoder
 from loglantern.ml.level_model import fit_level_pipeline, probability_of, split_examples
+from loglantern.ml.spike_forest import predict_spikes, probability_cuts
 from loglantern.ml.storage import load_level_model, save_model
+from loglantern.ml.training import NothingToLearn
 from loglantern.operators.metrics import class_metrics, confusion_counts
 from loglantern.operators.sampling import TEST
 from loglantern.operators.series import counts_by_timestamp
 from loglantern.plans import inputs
 from loglantern.scratch import scratch_path
+from loglantern.session import small_table
 from loglantern.sources.tables import read_stop_words
 
 _SAME_PROBABILITY = 1e-9
@@ -93,7 +96,10 @@ def level_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_model_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the level classifier on term counts until it converges, and report how well it fits each level."""
     encoder = MessageEncoder(read_stop_words(spark, data_dir))
-    scored, objectives = selection.fit_until_converged(inputs.modelled(spark, data_dir), encoder)
+    try:
+        scored, objectives = selection.fit_until_converged(inputs.modelled(spark, data_dir), encoder)
+    except NothingToLearn:
+        return small_table(spark, [], "level string, line_count bigint, mean_probability double")
     log_report({"objective": [{"iteration": step, "objective": value} for step, value in enumerate(objectives)]})
     return scored.groupBy("level").agg(
         F.count("*").alias("line_count"), F.avg(probability_of(F.col("level"))).alias("mean_probability")
@@ -126,5 +132,16 @@ def spike_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the spike forest: a row of kind ``rule`` per leaf, and one of kind ``importance`` per feature."""
     forest, examples = fit_spike_forest(counts_by_timestamp(inputs.timed(spark, data_dir)))
     rules = explain.forest_rules(forest, examples).select(F.lit("rule").alias("kind"), "*")
-    importances = explain.forest_importances(spark, forest).withColumn("kind", F.lit("importance"))
+    importances = explain.forest_importances(spark, forest).selectExpr("'importance' AS kind", "feature", "importance")
     return rules.unionByName(importances, allowMissingColumns=True)
+
+
+def spike_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the seven series features by how much the spike forest relies on them."""
+    forest, _ = fit_spike_forest(counts_by_timestamp(inputs.timed(spark, data_dir)))
+    return explain.forest_importances(spark, forest)
+
+
+def spike_forest_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the spike forest's precision and recall at each probability cut, and choose a cut that finds spikes."""
+    return probability_cuts(predict_spikes(*fit_spike_forest(counts_by_timestamp(inputs.timed(spark, data_dir)))))

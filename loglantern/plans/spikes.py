@@ -105,19 +105,15 @@ SELECT level, datetime AS hour_start, line_count, anomaly FROM flagged"""
 
 
 def hourly_level_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a level fell more than one deviation below its last 24 hours: lulls and outages."""
-    # The fleet logs in bursts, and its hourly counts vary too much for a drop of two deviations ever to occur.
-    found = spikes.volume_drops(series.counts_by_time_bucket(inputs.timed(spark, data_dir), HOUR), HOUR, k=1)
-    return found.select("level", F.col("datetime").alias("hour_start"), *_ROLLING)
+    """Find the hours in which a level fell below a fifth of what that hour held on earlier days: lulls and outages."""
+    found = spikes.volume_drops(series.counts_by_time_bucket(inputs.timed(spark, data_dir), HOUR), HOUR)
+    return found.select("level", F.col("datetime").alias("hour_start"), "line_count", "usual_count")
 
 
-HOURLY_LEVEL_DROPS_SQL = f"""WITH {_FILLED_HOURS},
-frames AS (
-    SELECT *, count(*) OVER w AS n, sum(line_count) OVER w AS s, sum(line_count * line_count) OVER w AS q,
-        avg(line_count) OVER w AS rolling_mean, stddev_samp(line_count) OVER w AS rolling_stddev
-    FROM filled WINDOW w AS ({_PER_LEVEL} ROWS 23 PRECEDING))
-SELECT level, datetime AS hour_start, line_count, rolling_mean, rolling_stddev FROM frames
-WHERE n * line_count < s AND (n - 1) * (s - n * line_count) * (s - n * line_count) > n * (n * q - s * s)"""
+HOURLY_LEVEL_DROPS_SQL = f"""WITH {_FILLED_HOURS}
+SELECT level, datetime AS hour_start, line_count, median(line_count) OVER w AS usual_count
+FROM filled WINDOW w AS (PARTITION BY level, hour(datetime) ORDER BY datetime ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER w >= 3 AND usual_count >= 5 AND line_count < 0.2::DOUBLE * usual_count"""
 
 
 def component_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

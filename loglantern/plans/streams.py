@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from loglantern.jobs.ingest import QUARANTINE, RECORDS
 from loglantern.plans import inputs
 from loglantern.plans.definitions import LIVE_RECORDS, STATUS, counts_per, flags_of, pairs_of, utc
-from loglantern.scratch import scratch_path
-from loglantern.sources.tables import SCHEMAS, read_table
 from loglantern.streaming import alerts, live_tables
-from loglantern.streaming.feed import read_feed, replay_in_order, stream_table
+from loglantern.streaming.feed import stream_table, table_as_feed
 
 
 def _live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +43,9 @@ FROM (SELECT *, {utc("received_at")} > datetime + INTERVAL 10 MINUTE AS late FRO
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the live feed in arrival order and raise an alert whenever a level's lines per minute spike."""
+    """Raise an alert from the live feed whenever a level's lines per minute spike."""
     store = inputs.new_store(spark, "alerts")
-    inbox = scratch_path(spark, "inbox")
-    for _ in replay_in_order(read_table(spark, data_dir, "live_lines"), inbox):
-        feed = read_feed(spark, inbox, SCHEMAS["live_lines"], bytes_per_batch=None)
-        alerts.start_spike_alerts(feed, store, inputs.LOG_YEAR).awaitTermination()
+    alerts.start_spike_alerts(table_as_feed(data_dir, "live_lines"), store, inputs.LOG_YEAR).awaitTermination()
     alerts.finish_spike_alerts(store)
     return store.read(alerts.ALERTS).select(
         "level", F.col("datetime").alias("minute_start"), "line_count", "rolling_mean", "rolling_stddev"

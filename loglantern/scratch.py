@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import atexit
 import contextlib
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -25,13 +24,13 @@ _lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may leave it unnamed."""
+    """The folder that all executors can reach. A one-machine session that names none uses its warehouse."""
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return f"file://{tempfile.gettempdir()}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

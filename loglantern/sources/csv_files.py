@@ -2,32 +2,72 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from loglantern.functions.csv import csv_fields
 from loglantern.operators.csv_lines import parse_csv_lines
-from loglantern.sources.text_files import Paths, path_list, source_file
+from loglantern.sources.text_files import Paths, path_list, read_log_text
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under each distinct header. One row per file is collected, as Spark's own listing already is."""
+    lines = spark.read.text(paths).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    in_order = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for uri, header in sorted(in_order.groupBy("file_path").agg(F.min_by("value", "serial")).collect()):
+        files.setdefault(tuple(next(csv.reader([header]))), []).append(unquote(uri))
+    return files
 
 
 def read_csv(
-    spark: SparkSession, paths: Paths, schema: str | None = None, infer: bool = True, multiline: bool = False
+    spark: SparkSession,
+    paths: Paths,
+    schema: str | None = None,
+    infer: bool = True,
+    multiline: bool = False,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Read with Spark's lenient parser. Without a ``schema``, types are inferred or, if not ``infer``, text.
 
-    Inference costs a pass over the data. ``multiline`` allows line breaks in quoted fields, at the price of
-    reading each file in a single task.
+    Every file is read by its own header, and a column that it lacks is null. A file that lacks a ``required``
+    column, or whose columns are not those of the ``schema``, fails before any row is returned. Inference costs a
+    pass over the data. ``multiline`` allows line breaks in quoted fields. A file must then be read by one task, so
+    its rows are dealt out to all tasks for the work that follows.
     """
-    return spark.read.csv(
-        path_list(paths),
-        schema=schema,
-        header=True,
-        inferSchema=infer and schema is None,
-        escape='"',
-        multiLine=multiline,
+    paths = path_list(paths)
+    declared = schema and StructType.fromDDL(schema)
+    options = {"header": True, "inferSchema": infer, "enforceSchema": False, "escape": '"', "multiLine": multiline}
+    groups, tables = _files_by_header(spark, paths), []
+    for header, files in groups.items():
+        _require(header, required, files[0])
+        if declared and sorted(header) != sorted(declared.names):
+            raise ValueError(f"{files[0]} has the columns {', '.join(header)}, not those of {schema}")
+        own_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", file) for file in files] if len(groups) > 1 else paths
+        tables.append(spark.read.csv(own_paths, declared and StructType([declared[n] for n in header]), **options))
+    rows = _union(tables or [spark.read.csv(paths, declared, **options)])
+    if declared:
+        rows = rows.to(declared)
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))) if multiline else rows
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column whose types differ, and are not all numbers, becomes text."""
+    types: dict[str, set[str]] = {}
+    for name, kind in (column for table in tables for column in table.dtypes):
+        types.setdefault(name, set()).add("double" if kind in ("int", "bigint") else kind)
+    alike = (
+        table.withColumns({name: table[f"`{name}`"].cast("string") for name in table.columns if len(types[name]) > 1})
+        for table in tables
     )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), alike)
 
 
 def csv_header(schema: str) -> str:
@@ -35,24 +75,25 @@ def csv_header(schema: str) -> str:
     return ",".join(StructType.fromDDL(schema).names)
 
 
-def read_csv_strictly(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+def read_csv_strictly(spark: SparkSession, paths: Paths, schema: str, line_end: str | None = None) -> DataFrame:
     """Read every data line with its ``file_path``, ``raw_line``, typed fields and whether it is ``well_formed``.
 
-    Spark's CSV source skips the header of each file, warns if it differs from ``schema``, and drops blank
-    lines. It is given a separator and a quote that no line holds, and so leaves the fields to the strict parser.
+    A data line is any line but a file's first that is not empty, and its text is not changed. A file whose first
+    line does not name the columns of ``schema``, in order, is an error. ``line_end`` is as in ``read_log_text``.
     """
-    header = csv_header(schema)
-    whole_lines = (
-        spark.read.schema(StructType([StructField(header, StringType())]))
-        .options(header=True, sep="\r", quote="\uffff", recursiveFileLookup=True)
-        .csv(path_list(paths))
-    )
-    lines = whole_lines.select(source_file().alias("file_path"), F.col(f"`{header}`").alias("raw_line"))
-    return parse_csv_lines(lines, schema)
+    lines = read_log_text(spark, paths, line_end)
+    names = F.lit([name.lower() for name in StructType.fromDDL(schema).names])
+    misfits = lines.where((F.col("line_no") == 1) & ~csv_fields(F.lower("raw_line")).eqNullSafe(names))
+    if misfit := misfits.agg(F.min("file_path")).first()[0]:
+        raise ValueError(f"{misfit} does not start with the header {csv_header(schema)}")
+    return parse_csv_lines(lines.where("line_no > 1 AND raw_line != ''").select("file_path", "raw_line"), schema)
+
+
+def _require(columns: Sequence[str], needed: Sequence[str], source: str) -> None:
+    if missing := [name for name in needed if name not in columns]:
+        raise ValueError(f"{source} lacks the column(s) {', '.join(missing)}; it has {', '.join(columns)}")
 
 
 def require_columns(df: DataFrame, needed: Sequence[str]) -> None:
     """Fail with a plain message, before any work starts, if a needed column is missing."""
-    missing = [name for name in needed if name not in df.columns]
-    if missing:
-        raise ValueError(f"The input lacks the column(s) {', '.join(missing)}; it has {', '.join(df.columns)}")
+    _require(df.columns, needed, "The input")

@@ -32,6 +32,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each file directly inside that Spark would read as data."""
+        statuses = self._fs.listStatus(self._location)
+        return [status.getLen() for status in statuses if not status.getPath().getName().startswith(("_", "."))]
+
     def read_json(self, name: str) -> Any:
         """The content of one JSON file."""
         stream = self._fs.open(self._child(name))

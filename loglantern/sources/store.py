@@ -8,25 +8,46 @@ or removed; :meth:`TableStore.live_folders` tells a retention job what to keep.
 from __future__ import annotations
 
 import copy
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglantern.operators.lookup import Lookup
 from loglantern.sources.filesystem import CommitLog, Folder
 
+# A commit that takes a partition beyond this many folders merges the smaller ones.
+MAX_FOLDERS = 16
+FILE_BYTES = 128 * 1024 * 1024
+
 _UNPARTITIONED = "all"
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each ``key``, the row that is greatest in ``order``."""
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    return winners.select(*key, "winner.*").select(*rows.columns)
+
+
+def _settled(rows: DataFrame, table_entry: dict) -> DataFrame:
+    return latest_rows(rows, **table_entry["latest"]) if "latest" in table_entry else rows
+
+
 class TableStore:
     """The tables under ``path``, as of the last commit before it was opened or made through it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._max_folders = max_folders
         self._log = CommitLog(spark, self.path)
 
     @property
@@ -36,37 +57,61 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def _table(self, table: str) -> dict:
+        if table not in self:
+            raise KeyError(f"No table {table!r} has been committed under {self.path}")
+        return self._state["tables"][table]
+
     def mark(self, name: str) -> int | None:
         """A progress mark that was committed along with the tables, such as the last batch number."""
         return self._state["marks"].get(name)
 
     def live_folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that currently make up the table, or the given partitions of it."""
-        if table not in self:
-            raise KeyError(f"No table {table!r} has been committed under {self.path}")
         return [
             f"{self.path}/{folder}"
-            for partition, folders in self._state["tables"][table]["partitions"].items()
+            for partition, folders in self._table(table)["partitions"].items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
 
+    def file_sizes(self, table: str) -> dict[str, list[int]]:
+        """For each partition, the bytes of every data file that a reader of it needs."""
+        return {
+            partition: [size for folder in folders for size in Folder(self.spark, f"{self.path}/{folder}").file_sizes()]
+            for partition, folders in self._table(table)["partitions"].items()
+        }
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it. Later commits do not change the result."""
-        folders = self.live_folders(table, partitions)
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        entry, folders = self._table(table), self.live_folders(table, partitions)
+        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        return _settled(rows, entry)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect changes, and publish them together if the block ends without an error."""
         pending = Commit(self, copy.deepcopy(self._state))
         yield pending
+        pending.limit_folders(self._max_folders)
         self._log.add(pending.state)
 
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite into files of about ``file_bytes`` the partitions that have more files than their size calls for."""
+        if file_bytes < 1:
+            raise ValueError(f"Files need a positive size, got {file_bytes}")
+        scattered = {
+            partition: self._table(table)["partitions"][partition]
+            for partition, sizes in self.file_sizes(table).items()
+            if len(sizes) > math.ceil(sum(sizes) / file_bytes)
+        }
+        if scattered:
+            with self.commit() as commit:
+                commit.merge_folders(table, scattered, file_bytes)
+
 
 class Commit:
-    """Changes to a store that are written but not yet visible. Change each table once per commit.
+    """Changes to a store that are written but not yet visible.
 
     A ``partition`` is an expression over the rows, such as a date, whose text names their folder.
     """
@@ -83,6 +128,11 @@ class Commit:
         """Record progress together with the changes."""
         self.state["marks"][name] = value
 
+    def read(self, table: str) -> DataFrame:
+        """A table as it will stand after this commit."""
+        rows = self._read(table, [folder for own in self._partitions(table).values() for folder in own])
+        return _settled(rows, self.state["tables"][table])
+
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Add rows to a table, and return them as they were written."""
         return self.route(rows, F.lit(table), {table: rows.columns}, partition)[table]
@@ -94,15 +144,14 @@ class Commit:
 
         ``columns`` lists the columns of each table. Returns, per table, the new rows as they were written.
         """
-        written = self._write(rows, table, partition)
+        written = self._write(_placed(rows, table, partition))
         added = {}
         for name, own_columns in columns.items():
-            schema = rows.select(*own_columns).schema
             folders = written.get(name, {})
-            partitions = self._partitions(name, schema)
+            partitions = self._partitions(name, rows.select(*own_columns).schema)
             for value, folder in folders.items():
                 partitions.setdefault(value, []).append(folder)
-            added[name] = self._read(folders.values(), schema)
+            added[name] = self._read(name, folders.values())
         return added
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -118,28 +167,91 @@ class Commit:
         ``merge`` reduces rows to one per key and keeps their columns. A key must stay in one partition.
         """
         changes = merge(changes)
-        folders = self._write(changes, F.lit(table), partition).get(table, {})
+        folders = self._write(_placed(changes, F.lit(table), partition)).get(table, {})
         partitions = self._partitions(table, changes.schema)
-        shared = folders.keys() & partitions.keys()
-        if shared:
-            incoming = self._read([folders[value] for value in shared], changes.schema)
-            merged = merge(self.store.read(table, shared).unionByName(incoming))
-            folders.update(self._write(merged, F.lit(table), partition)[table])
+        if shared := folders.keys() & partitions.keys():
+            both = self._read(table, [folder for value in shared for folder in (*partitions[value], folders[value])])
+            folders.update(self._write(_placed(merge(both), F.lit(table), partition))[table])
         partitions.update({value: [folder] for value, folder in folders.items()})
 
-    def _partitions(self, table: str, schema: StructType) -> dict[str, list[str]]:
-        return self.state["tables"].setdefault(table, {"schema": schema.jsonValue(), "partitions": {}})["partitions"]
+    def upsert_latest(self, table: str, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Keep the :func:`latest_rows` of a table in which a batch changes keys all over.
+
+        Only the batch's own winners are written. Readers settle the rest, and so does the merging of folders.
+        """
+        self.append(table, latest_rows(changes, key, order))
+        self.state["tables"][table]["latest"] = {"key": list(key), "order": list(order)}
 
-    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+    def take_out(self, table: str, keys: Lookup, partitions: Collection[str]) -> DataFrame:
+        """Remove and return the rows of these partitions that have one of the ``keys``.
+
+        Only the folders that hold such a row are rewritten.
+        """
+        listed = {value: own for value, own in self._partitions(table).items() if value in partitions}
+        rows = self._read(table, [folder for own in listed.values() for folder in own])
+        if not listed:
+            return rows
+        holders = keys.attach(rows.select(*keys.keys, F.col("_metadata.file_path").alias("_file")), "left_semi")
+        folder = F.regexp_extract("_file", r"([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+        hit = {unquote(name) for (name,) in holders.select(folder).distinct().collect()}
+        old = {value: [name for name in own if name in hit] for value, own in listed.items() if hit.intersection(own)}
+        if old:
+            self._swap(table, old, keys.attach(self._read_placed(table, old), "left_anti"))
+        return keys.attach(self._read(table, hit), "left_semi")
+
+    def merge_folders(self, table: str, folders: Mapping[str, Sequence[str]], file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the given folders of each partition as one, with files of about ``file_bytes``, in one job."""
+        counts = [math.ceil(sum(map(self._bytes, own)) / file_bytes) for own in folders.values()]
+        *firsts, total = accumulate(counts, initial=0)
+        rows = _settled(self._read_placed(table, folders), self.state["tables"][table])
+        at = (F.array_position(F.lit(list(map(unquote, folders))), F.col("partition")) - 1).cast("int")
+        draw = F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind])
+        file_number = F.lit(firsts)[at] + F.pmod(draw, F.lit(counts)[at])
+        self._swap(table, folders, rows.repartitionById(total, file_number.cast("int")))
+
+    def limit_folders(self, most: int) -> None:
+        """Merge the smaller half of the folders in each partition that has more than ``most``.
+
+        A larger folder joins them only if they outweigh it, so a row is rewritten ever more rarely.
+        """
+        for table in self.state["tables"]:
+            small = {}
+            for value, folders in self._partitions(table).items():
+                if len(folders) > most:
+                    sizes, names = zip(*sorted((self._bytes(folder), folder) for folder in folders))
+                    count = len(folders) - most // 2
+                    while count < len(folders) and sizes[count] <= sum(sizes[:count]):
+                        count += 1
+                    small[value] = names[:count]
+            if small:
+                self.merge_folders(table, small)
+
+    def _partitions(self, table: str, schema: StructType | None = None) -> dict[str, list[str]]:
+        if schema is not None:
+            self.state["tables"].setdefault(table, {"schema": schema.jsonValue(), "partitions": {}})
+        return self.state["tables"][table]["partitions"]
+
+    def _bytes(self, folder: str) -> int:
+        return sum(Folder(self.store.spark, f"{self.store.path}/{folder}").file_sizes())
+
+    def _read(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self.state["tables"][table]["schema"])
         return self.store.spark.read.schema(schema).parquet(*[f"{self.store.path}/{name}" for name in folders])
 
-    def _write(self, rows: DataFrame, table: Column, partition: Column | None) -> dict[str, dict[str, str]]:
-        """Write to a new folder, and return its subfolder for each table and partition that got rows."""
+    def _read_placed(self, table: str, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        parts = (self._read(table, own).withColumn("partition", F.lit(unquote(name))) for name, own in folders.items())
+        return reduce(DataFrame.unionByName, parts).withColumn("table", F.lit(table))
+
+    def _swap(self, table: str, old: Mapping[str, Sequence[str]], placed: DataFrame) -> None:
+        """Let the ``placed`` rows take the place of the ``old`` folders of their partitions."""
+        new, partitions = self._write(placed).get(table, {}), self._partitions(table)
+        for value, folders in old.items():
+            if remaining := [name for name in (*partitions.pop(value), new.get(value)) if name and name not in folders]:
+                partitions[value] = remaining
+
+    def _write(self, placed: DataFrame) -> dict[str, dict[str, str]]:
+        """Write to a new folder, and return its subfolder for each ``table`` and ``partition`` that got rows."""
         root = f"data-{uuid.uuid4().hex}"
-        value = F.lit(_UNPARTITIONED)
-        if partition is not None:
-            value = F.coalesce(partition.cast("string"), value)
-        placed = rows.withColumns({"table": table, "partition": value})
         placed.write.partitionBy("table", "partition").parquet(f"{self.store.path}/{root}")
         return {
             name: self._subfolders(folder, "partition=") for name, folder in self._subfolders(root, "table=").items()
@@ -148,3 +260,19 @@ class Commit:
     def _subfolders(self, parent: str, prefix: str) -> dict[str, str]:
         names = Folder(self.store.spark, f"{self.store.path}/{parent}").names()
         return {name.removeprefix(prefix): f"{parent}/{name}" for name in names if name.startswith(prefix)}
+
+
+def partition_name(partition: Column) -> Column:
+    """The name under which a store lists the partition that an expression gives."""
+    return F.coalesce(partition.cast("string"), F.lit(_UNPARTITIONED))
+
+
+def _placed(rows: DataFrame, table: Column, partition: Column | None) -> DataFrame:
+    """Add each row's ``table`` and ``partition``.
+
+    Rebalancing gives a partition as many files as its size calls for, however many tasks made its rows.
+    """
+    if partition is None:
+        return rows.withColumns({"table": table, "partition": F.lit(_UNPARTITIONED)})
+    placed = rows.withColumns({"table": table, "partition": partition_name(partition)})
+    return placed.hint("rebalance", "table", "partition")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.operators.lookup import Lookup
+
 SCHEMAS = {
     "log_lines": "line_id bigint, file_id bigint, line_no bigint, device_id bigint, raw_line string",
     "log_files": "file_id bigint, file_path string, uploaded_at timestamp",
@@ -18,8 +20,8 @@ SCHEMAS = {
     "stop_words": "list_name string, word string",
 }
 
-# A stop list is a job parameter that travels with every task and is saved inside models.
-MAX_STOP_WORDS = 100_000
+# A stop list of up to so many words travels with every task. A longer one stays a table, with equal results.
+INLINE_STOP_WORDS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,10 +29,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_stop_words(spark: SparkSession, data_dir: str, list_name: str = "english") -> list[str]:
-    """The distinct words of one list in the ``stop_words`` table, sorted."""
-    listed = read_table(spark, data_dir, "stop_words").where(F.col("list_name") == list_name)
-    words = listed.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"The stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in words)
+def read_stop_words(
+    spark: SparkSession, data_dir: str, list_name: str = "english", inline_words: int = INLINE_STOP_WORDS
+) -> list[str] | Lookup:
+    """The words of one list in the ``stop_words`` table: sorted and distinct, or as a table if they are very many."""
+    listed = read_table(spark, data_dir, "stop_words").where(F.col("list_name") == list_name).select("word")
+    words = listed.limit(inline_words + 1).collect()
+    return Lookup(listed, ("word",)) if len(words) > inline_words else sorted({row.word for row in words})

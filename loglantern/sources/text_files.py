@@ -1,4 +1,8 @@
-"""Log files as plain UTF-8 text."""
+"""Log files as plain UTF-8 text.
+
+A *file* is a plain file, or a folder that holds its text in numbered parts, ``text_part=<n>/<any name>``. Many tasks
+can write the parts of one long file at once, and they read back in order under the folder's one path.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglantern.operators.lookup import Lookup
+from loglantern.scratch import materialize
+
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_PART = 1_000_000
 
 # Files are spread over this many parent folders, so that reading lists them with a task per parent, not per file.
 _SHARDS = 64
 
+_PART = "text_part"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -23,62 +31,88 @@ def path_list(paths: Paths) -> list[str]:
     listed = [paths] if isinstance(paths, (str, os.PathLike)) else list(paths)
     if not listed:
         raise ValueError("At least one input path is needed")
-    return [str(path) for path in listed]
+    return list(dict.fromkeys(map(str, listed)))
+
+
+def _scan(spark: SparkSession, paths: Paths, line_end: str | None) -> DataFrame:
+    """Each line with its ``file_path``, and the ``part`` and ``split_start`` of the split that it was read in."""
+    lines = spark.read.text(path_list(paths), lineSep=line_end, recursiveFileLookup=True)
+    location, marker = F.col("_metadata.file_path"), f"/{_PART}="
+    part = F.substring_index(F.substring_index(location, marker, -1), "/", 1).try_cast("bigint")
+    return lines.select(
+        F.substring_index(location, marker, 1).alias("file_path"),
+        F.coalesce(F.when(location.contains(marker), part), F.lit(0)).alias("part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("raw_line"),
+    )
 
 
-def source_file() -> Column:
-    """The URI of the file that a row was read from."""
-    return F.col("_metadata.file_path")
+def scan_log_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read files, folders or globs as one table of ``file_path`` and ``raw_line``, for jobs that need no ids."""
+    return _scan(spark, paths, None).select("file_path", "raw_line")
 
 
-def read_log_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, folders or globs as one table of ``file_path``, ``file_id``, ``line_id`` and ``raw_line``.
+def read_log_text(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
+    """Read files, folders or globs as ``file_path``, ``file_id``, ``line_id``, ``line_no`` and ``raw_line``.
 
-    Text has no ids of its own, so they are hashes: of the path, and of the file's name and the line. They do
-    not depend on how Spark splits the files. Identical lines of one file share a ``line_id``.
+    ``line_no`` counts from 1 in each file. The ids are 64-bit hashes of the full path, and of that and ``line_no``;
+    none of them depends on how Spark splits the files. Each task numbers the lines of its splits, and only one row
+    per split is ordered per file. The files are read once, now, into a scratch table, so the result stays the
+    same while they grow. Lines end at ``line_end``, by default at LF, CR or both.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path_list(paths))
-    return lines.select(
-        source_file().alias("file_path"),
-        F.xxhash64(source_file()).alias("file_id"),
-        F.xxhash64("_metadata.file_name", "value").alias("line_id"),
-        F.col("value").alias("raw_line"),
-    )
+    split = ("file_path", "part", "split_start")
+    lines = materialize(_scan(spark, paths, line_end).withColumn("serial", F.monotonically_increasing_id()), "text")
+    splits = lines.groupBy(*split).agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("part", "split_start"))
+    shifts = materialize(splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift")), "splits")
+    numbered = Lookup(shifts, split).attach(lines, "inner").withColumn("line_no", F.col("serial") + F.col("shift"))
+    return with_ids(numbered, "file_path").select("file_path", "file_id", "line_id", "line_no", "raw_line")
+
+
+def with_ids(lines: DataFrame, *file_key: str) -> DataFrame:
+    """Add ``file_id``, a hash of the columns that name a file, and ``line_id``, a hash of those and ``line_no``."""
+    return lines.withColumns({"file_id": F.xxhash64(*file_key), "line_id": F.xxhash64(*file_key, "line_no")})
 
 
 def write_text_files(
-    lines: DataFrame, path: str, key: str, header: str | None = None, lines_per_file: int = LINES_PER_FILE
+    lines: DataFrame,
+    path: str,
+    key: str,
+    header: str | None = None,
+    line_end: str | None = None,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
-    """Write ``raw_line`` to one text file per value of the integer ``key``, in ``line_no`` order.
+    """Write ``raw_line`` as one file per value of the integer ``key``, ordered by ``line_no`` and any ``line_id``.
 
-    Each file lies in a folder ``shard=<n>/file=<key>``. A long one rolls over into ``file=<key>.1`` and so on, as a
-    rotated log does, so that many tasks can write it. A null line is written as an empty one, and a line
-    break inside a line as a space. ``header``, if given, opens every file.
+    Every file, short or long, is the folder ``shard=<n>/file=<key>`` with a part per ``lines_per_part`` line numbers.
+    ``header``, if given, is its first line. A null line is written as an empty one. Whatever would end a line early
+    is written as a space: CR and LF, or else the ``line_end`` that is given.
     """
-    segment = F.floor((F.col("line_no") - 1) / lines_per_file)
+    text = F.regexp_replace("raw_line", r"[\r\n]" if line_end is None else rf"\Q{line_end}\E", " ")
     rows = lines.select(
-        F.concat_ws(".", key, F.when(segment != 0, segment)).alias("file"),
-        "line_no",
-        F.coalesce(F.regexp_replace("raw_line", r"[\r\n]", " "), F.lit("")).alias("text"),
+        F.col(key).alias("file"),
+        F.call_function("div", "line_no", F.lit(lines_per_part)).alias(_PART),
+        F.struct(*[name for name in ("line_no", "line_id") if name in lines.columns]).alias("place"),
+        F.coalesce(text, F.lit("")).alias("text"),
     )
     if header is not None:
-        headers = rows.select("file").distinct().withColumn("text", F.lit(header))
+        headers = rows.groupBy("file").agg(F.min(_PART).alias(_PART)).withColumn("text", F.lit(header))
         rows = rows.unionByName(headers, allowMissingColumns=True)
-    # Readers drop a byte order mark that opens a file, so one that belongs to the first line is doubled.
-    is_first = F.row_number().over(Window.partitionBy("shard", "file").orderBy("line_no")) == 1
+    # Readers drop a byte order mark that opens a part, so one that belongs to its first line is doubled.
+    folders = ("shard", "file", _PART)
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("place")) == 1
     extra_mark = F.when(is_first & F.col("text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     (
-        rows.repartition("file")
+        rows.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file", _PART)
         .withColumn("shard", F.pmod(F.xxhash64("file"), F.lit(_SHARDS)))
         .withColumn("text", F.concat_ws("", extra_mark, "text"))
-        .sortWithinPartitions("shard", "file", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("shard", "file")
-        .text(path)
+        .sortWithinPartitions(*folders, "place")
+        .drop("place")
+        .write.partitionBy(*folders)
+        .text(path, lineSep=line_end)
     )
 
 
 def written_key(file_path: Column) -> Column:
     """The key under which :func:`write_text_files` wrote the file at ``file_path``."""
-    folder = F.substring_index(F.substring_index(file_path, "/file=", -1), "/", 1)
-    return F.substring_index(folder, ".", 1).cast("bigint")
+    return F.substring_index(file_path, "/file=", -1).cast("bigint")

@@ -2,11 +2,13 @@
 
 An alert cannot be taken back, so a minute is tested only once its count is final. Lines whose clock is more
 than ``CLOCK_TOLERANCE`` off their arrival are ignored. Hence no line can still come for a minute that lies
-twice that tolerance behind the newest one, which gives an exact watermark and keeps the state bounded.
+twice that tolerance behind the newest one, and only the counts of later minutes are kept open.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,67 +16,71 @@ from pyspark.sql.streaming import StreamingQuery
 from loglantern.functions.times import MINUTE
 from loglantern.operators.parsing import timed_records
 from loglantern.operators.sequences import top_per_group
-from loglantern.operators.series import FRAME_ROWS, flag_anomalies, only_spikes
+from loglantern.operators.series import FRAME_ROWS, add_up_counts, counts_by_time_bucket, flag_anomalies, only_spikes
+from loglantern.scratch import cached
 from loglantern.sources.store import Commit, TableStore
-from loglantern.streaming.feed import write_to_store
+from loglantern.sources.tables import SCHEMAS
+from loglantern.streaming.feed import first_deliveries, read_feed, write_to_store
 
 ALERTS = "alerts"
 
 # The minutes that are still open, and for each level the last settled ones, which are its baseline.
 RECENT_MINUTES = "recent_minutes"
 
-# The counts that the last micro-batch changed. Writing them down runs the stateful part of the plan only once.
-LAST_UPDATE = "last_update"
+# Counts of lines that came out of order, after their minute had been tested.
+LATE_LINES = "late_lines"
 
 CLOCK_TOLERANCE = 10 * MINUTE
 
 _SETTLING_TIME = 2 * CLOCK_TOLERANCE + MINUTE
 _SETTLED_UNTIL = "settled_until"
 
+logger = logging.getLogger(__name__)
+
+
+def start_spike_alerts(feed_path: str, store: TableStore, year: int, every: str | None = None) -> StreamingQuery:
+    """Append a row to ``alerts`` for each settled minute in which a level spiked.
 
-def start_spike_alerts(feed: DataFrame, store: TableStore, year: int, every: str | None = None) -> StreamingQuery:
-    """Append a row to ``alerts`` for each settled minute in which a level spiked."""
+    A micro-batch takes every file that has arrived, so batches are cut by arrival and never by size, and the order
+    of the files in a backlog does not matter. Lines for a minute that is already settled are counted in
+    ``late_lines`` and reported in the log.
+    """
     clock_error = F.abs(F.unix_micros("received_at") - F.unix_micros("datetime"))
-    running_counts = (
-        timed_records(feed, year)
-        .where(clock_error <= CLOCK_TOLERANCE * 1_000_000)
-        .select("message_id", "datetime", "level")
-        .withWatermark("datetime", f"{_SETTLING_TIME} seconds")
-        .dropDuplicates(["message_id", "datetime"])
-        .groupBy(F.window("datetime", "1 minute"), "level")
-        .agg(F.count("*").alias("line_count"))
-        .select(F.col("window.start").alias("datetime"), "level", "line_count")
-    )
-    return write_to_store(
-        running_counts, store, lambda commit, batch: _settle(commit, batch, _SETTLING_TIME), every, "update"
-    )
+
+    def apply_batch(commit: Commit, batch: DataFrame) -> None:
+        records = timed_records(first_deliveries(commit, batch), year)
+        with cached(counts_by_time_bucket(records.where(clock_error <= CLOCK_TOLERANCE * 1_000_000), MINUTE)) as counts:
+            _settle(commit, counts, _SETTLING_TIME)
+
+    feed = read_feed(store.spark, feed_path, SCHEMAS["live_lines"], bytes_per_batch=None)
+    return write_to_store(feed, store, apply_batch, every)
 
 
 def finish_spike_alerts(store: TableStore) -> None:
     """Settle the minutes that are still open. Call this when the feed has ended and its query has stopped."""
     if RECENT_MINUTES in store:
         with store.commit() as commit:
-            _settle(commit, store.read(RECENT_MINUTES), settling_time=0)
+            _settle(commit, store.read(RECENT_MINUTES).limit(0), settling_time=0)
 
 
-def _settle(commit: Commit, running_counts: DataFrame, settling_time: int) -> None:
-    """Take in newer counts, and test the minutes that now lie ``settling_time`` or more behind the newest."""
+def _settle(commit: Commit, new_counts: DataFrame, settling_time: int) -> None:
+    """Add a batch's counts, and test the minutes that now lie ``settling_time`` or more behind the newest."""
     store = commit.store
     second = F.unix_seconds("datetime")
     settled_before = store.mark(_SETTLED_UNTIL)
     is_untested = F.lit(True) if settled_before is None else second > settled_before
+    if late_lines := commit.append(LATE_LINES, new_counts.where(~is_untested)).agg(F.sum("line_count")).first()[0]:
+        logger.warning("%d line(s) came after their minute had been tested; see the table %s", late_lines, LATE_LINES)
 
-    counts = commit.replace(LAST_UPDATE, running_counts.where(is_untested))
+    counts = new_counts.where(is_untested)
+    if RECENT_MINUTES in store:
+        counts = counts.unionByName(store.read(RECENT_MINUTES))
     newest = counts.agg(F.max(second)).first()[0]
-    if newest is None and RECENT_MINUTES in store:
-        return
     if newest is not None and (settled_before is None or newest - settling_time > settled_before):
         commit.set_mark(_SETTLED_UNTIL, newest - settling_time)
     is_settled = second <= F.lit(commit.mark(_SETTLED_UNTIL))
 
-    if RECENT_MINUTES in store:
-        counts = counts.unionByName(store.read(RECENT_MINUTES))
-    minutes = counts.groupBy("datetime", "level").agg(F.max("line_count").alias("line_count"))
+    minutes = add_up_counts(counts)
     settled = minutes.where(is_settled)
     flagged = flag_anomalies(settled, by=["level"], offsets=(), block_seconds=None)
     commit.append(ALERTS, only_spikes(flagged).where(is_untested).drop("anomaly"))

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.times import utc_date
-from loglantern.sources.backlog import assign_batches, write_batches
 from loglantern.sources.store import Commit, TableStore
 from loglantern.sources.tables import SCHEMAS
 
 SEEN_MESSAGES = "seen_messages"
 
-# A backlog is worked off in micro-batches of at most this much input.
+# Jobs that accept their feed in any order work off a backlog in micro-batches of at most this much input.
 BYTES_PER_BATCH = 64 * 1024**3
 
-ROWS_PER_SLICE = 200_000_000
-
 _LAST_BATCH = "last_batch"
 
 
@@ -35,17 +31,18 @@ def read_feed(
     return spark.readStream.schema(schema).options(**limit).parquet(str(path))
 
 
+def table_as_feed(data_dir: str, name: str) -> str:
+    """The path that streams an input table in place. A glob lets it be a single file as well as a folder."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table in place. Naming it by a glob lets it be a single file as well as a folder."""
-    return read_feed(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+    """Stream an input table in place."""
+    return read_feed(spark, table_as_feed(data_dir, name), SCHEMAS[name])
 
 
 def write_to_store(
-    stream: DataFrame,
-    store: TableStore,
-    apply_batch: Callable[[Commit, DataFrame], object],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, apply_batch: Callable[[Commit, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch to the store exactly once.
 
@@ -60,11 +57,8 @@ def write_to_store(
             with store.commit() as commit:
                 apply_batch(commit, batch)
                 commit.set_mark(_LAST_BATCH, batch_id)
-        else:
-            # The tables have this batch already, but stateful operators save their state only if it is read.
-            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.path}/_checkpoint").start()
 
@@ -86,15 +80,3 @@ def first_deliveries(commit: Commit, batch: DataFrame) -> DataFrame:
     ).first()
     seen = commit.store.read(SEEN_MESSAGES, days).where(F.col("message_id").between(first, last))
     return messages.join(seen.select("message_id").distinct(), "message_id", "left_anti")
-
-
-def replay_in_order(history: DataFrame, inbox: str, rows_per_slice: int = ROWS_PER_SLICE) -> Iterator[None]:
-    """Copy stored messages into ``inbox`` in two or more slices of ``received_at``, pausing after each.
-
-    This backfills a job that relies on arrival order: let its query catch up at every pause. The size of a
-    slice limits the state that the query has to hold.
-    """
-    slices = max(2, math.ceil(history.count() / rows_per_slice))
-    for piece in write_batches(assign_batches(history, "received_at", slices), slices):
-        piece.write.mode("append").parquet(inbox)
-        yield

@@ -29,8 +29,6 @@ DAILY_ACCURACY = "daily_accuracy"
 COUNT_BUCKET = 5 * MINUTE
 LATE_AFTER = 10 * MINUTE
 
-_DEVICE_PARTITIONS = 16
-
 
 def _summing(keys: Sequence[str], counts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
@@ -63,20 +61,16 @@ def start_level_counts(feed: DataFrame, store: TableStore, year: int, every: str
 def start_latest_attributes(feed: DataFrame, store: TableStore, year: int, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_attributes``: each device's newest numeric value per key, by log time and then message id.
 
-    Taking the newest twice changes nothing, so redelivered messages need no special care.
+    Taking the newest twice changes nothing, so redelivered messages need no special care. A batch writes only
+    its own newest values and leaves the rows of other devices as they are.
     """
-    key = ["device_id", "pair_key"]
-    partition = F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_PARTITIONS))
-
-    def newest(readings: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("datetime", "message_id", "latest_value")).alias("winner")
-        return readings.groupBy(*key).agg(winner).select(*key, "winner.*")
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         from_devices = use_all_cores(batch, "message_id").where(F.col("device_id").isNotNull())
         numeric = numeric_key_values(extract_key_values(timed_records(from_devices, year)))
         readings = explode_pairs(numeric, ["device_id", "datetime", "message_id"], "numeric_pairs")
-        commit.upsert(LATEST_ATTRIBUTES, readings.withColumnRenamed("pair_value", "latest_value"), newest, partition)
+        readings = readings.withColumnRenamed("pair_value", "latest_value")
+        commit.upsert_latest(LATEST_ATTRIBUTES, readings, ["device_id", "pair_key"], ["datetime", "message_id"])
 
     return write_to_store(feed, store, apply_batch, every)
 

@@ -35,14 +35,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +62,21 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Shuffles keep sixteen partitions, however few the rows, so that work really crosses partitions."""
-    changed = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
+def configure(spark):
+    """Change a setting of the session for the rest of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
-    yield
+
+    yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Shuffles keep sixteen partitions, however few the rows, so that work really crosses partitions."""
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

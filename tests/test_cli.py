@@ -72,6 +72,18 @@ def test_ingest_skips_files_that_are_loaded(spark, tmp_path, command, logs, caps
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 330
     command("table", "quarantine", "--store", store)
     assert "ring main opens here" in capsys.readouterr().out
+    command("compact", "--store", store, "--output", tmp_path / "days")
+    days = spark.read.parquet(str(tmp_path / "days"))
+    assert_rows(days.select("line_count", "files_before", "files_after"), [(330, 2, 1)])
+
+
+def test_a_file_is_followed_and_its_crashes_are_reported(spark, tmp_path, command):
+    log = tmp_path / "main.log"
+    log.write_text(f"{log_line('Oops: made up')}\n{log_line('at A.top(A.java:1)')}")
+    command("follow", log, "--store", tmp_path / "files", "--output", tmp_path / "lines")
+    assert_rows(spark.read.parquet(str(tmp_path / "lines")).select("generation", "position"), [(1, 1), (1, 2)])
+    command("crashes", log, "--year", YEAR, "--store", tmp_path / "traces", "--output", tmp_path / "report")
+    assert_rows(spark.read.parquet(str(tmp_path / "report")).select("fault", "top_site"), [("Oops", "A.top")])
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path, command):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs.ingest import QUARANTINE, RECORDS, ingest_csv_files
 from loglantern.operators.csv_lines import parse_csv_lines
-from loglantern.sources.csv_files import read_csv
+from loglantern.sources.csv_files import read_csv, read_csv_strictly
 from loglantern.sources.store import TableStore
 from loglantern.sources.text_files import read_log_text, write_text_files, written_key
 from tests.builders import line_rows, lines_table, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 
 def test_many_files_read_as_one_table(spark, tmp_path):
@@ -24,18 +24,54 @@ def test_many_files_read_as_one_table(spark, tmp_path):
     assert lines.select("file_id").distinct().count() == 2
 
 
+def test_lines_have_the_same_numbers_and_unique_ids_at_any_split_size(spark, tmp_path, configure):
+    texts = ["same", "same", *map(str, range(200))]
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "main.log").write_text("\n".join(texts))
+    whole = read_log_text(spark, tmp_path)
+    assert_rows(whole.select("line_no", "raw_line"), [*enumerate(texts, 1)] * 2)
+    assert whole.select("line_id").distinct().count() == 2 * len(texts)
+    configure("spark.sql.files.maxPartitionBytes", "90")
+    assert_rows(read_log_text(spark, tmp_path), rows_of(whole))
+
+
 def test_reading_no_path_is_an_error(spark):
     with pytest.raises(ValueError, match="At least one"):
         read_log_text(spark, [])
 
 
-def test_text_files_are_ordered_and_roll_over(spark, tmp_path):
-    rows = [*line_rows(["a", None, "c\r\nd", "e", "f"], file_id=7), *line_rows(["z"], file_id=-2)]
-    write_text_files(table(spark, "log_lines", rows[::-1]), str(tmp_path / "out"), "file_id", "head", lines_per_file=3)
-    written = {path.parent.name: path.read_text() for path in Path(tmp_path).glob("out/*/*/part-*")}
-    assert written == {"file=7": "head\na\n\nc  d\n", "file=7.1": "head\ne\nf\n", "file=-2": "head\nz\n"}
-    keys = read_log_text(spark, tmp_path / "out").groupBy(written_key(F.col("file_path"))).count()
-    assert_rows(keys, [(7, 7), (-2, 2)])
+def test_a_written_file_has_one_layout_and_one_identity_at_any_length(spark, tmp_path):
+    rows = [*line_rows(["a", None, "\ufeffc\r\nd", "e", "f"], file_id=7), *line_rows(["z"], file_id=-2)]
+    write_text_files(table(spark, "log_lines", rows[::-1]), str(tmp_path / "out"), "file_id", "head", lines_per_part=3)
+    parts = sorted(path.parts[-3:-1] for path in Path(tmp_path).glob("out/*/*/*/part-*"))
+    assert parts == [("file=-2", "text_part=0"), ("file=7", "text_part=0"), ("file=7", "text_part=1")]
+    lines = read_log_text(spark, tmp_path / "out")
+    files = {7: ["head", "a", "", "\ufeffc  d", "e", "f"], -2: ["head", "z"]}
+    expected = [(key, *line) for key, own in files.items() for line in enumerate(own, 1)]
+    assert_rows(lines.select(written_key(F.col("file_path")), "line_no", "raw_line"), expected)
+    assert lines.select("file_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("schema", [None, "n double, note string"])
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, schema):
+    (tmp_path / "first.csv").write_text("n,note\n1,a\n")
+    (tmp_path / "second [copy].csv").write_text("note,n\n7,2.5\n")
+    assert_rows(read_csv(spark, tmp_path, schema), [(1.0, "a"), (2.5, "7")])
+    (tmp_path / "third.csv").write_text("n\n3\n")
+    with pytest.raises(ValueError, match="third.csv lacks the column.* note"):
+        read_csv(spark, tmp_path, schema, required=["note"])
+
+
+def test_a_strict_read_refuses_another_header(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("note,n\n7,2\n")
+    with pytest.raises(ValueError, match="sheet.csv does not start with the header n,note"):
+        read_csv_strictly(spark, tmp_path, "n int, note string")
+
+
+def test_one_multiline_csv_file_is_worked_on_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("text\n" + '"two\nlines"\n' * 100)
+    assert read_csv(spark, tmp_path, multiline=True).select(F.spark_partition_id()).distinct().count() == 4
 
 
 def test_quoted_csv_values_are_read_as_written(spark, tmp_path):
@@ -52,7 +88,7 @@ def test_csv_types_are_inferred_unless_declined(spark, tmp_path):
 
 
 def test_malformed_csv_lines_are_quarantined_with_their_text(spark, tmp_path):
-    malformed = ["1.5,half", '3,"open', "4", "5,x,extra", "2147483648,wide"]
+    malformed = ["1.5,half", '3,"open', "4", "5,x,extra", "2147483648,wide", "   ", "\uffff6,x\uffff", "n,note"]
     (tmp_path / "sheet.csv").write_text("\r\n".join(["n,note", '1,"a,b"', "", ",", *malformed]), newline="")
     store = TableStore(spark, tmp_path / "store")
     ingest_csv_files(store, tmp_path / "sheet.csv", "n int, note string")
@@ -61,6 +97,12 @@ def test_malformed_csv_lines_are_quarantined_with_their_text(spark, tmp_path):
     assert_rows(quarantined, [(True, line) for line in malformed])
 
 
+def test_line_breaks_stay_inside_fields_if_lines_end_otherwise(spark, tmp_path):
+    write_text_files(lines_table(spark, ['1,"a\r\nb"', "2,\n"]), str(tmp_path / "out"), "file_id", "n,note", "\x1e")
+    rows = read_csv_strictly(spark, tmp_path / "out", "n int, note string", "\x1e")
+    assert_rows(rows.select("n", "note", "well_formed"), [(1, "a\r\nb", True), (2, "\n", True)])
+
+
 def test_an_unsupported_column_type_is_refused(spark):
     with pytest.raises(ValueError, match="day has type date"):
         parse_csv_lines(lines_table(spark, []), "day date")

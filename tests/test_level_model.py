@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from loglantern.jobs.feature_sheets import score_feature_csv
 from loglantern.jobs.scoring import label_message_csv, label_new_data
 from loglantern.ml.level_features import LevelFeatures, MessageEncoder
-from loglantern.ml.level_model import fit_level_pipeline, probability_of
-from loglantern.ml.numeric_model import fit_numeric_model
-from loglantern.ml.selection import feature_ablation, find_unexpected_levels, predict
+from loglantern.ml.level_model import fit_level_pipeline, probability_of, split_examples
+from loglantern.ml.numeric_model import fit_numeric_model, score_features
+from loglantern.ml.selection import (
+    compare_classifiers,
+    feature_ablation,
+    find_unexpected_levels,
+    fit_until_converged,
+    predict,
+)
 from loglantern.ml.storage import load_level_model, load_model, save_model
 from loglantern.ml.training import assemble_features
+from loglantern.operators.lookup import Lookup
 from loglantern.operators.parsing import kept_records
 from loglantern.operators.sampling import TEST
 from loglantern.scratch import release_scratch
@@ -26,6 +33,8 @@ from tests.comparison import assert_rows, rows_of
 
 STOP_WORDS = ["of", "the"]
 LINES = learnable_lines(240, levels="DDDIIE")
+EXTREMES = [(1e110, 1e-110), (1e120, 1e-120), (1e308, 0), (1.7e308, 1.7e308)]
+NUMERIC_SCHEMA = "line_id int, size double, level string"
 
 
 def fit(spark, lines):
@@ -126,6 +135,44 @@ def test_a_single_level_and_enormous_values_can_be_fitted(spark):
     assert column_values(wild.transform(messages(spark, ("Net", WORDING["E"]))), "predicted") == ["E"]
 
 
+def test_enormous_values_are_told_apart_and_never_overflow(spark):
+    sizes = {"D": 1e110, "E": 1e120}
+    model, _ = fit(spark, [log_line(f"size={sizes[level]} tiny={1 / sizes[level]}", level) for level in "DE" * 20])
+    scored = model.transform(messages(spark, *((None, f"size={size} tiny={tiny}") for size, tiny in EXTREMES)))
+    assert column_values(scored, "predicted")[:3] == ["D", "E", "E"]
+    assert all(0.5 <= confidence <= 1 for confidence in column_values(scored, "confidence"))
+
+    rows = small_table(spark, [(n, sizes[level], level) for n, level in enumerate("DE" * 5)], NUMERIC_SCHEMA)
+    new = small_table(spark, [(n, size, None) for n, (size, _) in enumerate(EXTREMES)], NUMERIC_SCHEMA)
+    assert column_values(score_features(fit_numeric_model(rows, ["size"]), new, ["size"]), "predicted") == list("DEEE")
+
+
+def test_a_model_keeps_a_stop_list_that_is_a_table(spark, tmp_path, model):
+    stop_words = Lookup(small_table(spark, zip(STOP_WORDS), "word string"), ("word",))
+    save_model(spark, replace(model, setup=replace(model.setup, encoder=MessageEncoder(stop_words))), str(tmp_path))
+    new = messages(spark, ("Net", f"The {WORDING['E']} of the unit"))
+    assert label_new_data(str(tmp_path), new).first().features == model.transform(new).first().features
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not converged in 2 iterations"):
+        fit_until_converged(kept_records(lines_table(spark, LINES)), MessageEncoder(STOP_WORDS), max_iter=2)
+
+
+def test_candidates_are_fitted_on_a_bounded_sample_and_scored_on_all_test_rows(spark):
+    encoder, fitted_rows = MessageEncoder(STOP_WORDS), []
+
+    class Counting(LogisticRegression):
+        def fit(self, vectors):
+            fitted_rows.append(vectors.count())
+            return super().fit(vectors)
+
+    examples = split_examples(kept_records(lines_table(spark, LINES)), encoder)
+    (score,) = compare_classifiers(examples, encoder, {"counting": Counting(maxIter=3)}, max_fit_rows=60).collect()
+    assert 40 <= fitted_rows[0] <= 80
+    assert (score.record_count, score.test_rows) == (len(LINES), examples.where(F.col("split") == TEST).count())
+
+
 def test_feature_groups_can_be_chosen(spark):
     lines = [log_line("a=1", component="Net"), log_line("b=2", component="Net"), log_line("no pair", component="Disk")]
     encoder = MessageEncoder(STOP_WORDS)

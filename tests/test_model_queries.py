@@ -168,8 +168,31 @@ def test_the_forest_depends_on_its_rows_and_not_on_their_layout(spark, small_dir
 def test_each_printed_rule_selects_the_rows_of_its_leaf(spark, small_dir):
     rows = models.spike_forest_rules(spark, small_dir).toPandas()
     importances, rules = rows[rows.kind == "importance"], rows[rows.kind == "rule"]
-    assert list(importances.feature) == list(SPIKE_FEATURES) and importances.importance.sum() == pytest.approx(1)
+    assert sorted(importances.feature) == sorted(SPIKE_FEATURES) and importances.importance.sum() == pytest.approx(1)
     series = spike_examples(counts_by_timestamp(inputs.timed(spark, small_dir))).toPandas()
     assert list(rules.groupby("tree").covered_rows.sum()) == [len(series)] * 10
     for rule in rules.itertuples():
         assert len(series.query(rule.rule.replace("AND", "and"))) == rule.covered_rows
+
+    ranked = models.spike_forest_importances(spark, small_dir).toPandas().sort_values("position")
+    assert list(ranked.position) == list(range(1, 8)) and ranked.importance.is_monotonic_decreasing
+    assert ranked.split_count.sum() == len(rules) - 10
+    assert list(ranked.split_count > 0) == list(ranked.importance > 0)
+
+
+def test_the_chosen_cut_finds_spikes_and_every_cut_is_counted_right(spark, medium_dir):
+    cuts = models.spike_forest_cuts(spark, medium_dir).toPandas()
+    series = dict(iter(models.anomaly_detection_job(spark, medium_dir).toPandas().groupby("split")))
+    assert len(cuts) == 202
+    for cut in cuts.itertuples():
+        actual, above = series[cut.split].anomaly == 1, series[cut.split].spike_probability > cut.cut_percent / 100
+        outcomes = actual & above, ~actual & above, actual & ~above, ~actual & ~above
+        assert [cut.tp, cut.fp, cut.fn, cut.tn] == [outcome.sum() for outcome in outcomes]
+    tested, trained = cuts[cuts.chosen].sort_values("split").itertuples()
+    assert trained.f1 == cuts[cuts.split == "train"].f1.max()
+    assert tested.recall >= 0.3 and tested.precision >= series["test"].anomaly.mean() + 0.03
+
+
+def test_queries_that_save_no_model_give_no_rows_for_no_records(spark, empty_dir):
+    assert models.level_model_converged(spark, empty_dir).collect() == []
+    assert models.unexpected_levels(spark, empty_dir).collect() == []

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loglantern.operators import profiling
 from loglantern.plans.catalog import QUERIES
 
 ROW_BY_ROW = [
@@ -19,7 +20,6 @@ ROW_BY_ROW = [
 SINGLE_SCAN = [
     "line_counts",
     "component_level_profile",
-    "fatal_line_context",
     "message_patterns",
     "numeric_key_catalog",
     "attribute_profile",
@@ -80,3 +80,15 @@ def test_only_the_needed_column_is_read(final_plan):
 def test_top_terms_are_cut_before_the_shuffle(final_plan):
     nodes = final_plan("top_terms_by_level").splitlines()
     assert any("WindowGroupLimit" in node and "Partial" in node for node in nodes)
+
+
+def test_only_ids_enter_the_window_over_fatal_lines(final_plan, monkeypatch):
+    windowed, with_history = [], profiling.with_history
+
+    def spy(rows, *arguments, **options):
+        windowed.extend(rows.dtypes)
+        return with_history(rows, *arguments, **options)
+
+    monkeypatch.setattr(profiling, "with_history", spy)
+    assert "Exchange hashpartitioning" not in final_plan("fatal_line_context")
+    assert {kind for _, kind in windowed} == {"bigint"}

@@ -87,15 +87,13 @@ def test_gaps_are_filled_with_zeros(spark):
 
 
 @pytest.mark.parametrize("scale", [1, 10**9])
-def test_a_silent_hour_and_a_slump_are_drops_but_a_spike_is_not(spark, scale):
-    hourly = [count * scale for count in [*[100, 104, 97] * 10, 0, *[100, 104, 97] * 10, 60, 100, 300]]
-    heard = count_series(spark, hourly, minutes_apart=60).where("line_count > 0")
-    last_day = frames(hourly, 24)
-    expected = [
-        (at(hours=hour), hourly[hour], statistics.fmean(last_day[hour]), statistics.stdev(last_day[hour]))
-        for hour in (30, 61)
-    ]
-    assert_rows(volume_drops(heard, HOUR).select("datetime", "line_count", "rolling_mean", "rolling_stddev"), expected)
+def test_a_daytime_outage_and_a_slump_are_drops_but_nights_and_spikes_are_not(spark, scale):
+    hourly = [0 if at(hours=hour).hour < 6 else 100 + hour // 24 for hour in range(6 * 24)]
+    spike, outage, slump = 24 + 16, 4 * 24 + 16, 5 * 24 + 12
+    hourly[spike], hourly[outage], hourly[slump] = 5000, 0, 20
+    heard = count_series(spark, [count * scale for count in hourly], minutes_apart=60).where("line_count > 0")
+    expected = [(at(hours=outage), 0, 102.5 * scale), (at(hours=slump), 20 * scale, 102.0 * scale)]
+    assert_rows(volume_drops(heard, HOUR).select("datetime", "line_count", "usual_count"), expected)
 
 
 def test_only_spikes_in_adjacent_minutes_form_an_episode(spark):

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglantern import scratch
+from loglantern.plans.loading import DAILY_RECORDS_SQL, record_store_compaction
 from loglantern.session import small_table
 from loglantern.sources.store import TableStore
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.faults import stop_before_commit
 
 
 def amounts(spark, *rows):
@@ -31,6 +33,65 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_rows(before, [("mon", 3), ("tue", 5)])
 
 
+def test_folders_stay_few_however_many_batches_come(spark, tmp_path):
+    store = TableStore(spark, tmp_path, max_folders=3)
+    for batch in range(8):
+        with store.commit() as commit:
+            commit.append("sales", amounts(spark, ("mon 9:30", batch)), F.col("day"))
+        assert len(store.live_folders("sales")) <= 3
+    assert_rows(TableStore(spark, tmp_path).read("sales"), [("mon 9:30", batch) for batch in range(8)])
+
+
+def test_the_files_of_a_day_do_not_follow_the_number_of_tasks(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    with store.commit() as commit:
+        commit.append("numbers", spark.range(0, 320, numPartitions=32), F.col("id") % 3)
+    assert list(map(len, store.file_sizes("numbers").values())) == [1, 1, 1]
+
+
+def test_latest_rows_win_without_rewriting_other_keys(spark, tmp_path):
+    store = TableStore(spark, tmp_path, max_folders=2)
+
+    def upsert(*rows):
+        with store.commit() as commit:
+            commit.upsert_latest("peaks", amounts(spark, *rows), ["day"], ["amount"])
+        return store.live_folders("peaks")
+
+    (first,) = upsert(("mon", 5), ("tue", 1))
+    assert first in upsert(("tue", 7))
+    assert_rows(store.read("peaks"), [("mon", 5), ("tue", 7)])
+    assert_rows(spark.read.parquet(*upsert(("mon", 2))), [("mon", 5), ("tue", 7)])
+
+
+def test_compaction_changes_no_row_and_no_compact_partition(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+
+    def load(day, first):
+        with store.commit() as commit:
+            commit.append("sales", amounts(spark, *((day, first + n) for n in range(500))), F.col("day"))
+
+    for batch, day in enumerate(["mon", "mon", "mon", "mon", "tue"]):
+        load(day, 500 * batch)
+    rows, tuesday = rows_of(store.read("sales")), store.live_folders("sales", ["tue"])
+    with stop_before_commit():
+        store.compact("sales")
+    store.compact("sales", file_bytes=sum(store.file_sizes("sales")["mon"]) // 2 + 1)
+    assert len(store.file_sizes("sales")["mon"]) == 2
+    assert store.live_folders("sales", ["tue"]) == tuesday
+    load("mon", -500)
+    assert_rows(TableStore(spark, tmp_path).read("sales"), [*rows, *(("mon", n) for n in range(-500, 0))])
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "empty_dir"])
+def test_the_compacted_record_table_has_a_file_per_day(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    days = record_store_compaction(spark, data_dir)
+    assert_matches_sql(days.drop("files_before", "files_after"), DAILY_RECORDS_SQL, data_dir)
+    files = rows_of(days.select("files_before", "files_after"))
+    assert all(before >= after == 1 for before, after in files)
+    assert not files or max(files) > (1, 1)
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.commit() as commit:
@@ -80,3 +141,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_one_machine_falls_back_to_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/warehouse"}, sparkContext=context)
+    assert scratch.shared_root(session) == "file:/data/warehouse/scratch"

@@ -35,10 +35,9 @@ class Job:
         write_rows(self.folder / "inbox" / f"{self.deliveries}.parquet", self.source, rows)
 
     def run(self):
-        feed = read_feed(self.spark, self.folder / "inbox", SCHEMAS[self.source])
-        query = self.start(feed, self.store, *self.arguments)
-        query.awaitTermination()
-        return query
+        inbox = self.folder / "inbox"
+        feed = inbox if self.start is alerts.start_spike_alerts else read_feed(self.spark, inbox, SCHEMAS[self.source])
+        self.start(feed, self.store, *self.arguments).awaitTermination()
 
     def run_with_stops(self, rows):
         third = len(rows) // 3
@@ -115,9 +114,24 @@ def test_a_minute_stays_open_for_the_slowest_line_after_the_fastest_clock(spark,
     )
     job.run()
     job.deliver([(4, 1, arrival, log_line(when=last_moment)), (5, 1, at(days=1), log_line(when=at(days=1)))])
-    query = job.run()
+    job.run()
     assert_rows(job.store.read(alerts.ALERTS).select("level", "datetime", "line_count"), [("I", at(minutes=1), 2)])
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
+    assert_rows(job.store.read(alerts.LATE_LINES), [])
+
+
+def test_a_backlog_may_be_in_any_order_and_later_stragglers_are_reported(spark, tmp_path, caplog):
+    job = Job(spark, tmp_path, alerts.start_spike_alerts, YEAR)
+    messages = [(n, 1, at(minutes=minute), log_line(when=at(minutes=minute))) for n, minute in enumerate([9, *range(99)])]
+    for rows in (messages[50:], messages[1:50], messages[:1]):
+        job.deliver(rows)
+    job.run()
+    job.deliver([(500, 1, at(minutes=3), log_line(when=at(minutes=3))), messages[0]])
+    job.run()
+    assert_rows(job.store.read(alerts.ALERTS).select("datetime", "line_count"), [(at(minutes=9), 2)])
+    assert_rows(job.store.read(alerts.LATE_LINES), [(at(minutes=3), "I", 1)])
+    assert "1 line(s) came after" in caplog.text
+    open_minutes, baseline = 21, 5
+    assert job.store.read(alerts.RECENT_MINUTES).count() == open_minutes + baseline
 
 
 def test_a_continuous_query_picks_up_new_files(spark, tmp_path):

@@ -11,7 +11,8 @@ from loglantern.operators import text, weighting
 from loglantern.plans.definitions import KEPT_TERMS
 from loglantern.plans.features import hashing_tf_dense
 from loglantern.session import small_table
-from tests.builders import column_values, contents_table
+from loglantern.sources.tables import read_stop_words
+from tests.builders import column_values, contents_table, write_tables
 from tests.comparison import assert_rows, connect
 
 
@@ -74,7 +75,7 @@ def test_a_known_word_lands_in_its_known_bucket(spark):
 
 def test_idf_agrees_with_spark_ml_and_smoothing_adds_one(spark):
     counts = weighting.hashing_tf(documents(spark, [["red", "fox", "fox"], ["red", "hen"], ["red"]]), "words", "tf")
-    weights = weighting.fit_idf(counts, "tf")
+    (weights,) = weighting.fit_idf(counts, ["tf"])
     assert weights == pytest.approx(IDF(inputCol="tf").fit(counts).idf.toArray())
     smooth = column_values(weighting.tf_idf(counts, "tf", "weights", smooth=True), "weights")[0]
     assert sorted(smooth.values) == pytest.approx([1, 2 * (1 + math.log(2))])
@@ -99,3 +100,12 @@ def test_dense_counts_add_up_the_buckets_of_each_word(spark, request, folder):
 def test_a_group_without_words_gets_zeros(spark):
     dense = weighting.hashing_tf_dense(documents(spark, [[]]), "words", ["line_id"], num_features=3)
     assert_rows(dense, [(0, 0, [0.0, 0.0, 0.0])])
+
+
+@pytest.mark.parametrize("remove", [text.remove_stopwords, text.remove_custom_stopwords])
+def test_a_stop_list_too_long_to_inline_removes_the_same_words(spark, tmp_path, remove):
+    data_dir = write_tables(tmp_path, stop_words=[("english", word) for word in ("the", "the", "Über", "of")])
+    tokens = text.tokenize_alpha(contents_table(spark, ["The end of the end", "über Über", "", None, "plain", "plain"]))
+    as_list, as_table = (read_stop_words(spark, data_dir, inline_words=limit) for limit in (4, 3))
+    assert as_list == ["of", "the", "Über"] != as_table
+    assert column_values(remove(tokens, as_table), "words") == column_values(remove(tokens, as_list), "words")

@@ -11,7 +11,7 @@ from loglantern.operators.parsing import FIELDS
 from loglantern.plans.loading import INCREMENTAL_SPIKE_REFRESH_SQL, LOG_INGEST_JOB_SQL, MERGE_REUPLOADED_FILES_SQL
 from loglantern.sources.store import TableStore
 from loglantern.sources.tables import read_table
-from tests.builders import YEAR, at, lines_table, log_line
+from tests.builders import YEAR, at, line_rows, lines_table, log_line, table
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.faults import stop_before_commit
 
@@ -64,7 +64,24 @@ def test_merging_ignores_the_order_of_batches_and_replays(spark, tmp_path, lines
     for file_ids, partition_seconds in zip(batches, itertools.cycle([HOUR, DAY])):
         uploads.merge_uploads(TableStore(spark, tmp_path), lines, of_files(listed, *file_ids), partition_seconds)
     current = TableStore(spark, tmp_path).read(uploads.CURRENT_LINES)
-    assert_matches_sql(current.drop("first_seen", "uploaded_at"), MERGE_REUPLOADED_FILES_SQL, awkward_dir)
+    assert_matches_sql(current.drop("home", "uploaded_at"), MERGE_REUPLOADED_FILES_SQL, awkward_dir)
+
+
+def test_only_paths_with_several_versions_are_merged(spark, tmp_path, monkeypatch):
+    merged, merge = [], uploads.latest_rows
+    monkeypatch.setattr(uploads, "latest_rows", lambda rows, *keys: merged.extend(rows.collect()) or merge(rows, *keys))
+    paths = ["once", "twice", "twice"]
+    sent = table(spark, "log_lines", [row for n in range(3) for row in line_rows([f"text {n}"], n, n)])
+    store = TableStore(spark, tmp_path)
+    uploads.merge_uploads(store, sent, table(spark, "log_files", [(n, path, at()) for n, path in enumerate(paths)]))
+    assert [row.file_path for row in merged] == ["twice", "twice"]
+    assert_rows(store.read(uploads.CURRENT_LINES).select("raw_line"), [("text 0",), ("text 2",)])
+
+
+def test_an_upload_that_returns_with_more_lines_is_refused(spark, tmp_path):
+    uploads.refresh_hourly_spikes(TableStore(spark, tmp_path), lines_table(spark, [log_line()]), YEAR)
+    with pytest.raises(ValueError, match="Upload 1 has 2 lines but was loaded with 1"):
+        uploads.refresh_hourly_spikes(TableStore(spark, tmp_path), lines_table(spark, [log_line(), "junk"]), YEAR)
 
 
 def test_spike_refresh_counts_no_upload_twice(spark, tmp_path, lines, awkward_dir):
