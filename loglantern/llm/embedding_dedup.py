@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found in the leaves of a random-projection forest (see ``spill_forest``).
 
-Equal vectors are reduced to one first. Every vector carries the list of its leaves, so a task can tell whether a
-pair also meets in an earlier leaf and count it only there. No pair ever leaves a task.
+Equal vectors are reduced to one first, and pairs within ``dense_cores`` are counted as a whole. Every vector carries
+the list of its leaves, so a task can tell whether a pair also meets in an earlier leaf and count it only there. No
+pair ever leaves a task.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.batches import flatten, nest, offsets_of, small_slices
 from loglantern.llm.components import connected_components, local_roots, with_component
+from loglantern.llm.dense_cores import SAMPLE_ROWS, Centres, core_numbers, find_centres
 from loglantern.llm.spill_forest import SpillForest, unit_vectors
-from loglantern.llm.tiles import by_tile, into_tiles, shared_item_counts
+from loglantern.llm.tiles import by_tile, into_blocks, into_tiles, shared_item_counts
 from loglantern.llm.vectors import as_matrix, is_finite_vector
 from loglantern.operators.lookup import Lookup
 from loglantern.scratch import materialize
@@ -26,14 +28,19 @@ THRESHOLD = 0.93
 
 
 def embedding_components(
-    vectors: DataFrame, threshold: float = THRESHOLD, within: Sequence[str] = (), forest: SpillForest = SpillForest()
+    vectors: DataFrame,
+    threshold: float = THRESHOLD,
+    within: Sequence[str] = (),
+    forest: SpillForest = SpillForest(),
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link if they share a leaf and their cosine, in double precision, is at least ``threshold``. They are
     compared only if they have the same length and equal, non-null values in the columns ``within``. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest ``vec_id`` that links lead to, and
-    that vector is ``kept``. A leaf that a tight cluster swells is compared in full, in tiles over many tasks.
+    that vector is ``kept``. A leaf that a cluster swells is compared in full, in tiles over many tasks.
+    ``sample_rows`` vectors are collected to look for dense cores.
 
     A vector that is null or zero, or holds a null or non-finite component, links with nothing. Rows without a
     ``vec_id`` are left out. Rows that share one must be copies; they count once and are each returned. Other columns
@@ -60,7 +67,8 @@ def embedding_components(
     )
     firsts = members.where("fingerprint IS NOT NULL AND vec_id = first_id")
     distinct = materialize(firsts.select("group", "vec_id", "copies", "embedding").distinct(), "distinct-vectors")
-    found = _compare_in_leaves(_with_leaves(distinct, threshold, forest), threshold, 2 * forest.leaf_rows)
+    routed = _routed(distinct, threshold, forest, find_centres(distinct, threshold, sample_rows))
+    found = _compare_in_leaves(routed, threshold, 2 * forest.leaf_rows).unionByName(_links_in_cores(routed))
 
     components = connected_components(found.select("id", "other"))
     counts = found.groupBy(F.col("id").alias("first_id")).agg(F.sum("links").alias("links"))
@@ -73,8 +81,8 @@ def embedding_components(
     )
 
 
-def _with_leaves(vectors: DataFrame, threshold: float, forest: SpillForest) -> DataFrame:
-    """Add the ``leaves`` of each vector, in a forest sized for its group."""
+def _routed(vectors: DataFrame, threshold: float, forest: SpillForest, centres: Centres) -> DataFrame:
+    """Add each vector's ``leaves``, in a forest sized for its group, and its ``core``."""
     depth = F.ceil(F.log(F.count("*") / forest.leaf_rows) / -math.log(forest.shrinkage))
     depths = vectors.groupBy("group").agg(depth.alias("depth")).where("depth > 0")
     sized = Lookup(materialize(depths, "tree-depths"), ("group",)).attach(vectors).fillna({"depth": 0})
@@ -82,20 +90,26 @@ def _with_leaves(vectors: DataFrame, threshold: float, forest: SpillForest) -> D
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "embedding"):
-            units, levels = unit_vectors(as_matrix(batch["embedding"]).astype(np.float64)), batch["depth"].to_numpy()
-            yield batch.append_column("leaves", nest(*forest.leaves(units, levels, trees[levels])))
+            units, levels = unit_vectors(as_matrix(batch["embedding"])), batch["depth"].to_numpy()
+            batch = batch.append_column("leaves", nest(*forest.leaves(units, levels, trees[levels])))
+            yield batch.append_column("core", core_numbers(batch["group"], units, centres, threshold))
 
-    routed = sized.mapInArrow(route, f"{sized.schema.toDDL()}, leaves array<long>")
+    routed = sized.mapInArrow(route, f"{sized.schema.toDDL()}, leaves array<long>, core int")
     return materialize(routed.drop("depth"), "routed-vectors")
 
 
+def _links_in_cores(routed: DataFrame) -> DataFrame:
+    """For each vector ``id`` in a core: its ``links`` there, and the core's smallest id as ``other``."""
+    members = routed.where("core IS NOT NULL")
+    cores = members.groupBy("core").agg(F.min("vec_id").alias("other"), F.sum("copies").alias("size"))
+    in_cores = Lookup(materialize(cores, "cores"), ("core",)).attach(members)
+    return in_cores.selectExpr("vec_id AS id", "other", "size - copies AS links")
+
+
 def _compare_in_leaves(routed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """For each tile and linked vector ``id``: its new ``links``, and the smallest ``other`` that it reaches there."""
     in_leaves = routed.withColumn("leaf", F.explode("leaves"))
-    sizes = in_leaves.groupBy("group", "leaf").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    swollen = Lookup(materialize(sizes.where("blocks > 1"), "swollen-leaves"), ("group", "leaf"))
-    dealt = swollen.attach(in_leaves).fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    tiles = into_tiles(dealt, F.sequence(F.lit(0), F.col("blocks") - 1)).drop("blocks")
+    tiles = into_tiles(into_blocks(in_leaves, ["group", "leaf"], "vec_id", "core", F.lit(1), block_rows))
     found = by_tile(tiles, "group", "leaf", "low_block", "high_block").applyInArrow(
         lambda tile: _compare_tile(tile, threshold), "id long, other long, links long"
     )
@@ -106,8 +120,10 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
     low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in ("low_block", "high_block"))
-    units = unit_vectors(as_matrix(tile["embedding"]).astype(np.float64))
-    close = units[low] @ units[high].T >= threshold
+    units = unit_vectors(as_matrix(tile["embedding"]))
+    cores = tile["core"].fill_null(-1).to_numpy()
+    in_same_core = (cores[low, None] == cores[high]) & (cores[high] >= 0)
+    close = (units[low] @ units[high].T >= threshold) & ~in_same_core
     at_low, at_high = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     left, right = np.minimum(low[at_low], high[at_high]), np.maximum(low[at_low], high[at_high])
 

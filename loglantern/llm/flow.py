@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping
 from fractions import Fraction
@@ -42,7 +41,7 @@ def route_tokens(
     unfilled = dict(quotas)
     sent, reaching = dict.fromkeys(sizes, 0), list(sizes)
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
-        offers = {pattern: math.ceil(Fraction(sizes[pattern] * step, STEPS_PER_EPOCH)) for pattern in reaching}
+        offers = {pattern: (sizes[pattern] * step + STEPS_PER_EPOCH - 1) // STEPS_PER_EPOCH for pattern in reaching}
         for pattern, offer in offers.items():
             while sent[pattern] < offer and (moved := _augment(pattern, offer - sent[pattern], flow, unfilled)):
                 sent[pattern] += moved

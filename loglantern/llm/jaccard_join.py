@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loglantern.llm.batches import arrow_schema, offsets_of, small_slices, valid_text
 from loglantern.llm.components import connected_components, local_roots, with_component
 from loglantern.llm.segments import Entries, SizeBands, deal, matched_entries, parcels, shard_count
-from loglantern.llm.tiles import by_tile, into_tiles, shared_item_counts
+from loglantern.llm.tiles import by_tile, into_blocks, into_tiles, shared_item_counts
 from loglantern.llm.words import exact_shingle_sets, hashed_shingle_sets
 from loglantern.operators.lookup import Lookup
 from loglantern.scratch import materialize
@@ -201,11 +201,8 @@ def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     large = members.groupBy("family").agg(F.ceil(F.sum("rows") / block_rows).alias("blocks")).where("blocks > 1")
     large = Lookup(materialize(large, "large-families"), ("family",))
 
-    def deal_into(blocks: Column, way: int) -> Column:
-        return F.pmod(F.xxhash64("family", "doc_id", F.lit(way)), blocks)
-
-    def links_in(dealt: DataFrame, partner_blocks: Column) -> DataFrame:
-        tiles = into_tiles(dealt.join(texts.select("doc_id", "text"), "doc_id"), partner_blocks)
+    def links_in(dealt: DataFrame) -> DataFrame:
+        tiles = into_tiles(dealt.join(texts.select("doc_id", "text"), "doc_id"))
         keys = "family", "low_block", "high_block"
         links = by_tile(tiles.select(*keys, "doc_id", "text"), *keys).applyInArrow(
             lambda tile: _spanning_links(tile, width, threshold), "id long, other long"
@@ -213,28 +210,17 @@ def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fractio
         return materialize(links, "verified-links")
 
     blocks = F.col("blocks")
-    twice = F.when(blocks > 1, F.array(deal_into(blocks, 0), blocks + deal_into(blocks, 1))).otherwise(F.lit([0]))
-    dealt = large.attach(members).withColumn("block", F.explode(twice))
-    components = connected_components(links_in(dealt, F.array("block")))
+    twice = F.array(*(way * blocks + F.pmod(F.xxhash64("family", "doc_id", F.lit(way)), blocks) for way in (0, 1)))
+    dealt = large.attach(members).withColumn("block", F.explode(F.when(blocks > 1, twice).otherwise(F.lit([0]))))
+    components = connected_components(links_in(dealt.withColumn("partners", F.array("block"))))
     if not large.row_count:
         return components
 
-    labelled = with_component(large.attach(members, "inner"), "doc_id", components)
-    parts = labelled.groupBy("family", "component_id").agg(F.sum("rows").alias("rows"))
-    unsettled = parts.groupBy("family").agg(
-        F.max(F.struct("rows", "component_id"))["component_id"].alias("main_id"),
-        F.ceil((F.sum("rows") - F.max("rows")) / block_rows).alias("outer_blocks"),
-    )
-    unsettled = Lookup(materialize(unsettled.where("outer_blocks > 0"), "unsettled-families"), ("family",))
-    if not unsettled.row_count:
+    labelled = with_component(large.attach(members, "left_semi"), "doc_id", components)
+    unsettled = into_blocks(labelled, ["family"], "doc_id", "component_id", F.col("rows"), block_rows)
+    if not unsettled.count():
         return components
-
-    outside, outer = F.col("component_id") != F.col("main_id"), F.col("outer_blocks")
-    dealt = unsettled.attach(labelled, "inner").withColumn(
-        "block", F.when(outside, deal_into(outer, 2)).otherwise(outer + deal_into(blocks - outer + 1, 2))
-    )
-    further = links_in(dealt, F.sequence(F.lit(0), F.when(outside, blocks).otherwise(outer - 1)))
-    return connected_components(components.toDF("id", "other").unionByName(further))
+    return connected_components(components.toDF("id", "other").unionByName(links_in(unsettled)))
 
 
 def _spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:

@@ -22,8 +22,8 @@ NODE_BITS = 44
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length 1, without overflow for huge components."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """Non-zero rows scaled to length 1 in double precision, without overflow for huge components."""
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

@@ -6,11 +6,16 @@ counts and spanning links, never the pairs themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loglantern.functions.arrays import index_range
 from loglantern.llm.batches import ranges, run_bounds
+from loglantern.operators.lookup import Lookup
+from loglantern.scratch import materialize
 
 # An item that more than one in so many sets hold is counted by matrix product, a rarer one by listing its holders.
 _COMMON_ONE_IN = 64
@@ -23,12 +28,39 @@ def by_tile(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(partitions, *keys).groupBy(*keys)
 
 
-def into_tiles(rows: DataFrame, partner_blocks: Column) -> DataFrame:
-    """Copy each row into the tiles (``low_block``, ``high_block``) that pair its ``block`` with those listed."""
+def into_blocks(
+    rows: DataFrame, keys: Sequence[str], id_col: str, class_col: str, weight: Column, block_rows: int
+) -> DataFrame:
+    """Deal each group into blocks with a ``weight`` of about ``block_rows``: add ``block`` and its ``partners``.
+
+    Rows with the same non-null ``class_col`` need not be compared with each other. A large group's heaviest class
+    therefore gets blocks of its own, which meet only the other blocks, and is left out if there are none.
+    """
+    classes = rows.groupBy(*keys, class_col).agg(F.sum(weight).alias("weight"))
+    main = F.max(F.when(F.col(class_col).isNotNull(), F.struct("weight", class_col)))
+    main_weight = F.coalesce(main["weight"], F.lit(0))
+    large = classes.groupBy(*keys).agg(
+        main[class_col].alias("main_class"),
+        F.ceil((F.sum("weight") - main_weight) / block_rows).cast("int").alias("outer_blocks"),
+        F.ceil(main_weight / block_rows).cast("int").alias("main_blocks"),
+        (F.sum("weight") > block_rows).alias("is_large"),
+    )
+    large = Lookup(materialize(large.where("is_large").drop("is_large"), "large-groups"), tuple(keys))
+
+    in_main = F.col(class_col) == F.col("main_class")
+    draw, outer, inner = F.xxhash64(*keys, id_col), F.col("outer_blocks"), F.col("main_blocks")
+    block = F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    dealt = large.attach(rows).fillna({"outer_blocks": 1, "main_blocks": 0}).where(outer > 0)
+    partners = index_range(F.when(in_main, outer).otherwise(outer + inner))
+    return dealt.select(*rows.columns, block.alias("block"), partners.alias("partners"))
+
+
+def into_tiles(rows: DataFrame) -> DataFrame:
+    """Copy each row into the tiles (``low_block``, ``high_block``) that pair its ``block`` with its ``partners``."""
     return (
-        rows.withColumn("partner", F.explode(partner_blocks))
+        rows.withColumn("partner", F.explode("partners"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("partner")
+        .drop("partner", "partners")
     )
 
 

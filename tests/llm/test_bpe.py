@@ -16,7 +16,8 @@ from loglantern.session import small_table
 from tests.comparison import assert_rows
 from tests.llm.conftest import SPLIT_PATTERN
 
-TRICKY = [*"'''stmdrevlS   \n\t\r\x1c\x85\xa0\u2028\u30001²٣.!_é\u0301中🙂\0", "'re", "'ll", "'ve", "the", "<|endoftext|>"]
+TRICKY = [*"'''stmdrevlS   \n\t\r\x1c\x85\xa0\u2028\u30001²٣.!_é\u0301中🙂\0"]
+TRICKY += ["'re", "'ll", "'ve", "the", "<|endoftext|>"]
 
 
 def tricky_texts(count: int) -> list[str]:

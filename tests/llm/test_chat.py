@@ -44,7 +44,9 @@ def test_any_turns_survive_rendering():
         assert spanned == [text for _, text in turns]
 
 
-@pytest.mark.parametrize("markers", [{"a": ("<x>", "</x>"), "b": ("<x>", "</y>")}, {"a": ("##", "<e>")}, {"a": ("<", ">")}])
+@pytest.mark.parametrize(
+    "markers", [{"a": ("<x>", "</x>"), "b": ("<x>", "</y>")}, {"a": ("##", "<e>")}, {"a": ("<", ">")}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(markers)

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loglantern.llm.embedding_dedup import embedding_components
 from loglantern.llm.spill_forest import SpillForest, unit_vectors
 from loglantern.llm.tables import SCHEMAS
+from loglantern.llm.tiles import into_blocks, into_tiles
 from loglantern.session import small_table
 from tests.comparison import assert_rows
 from tests.llm.plain import smallest_reachable
@@ -30,23 +32,32 @@ def table_of(spark, vectors: np.ndarray, labels: np.ndarray):
     return small_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMAS["embeddings"])
 
 
-def test_a_cluster_that_swells_its_leaves_is_counted_in_full(spark):
+@pytest.mark.parametrize("sample_rows", [0, 100], ids=["in tiles", "as a core"])
+def test_a_cluster_that_swells_its_leaves_is_counted_in_full(spark, sample_rows):
     rng = np.random.default_rng(1)
     units = unit_vectors(rng.normal(size=(200, 24)))
-    cluster = at_cosine(rng, units[[0] * 120], 0.997)
+    cluster = np.vstack([at_cosine(rng, units[[0] * 120], 0.997), at_cosine(rng, units[[0] * 3], 0.975)])
     vectors = rng.permutation(np.vstack([units, cluster, cluster[[3] * 40], 5 * at_cosine(rng, units[:50], 0.995)]))
     labels = rng.integers(0, 2, len(vectors))
-    found = embedding_components(table_of(spark, vectors, labels), within=["label"], forest=SpillForest(leaf_rows=16))
+    table = table_of(spark, vectors, labels)
+    found = embedding_components(table, within=["label"], forest=SpillForest(leaf_rows=16), sample_rows=sample_rows)
     assert_rows(found, brute_force(vectors, labels))
 
 
+def test_the_members_of_a_core_go_to_few_tiles(spark):
+    rows = spark.range(1000).selectExpr("0 AS leaf", "id", "IF(id >= 5, 7, NULL) AS core")
+    tiles = into_tiles(into_blocks(rows, ["leaf"], "id", "core", F.lit(1), block_rows=100))
+    assert_rows(tiles.groupBy("core").count(), [(7, 995), (None, 5 * 11)])
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(2)
     units = unit_vectors(rng.normal(size=(1000, 64)))
     vectors = np.vstack([units, at_cosine(rng, units[:500], 0.9301), at_cosine(rng, units[500:], 0.9299)])
     labels = np.zeros(len(vectors), int)
     found = embedding_components(table_of(spark, vectors, labels), forest=SpillForest(leaf_rows=64))
-    links, true_links = dict(found.select("vec_id", "n_links").collect()), [row[1] for row in brute_force(vectors, labels)]
+    links = dict(found.select("vec_id", "n_links").collect())
+    true_links = [row[1] for row in brute_force(vectors, labels)]
     assert all(links[at] <= count for at, count in enumerate(true_links))
     assert sum(links.values()) >= 0.98 * sum(true_links) == 980
 

@@ -26,7 +26,8 @@ def test_the_host_outvotes_a_page_whose_teaser_is_longer(spark):
     pages += [(7, "http://blog.example/7", "<main>Another layout</main>")]
     found = extract_main_text(small_table(spark, pages, SCHEMAS["pages"]))
     expected = [(n, f"{LONG}{n}", True) for n in range(5)]
-    assert_rows(found.drop("url"), [*expected, (5, "Brief.", True), (6, LONG.strip(), False), (7, "Another layout", False)])
+    expected += [(5, "Brief.", True), (6, LONG.strip(), False), (7, "Another layout", False)]
+    assert_rows(found.drop("url"), expected)
 
 
 def test_only_the_article_is_left(spark):
@@ -35,7 +36,8 @@ def test_only_the_article_is_left(spark):
         f'<div class="cookieNotice">{LONG}</div><div id="comments"><div class="body">{LONG}</div></div>'
         f'<div role="navigation">{LONG}</div><form>{LONG}</form><footer>{LONG}</footer>'
     )
-    inner = '<div class="ad-slot">Buy</div><p class="share">Share<p>c<span hidden>x<span>y</span>z</span><button>Go</button>'
+    inner = '<div class="ad-slot">Buy</div><p class="share">Share<p>c'
+    inner += "<span hidden>x<span>y</span>z</span><button>Go</button>"
     cases = {
         None: "",
         "": "",
@@ -54,7 +56,8 @@ def test_only_the_article_is_left(spark):
     }
     urls = [None, "not a url", *(f"http://host{at}.example/" for at in range(len(cases)))]
     pages = [(at or None, urls[at], markup) for at, markup in enumerate(cases)] * 2
-    table = small_table(spark, pages, SCHEMAS["pages"]).withColumns(dict.fromkeys(["host", "text", "winners"], F.lit(1)))
+    table = small_table(spark, pages, SCHEMAS["pages"])
+    table = table.withColumns(dict.fromkeys(["host", "text", "winners"], F.lit(1)))
     assert_rows(extract_main_text(table).drop("by_consensus"), [(*page[:2], cases[page[2]]) for page in pages])
 
 

@@ -26,7 +26,8 @@ def numbered_words(first: int, last: int) -> str:
 def corpus(seed: int) -> list[tuple[int, str | None]]:
     """Copies at every distance around the thresholds, a shared passage, and the odd texts."""
     rng = random.Random(seed)
-    texts = [None, "", " \t\n", None, "One", "one", "one two", "ONE\ttwo ", "É", "é", "a\xa0b", "a b", "x " * 50, "x x x x x"]
+    texts = [None, "", " \t\n", None, "One", "one", "one two", "ONE\ttwo ", "É", "é", "a\xa0b", "a b"]
+    texts += ["x " * 50, "x x x x x"]
     texts += [numbered_words(0, end) for end in (9, 10, 11, 12, 13, 14, 20, 22, 24, 30)]
     for length in (6, 15, 31, 33, 60, 66, 125, 135, 260, 700):
         for original in (prose(rng, length) for _ in range(6)):
@@ -61,7 +62,8 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(random.Random(1), 200)
-    rows = [(3, text, 1), (3, text, 1), (5, f"{text} more", 2), (4, text, 3), (6, None, 4), (7, None, 5), (None, text, 6)]
+    rows = [(3, text, 1), (3, text, 1), (5, f"{text} more", 2), (4, text, 3)]
+    rows += [(6, None, 4), (7, None, 5), (None, text, 6)]
     kept = drop_near_duplicates(small_table(spark, rows, f"{SCHEMA}, count int"))
     assert_rows(kept.select("doc_id", "count"), [(3, 1), (6, 4), (7, 5), (None, 6)])
 
@@ -69,7 +71,8 @@ def test_one_document_of_each_group_stays(spark):
 @pytest.mark.parametrize("make_sets", [hashed_shingle_sets, exact_shingle_sets])
 def test_shingle_sets_overlap_like_the_shingles(make_sets):
     rng = random.Random(2)
-    words = ["a", "A", "a\0", "\0a", "abcdefgh", "abcdefghi", "abcdefghabcdefgh", "12345678abcdefgh", "abcdefgh12345678"]
+    words = ["a", "A", "a\0", "\0a", "abcdefgh", "abcdefghi"]
+    words += ["abcdefghabcdefgh", "12345678abcdefgh", "abcdefgh12345678"]
     texts = [rng.choice(" \n\x0b").join(rng.choices(words, k=rng.randrange(12))) for _ in range(200)]
     sets, plain = make_sets(pa.array(texts), 3), [shingles(text, 3) for text in texts]
     assert list(map(len, sets)) == list(map(len, plain))

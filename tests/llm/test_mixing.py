@@ -18,7 +18,8 @@ SCHEMA = "doc_id long, sources array<string>, size long"
 
 def test_the_excess_over_a_cap_is_shared_again():
     caps = {"a": Fraction(30), "b": Fraction(300), "c": Fraction(3000), "unweighted": Fraction(90)}
-    assert capped_shares(Fraction(1000), {"a": 5, "b": 2, "c": 1}, caps) == {"a": 30, "b": 300, "c": 670, "unweighted": 0}
+    shares = capped_shares(Fraction(1000), {"a": 5, "b": 2, "c": 1}, caps)
+    assert shares == {"a": 30, "b": 300, "c": 670, "unweighted": 0}
 
 
 @pytest.mark.parametrize("seed", range(40))

@@ -42,7 +42,8 @@ def listed(spans):
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     rng = random.Random(1)
-    bits = [*"@@..++-- _a🙂\n()1", "a@b.c", "10.0.0", "256", "0000000000255", "4111 1111 1111 1111", "+1 555 0100", "0000"]
+    bits = [*"@@..++-- _a🙂\n()1", "a@b.c", "10.0.0", "256", "0000000000255"]
+    bits += ["4111 1111 1111 1111", "+1 555 0100", "0000"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(16))) for _ in range(4000)]
     texts += [" ".join(texts), "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     table = small_table(spark, enumerate(texts), "doc_id long, text string")

@@ -20,7 +20,8 @@ def write_corpus(spark, folder, texts: dict[int, str | None], labels: dict[int,
 def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path, library_encoding):
     rng = random.Random(1)
     labels = {doc_id: int(doc_id % 4 > 0) for doc_id in range(200)}
-    texts = {doc_id: prose(rng, rng.randint(60, 400)).replace(" ", " " if good else "$$ ") for doc_id, good in labels.items()}
+    texts = {doc_id: prose(rng, rng.randint(60, 400)) for doc_id in labels}
+    texts |= {doc_id: texts[doc_id].replace(" ", "$$ ") for doc_id, good in labels.items() if not good}
     original, private, clean = (prose(rng, 200) for _ in range(3))
     texts |= {500: None, 501: "", 502: prose(rng, 20_000)}
     texts |= {1000: original, 1001: original, 1002: edited(rng, original, 2), 1003: clean.replace(" ", "$$ ")}

@@ -37,7 +37,8 @@ def test_search_equals_brute_force(spark, metric, number):
     vectors = rng.integers(-1, 2, (400, 37)) if number == "long" else rng.normal(size=(400, 37)).cumsum(axis=1)
     vectors[100:160], vectors[200] = vectors[100], 0
     rows = list(zip(range(-40, 360), vectors.tolist()))
-    table = small_table(spark, rows + rows[:30], f"vec_id long, embedding array<{number}>").withColumn("score", F.lit(1))
+    table = small_table(spark, rows + rows[:30], f"vec_id long, embedding array<{number}>")
+    table = table.withColumn("score", F.lit(1))
     found = top_k_search(table.where("vec_id % 20 = 0"), table, 5, metric, block_components=600)
     assert_rows(found, brute_force(rows[::20], rows, 5, metric))
 
