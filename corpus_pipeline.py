@@ -7,6 +7,8 @@ nulls, empty and very long texts, repeated rows and an empty table, as their ope
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from loglantern.llm.queries import SOURCE_WEIGHTS, quality_model
 from loglantern.llm.tables import ranks_path, read_table
 from loglantern.llm.words import word_count
 from loglantern.scratch import materialize
+from loglantern.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus of documents into token ids for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
