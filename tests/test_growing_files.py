@@ -11,7 +11,9 @@ from tests.builders import YEAR, at, log_line
 from tests.comparison import assert_rows
 from tests.faults import stop_before_commit
 
-STATES = [["a", "b"], ["a", "bc"], ["a", "bc"], ["a", "bcd", "", ""], ["a", "bcd"], ["A", "bcd", "e"], ["A", "bcd", "x"]]
+SCHEMA = "file_path string, version long, uploaded_at timestamp, line_no long, raw_line string"
+STATES = [["a", "b"], ["a", "bc"], ["a", "bc"], ["a", "bcd", "", ""]]
+STATES += [["a", "bcd"], ["A", "bcd", "e"], ["A", "bcd", "x"]]
 # Generation, position, text, and the number of the state that first had the position.
 STORED = [
     *[(1, 1, "a", 0), (1, 2, "bcd", 0), (1, 3, "", 3), (1, 4, "", 3)],
@@ -24,7 +26,7 @@ STORED = [
 @pytest.mark.parametrize("runs", [[range(7)], [[0, 1], [1, 2, 3], [0, 4, 5, 6]]], ids=["at once", "with replays"])
 def test_states_give_the_same_lines_however_they_are_grouped(spark, tmp_path, runs):
     rows = [("log", n, at(hours=n), *line) for n, state in enumerate(STATES) for line in enumerate(state, 1)]
-    lines = small_table(spark, rows, "file_path string, version long, uploaded_at timestamp, line_no long, raw_line string")
+    lines = small_table(spark, rows, SCHEMA)
     for versions in runs:
         load_file_states(TableStore(spark, tmp_path), lines.where(F.col("version").isin(*versions)))
     assert_rows(file_lines(TableStore(spark, tmp_path)), [("log", *line[:3], at(hours=line[3])) for line in STORED])

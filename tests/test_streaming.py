@@ -121,7 +121,8 @@ def test_a_minute_stays_open_for_the_slowest_line_after_the_fastest_clock(spark,
 
 def test_a_backlog_may_be_in_any_order_and_later_stragglers_are_reported(spark, tmp_path, caplog):
     job = Job(spark, tmp_path, alerts.start_spike_alerts, YEAR)
-    messages = [(n, 1, at(minutes=minute), log_line(when=at(minutes=minute))) for n, minute in enumerate([9, *range(99)])]
+    times = [at(minutes=minute) for minute in (9, *range(99))]
+    messages = [(number, 1, when, log_line(when=when)) for number, when in enumerate(times)]
     for rows in (messages[50:], messages[1:50], messages[:1]):
         job.deliver(rows)
     job.run()

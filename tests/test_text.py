@@ -105,7 +105,7 @@ def test_a_group_without_words_gets_zeros(spark):
 @pytest.mark.parametrize("remove", [text.remove_stopwords, text.remove_custom_stopwords])
 def test_a_stop_list_too_long_to_inline_removes_the_same_words(spark, tmp_path, remove):
     data_dir = write_tables(tmp_path, stop_words=[("english", word) for word in ("the", "the", "Über", "of")])
-    tokens = text.tokenize_alpha(contents_table(spark, ["The end of the end", "über Über", "", None, "plain", "plain"]))
+    tokens = text.tokenize_alpha(contents_table(spark, ["The end of the end", "über Über", "", None, "a", "a"]))
     as_list, as_table = (read_stop_words(spark, data_dir, inline_words=limit) for limit in (4, 3))
     assert as_list == ["of", "the", "Über"] != as_table
     assert column_values(remove(tokens, as_table), "words") == column_values(remove(tokens, as_list), "words")

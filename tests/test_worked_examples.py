@@ -67,7 +67,11 @@ ON_MESSAGES = {
         ("net", "n", 0, 0, 1, 1, None, None),
     ],
     "numeric_key_catalog": [("n", 2, 1), ("ok", 1, 1)],
-    "top_terms_by_level": [("I", 1, "alpha", 2, 2 * COMMON), ("E", 1, "Beta", 1, RARE), ("E", 2, "alpha", 2, 2 * COMMON)],
+    "top_terms_by_level": [
+        ("I", 1, "alpha", 2, 2 * COMMON),
+        ("E", 1, "Beta", 1, RARE),
+        ("E", 2, "alpha", 2, 2 * COMMON),
+    ],
     "tf_idf_smooth": [(1, "alpha", 2 * (COMMON + 1)), (2, "alpha", 2 * (COMMON + 1)), (3, "Beta", RARE + 1)],
     "scoring_input_drift": [(1, True, 4, 3), (2, False, 0, 0), (3, False, 1, 0)],
     "counts_by_time_bucket": [
