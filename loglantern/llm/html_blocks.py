@@ -34,7 +34,7 @@ _FURNITURE_WORDS = frozenset(
     " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words with which a name describes the state or layout of an element, as in "has-sidebar".
+# Words of names that describe one page, not a part of the layout, as in "has-sidebar". Such names are ignored.
 _STATE_WORDS = frozenset("has with without no is tag category".split())
 
 
@@ -62,6 +62,10 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
+def _words_in(name: str) -> set[str]:
+    return set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+
+
 def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture. A header within an article is that article's own."""
     excused = {"header"} if in_article else set()
@@ -70,16 +74,16 @@ def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, boo
         return tag, by_tag
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     classes, element_id = attributes.get("class", "").split(), attributes.get("id", "").split()
-    spaced = (re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower() for name in classes + element_id)
-    wordings = (set(re.findall("[a-z]+", name)) - excused for name in spaced)
+    wordings = {name: words for name in classes + element_id if not (words := _words_in(name)) & _STATE_WORDS}
     furniture = (
         by_tag
         or "hidden" in attributes
         or attributes.get("role") in _FURNITURE_ROLES
         or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-        or any(words & _FURNITURE_WORDS and not words & _STATE_WORDS for words in wordings)
+        or any((words - excused) & _FURNITURE_WORDS for words in wordings.values())
     )
-    return ".".join([tag, *sorted({re.sub(r"\d+", "0", name.lower()) for name in classes or element_id})]), furniture
+    lasting_names = {re.sub(r"\d+", "0", name.lower()) for name in classes or element_id if name in wordings}
+    return ".".join([tag, *sorted(lasting_names)]), furniture
 
 
 def _decode_references(text: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -18,8 +19,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``SCHEMAS`` tables from ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the columns of one of the ``SCHEMAS`` tables from ``data_dir``. Vectors of doubles stay doubles."""
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    types |= {column: kind for column, kind in stored.dtypes if column in types and kind == "array<double>"}
+    return stored.select(*(stored[column].cast(kind) for column, kind in types.items()))
 
 
 def ranks_path(folder: str | None = None) -> str:

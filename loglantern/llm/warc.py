@@ -8,6 +8,7 @@ can open from every executor: a shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -45,7 +46,8 @@ _GZIP_LEVEL, _GZIP_FORMAT = 4, 31
 
 
 def _records_folder(spark: SparkSession, path: str) -> str:
-    return quote(Folder(spark, f"{path}/records").uri, safe=":/@")
+    """The URI of an archive's files as Arrow writes it, which has ``s3`` for Hadoop's ``s3a``."""
+    return quote(re.sub("^s3a:", "s3:", Folder(spark, f"{path}/records").uri), safe=":/@")
 
 
 def _target_uri(url: str | None) -> str:

@@ -14,7 +14,8 @@ LONG = "Words that go on and on. " * 8
 
 def blog_page(number: int, story: str, teaser: str) -> str:
     return (
-        f'<body class="has-sidebar"><div id="wrap"><div class="post post-{number}"><p>{story}</div>'
+        '<body class="has-sidebar"><div id="wrap">'
+        f'<div class="post post-{number} tag-{"x" * number}"><p>{story}</div>'
         f'<div class="box"><p>{teaser}</p></div><div class="list"><a href="/">{LONG}</a></div></div>'
     )
 
