@@ -131,10 +131,14 @@ def fit_quality_rules(
             rules = sorted({rule for tree in forest.trees for rule in _tree_rules(tree)})
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (bad + 1)))
-        fired = F.expr(f"array({', '.join(_holds(rule, 'statistics') for rule in rules)})").cast("array<double>")
-        lasso = LogisticRegression(
-            regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=_LASSO_ITERATIONS
-        ).fit(rows.withColumn("features", array_to_vector(fired)))
+        fired = F.expr(f"array({', '.join(_holds(rule, 'statistics') for rule in rules)})").alias("fired")
+        patterns = materialize(rows.select(fired, "label").groupBy("fired", "label").count(), "rule-patterns")
+
+    # Documents that fire the same rules are one weighted row, and no iteration has to evaluate a rule again.
+    features = array_to_vector(F.col("fired").cast("array<double>"))
+    lasso = LogisticRegression(
+        weightCol="count", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=_LASSO_ITERATIONS
+    ).fit(patterns.coalesce(_TRAINING_PARTITIONS).withColumn("features", features))
     weighted = zip(rules, lasso.coefficients.toArray().tolist())
     return RuleEnsemble(lasso.intercept, tuple((rule, weight) for rule, weight in weighted if weight))
 
