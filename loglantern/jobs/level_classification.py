@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs.report import Report, TrainingRun, collect_sections, log_report, volume_sections
 from loglantern.ml.level_features import MessageEncoder
-from loglantern.ml.level_model import LEVEL_SEED, LevelModel, fit_level_model
+from loglantern.ml.level_model import LEVEL_SEED, fit_level_model
 from loglantern.ml.selection import PENALTIES, cross_validate_penalties
 from loglantern.ml.storage import require_free, save_model
 from loglantern.operators.attributes import extract_key_values, numeric_key_values
@@ -19,12 +19,13 @@ from loglantern.operators.profiling import length_statistics
 from loglantern.operators.sampling import TEST, TRAIN, train_test_split
 from loglantern.operators.text import StopWords, english_stop_words, preprocess_logs
 from loglantern.scratch import materialize
-from loglantern.session import run_concurrently
+from loglantern.session import run_concurrently, small_table
 from loglantern.sources.text_files import Paths, read_log_text
 
 PREVIEW_ROWS = 20
 
 _PREVIEW_COLUMNS = ("datetime", "component", "content", "tokens", "words", "bigrams", "pairs")
+_OUTCOME_COLUMNS = ("predicted", "confidence")
 
 
 def classify_levels(
@@ -42,17 +43,28 @@ def classify_levels(
     encoder = MessageEncoder(stop_words)
     encoded = _encode_lines(lines, encoder)
     examples = train_test_split(encoded.where("modelled").drop("modelled", "content_length"), LEVEL_SEED)
-    profile, model = run_concurrently(
-        spark, [lambda: _profile(encoded), lambda: fit_level_model(examples.where(F.col("split") == TRAIN), encoder)]
+    profile, previews, model = run_concurrently(
+        spark,
+        [
+            lambda: _profile(encoded),
+            lambda: _previews(record=preprocess_logs(kept_records(lines), year, stop_words).select(*_PREVIEW_COLUMNS)),
+            lambda: fit_level_model(examples.where(F.col("split") == TRAIN), encoder),
+        ],
     )
-    preprocessed = preprocess_logs(kept_records(lines), year, stop_words)
-    evaluation, _ = run_concurrently(
+    scored = model.score_encoded(examples)
+    tested = scored.where(F.col("split") == TEST)
+    features, predictions = (tested.select("line_id", "level", *own) for own in (["features"], _OUTCOME_COLUMNS))
+    test_previews, scores, _ = run_concurrently(
         spark,
-        [lambda: _evaluate(model, examples, preprocessed), lambda: save_model(spark, model, model_path, overwrite)],
+        [
+            lambda: _previews(feature=features, prediction=predictions),
+            lambda: _evaluate(tested),
+            lambda: save_model(spark, model, model_path, overwrite),
+        ],
     )
-    report = {**profile, **evaluation}
+    report = {**profile, **previews, **test_previews, **scores}
     log_report(report)
-    return TrainingRun(model.score_encoded(examples), report)
+    return TrainingRun(scored, report)
 
 
 def classify_log_files(
@@ -104,17 +116,15 @@ def _profile(encoded: DataFrame) -> Report:
     return {**volume_sections(line_count, levels.asDict()), "content_lengths": [lengths.asDict()]}
 
 
-def _evaluate(model: LevelModel, examples: DataFrame, preprocessed: DataFrame) -> Report:
-    tested = model.score_encoded(examples.where(F.col("split") == TEST))
-    previews = {
-        "record_preview": preprocessed.select(*_PREVIEW_COLUMNS),
-        "feature_preview": tested.select("line_id", "level", "features"),
-        "prediction_preview": tested.select("line_id", "level", "predicted", "confidence"),
-    }
-    counts = materialize(confusion_counts(tested, "level", "predicted"), "confusion")
+def _previews(**stages: DataFrame) -> Report:
+    return collect_sections({f"{stage}_preview": rows.limit(PREVIEW_ROWS) for stage, rows in stages.items()})
+
+
+def _evaluate(tested: DataFrame) -> Report:
+    cells = confusion_counts(tested, "level", "predicted")
+    counts = small_table(tested.sparkSession, cells.collect(), cells.schema.toDDL()).coalesce(1)
     return collect_sections(
         {
-            **{title: rows.limit(PREVIEW_ROWS) for title, rows in previews.items()},
             "test_accuracy": accuracy(counts),
             "test_confusion": confusion_by_actual(counts, LEVELS).orderBy("actual"),
             "test_scores": class_metrics(counts).withColumnRenamed("class", "level").orderBy("level"),

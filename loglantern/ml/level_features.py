@@ -10,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.arrays import bind, constant_array
 from loglantern.functions.vectors import size_metadata, sparse_vector
 from loglantern.ml.training import assemble_features, rescale, scale_factor
 from loglantern.operators.attributes import MAX_KEYS, extract_key_values, filter_has_pairs, numeric_key_values
-from loglantern.operators.indexing import apply_index, index_from_counts
+from loglantern.operators.indexing import apply_index, fit_frequency_index
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.text import StopWords, ngrams, remove_stopwords, tokenize_alpha
-from loglantern.operators.weighting import BUCKETS, apply_weights, hashing_tf, idf_weights, used_positions
+from loglantern.operators.weighting import BUCKETS, apply_weights, document_frequencies, hashing_tf, idf_weights
 from loglantern.scratch import materialize
 from loglantern.session import run_concurrently
 
@@ -56,30 +56,12 @@ class MessageEncoder:
         return materialize(encoded.drop("content"), "examples")
 
 
-def tally_examples(examples: DataFrame) -> DataFrame:
-    """All that fitting needs to know of encoded rows, from one pass, as a scratch table.
-
-    Each row has a ``kind``: a bucket (``position``) of ``words`` or ``bigrams``, or an ``attribute``, ``component``
-    or ``level`` by ``name``. It gives the ``line_count`` of the rows with that, and an attribute's ``largest`` size.
-    """
-    absent = {"position": F.lit(-1), "name": F.lit(""), "size": F.lit(0.0)}
-
-    def item(kind: str, **fields: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), *(value.alias(name) for name, value in (absent | fields).items()))
-
-    items = F.concat(
-        F.transform(used_positions(F.col("word_counts")), lambda at: item("words", position=at)),
-        F.transform(used_positions(F.col("bigram_counts")), lambda at: item("bigrams", position=at)),
-        F.transform(F.map_entries("numeric_pairs"), lambda pair: item("attribute", name=pair.key, size=pair.value)),
-        F.array(item("component", name=F.col("component")), item("level", name=F.col("level"))),
-    )
-    per_item = examples.select(F.inline(items)).groupBy("kind", "position", "name")
-    return materialize(per_item.agg(F.count("*").alias("line_count"), F.max(F.abs("size")).alias("largest")), "tallies")
-
-
-def commonest(tallies: DataFrame, kind: str, n: int) -> list[Row]:
-    """The ``n`` :func:`tally_examples` rows of a kind with the most lines, ties in code point order."""
-    return tallies.where(F.col("kind") == kind).orderBy(F.desc("line_count"), "name").limit(n).collect()
+def _commonest_attributes(examples: DataFrame, max_keys: int) -> dict[str, float]:
+    """The keys that most rows have, commonest first and ties in code point order, each with its scale factor."""
+    per_key = examples.select(F.explode("numeric_pairs")).groupBy("key")
+    sizes = per_key.agg(F.count("*").alias("line_count"), F.max(F.abs("value")).alias("largest"))
+    ranked = sizes.orderBy(F.desc("line_count"), "key").limit(max_keys)
+    return {row.key: scale_factor(row.largest) for row in ranked.collect()}
 
 
 @dataclass(frozen=True)
@@ -112,27 +94,26 @@ class LevelFeatures:
         max_keys: int = MAX_KEYS,
         groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> LevelFeatures:
-        """Learn the layout from encoded rows, which are read once."""
-        return cls.from_tallies(tally_examples(examples), buckets, max_keys, groups)
+        """Learn the layout from encoded rows."""
+        return cls.fit_with_levels(examples, buckets, max_keys, groups)[0]
 
     @classmethod
-    def from_tallies(cls, tallies: DataFrame, buckets: int, max_keys: int, groups: Sequence[str]) -> LevelFeatures:
-        """Learn the layout from :func:`tally_examples`."""
-        components = tallies.where("kind = 'component' AND name IS NOT NULL").withColumnRenamed("name", "component")
-        counts, keys, ranks = run_concurrently(
-            tallies.sparkSession,
+    def fit_with_levels(
+        cls, examples: DataFrame, buckets: int, max_keys: int, groups: Sequence[str]
+    ) -> tuple[LevelFeatures, tuple[str, ...]]:
+        """Learn the layout, and list the levels, commonest first. Three jobs side by side read each column once."""
+        counted = ("word_counts", "bigram_counts")
+        per_level, factors, ranks = run_concurrently(
+            examples.sparkSession,
             [
-                lambda: tallies.where(F.col("kind").isin("words", "bigrams", "level")).collect(),
-                lambda: commonest(tallies, "attribute", max_keys),
-                lambda: index_from_counts(components.select("component", "line_count"), "component"),
+                lambda: document_frequencies(examples, counted, "level"),
+                lambda: _commonest_attributes(examples, max_keys),
+                lambda: fit_frequency_index(examples, "component"),
             ],
         )
-        documents = sum(row.line_count for row in counts if row.kind == "level")
-        weights = [
-            idf_weights({row.position: row.line_count for row in counts if row.kind == kind}, documents, buckets)
-            for kind in ("words", "bigrams")
-        ]
-        return cls(*weights, [key.name for key in keys], [scale_factor(key.largest) for key in keys], ranks, groups)
+        weights = [idf_weights(per_level, col, buckets) for col in counted]
+        levels = tuple(row.level for row in sorted(per_level, key=lambda row: (-row.line_count, row.level)))
+        return cls(*weights, list(factors), list(factors.values()), ranks, groups), levels
 
     @property
     def slots(self) -> list[tuple[str, int]]:

@@ -10,29 +10,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.ml.level_features import (
-    DEFAULT_GROUPS,
-    ENCODED_COLUMNS,
-    LevelFeatures,
-    MessageEncoder,
-    commonest,
-    tally_examples,
-)
+from loglantern.ml.level_features import DEFAULT_GROUPS, ENCODED_COLUMNS, LevelFeatures, MessageEncoder
 from loglantern.ml.training import MAX_ITERATIONS, PENALTY, NothingToLearn, level_label, train_level_classifier
 from loglantern.operators.attributes import MAX_KEYS
 from loglantern.operators.layout import with_column_once
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.sampling import TRAIN, train_test_split
 from loglantern.operators.text import StopWords
-from loglantern.scratch import materialize
+from loglantern.scratch import cached
 from loglantern.session import run_concurrently
 from loglantern.sources.filesystem import Folder
 
 LEVEL_SEED = 1234
 
-# A level is one ASCII letter, digit or underscore.
-_MOST_LEVELS = 63
-
 
 def with_level_probabilities(
     vectors: DataFrame, classifier: LogisticRegressionModel, levels: Sequence[str]
@@ -76,17 +66,10 @@ class TrainingSetup:
         groups: Sequence[str] = DEFAULT_GROUPS,
     ) -> TrainingSetup:
         """Learn the setup from rows that ``encoder`` has encoded."""
-        tallies = tally_examples(examples)
-        features, levels = run_concurrently(
-            examples.sparkSession,
-            [
-                lambda: LevelFeatures.from_tallies(tallies, encoder.buckets, max_keys, groups),
-                lambda: commonest(tallies, "level", _MOST_LEVELS),
-            ],
-        )
+        features, levels = LevelFeatures.fit_with_levels(examples, encoder.buckets, max_keys, groups)
         if not levels:
             raise NothingToLearn
-        return cls(encoder, features, tuple(level.name for level in levels))
+        return cls(encoder, features, levels)
 
     def vectorize(self, encoded: DataFrame) -> DataFrame:
         """Add ``features`` to encoded rows."""
@@ -161,13 +144,10 @@ def fit_level_model(
     max_keys: int = MAX_KEYS,
     groups: Sequence[str] = DEFAULT_GROUPS,
 ) -> LevelModel:
-    """Fit features and classifier on rows that ``encoder`` has encoded.
-
-    The vectors go to a scratch table rather than a cache, because Spark ML caches a copy of its own.
-    """
+    """Fit features and classifier on rows that ``encoder`` has encoded."""
     setup = TrainingSetup.fit(examples, encoder, max_keys, groups)
-    vectors = materialize(setup.labelled_vectors(examples), "vectors")
-    return LevelModel(setup, train_level_classifier(vectors, max_iter, penalty))
+    with cached(setup.labelled_vectors(examples)) as vectors:
+        return LevelModel(setup, train_level_classifier(vectors, max_iter, penalty))
 
 
 def split_examples(records: DataFrame, encoder: MessageEncoder, require_pairs: bool = True) -> DataFrame:

@@ -1,7 +1,7 @@
 """Replacing categories by numbers.
 
 ``StringIndexer`` gathers all distinct values in one place. Component tags are free text and keep growing
-with the fleet, so an index here is a distributed table.
+with the fleet, so an index here is a distributed table. Only a short one is numbered without a distributed sort.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from loglantern.operators.lookup import Lookup
 from loglantern.operators.sequences import number_rows
+from loglantern.scratch import materialize
+from loglantern.session import small_table
+
+SHORT_INDEX = 10_000
 
 
 def _counted(df: DataFrame, col: str) -> DataFrame:
@@ -18,23 +22,23 @@ def _counted(df: DataFrame, col: str) -> DataFrame:
 
 
 def _numbered(counts: DataFrame, col: str, order_by: list[str | Column]) -> Lookup:
+    first = counts.orderBy(*order_by).limit(SHORT_INDEX + 1).collect()
+    if len(first) <= SHORT_INDEX:
+        schema = f"`{col}` {counts.schema[col].dataType.simpleString()}, `{col}_index` int"
+        ranks = [(row[col], rank) for rank, row in enumerate(first)]
+        return Lookup(small_table(counts.sparkSession, ranks, schema), (col,))
     numbered = number_rows(counts, order_by, "_number")
     return Lookup(numbered.select(col, F.col("_number").cast("int").alias(f"{col}_index")), (col,))
 
 
-def index_from_counts(counts: DataFrame, col: str) -> Lookup:
-    """:func:`fit_frequency_index` from each value of ``col`` with its ``line_count``."""
-    return _numbered(counts, col, [F.desc("line_count"), col])
-
-
 def fit_frequency_index(df: DataFrame, col: str) -> Lookup:
     """Number the values of ``col`` from 0, the most frequent first and ties in code point order."""
-    return index_from_counts(_counted(df, col), col)
+    return _numbered(_counted(df, col), col, [F.desc("line_count"), col])
 
 
 def fit_alphabetical_index(df: DataFrame, col: str) -> Lookup:
     """Number the values of ``col`` from 0 in code point order."""
-    return _numbered(_counted(df, col), col, [col])
+    return _numbered(materialize(_counted(df, col), "values"), col, [col])
 
 
 def apply_index(df: DataFrame, index: Lookup, strict: bool = False) -> DataFrame:
@@ -48,7 +52,7 @@ def apply_index(df: DataFrame, index: Lookup, strict: bool = False) -> DataFrame
 
 
 def index_by_frequency(df: DataFrame, col: str) -> DataFrame:
-    """Add ``<col>_index``, the rank of the row's value by its frequency in ``df``, which is read twice."""
+    """Add ``<col>_index``, the rank of the row's value by its frequency in ``df``, which should be cheap to read."""
     return apply_index(df, fit_frequency_index(df, col))
 
 

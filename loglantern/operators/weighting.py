@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.arrays import densify
@@ -51,28 +53,23 @@ def hashing_tf_dense(df: DataFrame, col: str, by: Sequence[str], num_features: i
     )
 
 
-def used_positions(counts: Column) -> Column:
-    """The positions at which a vector of counts is above 0."""
-    return F.filter(vector_entries(counts), lambda entry: entry["value"] > 0)["position"]
+def document_frequencies(df: DataFrame, cols: Sequence[str], by: Column | str) -> list[Row]:
+    """In one pass, per value of ``by``: its ``line_count``, and for each vector column the rows using each position."""
+    used = [Summarizer.numNonZeros(F.col(col)).alias(col) for col in cols]
+    return df.groupBy(by).agg(F.count("*").alias("line_count"), *used).collect()
 
 
-def idf_weights(frequency: Mapping[int, int], documents: int, num_features: int, smooth: bool = False) -> list[float]:
+def idf_weights(frequencies: Sequence[Row], col: str, num_features: int, smooth: bool = False) -> list[float]:
     """``ln((N + 1) / (df + 1))`` for each position. ``smooth`` adds 1, so that a term in every row still counts."""
-    return [smooth + math.log((documents + 1) / (frequency.get(at, 0) + 1)) for at in range(num_features)]
+    documents = sum(row.line_count for row in frequencies)
+    used = sum((row[col].toArray() for row in frequencies), np.zeros(num_features))
+    return [smooth + math.log((documents + 1) / (count + 1)) for count in used.tolist()]
 
 
 def fit_idf(df: DataFrame, cols: Sequence[str], num_features: int = BUCKETS, smooth: bool = False) -> list[list[float]]:
-    """The :func:`idf_weights` of each of several columns of count vectors.
-
-    One pass finds ``N`` and all frequencies, and unlike Spark ML's ``IDF`` it accepts an empty table.
-    """
-    every_row = -1
-    used = F.array_append(used_positions(F.col("stacked")), every_row)
-    positions = _stack(df, dict(zip(cols, cols))).select("kind", F.explode(used).alias("position"))
-    frequencies: dict[str, dict[int, int]] = {col: {} for col in cols}
-    for col, position, count in positions.groupBy("kind", "position").count().collect():
-        frequencies[col][position] = count
-    return [idf_weights(own, own.get(every_row, 0), num_features, smooth) for own in frequencies.values()]
+    """The :func:`idf_weights` of several columns of count vectors. Unlike Spark ML's ``IDF`` it accepts no rows."""
+    frequencies = document_frequencies(df, cols, F.lit("all"))
+    return [idf_weights(frequencies, col, num_features, smooth) for col in cols]
 
 
 def apply_weights(df: DataFrame, col: str, output: str, weights: Sequence[float]) -> DataFrame:

@@ -74,7 +74,9 @@ def test_a_lookup_refuses_joins_that_salting_would_duplicate(spark):
         Lookup(spark.range(1), ("id",)).attach(spark.range(1), "full")
 
 
-def test_frequency_index_breaks_ties_by_code_point(spark):
+@pytest.mark.parametrize("short_index", [3, 4], ids=["sorted by Spark", "short"])
+def test_frequency_index_breaks_ties_by_code_point(spark, monkeypatch, short_index):
+    monkeypatch.setattr("loglantern.operators.indexing.SHORT_INDEX", short_index)
     indexed = index_by_frequency(contents_table(spark, ["b", "z", "z", "B", None, "é"]), "content")
     assert column_values(indexed, "content_index") == [2, 0, 0, 1, None, 3]
 
