@@ -18,7 +18,7 @@ from loglantern.llm.pii import ENTITY_KINDS, TERM_KIND, sanitize
 from loglantern.llm.quality import RuleEnsemble, fit_quality_rules, score_quality
 from loglantern.llm.tables import ranks_path, read_table
 from loglantern.llm.top_k import top_k_search
-from loglantern.llm.warc import read_records, write_archive
+from loglantern.llm.warc import REVISIT_KEYS, read_records, write_archive
 from loglantern.llm.words import word_count
 from loglantern.operators.lookup import Lookup
 from loglantern.scratch import materialize, scratch_path
@@ -75,7 +75,8 @@ def trigram_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its entities counted by kind, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document, counts and a digest of the spans of the ``ENTITY_KINDS``, and all spans as ``kind:start:end``."""
+    base_kinds = [kind.name for kind in ENTITY_KINDS]
 
     def listing(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -85,8 +86,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return sanitize(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(count(kind.name) for kind in ENTITY_KINDS),
-        F.sha2(listing(F.filter("pii_spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        *map(count, base_kinds),
+        F.sha2(listing(F.filter("pii_spans", lambda span: span["kind"].isin(base_kinds))), 256).alias("base_sha256"),
         listing(F.col("pii_spans")).alias("spans"),
         count(TERM_KIND),
     )
@@ -137,16 +138,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(write_archive(read_table(spark, data_dir, "pages"), path), path).select(
         "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
         "record_type",
         "refers_to",
     )
     records = materialize(records, "records-read")
     responses = records.where("record_type = 'response'")
-    payloads = responses.selectExpr("page_id AS refers_to", "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    revisited = payloads.join(revisits.select("refers_to").distinct(), "refers_to").distinct()
-    return responses.unionByName(Lookup(materialize(revisited, "revisited"), ("refers_to",)).attach(revisits))
+    payloads = responses.selectExpr("page_id AS refers_to", "payload_digest", "payload_bytes")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
+    revisited = payloads.join(revisits.select(*REVISIT_KEYS).distinct(), list(REVISIT_KEYS)).distinct()
+    return responses.unionByName(Lookup(materialize(revisited, "revisited"), REVISIT_KEYS).attach(revisits))
 
 
 ARCHIVE_ROUND_TRIP_SQL = """

@@ -39,6 +39,8 @@ INDEX_SCHEMA = (
     " file string, offset long, length long"
 )
 RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
+# What names the response of a revisit. The page alone does not, since it may have been fetched again after a change.
+REVISIT_KEYS = ("refers_to", "payload_digest")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
@@ -252,12 +254,13 @@ def read_pages(
     responses = (
         read_index(selected.sparkSession, path)
         .where("record_type = 'response'")
-        .join(selected.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
-        .groupBy(F.col("page_id").alias("refers_to"))
+        .withColumn("refers_to", F.col("page_id"))
+        .join(selected.select(*REVISIT_KEYS).distinct(), list(REVISIT_KEYS), "left_semi")
+        .groupBy(*REVISIT_KEYS)
         .agg(F.min(F.struct("file", "offset", "length")).alias("place"))
-        .select("refers_to", "place.*")
+        .select(*REVISIT_KEYS, "place.*")
     )
-    responses = Lookup(materialize(responses, "revisited"), ("refers_to",))
-    revisits = responses.attach(selected.select("page_id", "url", "refers_to"), "inner").drop("refers_to")
+    responses = Lookup(materialize(responses, "revisited"), REVISIT_KEYS)
+    revisits = responses.attach(selected.select("page_id", "url", *REVISIT_KEYS), "inner").drop(*REVISIT_KEYS)
     ranges = selected.where("record_type = 'response'").select(*revisits.columns).unionByName(revisits)
     return _fetch(ranges, path, max_gap, max_read).selectExpr("page_id", "url", "string(payload) AS html")

@@ -3,8 +3,10 @@
 import html
 import re
 import zlib
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +37,15 @@ def sql(data_dir: str, query: str) -> list[tuple]:
     return connection.sql(query).fetchall()
 
 
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write these rows as a corpus, whose other tables are empty."""
+    for name, ddl in SCHEMAS.items():
+        schema = arrow_schema(ddl)
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def texts(small_dir) -> list[tuple[int, str]]:
     return sql(small_dir, "SELECT doc_id, text FROM documents")
@@ -42,9 +53,7 @@ def texts(small_dir) -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_schema(schema).empty_table(), tmp_path / f"{name}.parquet")
-    assert query(spark, str(tmp_path)).collect() == []
+    assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -93,6 +102,20 @@ def test_personal_data_holds_the_plain_spans(spark, small_dir, texts):
         assert re.fullmatch(rf"{base}(,(number|term):\d+:\d+)*", row.spans)
 
 
+def test_added_spans_stay_out_of_the_base_digest(spark, tmp_path):
+    # A made-up address, and made-up numbers that run into each other.
+    text = "a@b.example +1 (555) 010-0199 4111111111111111"
+    found = queries.personal_data(spark, write_corpus(tmp_path, documents=[(1, text), (2, None)]))
+    expected = [(1, sha256("email:0:11"), "email:0:11,number:12:29,number:30:46"), (2, sha256(""), "")]
+    assert_rows(found.select("doc_id", "base_sha256", "spans"), expected)
+
+
+def test_a_page_fetched_twice_gives_each_revisit_its_own_payload(spark, tmp_path):
+    old, new = "old " * 30, "newer " * 30
+    corpus = write_corpus(tmp_path, pages=[(1, None, old), (1, None, new), (2, None, old), (3, None, new)])
+    assert_rows(queries.archive_round_trip(spark, corpus), sql(corpus, queries.ARCHIVE_ROUND_TRIP_SQL))
+
+
 def test_quality_is_right_on_held_out_labels(spark, medium_dir):
     rows = queries.quality_scores(spark, medium_dir).collect()
     labels = dict(sql(medium_dir, "SELECT doc_id, quality FROM labels"))

@@ -45,6 +45,13 @@ def test_records_and_pages_come_back(spark, archive):
     assert_rows(read_pages(index.where("page_id IN (5, 11)"), str(archive)), [PAGES[0], PAGES[6]])
 
 
+def test_revisits_find_the_right_version_of_a_page_that_changed(spark, tmp_path):
+    old, new = "old " * 30, "newer " * 30
+    pages = [(1, "http://a.example/", old), (1, "http://a.example/", new), (2, None, old), (3, None, new)]
+    index = write_archive(small_table(spark, pages, SCHEMAS["pages"]), str(tmp_path))
+    assert_rows(read_pages(index, str(tmp_path)), pages)
+
+
 def test_files_can_be_read_from_start_to_end_without_the_index(archive):
     types, files = [], list(archive.glob("records/*.warc.gz"))
     for rest in (gzip.decompress(file.read_bytes()) for file in files):
