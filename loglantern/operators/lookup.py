@@ -6,8 +6,9 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from loglantern.session import small_table
 
@@ -15,9 +16,18 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CELL = 24
 
 
+def _cell_bytes(field: StructField) -> Column:
+    """A generous size of a value in memory. In JSON, each item of a nested value takes two characters or more."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return _BYTES_PER_CELL + F.coalesce(F.octet_length(field.name).cast("long"), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(_BYTES_PER_CELL)
+    return _BYTES_PER_CELL // 2 * F.octet_length(F.to_json(F.array(field.name))).cast("long")
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table of scalars with one row per ``keys``, such as a vocabulary. It should be cheap to read again.
+    """A table with one row per ``keys``, such as a vocabulary. It should be cheap to read again.
 
     Such tables grow with the logs, so this one is measured first and broadcast only up to
     ``broadcast_bytes``. A larger one is joined by shuffle, with the rows of hot keys spread over many tasks.
@@ -29,8 +39,7 @@ class Lookup:
 
     @cached_property
     def _size(self) -> Row:
-        texts = [name for name, data_type in self.table.dtypes if data_type == "string"]
-        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_CELL * len(self.table.columns)
+        row_bytes = sum(map(_cell_bytes, self.table.schema))
         return self.table.agg(
             F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
         ).first()

@@ -69,6 +69,17 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, many_partitions):
     assert max(sizes) < 3200 / 3
 
 
+@pytest.mark.parametrize("value", ["repeat('x', n)", "binary(repeat('x', n))", "sequence(1, n)", "struct(space(n))"])
+def test_a_lookup_with_large_values_of_any_type_is_not_broadcast(spark, capsys, value):
+    def plan(length: int) -> str:
+        table = spark.range(3).selectExpr("id", f"{length} AS n").selectExpr("id", f"IF(id > 0, {value}, NULL) AS v")
+        Lookup(table, ("id",), broadcast_bytes=2000).attach(spark.range(5)).explain()
+        return capsys.readouterr().out
+
+    assert "SortMergeJoin" not in plan(1)
+    assert "SortMergeJoin" in plan(2000)
+
+
 def test_a_lookup_refuses_joins_that_salting_would_duplicate(spark):
     with pytest.raises(ValueError, match="full"):
         Lookup(spark.range(1), ("id",)).attach(spark.range(1), "full")
