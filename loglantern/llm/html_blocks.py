@@ -17,15 +17,26 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+_WORD_CHARACTER = re.compile(r"\w")
 
 # HTML elements by their part in a page's layout. Any element not listed here runs on within its block.
 _FURNITURE = frozenset("nav header footer aside form menu dialog button select template svg canvas object".split())
-_CONTAINERS = _FURNITURE | frozenset("main article section div center table td ul ol dl blockquote figure".split())
-_BREAKS = _CONTAINERS | frozenset(
-    "html head body p h1 h2 h3 h4 h5 h6 hgroup li dt dd tr th thead tbody tfoot caption figcaption pre address"
+_CONTAINERS = _FURNITURE | frozenset("main article section div center table td ul ol dl blockquote figure pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BREAKS = (_CONTAINERS | HEADINGS).union(
+    "html head body p hgroup li dt dd tr th thead tbody tfoot caption figcaption address"
     " details summary fieldset legend br hr".split()
 )
 _NEVER_FURNITURE = frozenset("html body area base br col embed hr img input link meta param source track wbr".split())
+# For an element that was left open, the start tags that cannot stand inside it and so end it.
+_ENDED_BY = {
+    "p": _BREAKS - {"br"},
+    "li": {"li"},
+    "td": {"td", "th", "tr"},
+    "header": {"main"},
+    "nav": {"main"},
+    "aside": {"main"},
+}
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
@@ -35,7 +46,9 @@ _FURNITURE_WORDS = frozenset(
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # Words of names that describe one page, not a part of the layout, as in "has-sidebar". Such names are ignored.
-_STATE_WORDS = frozenset("has with without no is tag category".split())
+_STATE_WORDS = frozenset("has with without no is open closed enabled disabled tag category".split())
+# Outside an article, a container with this many links and no other words is a menu, whatever its name.
+_MENU_LINKS = 3
 
 
 class Container(NamedTuple):
@@ -48,9 +61,13 @@ class Container(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text between two breaks, with references decoded and white space made single."""
+    """A run of text between two breaks, with references decoded and white space made single.
+
+    ``tag`` is the start tag that began it, and empty after an end tag.
+    """
 
     container: int
+    tag: str
     text: str
     link_chars: int
 
@@ -66,21 +83,26 @@ def _words_in(name: str) -> set[str]:
     return set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()))
 
 
-def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is furniture. A header within an article is that article's own."""
-    excused = {"header"} if in_article else set()
+def _describe(tag: str, attribute_text: str, open_tags: Counter[str]) -> tuple[str, bool]:
+    """An element's step in a path, and whether it is furniture.
+
+    A header within an article is that article's own. Some names say nothing about their element: those of ``main``
+    describe the layout around it, a heading's id repeats its wording, and those within a listing colour its syntax.
+    """
+    excused = {"header"} if open_tags["article"] else set()
     by_tag = tag in _FURNITURE and tag not in excused
     if not attribute_text:
         return tag, by_tag
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     classes, element_id = attributes.get("class", "").split(), attributes.get("id", "").split()
     wordings = {name: words for name in classes + element_id if not (words := _words_in(name)) & _STATE_WORDS}
+    telling = [] if tag == "main" or open_tags["pre"] else classes if tag in HEADINGS else classes + element_id
     furniture = (
         by_tag
         or "hidden" in attributes
         or attributes.get("role") in _FURNITURE_ROLES
         or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-        or any((words - excused) & _FURNITURE_WORDS for words in wordings.values())
+        or any((wordings[name] - excused) & _FURNITURE_WORDS for name in telling if name in wordings)
     )
     lasting_names = {re.sub(r"\d+", "0", name.lower()) for name in classes or element_id if name in wordings}
     return ".".join([tag, *sorted(lasting_names)]), furniture
@@ -91,52 +113,81 @@ def _decode_references(text: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
+class _PageReader:
+    """Builds a ``page`` from its texts and tags, which are given in order."""
+
+    def __init__(self) -> None:
+        self.page = Page([Container(-1, "", "", False)], [])
+        self._current, self._open_tags = 0, Counter()
+        self._block_tag, self._pieces, self._link_chars = "", [], 0
+        # The container in which the open link began, if there is one.
+        self._link_owner: int | None = None
+        # The links and the unlinked runs of words so far, and how many there were when each open container began.
+        self._links, self._wordings, self._counts_at_start = 0, 0, []
+
+    def add_text(self, text: str) -> None:
+        self._pieces.append(text)
+        if self._link_owner is not None:
+            self._link_chars += len(text)
+        elif _WORD_CHARACTER.search(text):
+            self._wordings += 1
+
+    def start_tag(self, tag: str, attribute_text: str) -> None:
+        containers = self.page.containers
+        if tag == "a" and "href" in attribute_text.lower():
+            self._link_owner, self._links = self._current, self._links + 1
+        if tag in _BREAKS:
+            self.end_block()
+            while tag in _ENDED_BY.get(containers[self._current].tag, ()):
+                self._close_container()
+            self._block_tag = self._block_tag if tag == "br" else tag
+        tracked = tag in _CONTAINERS or self._open_tags.get(tag)
+        if tracked or tag not in _NEVER_FURNITURE and _TELLING_ATTRIBUTE.search(attribute_text):
+            step, furniture = _describe(tag, attribute_text, self._open_tags)
+            if (tracked or furniture) and not attribute_text.endswith("/"):
+                self.end_block()
+                containers.append(Container(self._current, tag, step, furniture))
+                self._current = len(containers) - 1
+                self._open_tags[tag] += 1
+                self._counts_at_start.append((self._links, self._wordings))
+
+    def end_tag(self, tag: str) -> None:
+        if tag == "a":
+            self._link_owner = None
+        if tag in _BREAKS:
+            self.end_block()
+            self._block_tag = ""
+        if self._open_tags.get(tag):
+            self.end_block()
+            while self.page.containers[self._current].tag != tag:
+                self._close_container()
+            self._close_container()
+
+    def end_block(self) -> None:
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            self.page.blocks.append(Block(self._current, self._block_tag, text, min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0
+
+    def _close_container(self) -> None:
+        container, (links, wordings) = self.page.containers[self._current], self._counts_at_start.pop()
+        if self._links - links >= _MENU_LINKS and self._wordings == wordings and not self._open_tags["article"]:
+            self.page.containers[self._current] = container._replace(furniture=True)
+        if self._link_owner == self._current:
+            self._link_owner = None
+        self._open_tags[container.tag] -= 1
+        self._current = container.parent
+
+
 def read_page(markup: str) -> Page:
     """Scan a page once. An end tag closes whatever is still open inside it, and a stray one is ignored."""
-    containers, blocks = page = Page([Container(-1, "", "", False)], [])
-    current, open_tags = 0, Counter()
-    pieces, link_chars, in_link = [], 0, False
-
-    def end_block() -> None:
-        nonlocal link_chars
-        if pieces and (text := " ".join("".join(pieces).split())):
-            blocks.append(Block(current, text, min(link_chars, len(text))))
-        pieces.clear()
-        link_chars = 0
-
-    def close(tag: str) -> None:
-        nonlocal current
-        end_block()
-        closed = None
-        while closed != tag:
-            closed, current = containers[current].tag, containers[current].parent
-            open_tags[closed] -= 1
-
+    reader = _PageReader()
     parts = iter([*_MARKUP.split(markup), None, None, None, None])
     for text, _, closing, tag, attribute_text in zip(parts, parts, parts, parts, parts):
         if text:
-            pieces.append(_decode_references(text))
-            link_chars += len(pieces[-1]) * in_link
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag == "a":
-            in_link = not closing
-        if tag in _BREAKS:
-            end_block()
-            unclosed = containers[current].tag
-            if not closing and (unclosed == "p" and tag != "br" or unclosed == tag == "li"):
-                close(unclosed)
-        tracked = tag in _CONTAINERS or open_tags.get(tag)
+            reader.add_text(_decode_references(text))
         if closing:
-            if open_tags.get(tag):
-                close(tag)
-        elif tracked or tag not in _NEVER_FURNITURE and _TELLING_ATTRIBUTE.search(attribute_text):
-            step, furniture = _describe(tag, attribute_text, open_tags["article"] > 0)
-            if (tracked or furniture) and not attribute_text.endswith("/"):
-                end_block()
-                containers.append(Container(current, tag, step, furniture))
-                current = len(containers) - 1
-                open_tags[tag] += 1
-    end_block()
-    return page
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), attribute_text)
+    reader.end_block()
+    return reader.page

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.llm.batches import append_columns, small_slices, valid_text
-from loglantern.llm.html_blocks import Page, read_page
+from loglantern.llm.html_blocks import HEADINGS, Block, Page, read_page
 from loglantern.operators.lookup import Lookup
 from loglantern.scratch import materialize
 
@@ -29,7 +29,9 @@ _INHERITED = 0.7
 _DECLARED = {"article": 2.0, "main": 1.3}
 _IN_FURNITURE = 0.01
 # Containers that are parts of an article, such as a long list, and pass on their whole score.
-_PARTS = frozenset("section ul ol dl blockquote figure header".split())
+_PARTS = frozenset("section ul ol dl blockquote figure pre header".split())
+# A headline is looked for in this many containers around a body of text.
+_HEADLINE_REACH = 3
 _WHOLE_PAGE = "page"
 
 
@@ -63,7 +65,24 @@ def _best_container(page: Page) -> int | None:
         trust.append(trust[container.parent] * own)
         scores[at] *= 0 if container.furniture else trust[at] * _DECLARED.get(container.tag, 1)
     best = scores.index(max(scores))
-    return best if scores[best] > 0 else None
+    return _whole_article(page, best) if scores[best] > 0 else None
+
+
+def _whole_article(page: Page, body: int) -> int:
+    """The ``article`` element around a body of text, or else a close wrapper that adds only its missing headline."""
+    wrappers, at = [], body
+    while at > 0 and not page.containers[at].furniture:
+        if page.containers[at].tag == "article":
+            return at
+        wrappers.append(at)
+        at = page.containers[at].parent
+    own = _blocks_under(page, {body})
+    if own[0].tag not in HEADINGS:
+        for wrapper in wrappers[1 : 1 + _HEADLINE_REACH]:
+            first, *rest = _blocks_under(page, {wrapper})
+            if first.tag == "h1" and not first.link_chars and rest == own:
+                return wrapper
+    return body
 
 
 def _vote(markup: str) -> str | None:
@@ -72,12 +91,16 @@ def _vote(markup: str) -> str | None:
     return None if best is None else _paths(page)[best]
 
 
-def _text_under(page: Page, roots: set[int | None]) -> str:
+def _blocks_under(page: Page, roots: set[int | None]) -> list[Block]:
     """The blocks in these containers and in those inside them, furniture apart."""
     inside = [0 in roots]
     for at, container in enumerate(page.containers[1:], 1):
         inside.append(at in roots or inside[container.parent] and not container.furniture)
-    return " ".join(block.text for block in page.blocks if inside[block.container])
+    return [block for block in page.blocks if inside[block.container]]
+
+
+def _text_under(page: Page, roots: set[int | None]) -> str:
+    return " ".join(block.text for block in _blocks_under(page, roots))
 
 
 def _extract(markup: str, winners: Sequence[str]) -> tuple[str, bool]:

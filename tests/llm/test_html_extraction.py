@@ -1,5 +1,7 @@
 """Main texts of made-up pages."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,41 @@ def test_only_the_article_is_left(spark):
     assert_rows(extract_main_text(table).drop("by_consensus"), [(*page[:2], cases[page[2]]) for page in pages])
 
 
+def test_common_layouts_give_the_whole_article(spark):
+    body, menu = LONG.strip(), '<a href="/">Home</a> | <a href="/n">News</a> | <a href="/s">Sport</a>'
+    cases = {
+        f"<article><h1>Title</h1><div><div><p>{body}</div></div></article>": f"Title {body}",
+        f'<div class="post"><h1>Title</h1><div class="entry"><p>{body}</div></div>': f"Title {body}",
+        f"<div><h1>Site</h1><div><h2>Title</h2><p>{body}</div></div>": f"Title {body}",
+        f'<div><h1><a href="/">Site</a></h1><div><p>{body}</div></div>': body,
+        f'<main class="sidebar-left"><p>{body}</main>': body,
+        f'<article class="post comments-open"><p>{body}<article class="comment">First!</article></article>': body,
+        f'<article><h2 id="cookie-dough">Dough</h2><p>{body}<h2 class="share">Share</h2></article>': f"Dough {body}",
+        '<article><pre>x = 1 <span class="comment"># why</span></pre></article>': "x = 1 # why",
+        f'<table><tr><td class="menu"><p>Home<td>{body}</table>': body,
+        f'<header><nav><a href="/">Site<main><p>{body}</main>': body,
+        f'<div class="a1">{menu}</div><p>{body}': body,
+        f"<article><p>{body}<div>{menu}</div></article>": f"{body} Home | News | Sport",
+        f'<article><a name="top"><p>{body}</article><div>A teaser</div>': body,
+        f'<div><a href="/">Left open</div><div>{body}</div>': body,
+    }
+    pages = small_table(spark, [(at, None, markup) for at, markup in enumerate(cases)], SCHEMAS["pages"])
+    assert_rows(extract_main_text(pages).select("page_id", "text"), enumerate(cases.values()))
+
+
+def test_any_jumble_of_tags_gives_some_of_its_words_in_order(spark):
+    rng = random.Random(1)
+    tags = ["div", "p", "td", "li", "main", "nav", "article", "pre", "h1", "br", 'a href="/"', 'span class="ad"']
+    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag.split()[0]}>" for tag in tags), *[" {} "] * 12]
+    markups = ["".join(rng.choice(pieces).format(at) for at in range(40)) for _ in range(2000)]
+    pages = [(at, f"http://host{at % 7}.example/", markup) for at, markup in enumerate(markups)]
+    found = extract_main_text(small_table(spark, pages, SCHEMAS["pages"])).collect()
+    assert len(found) == len(pages)
+    for row in found:
+        words = row.text.split()
+        assert words == [word for word in markups[row.page_id].split() if word.isdigit() and word in words]
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script ", "<script></script ", "</x>", "&#9", "9"])
 def test_hostile_markup_is_read_without_stalling(piece):
     assert read_page("start &#" + piece * 100_000).blocks[0].text.startswith("start")
