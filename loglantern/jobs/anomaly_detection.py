@@ -46,8 +46,8 @@ def detect_anomalies(lines: DataFrame, year: int, cut: float = 0.5) -> TrainingR
     volume = volume_sections(sum(per_level.values()), {level: per_level.get(level, 0) for level in LEVELS})
 
     forest, examples = fit_spike_forest(filter_levels(counts).dropna(subset="datetime"))
-    predictions = predict_spikes(forest, examples, cut)
-    confusion = materialize(confusion_counts(predictions.where(F.col("split") == TEST), "anomaly"), "confusion")
+    tested = predict_spikes(forest, examples.where(F.col("split") == TEST), cut)
+    confusion = materialize(confusion_counts(tested, "anomaly"), "confusion")
     sections = {
         "series_preview": examples.orderBy(*SERIES_KEY).limit(PREVIEW_ROWS),
         "test_accuracy": accuracy(confusion),
@@ -55,7 +55,7 @@ def detect_anomalies(lines: DataFrame, year: int, cut: float = 0.5) -> TrainingR
     }
     report = {**volume, **collect_sections(sections)}
     log_report(report)
-    return TrainingRun(predictions, report)
+    return TrainingRun(predict_spikes(forest, examples, cut), report)
 
 
 def detect_anomalies_in_files(spark: SparkSession, paths: Paths, year: int, cut: float = 0.5) -> TrainingRun:

@@ -55,7 +55,10 @@ def rescale(value: Column, factor: Column) -> Column:
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
-    """Join numeric and vector columns, in order, into one vector."""
+    """Join numeric and vector columns, in order, into one vector.
+
+    Filter rows before this step: Spark counts the assembler as non-deterministic and pushes no filter below it.
+    """
     return VectorAssembler(inputCols=list(cols), outputCol=output).transform(df)
 
 
