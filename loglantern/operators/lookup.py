@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from loglantern.session import small_table
+from loglantern.functions.arrays import constant_array
+from loglantern.operators.key_filter import bitmaps_for, split_by_keys
 
+# The most bytes that one lookup broadcasts, and the session setting that changes this.
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.loglantern.broadcastBytes"
 _BYTES_PER_CELL = 24
 
 
@@ -29,13 +32,13 @@ def _cell_bytes(field: StructField) -> Column:
 class Lookup:
     """A table with one row per ``keys``, such as a vocabulary. It should be cheap to read again.
 
-    Such tables grow with the logs, so this one is measured first and broadcast only up to
-    ``broadcast_bytes``. A larger one is joined by shuffle, with the rows of hot keys spread over many tasks.
+    Such tables grow with the logs, so this one is measured first and broadcast only up to ``broadcast_bytes``, by
+    default the session's limit. A larger one is joined by shuffle, with the rows of hot keys spread over many tasks.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
-    broadcast_bytes: int = BROADCAST_BYTES
+    broadcast_bytes: int | None = None
 
     @cached_property
     def _size(self) -> Row:
@@ -44,6 +47,17 @@ class Lookup:
             F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
         ).first()
 
+    @property
+    def _limit(self) -> int:
+        if self.broadcast_bytes is not None:
+            return self.broadcast_bytes
+        return int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+    @property
+    def _key_hash(self) -> Column:
+        """A hash of the keys in the table's types, because an int and a long that join hash differently."""
+        return F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
+
     @property
     def row_count(self) -> int:
         """The number of keys."""
@@ -53,15 +67,28 @@ class Lookup:
         """Join ``rows`` to the table. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot make a {how!r} join")
-        if self._size["bytes"] <= self.broadcast_bytes:
+        if self._size["bytes"] <= self._limit:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return self._salted_join(rows, how)
 
+    def attach_to_few(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Like :meth:`attach`, for large rows of which few have a match and that are cheap to read again.
+
+        Where the table is too large to broadcast, a Bloom filter of its keys is broadcast within the same limit, and
+        only the rows that pass it are shuffled. Such a filter holds up to two keys a byte; with more, all rows move.
+        """
+        bitmaps = bitmaps_for(self.row_count, self._limit)
+        if self._size["bytes"] <= self._limit or not bitmaps:
+            return self.attach(rows, how)
+        candidates, unmatched = split_by_keys(rows, self.table, self._key_hash, bitmaps)
+        joined = self.attach(candidates, how)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot_keys = F.broadcast(self._hot_keys(rows))
 
         def with_salt_count(df: DataFrame) -> DataFrame:
-            hashed = df.withColumn("_key_hash", F.xxhash64(*self.keys))
+            hashed = df.withColumn("_key_hash", self._key_hash)
             return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash").fillna({"_salts": 1})
 
         salted_rows = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
@@ -75,8 +102,9 @@ class Lookup:
         """How many tasks each of the commonest keys needs; at most one row per shuffle partition."""
         spark = rows.sparkSession
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.select(F.xxhash64(*self.keys).alias("key_hash")).rollup("key_hash").count()
+        counts = rows.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
         commonest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(tasks + 1).collect())
         total = commonest.pop(None, 0)
-        salts = [(key_hash, math.ceil(tasks * count / total)) for key_hash, count in commonest.items()]
-        return small_table(spark, salts, "_key_hash bigint, _salts int")
+        salts = [math.ceil(tasks * count / total) for count in commonest.values()]
+        pairs = F.arrays_zip(constant_array(list(commonest), "bigint"), constant_array(salts, "int"))
+        return spark.range(0, 1, numPartitions=1).select(F.inline(pairs)).toDF("_key_hash", "_salts")
