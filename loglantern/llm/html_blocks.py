@@ -16,7 +16,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden|itemprop|aria-label)\b", re.IGNORECASE)
 _WORD_CHARACTER = re.compile(r"\w")
 
 # HTML elements by their part in a page's layout. Any element not listed here runs on within its block.
@@ -41,9 +41,18 @@ _ENDED_BY = {
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
-    " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertisements advertising adverts banner breadcrumb breadcrumbs comment"
+    " comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar"
+    " widget".split()
+)
+# Words that make a header an article's own, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Subheadings with which readers' comments or a list of other articles begin.
+_FURNITURE_HEADING = re.compile(
+    r"(?:reader )?comments(?: \(\d+\))?|\d+ (?:comments?|repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
 )
 # Words of names that describe one page, not a part of the layout, as in "has-sidebar". Such names are ignored.
 _STATE_WORDS = frozenset("has with without no is open closed enabled disabled tag category".split())
@@ -86,21 +95,24 @@ def _words_in(name: str) -> set[str]:
 def _describe(tag: str, attribute_text: str, open_tags: Counter[str]) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture.
 
-    A header within an article is that article's own. Some names say nothing about their element: those of ``main``
-    describe the layout around it, a heading's id repeats its wording, and those within a listing colour its syntax.
+    A header within ``article`` or ``main``, or named after an article, is that article's own. Some names say nothing
+    about their element: those of ``main`` describe the layout around it, a heading's id repeats its wording, and
+    those within a listing colour its syntax.
     """
-    excused = {"header"} if open_tags["article"] else set()
-    by_tag = tag in _FURNITURE and tag not in excused
+    excused = {"header"} if open_tags["article"] or open_tags["main"] else set()
     if not attribute_text:
-        return tag, by_tag
+        return tag, tag in _FURNITURE and tag not in excused
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     classes, element_id = attributes.get("class", "").split(), attributes.get("id", "").split()
     wordings = {name: words for name in classes + element_id if not (words := _words_in(name)) & _STATE_WORDS}
     telling = [] if tag == "main" or open_tags["pre"] else classes if tag in HEADINGS else classes + element_id
+    if any(words & _ARTICLE_WORDS for words in wordings.values()):
+        excused = {"header"}
     furniture = (
-        by_tag
+        (tag in _FURNITURE and tag not in excused)
         or "hidden" in attributes
         or attributes.get("role") in _FURNITURE_ROLES
+        or any(attributes.get(label, "").lower() in _FURNITURE_WORDS for label in ("itemprop", "aria-label"))
         or "display:none" in attributes.get("style", "").replace(" ", "").lower()
         or any((wordings[name] - excused) & _FURNITURE_WORDS for name in telling if name in wordings)
     )
@@ -122,7 +134,7 @@ class _PageReader:
         self._block_tag, self._pieces, self._link_chars = "", [], 0
         # The container in which the open link began, if there is one.
         self._link_owner: int | None = None
-        # The links and the unlinked runs of words so far, and how many there were when each open container began.
+        # The links and the unlinked runs of words so far; and these and the blocks when each open container began.
         self._links, self._wordings, self._counts_at_start = 0, 0, []
 
     def add_text(self, text: str) -> None:
@@ -149,7 +161,7 @@ class _PageReader:
                 containers.append(Container(self._current, tag, step, furniture))
                 self._current = len(containers) - 1
                 self._open_tags[tag] += 1
-                self._counts_at_start.append((self._links, self._wordings))
+                self._counts_at_start.append((self._links, self._wordings, len(self.page.blocks)))
 
     def end_tag(self, tag: str) -> None:
         if tag == "a":
@@ -169,14 +181,23 @@ class _PageReader:
         self._pieces, self._link_chars = [], 0
 
     def _close_container(self) -> None:
-        container, (links, wordings) = self.page.containers[self._current], self._counts_at_start.pop()
-        if self._links - links >= _MENU_LINKS and self._wordings == wordings and not self._open_tags["article"]:
+        container, (links, wordings, first_block) = self.page.containers[self._current], self._counts_at_start.pop()
+        is_menu = self._links - links >= _MENU_LINKS and self._wordings == wordings and not self._open_tags["article"]
+        if is_menu or self._is_headed_as_furniture(first_block):
             self.page.containers[self._current] = container._replace(furniture=True)
         if self._link_owner == self._current:
             self._link_owner = None
         self._open_tags[container.tag] -= 1
         self._current = container.parent
 
+    def _is_headed_as_furniture(self, first_block: int) -> bool:
+        """Whether the current container begins with a subheading of its own such as "12 comments"."""
+        if first_block == len(self.page.blocks) or self.page.containers[self._current].tag in ("article", "main"):
+            return False
+        first = self.page.blocks[first_block]
+        is_own_subheading = first.container == self._current and first.tag in HEADINGS and first.tag != "h1"
+        return is_own_subheading and bool(_FURNITURE_HEADING.fullmatch(first.text))
+
 
 def read_page(markup: str) -> Page:
     """Scan a page once. An end tag closes whatever is still open inside it, and a stray one is ignored."""

@@ -8,6 +8,7 @@ article is still found on a page where a teaser or a reader's remark is longer.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ _INHERITED = 0.7
 # Factors for a container whose tag says that it holds the article, and for one inside a form or a named sidebar.
 _DECLARED = {"article": 2.0, "main": 1.3}
 _IN_FURNITURE = 0.01
+# The factor for text that shares its container with the headline, which sets it apart from unnamed boxes beside it.
+_BESIDE_HEADLINE = 3.0
 # Containers that are parts of an article, such as a long list, and pass on their whole score.
 _PARTS = frozenset("section ul ol dl blockquote figure pre header".split())
 # A headline is looked for in this many containers around a body of text.
@@ -48,6 +51,19 @@ def _paths(page: Page) -> list[str]:
     return paths
 
 
+def _is_headline(block: Block) -> bool:
+    return block.tag == "h1" and not block.link_chars
+
+
+def _headline_holders(page: Page) -> Iterator[int]:
+    """The containers that hold a headline, less headers and those with a sibling alike: these are only parts."""
+    alike = Counter((container.parent, container.step) for container in page.containers)
+    for at in {block.container for block in page.blocks if _is_headline(block)}:
+        container = page.containers[at]
+        if container.tag != "header" and alike[container.parent, container.step] == 1:
+            yield at
+
+
 def _best_container(page: Page) -> int | None:
     """The container with the most text outside links and furniture, or None if there is no such text.
 
@@ -56,6 +72,7 @@ def _best_container(page: Page) -> int | None:
     scores = [0.0] * len(page.containers)
     for block in page.blocks:
         scores[block.container] += len(block.text) - block.link_chars
+    headed = {at: _BESIDE_HEADLINE * scores[at] for at in _headline_holders(page)}
     for at in range(len(scores) - 1, 0, -1):
         if not (container := page.containers[at]).furniture:
             scores[container.parent] += scores[at] * (1 if container.step in _PARTS else _INHERITED)
@@ -63,13 +80,14 @@ def _best_container(page: Page) -> int | None:
     for at, container in enumerate(page.containers[1:], 1):
         own = 1 if not container.furniture else _IN_FURNITURE if container.tag in ("form", "div") else 0
         trust.append(trust[container.parent] * own)
-        scores[at] *= 0 if container.furniture else trust[at] * _DECLARED.get(container.tag, 1)
+        factor = 0 if container.furniture else trust[at] * _DECLARED.get(container.tag, 1)
+        scores[at] = factor * max(scores[at], headed.get(at, 0))
     best = scores.index(max(scores))
     return _whole_article(page, best) if scores[best] > 0 else None
 
 
 def _whole_article(page: Page, body: int) -> int:
-    """The ``article`` element around a body of text, or else a close wrapper that adds only its missing headline."""
+    """The ``article`` element around a body of text, or else a close wrapper that adds only headline and lead."""
     wrappers, at = [], body
     while at > 0 and not page.containers[at].furniture:
         if page.containers[at].tag == "article":
@@ -79,8 +97,10 @@ def _whole_article(page: Page, body: int) -> int:
     own = _blocks_under(page, {body})
     if own[0].tag not in HEADINGS:
         for wrapper in wrappers[1 : 1 + _HEADLINE_REACH]:
-            first, *rest = _blocks_under(page, {wrapper})
-            if first.tag == "h1" and not first.link_chars and rest == own:
+            blocks = _blocks_under(page, {wrapper})
+            lead, rest = blocks[: -len(own)], blocks[-len(own) :]
+            stands_together = all(block.container in (wrapper, blocks[0].container) for block in lead)
+            if _is_headline(blocks[0]) and stands_together and rest == own:
                 return wrapper
     return body
 

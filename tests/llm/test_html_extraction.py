@@ -86,6 +86,30 @@ def test_common_layouts_give_the_whole_article(spark):
     assert_rows(extract_main_text(pages).select("page_id", "text"), enumerate(cases.values()))
 
 
+def test_the_headline_tells_the_article_from_unnamed_boxes(spark):
+    body, other = LONG.strip(), "A reader writes at length. " * 4
+    story, remarks = f"<h1>Title</h1><p>{body}</p>", f'<div class="c7"><p>{other}</div>' * 3
+    entry = f'<div class="entry"><p>{body}</div>'
+    plain = [
+        f'<div><div class="b">{story}</div><div class="c">{remarks}</div></div>',
+        f'<main><div class="s"><h3>About</h3>{other}</div><div class="b">{story}</div></main>',
+        f"<main><article>{story}</article><section>{remarks * 3}</section></main>",
+        f"<article>{story}<section><h2>3 Comments</h2>{remarks}</section></article>",
+        f'<article>{story}<p aria-label="Advertisement">Buy<div itemprop="comment">{other}</div></article>',
+        f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header><p>{body}</main>",
+        f'<div><header class="entry-header"><h1>Title</h1></header>{entry}</div>',
+    ]
+    cases = dict.fromkeys(plain, f"Title {body}") | {
+        f"<div><h1>Title</h1><p>Lead.</p>{entry}</div>": f"Title Lead. {body}",
+        f'<div><div class="top"><h1>Title</h1><p>Lead.</div>{entry}</div>': f"Title Lead. {body}",
+        f'<div><h1>Site</h1><div class="left">About us</div>{entry}</div>': body,
+        f'<div><div class="part">{story}</div><div class="part">{body}</div></div>': f"Title {body} {body}",
+        f"<article>{story}<div><h2>Comments on it</h2>Few.</div></article>": f"Title {body} Comments on it Few.",
+    }
+    pages = small_table(spark, [(at, None, markup) for at, markup in enumerate(cases)], SCHEMAS["pages"])
+    assert_rows(extract_main_text(pages).select("page_id", "text"), enumerate(cases.values()))
+
+
 def test_any_jumble_of_tags_gives_some_of_its_words_in_order(spark):
     rng = random.Random(1)
     tags = ["div", "p", "td", "li", "main", "nav", "article", "pre", "h1", "br", 'a href="/"', 'span class="ad"']
