@@ -47,7 +47,7 @@ def jaccard_components(
 
     A null or blank text has no shingles and links with nothing. Rows without a ``doc_id`` are left out. Rows that
     share a ``doc_id`` must be copies; each is returned. Other columns are ignored, and no rows give no rows.
-    ``docs`` is read three times.
+    ``docs`` is read several times, so it should be a stored table.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie above 0 and at most at 1, and a shingle needs a word")
@@ -56,10 +56,11 @@ def jaccard_components(
 
     profiles = materialize(_profiles(texts, width, bands), "shingle-profiles")
     copies = Lookup(materialize(_later_copies(profiles), "same-sets"), ("doc_id",))
-    distinct = copies.attach(texts, "left_anti"), copies.attach(profiles, "left_anti")
+    distinct = copies.attach_to_few(texts, "left_anti"), copies.attach(profiles, "left_anti")
 
     suspects = materialize(_without_free_allocation(*distinct, width, bands), "suspects")
-    suspect_texts = materialize(Lookup(suspects, ("doc_id",)).attach(texts, "inner").distinct(), "suspect-texts")
+    suspect_texts = Lookup(suspects, ("doc_id",)).attach_to_few(texts, "inner")
+    suspect_texts = materialize(suspect_texts.distinct(), "suspect-texts")
     members = _families(_neighbourhood_index(suspect_texts, width, bands), suspects, bands)
     components = _verify(members, suspect_texts, width, bands.threshold, block_rows)
 
@@ -74,10 +75,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     """
     per_id = jaccard_components(docs, width, threshold).groupBy("doc_id", "component_id").count()
     verdicts = materialize(per_id.where("doc_id != component_id OR count > 1"), "duplicates")
-    kept = Lookup(verdicts.select("doc_id"), ("doc_id",)).attach(docs, "left_anti")
+    kept = Lookup(verdicts.select("doc_id"), ("doc_id",)).attach_to_few(docs, "left_anti")
     repeated = Lookup(verdicts.where("doc_id = component_id").select("doc_id"), ("doc_id",))
     if repeated.row_count:
-        kept = kept.unionByName(repeated.attach(docs, "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(repeated.attach_to_few(docs, "left_semi").dropDuplicates(["doc_id"]))
     return kept
 
 
@@ -163,10 +164,10 @@ def _families(entries: DataFrame, sizes: DataFrame, bands: SizeBands) -> DataFra
     lists = entries.groupBy("key").agg(
         F.count_if(~deleted).alias("subsets"), F.count_if(deleted).alias("deletions"), F.min("doc_id").alias("family")
     )
-    lists = materialize(lists.where("subsets > 0"), "index-lists")
+    lists = Lookup(materialize(lists.where("subsets > 0"), "index-lists"), ("key",))
     listed = F.struct("key", "family")
     segments = (
-        entries.join(lists, "key")
+        lists.attach(entries, "inner")
         .repartition("doc_id")
         .groupBy("doc_id", "band", "segment")
         .agg(
@@ -186,8 +187,8 @@ def _families(entries: DataFrame, sizes: DataFrame, bands: SizeBands) -> DataFra
     spare = 2 * bands.segments(F.col("band")) - bands.units(F.col("n_shingles"), F.col("band"))
     spent = costly.join(sizes, "doc_id").withColumn("spent", F.row_number().over(dearest_first) > spare).where("spent")
     probed = spent.select("unit", F.inline("lists")).groupBy("key", "family").agg(F.max("unit").alias("unit"))
-    found = entries.join(materialize(probed, "probed-lists"), "key").where(~deleted | (F.col("unit") == 2))
-    return found.select("family", "doc_id").distinct()
+    found = Lookup(materialize(probed, "probed-lists"), ("key",)).attach(entries, "inner")
+    return found.where(~deleted | (F.col("unit") == 2)).select("family", "doc_id").distinct()
 
 
 def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_rows: int) -> DataFrame:

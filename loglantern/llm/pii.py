@@ -235,7 +235,7 @@ def sanitize(
     spans = bind(entities, lambda own: _followed_by_uncovered(own, _term_spans(text, F.col("_pii_edits")), TERM_KIND))
     return (
         Lookup(findings, ("_pii_key",))
-        .attach(docs.drop(*findings.columns).withColumn("_pii_key", text_key))
+        .attach_to_few(docs.drop(*findings.columns).withColumn("_pii_key", text_key))
         .withColumn("pii_spans", F.when(F.col("_pii_entities").isNotNull(), spans).otherwise(F.array()))
         .withColumn("sanitized_text", bind(F.col("pii_spans"), lambda own: replace_spans(text, own)))
         .drop(*findings.columns)

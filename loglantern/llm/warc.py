@@ -156,7 +156,7 @@ def write_archive(
         .selectExpr("payload_digest", "first.page_id AS first_id", "first.url AS first_url")
     )
     revisits = F.col("page_id") > F.col("first_id")
-    records = Lookup(materialize(firsts, "repeated-payloads"), ("payload_digest",)).attach(digested)
+    records = Lookup(materialize(firsts, "repeated-payloads"), ("payload_digest",)).attach_to_few(digested)
     records = records.withColumns(
         {
             "record_type": F.when(revisits, "revisit").otherwise("response"),
