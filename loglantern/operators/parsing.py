@@ -90,7 +90,7 @@ def calendar_parts(df: DataFrame) -> DataFrame:
 def in_uploads_with(lines: DataFrame, pattern: str) -> DataFrame:
     """All lines of the uploads in which some line matches ``pattern``, so that the others need not be parsed."""
     uploads = lines.where(F.col("raw_line").rlike(pattern)).select("file_id").distinct()
-    return Lookup(materialize(uploads, "uploads"), ("file_id",)).attach(lines, "left_semi")
+    return Lookup(materialize(uploads, "uploads"), ("file_id",)).attach_to_few(lines, "left_semi")
 
 
 def all_records(lines: DataFrame) -> DataFrame:

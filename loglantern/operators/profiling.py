@@ -146,4 +146,5 @@ def fatal_line_context(records: DataFrame, before: int = 5, lines_per_block: int
     fatal_ids = F.concat(F.array("_fatal_id"), F.col("history"))
     wanted = looking_ahead.select(F.posexplode(fatal_ids).alias("steps_back", "fatal_line_id"), "line_id")
     wanted = materialize(wanted.where(F.col("fatal_line_id").isNotNull()), "context")
-    return Lookup(wanted, ("line_id",)).attach(records, "inner").select("steps_back", "fatal_line_id", *records.columns)
+    context = Lookup(wanted, ("line_id",)).attach_to_few(records, "inner")
+    return context.select("steps_back", "fatal_line_id", *records.columns)

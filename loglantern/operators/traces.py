@@ -48,7 +48,7 @@ def stitch_traces(lines: DataFrame, year: int, lines_per_block: int = LINES_PER_
     )
     sites = calls.groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("place", "site")))["site"].alias("sites"))
     sites = materialize(sites, "sites")
-    heads = Lookup(sites.select("line_id"), ("line_id",)).attach(records.drop("site"), "left_semi")
+    heads = Lookup(sites.select("line_id"), ("line_id",)).attach_to_few(records.drop("site"), "left_semi")
     return heads.join(sites, "line_id")
 
 
