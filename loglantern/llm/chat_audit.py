@@ -21,6 +21,10 @@ AUDIT_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
     " n_tokens long"
 )
+_PART_SCHEMA = (
+    "conv_id long, section long, part int, turns binary, loss binary, n_turns long, loss_chars long,"
+    " formatted_chars long, n_tokens long"
+)
 _ROWS_PER_BATCH = 1000
 
 
@@ -33,12 +37,12 @@ def audit_conversations(
     ``loss_chars`` and ``loss_sha256`` are of the tokens under the mask, decoded and unescaped; closing markers are
     not masked here. There are also ``formatted_chars`` and ``n_tokens``.
 
-    A digest must see its conversation in order. So those of several sections, which many tasks format, are brought
-    together again and streamed through one; all others are read back where they were formatted.
+    Every section is parsed and decoded where it was formatted. A digest must see its bytes in order, so for a
+    conversation of several sections those bytes are then streamed through one task, which only hashes them.
     """
     template = template or ChatTemplate()
     tokenizer = load_tokenizer(turns.sparkSession, ranks_path, template.controls)
-    schema = arrow_schema(AUDIT_SCHEMA)
+    schema, part_schema = arrow_schema(AUDIT_SCHEMA), arrow_schema(_PART_SCHEMA)
     keyed = turns.select(F.to_json(F.array("conv_id")).alias("key"), "conv_id", "turn", "role", "text")
     sections = keyed.select("key", section_of(turns_per_section)).distinct().groupBy("key").count()
     long = Lookup(materialize(sections.where("count > 1").select("key"), "long-conversations"), ("key",))
@@ -47,33 +51,45 @@ def audit_conversations(
         return format_conversations(long.attach(keyed, how), ranks_path, template, False, turns_per_section)
 
     def read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_parts(batches, tokenizer), itemgetter(0))
-        rows = (_describe(conv_id, parts, template) for conv_id, parts in conversations)
+        for batch in small_slices(batches, "formatted"):
+            yield pa.RecordBatch.from_pydict(_read_parts(batch, template, tokenizer), part_schema)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in small_slices(batches, "turns") for part in batch.to_pylist())
+        rows = (_describe(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_place = formatted("left_anti").mapInArrow(read_back, AUDIT_SCHEMA)
-    gathered = formatted("left_semi").repartition("conv_id")
+    in_place = formatted("left_anti").mapInArrow(lambda batches: digest(read_back(batches)), AUDIT_SCHEMA)
+    gathered = formatted("left_semi").mapInArrow(read_back, _PART_SCHEMA).repartition("conv_id")
     gathered = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return in_place.unionByName(gathered.mapInArrow(read_back, AUDIT_SCHEMA))
-
-
-def _parts(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[tuple[int, str, bytes, int]]:
-    """Each row's conversation, formatted text, decoded masked tokens and number of tokens."""
-    for batch in small_slices(batches, "formatted"):
-        (ids, bounds), (mask, _) = flatten(batch["token_ids"]), flatten(batch["loss_mask"])
-        trained = tokenizer.decode(ids[mask], offsets_of(mask)[bounds])
-        counts = (bounds[1:] - bounds[:-1]).tolist()
-        yield from zip(batch["conv_id"].to_pylist(), batch["formatted"].to_pylist(), trained.to_pylist(), counts)
-
-
-def _describe(conv_id: int | None, parts: Iterable[tuple[int, str, bytes, int]], template: ChatTemplate) -> dict:
+    return in_place.unionByName(gathered.mapInArrow(digest, AUDIT_SCHEMA))
+
+
+def _read_parts(batch: pa.RecordBatch, template: ChatTemplate, tokenizer: Tokenizer) -> dict:
+    """The columns of ``_PART_SCHEMA`` for formatted rows: the bytes that the digests cover, and the counts."""
+    (ids, bounds), (mask, _) = flatten(batch["token_ids"]), flatten(batch["loss_mask"])
+    trained = tokenizer.decode(ids[mask], offsets_of(mask)[bounds])
+    losses = [template.unescape(masked.decode()) for masked in trained.to_pylist()]
+    texts = batch["formatted"].to_pylist()
+    parsed = list(map(template.parse, texts))
+    return {
+        **{name: batch[name] for name in ("conv_id", "section", "part")},
+        "turns": ["".join(f"{role}\n{said}\n" for role, said in turns).encode() for turns in parsed],
+        "loss": [loss.encode() for loss in losses],
+        "n_turns": list(map(len, parsed)),
+        "loss_chars": list(map(len, losses)),
+        "formatted_chars": list(map(len, texts)),
+        "n_tokens": bounds[1:] - bounds[:-1],
+    }
+
+
+def _describe(conv_id: int | None, parts: Iterable[dict]) -> dict:
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    for _, text, trained, tokens in parts:
-        turns, loss = template.parse(text), template.unescape(trained.decode())
-        of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
-        of_loss.update(loss.encode())
-        for name, count in zip(totals, (len(turns), len(loss), len(text), tokens)):
-            totals[name] += count
+    for part in parts:
+        of_turns.update(part["turns"])
+        of_loss.update(part["loss"])
+        for name in totals:
+            totals[name] += part[name]
     return {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **totals}
