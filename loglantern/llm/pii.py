@@ -1,7 +1,7 @@
 """Removing personal data, and the terms that would give it away, with DataFrame functions alone.
 
 Patterns find the protected *entities*: addresses, card numbers and so on. Masking an entity is not enough if a term
-beside it, such as a rare surname, is hardly ever seen without it. Over all documents, a term t tells
+in the same text, such as a rare surname, is hardly ever seen without it. Over all documents, a term t tells
 log(p(c | t) / p(c)) about an entity c, whose whole information content is -log p(c). The ratio of the two is the
 term's *disclosure*. A term that discloses too much is cut down to its first letters if those disclose little enough,
 and is otherwise removed (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization").
@@ -9,6 +9,7 @@ and is otherwise removed (Sánchez and Batet, "C-sanitized: a privacy model for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -80,14 +81,13 @@ RUN_ON_NUMBER = EntityKind(
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term occurs *with* an entity if it lies within ``context_chars`` of it. That must be so in ``min_documents``
+    A term occurs *with* an entity if it stands anywhere in the same text. That must be so in ``min_documents``
     before the term is judged, and it goes if its disclosure reaches ``threshold``; 1 means that it never occurs
     without the entity. Its generalisation is its first ``stem_chars`` letters and a star.
     """
 
     threshold: float = 0.9
     min_documents: int = 2
-    context_chars: int = 50
     stem_chars: int = 3
 
     def generalise(self, term: Column) -> Column:
@@ -133,72 +133,109 @@ def _with_stems(terms: Column, policy: DisclosurePolicy) -> Column:
     return bind(terms, extended)
 
 
-def _mentions(text: Column, spans: Column, reach: int) -> Column:
-    """For each span, a hash of its entity and the whole terms within ``reach`` characters of it."""
+def _entity_keys(text: Column, spans: Column) -> Column:
+    """A hash of each distinct entity under ``spans``."""
 
-    def mention(chunks: Column, span: Column) -> Column:
+    def key(chunks: Column, span: Column) -> Column:
         value = F.lower(text_between(chunks, span["start"], span["end"]))
         value = F.when(span["kind"].isin("card", "phone", RUN_ON_NUMBER.name), _digits(value)).otherwise(value)
-        before = text_between(chunks, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"])
-        after = text_between(chunks, span["end"], span["end"] + reach + 1)
-        around = F.concat(F.lpad(before, reach + 1, " "), F.lit(" "), F.rpad(after, reach + 1, " "))
-        uncut = F.regexp_replace(around, rf"\A{TERM}|{TERM}\z", "")
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _terms(uncut).alias("terms"))
+        return F.xxhash64(span["kind"], value)
 
-    return bind(chunks_of(text), lambda chunks: F.transform(spans, lambda span: mention(chunks, span)))
+    return F.array_distinct(bind(chunks_of(text), lambda chunks: F.transform(spans, lambda span: key(chunks, span))))
 
 
-def disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The ``disclosure`` of every ``term`` or stem about every ``entity`` that it occurs with often enough.
+def _disclosure(together: Column, with_term: Column, with_entity: Column, documents: int) -> Column:
+    information = F.log(documents / with_entity)
+    told = F.log(together / with_term) + information
+    return F.coalesce(F.try_divide(told, information), F.lit(0.0))
 
-    ``mentions`` has ``text_key``, ``copies``, ``entity`` and ``terms``. All counts are of documents, over all
-    ``texts``, and are summed before they are shuffled.
+
+def _held_entities(holders: DataFrame) -> DataFrame:
+    """Per ``text_key``, ``held``: each ``entity`` of the text and the number of documents ``with_entity``.
+
+    Entities that occur in exactly the same texts score alike with every term, so they are listed as one. A long list
+    of addresses then costs no more pairs than a single address.
+    """
+    mentions = holders.select("text_key", "copies", F.explode("entity_keys").alias("entity_key"))
+    counts = mentions.groupBy("entity_key").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("with_entity")
+    )
+    counted = Lookup(materialize(counts, "entity-counts"), ("entity_key",)).attach(mentions, "inner")
+    return counted.groupBy("text_key").agg(F.collect_set(F.struct("entity", "with_entity")).alias("held"))
+
+
+def _disclosing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``text_key`` and ``term`` wherever a term or stem of a text discloses an entity of that text.
+
+    ``holders`` has ``text_key``, ``copies``, ``entity_keys`` and ``terms`` of each distinct text with entities. All
+    counts are of documents, over all ``texts``. A pair is skipped only if its term is too common to reach the
+    threshold even in every document of the entity: ``with_term > with_entity ** threshold * N ** (1 - threshold)``.
     """
+    documents, with_term = texts.count(), F.col("with_term")
 
-    def documents_per(rows: DataFrame, *keys: str) -> DataFrame:
-        once_per_text = rows.select("text_key", "copies", *keys).distinct()
-        return once_per_text.groupBy(*keys).agg(F.sum("copies").alias("documents"))
+    def discloses(together: Column, with_entity: Column) -> Column:
+        disclosure = _disclosure(together, with_term, with_entity, documents)
+        return (together >= policy.min_documents) & (disclosure >= policy.threshold)
 
-    near = mentions.withColumn("term", F.explode(_with_stems(F.col("terms"), policy)))
-    together = documents_per(near, "entity", "term").where(F.col("documents") >= policy.min_documents)
-    together = materialize(together.withColumnRenamed("documents", "together"), "co-occurrences")
-    of_entities = documents_per(mentions, "entity").withColumnRenamed("documents", "with_entity")
-    of_terms = texts.select(F.explode(_with_stems(_terms(F.col("text")), policy)).alias("term")).groupBy("term").count()
-    of_terms = of_terms.join(together.select("term").distinct(), "term").withColumnRenamed("count", "with_term")
+    def within_reach(entity: Column) -> Column:
+        return discloses(F.least(with_term, entity["with_entity"]), entity["with_entity"])
 
-    counts = Lookup(materialize(of_entities, "entity-counts"), ("entity",)).attach(together, "inner")
-    counts = Lookup(materialize(of_terms, "term-counts"), ("term",)).attach(counts, "inner")
-    information = F.log(texts.count() / F.col("with_entity"))
-    told = F.log(F.least(F.col("together") / F.col("with_term"), F.lit(1.0))) + information
-    return counts.select("entity", "term", F.coalesce(F.try_divide(told, information), F.lit(0.0)).alias("disclosure"))
+    held = materialize(_held_entities(holders), "held-entities")
+    commonest = held.agg(F.max(F.array_max("held.with_entity"))).first()[0] or 0
+    most_with_term = math.ceil(commonest**policy.threshold * max(documents, 1) ** (1 - policy.threshold))
 
+    own = holders.select("text_key", "copies", F.explode(_with_stems(F.col("terms"), policy)).alias("term"))
+    of_terms = texts.select(F.explode(_with_stems(_terms(F.col("text")), policy)).alias("term"))
+    of_terms = of_terms.groupBy("term").agg(F.count("*").alias("with_term")).where(with_term <= most_with_term)
+    of_terms = materialize(of_terms.join(own.select("term").distinct(), "term"), "term-counts")
+    rare = materialize(Lookup(of_terms, ("term",)).attach(own, "inner"), "rare-terms")
 
-def _term_edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per ``text_key``, its ``edits``: ``term=replacement`` for each term that discloses one of its entities."""
-    risky = disclosures(texts, mentions, policy).where(F.col("disclosure") >= policy.threshold)
-    risky = materialize(risky.select("entity", "term"), "risky-terms")
-    risky_stems = risky.select("entity", F.col("term").alias("stem"), F.lit(True).alias("stem_is_risky"))
+    pairs = Lookup(held, ("text_key",)).attach(rare, "inner")
+    pairs = materialize(pairs.select(*rare.columns, F.inline(F.filter("held", within_reach))), "co-occurrences")
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("together"))
+    risky = counts.where(discloses(F.col("together"), F.col("with_entity"))).select("entity", "term")
+    found = Lookup(materialize(risky, "risky-terms"), ("entity", "term")).attach(pairs, "left_semi")
+    return found.select("text_key", "term")
 
-    near = mentions.select("text_key", "entity", F.explode("terms").alias("term"))
-    found = Lookup(risky, ("entity", "term")).attach(near, "left_semi")
-    found = found.withColumn("stem", policy.generalise(F.col("term")))
-    found = Lookup(risky_stems.where(F.col("stem").endswith("*")), ("entity", "stem")).attach(found)
-    per_term = found.groupBy("text_key", "term", "stem").agg(F.count("stem_is_risky").alias("risks"))
-    replacement = F.coalesce(F.when(F.col("risks") == 0, F.col("stem")), F.lit(REMOVED))
-    edit = F.concat("term", F.lit("="), replacement)
-    return per_term.groupBy("text_key").agg(F.array_join(F.collect_list(edit), " ").alias("edits"))
+
+def _term_edits(texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per ``text_key``, its sorted ``edits``: ``term=replacement`` for each term that discloses one of its entities."""
+    found = _disclosing_terms(texts, holders, policy).withColumn("stem", policy.generalise(F.col("term")))
+    # A stem is its own stem, so one that discloses too much falls into the group of its terms.
+    per_stem = found.groupBy("text_key", "stem").agg(F.collect_set("term").alias("terms"))
+    replacement = F.when(~F.array_contains("terms", F.col("stem")), F.col("stem")).otherwise(REMOVED)
+    per_term = per_stem.withColumn("replacement", replacement).withColumn("term", F.explode("terms"))
+    edits = F.array_join(F.sort_array(F.collect_list(F.concat_ws("=", "term", "replacement"))), " ")
+    return per_term.where(~F.col("term").endswith("*")).groupBy("text_key").agg(edits.alias("edits"))
+
+
+def _replacement(edits: Column, steps: Column, term: Column) -> Column:
+    """What the sorted ``edits`` put for ``term``, or null: a binary search by ``steps``, falling powers of two."""
+
+    def search(prefix: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(edits, at + step - 1) < prefix, at + step).otherwise(at)
+
+        nearest = F.get(edits, F.aggregate(steps, F.lit(0), advance))
+        return bind(nearest, lambda edit: F.when(edit.startswith(prefix), F.substring_index(edit, "=", -1)))
+
+    return bind(F.concat(term, F.lit("=")), search)
 
 
 def _term_spans(text: Column, edits: Column) -> Column:
-    """Every occurrence of the terms in ``edits``."""
+    """Every occurrence of the terms in ``edits``. Spark searches a map from its start, too slow for a long text."""
 
-    def spans(replacements: Column) -> Column:
+    def spans(listed: Column, steps: Column) -> Column:
         def replaced(match: Column) -> Column:
-            return _span(match, TERM_KIND, F.try_element_at(replacements, F.lower(match["value"])))
+            return _span(match, TERM_KIND, _replacement(listed, steps, F.lower(match["value"])))
 
         return F.filter(F.transform(match_spans(text, TERM), replaced), lambda span: span["replacement"].isNotNull())
 
-    return F.when(edits.isNotNull(), bind(F.str_to_map(edits, F.lit(" "), F.lit("=")), spans)).otherwise(F.array())
+    def searched(listed: Column) -> Column:
+        powers = F.sequence(F.log2(F.size(listed)).cast("int") + 1, F.lit(0))
+        return bind(F.transform(powers, lambda n: F.pow(2, n).cast("int")), lambda steps: spans(listed, steps))
+
+    return F.when(edits.isNotNull(), bind(F.split(edits, " "), searched)).otherwise(F.array())
 
 
 def sanitize(
@@ -207,7 +244,7 @@ def sanitize(
     """Add ``pii_spans`` and ``sanitized_text`` for the whole ``text`` of every row.
 
     ``pii_spans`` holds the :func:`entity_spans`, then each ``RUN_ON_NUMBER`` that these miss, and then spans of kind
-    ``term``: every occurrence in the document of a term that stands near one of its entities and discloses it. Terms
+    ``term``: every occurrence in the document of a term that discloses one of its entities, however far off. Terms
     are compared in lower case. In ``sanitized_text`` an entity reads ``[EMAIL]`` or the like, and a term is its stem
     or ``[REDACTED]``.
 
@@ -223,11 +260,12 @@ def sanitize(
     found = found.select(
         text_key.alias("text_key"),
         F.to_json("spans").alias("entities"),
-        _mentions(text, F.col("spans"), policy.context_chars).alias("mentions"),
+        _entity_keys(text, F.col("spans")).alias("entity_keys"),
+        _terms(text).alias("terms"),
     )
     found = materialize(found.groupBy(*found.columns).agg(F.count("*").alias("copies")), "entities")
 
-    edits = _term_edits(texts, found.select("text_key", "copies", F.inline("mentions")), policy)
+    edits = _term_edits(texts, found, policy)
     findings = found.select("text_key", "entities").join(edits, "text_key", "left")
     findings = materialize(findings.toDF("_pii_key", "_pii_entities", "_pii_edits"), "findings")
 

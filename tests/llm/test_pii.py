@@ -81,3 +81,23 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert_rows(result.select("text", "sanitized_text"), [*changed.items(), *zip(clean, clean)])
     first = result.where(F.col("text").startswith("Ask Marlowe")).select(listed(F.col("pii_spans")))
     assert_rows(first, [(["email:22:34", "term:4:11", "term:12:18"],)])
+
+
+def assert_sanitized(spark, texts: list[str], expected: list[str]) -> None:
+    docs = small_table(spark, enumerate(texts), "doc_id long, text string")
+    assert_rows(sanitize(docs).select("doc_id", "sanitized_text"), enumerate(expected))
+
+
+def test_a_name_far_from_its_address_is_counted_and_removed(spark):
+    bodies = [" and so on" * length for length in (0, 1, *range(20, 28))]
+    letters = [f"Dear Quixby,{body} mq@a.example" for body in bodies]
+    expected = [f"Dear [REDACTED],{body} [EMAIL]" for body in bodies]
+    clean = ["Dear all, and so on"] * 9990
+    assert_sanitized(spark, letters + clean, expected + clean)
+
+
+def test_a_long_list_of_names_and_addresses_loses_every_name(spark):
+    listing = " ".join(f"name{n} p{n}@a.example" for n in range(20_000))
+    clean = ["no names"] * 50
+    expected = " ".join(["nam* [EMAIL]"] * 20_000)
+    assert_sanitized(spark, [listing] * 2 + clean, [expected] * 2 + clean)
