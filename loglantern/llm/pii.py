@@ -81,15 +81,22 @@ RUN_ON_NUMBER = EntityKind(
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term occurs *with* an entity if it stands anywhere in the same text. That must be so in ``min_documents``
-    before the term is judged, and it goes if its disclosure reaches ``threshold``; 1 means that it never occurs
-    without the entity. Its generalisation is its first ``stem_chars`` letters and a star.
+    A term occurs *with* an entity if it stands anywhere in the same text. It goes if its disclosure reaches
+    ``threshold``; 1 means that it never occurs without the entity. Its generalisation is its first ``stem_chars``
+    letters and a star.
+
+    One sighting is weak evidence, so a pair seen in a single document counts as ``single_sighting`` of one; 1 turns
+    this smoothing off. At a half, a unique term discloses a one-off entity in a corpus of over 1,024 documents.
     """
 
     threshold: float = 0.9
-    min_documents: int = 2
+    single_sighting: float = 0.5
     stem_chars: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 < self.single_sighting <= 1:
+            raise ValueError("single_sighting must be over 0 and at most 1")
+
     def generalise(self, term: Column) -> Column:
         """The term's stem, which stands for all longer terms that begin alike; null if the term is no longer."""
         return F.when(F.length(term) > self.stem_chars, F.concat(F.substring(term, 1, self.stem_chars), F.lit("*")))
@@ -174,8 +181,8 @@ def _disclosing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePo
     documents, with_term = texts.count(), F.col("with_term")
 
     def discloses(together: Column, with_entity: Column) -> Column:
-        disclosure = _disclosure(together, with_term, with_entity, documents)
-        return (together >= policy.min_documents) & (disclosure >= policy.threshold)
+        smoothed = F.when(together == 1, policy.single_sighting).otherwise(together)
+        return _disclosure(smoothed, with_term, with_entity, documents) >= policy.threshold
 
     def within_reach(entity: Column) -> Column:
         return discloses(F.least(with_term, entity["with_entity"]), entity["with_entity"])

@@ -1,7 +1,9 @@
 """Personal data and the terms that disclose it. All names, addresses and numbers here are made up."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -83,6 +85,26 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert_rows(first, [(["email:22:34", "term:4:11", "term:12:18"],)])
 
 
+def plain_sanitized(texts: list[str]) -> list[str]:
+    """Every pair of an address and a word or stem scored, for lower-case texts whose entities are all addresses."""
+    entities = [{word for word in text.split() if "@" in word} for text in texts]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    terms = [own | {f"{term[:3]}*" for term in own if len(term) > 3} for own in terms]
+    alone = Counter(item for own in entities + terms for item in own)
+    together = Counter((entity, term) for held, own in zip(entities, terms) for entity in held for term in own)
+
+    def disclosure(entity: str, term: str) -> float:
+        count = together[entity, term]
+        return 1 + math.log((count if count > 1 else 0.5) / alone[term]) / math.log(len(texts) / alone[entity])
+
+    def replaced(word: str, held: set[str]) -> str:
+        forms = [word, f"{word[:3]}*"] if len(word) > 3 else [word]
+        safe = (form for form in forms if all(disclosure(entity, form) < 0.9 for entity in held))
+        return "[EMAIL]" if word in held else next(safe, "[REDACTED]")
+
+    return [" ".join(replaced(word, held) for word in text.split()) for text, held in zip(texts, entities)]
+
+
 def assert_sanitized(spark, texts: list[str], expected: list[str]) -> None:
     docs = small_table(spark, enumerate(texts), "doc_id long, text string")
     assert_rows(sanitize(docs).select("doc_id", "sanitized_text"), enumerate(expected))
@@ -96,8 +118,30 @@ def test_a_name_far_from_its_address_is_counted_and_removed(spark):
     assert_sanitized(spark, letters + clean, expected + clean)
 
 
+def test_edits_are_those_of_scoring_every_pair(spark, many_partitions):
+    rng = random.Random(1)
+
+    def letter() -> str:
+        people = [int(300 * rng.random() ** 3) for _ in range(rng.randint(1, 3))]
+        names = [f"{person}{rng.choice(['x', 'son', 'sen'])}" for person in people]
+        addresses = [f"p{person}@a.example" for person in people if rng.random() < 0.6]
+        return " ".join([*names, *(f"w{int(rng.paretovariate(0.7))}" for _ in range(30)), *addresses])
+
+    texts = [letter() for _ in range(1200)]
+    texts += texts[:40]
+    expected = plain_sanitized(texts)
+    assert any("*" in text for text in expected) and any("[REDACTED]" in text for text in expected)
+    assert_sanitized(spark, texts, expected)
+
+
 def test_a_long_list_of_names_and_addresses_loses_every_name(spark):
     listing = " ".join(f"name{n} p{n}@a.example" for n in range(20_000))
     clean = ["no names"] * 50
     expected = " ".join(["nam* [EMAIL]"] * 20_000)
     assert_sanitized(spark, [listing] * 2 + clean, [expected] * 2 + clean)
+
+
+def test_a_unique_name_with_a_one_off_address_is_removed(spark):
+    clean = ["Ask at the desk"] * 2000 + ["Ask Twice"]
+    texts = ["Ask Quixby at mq@a.example", "Ask Twice at 10.0.0.1"]
+    assert_sanitized(spark, texts + clean, ["Ask [REDACTED] at [EMAIL]", "Ask Twice at [IP]", *clean])
