@@ -51,9 +51,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, ``source``, ``token_ids`` and ``n_tokens``."""
-    encoded = encode_texts(docs, ranks_path(), keep=["doc_id", "lang", "source"], with_offsets=False)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Per row: ``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens`` and ``token_starts``.
+
+    The starts are UTF-8 byte offsets into the text as this stage gets it, that is, after sanitising.
+    """
+    keep = ["doc_id", "lang", "source"]
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encode_texts(docs, ranks_path(), keep=keep).select(*keep, "token_ids", n_tokens, "token_starts")
 
 
 STAGES = [

@@ -117,13 +117,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
+    """Per document, its number of tokens and digests of their ids, the bytes they decode to and their offsets."""
+
+    def digest(numbers: str) -> Column:
+        return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
     docs = read_table(spark, data_dir, "documents")
-    return encode_texts(docs, ranks_path(), keep=["doc_id"], with_offsets=False, with_decoded=True).select(
+    return encode_texts(docs, ranks_path(), keep=["doc_id"], with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest("token_starts").alias("starts_sha256"),
     )
 
 

@@ -33,6 +33,14 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path, libr
     assert all(labels.get(row.doc_id, 1) and row.n_tokens == len(row.token_ids) for row in result)
 
 
+def test_encoded_rows_tell_where_each_token_starts(spark, tmp_path, library_encoding):
+    text = "Grüße to [EMAIL] 🙂"
+    docs = small_table(spark, [(1, text, None, None, None)], SCHEMAS["documents"])
+    row = corpus_pipeline.encode(spark, docs, str(tmp_path)).first()
+    pieces = [text.encode()[start:end] for start, end in zip(row.token_starts, [*row.token_starts[1:], None])]
+    assert pieces == library_encoding.decode_tokens_bytes(library_encoding.encode_ordinary(text))
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, {}, {})
     docs = read_table(spark, data_dir, "documents")

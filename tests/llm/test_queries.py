@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -128,6 +129,7 @@ def test_quality_is_right_on_held_out_labels(spark, medium_dir):
 def test_token_digests_are_those_of_the_library(spark, small_dir, texts, library_encoding):
     def expected(doc_id, text):
         ids = library_encoding.encode_ordinary(text)
-        return doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)
+        starts = [0, *accumulate(map(len, library_encoding.decode_tokens_bytes(ids)))][:-1]
+        return doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text), sha256(",".join(map(str, starts)))
 
     assert_rows(queries.token_round_trip(spark, small_dir), [expected(*doc) for doc in texts])
