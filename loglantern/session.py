@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +37,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def read_with_defaults(
+    spark: SparkSession, defaults: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Read files with other defaults for the settings of that one scan. What ``spark`` has set still holds.
+
+    A scan follows the session that opened its files, so a copy of the session opens them. The result belongs to
+    ``spark``, whose other scans stay as they are.
+    """
+    reader = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - reader.conf.getAll.items():
+        # A session that was joined can list settings of the whole application, which no session may change.
+        with suppress(AnalysisException):
+            reader.conf.set(name, value)
+    rows = read(reader)
+    return small_table(spark, [], rows.schema.toDDL()).union(rows)
+
+
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -23,6 +23,12 @@ class Folder:
         """The path with its scheme and host, as Spark resolves it."""
         return self._fs.makeQualified(self._location).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, if the folder is on a local or mounted disk."""
+        location = self._fs.makeQualified(self._location).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._location, name)
 

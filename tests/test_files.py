@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs.ingest import QUARANTINE, RECORDS, ingest_csv_files
 from loglantern.operators.csv_lines import parse_csv_lines
+from loglantern.session import build_session
 from loglantern.sources.csv_files import read_csv, read_csv_strictly
+from loglantern.sources.filesystem import Folder
 from loglantern.sources.store import TableStore
-from loglantern.sources.text_files import read_log_text, write_text_files, written_key
+from loglantern.sources.text_files import read_log_text, scan_log_text, write_text_files, written_key
 from tests.builders import line_rows, lines_table, table
 from tests.comparison import assert_rows, rows_of
 
@@ -36,6 +38,13 @@ def test_lines_have_the_same_numbers_and_unique_ids_at_any_split_size(spark, tmp
     assert_rows(read_log_text(spark, tmp_path), rows_of(whole))
 
 
+def test_text_is_read_in_a_session_that_was_joined_with_other_settings(spark, tmp_path):
+    (tmp_path / "main.log").write_text("one\n")
+    zone = "spark.sql.session.timeZone"
+    joined = build_session(settings={"spark.executor.memory": "3g", zone: spark.conf.get(zone)})
+    assert_rows(scan_log_text(joined, tmp_path).select("raw_line"), [("one",)])
+
+
 def test_reading_no_path_is_an_error(spark):
     with pytest.raises(ValueError, match="At least one"):
         read_log_text(spark, [])
@@ -53,6 +62,36 @@ def test_a_written_file_has_one_layout_and_one_identity_at_any_length(spark, tmp
     assert lines.select("file_id").distinct().count() == 2
 
 
+def test_many_short_files_are_written_bare_and_read_by_few_tasks(spark, tmp_path, configure):
+    lines = spark.range(400).selectExpr("id AS file_id", "1 AS line_no", "'short' AS raw_line")
+    write_text_files(lines, str(tmp_path / "out"), "file_id")
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == 400
+    settings = spark.conf.getAll
+    read = scan_log_text(spark, tmp_path / "out")
+    assert read.count() == 400 and read.rdd.getNumPartitions() <= 5
+    assert read.sparkSession is spark and spark.conf.getAll == settings
+    configure("spark.sql.files.openCostInBytes", "4m")
+    assert scan_log_text(spark, tmp_path / "out").rdd.getNumPartitions() == 13
+
+
+@pytest.mark.parametrize("line_end", [None, "\x1e"])
+def test_files_on_a_disk_equal_those_in_other_stores(spark, tmp_path, configure, monkeypatch, line_end):
+    def written(name):
+        write_text_files(lines, str(tmp_path / name), "file_id", "head", line_end, lines_per_part=6)
+        parts = (tmp_path / name).rglob("part-*")
+        return {path.parent.relative_to(tmp_path / name): path.read_bytes() for path in parts}
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    texts = ["a", None, "", "größe\r\n🔋", "b\x1e", "\ufeffc", "\ufeffd"]
+    lines = table(spark, "log_lines", [row for key in range(1, 8) for row in line_rows(texts[:key], file_id=key)])
+    lines = lines.withColumn("file_id", F.nullif("file_id", F.lit(3)))
+    on_disk = written("on disk")
+    with pytest.raises(FileExistsError):
+        written("on disk")
+    monkeypatch.setattr(Folder, "mounted_path", None)
+    assert len(on_disk) == 9 and on_disk == written("elsewhere")
+
+
 @pytest.mark.parametrize("schema", [None, "n double, note string"])
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, schema):
     (tmp_path / "first.csv").write_text("n,note\n1,a\n")
