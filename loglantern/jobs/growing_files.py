@@ -26,9 +26,30 @@ _STATE = ("file_path", "version")
 _RUNS = "file_runs"
 
 
-def _digest(counted: Column) -> Column:
-    hashes = (F.when(counted, F.xxhash64(F.lit(seed), "line_no", "raw_line")).otherwise(0) for seed in (1, 2))
-    return F.array(*map(F.bit_xor, hashes))
+def _line_hashes(line_no: str, text: str) -> list[Column]:
+    return [F.xxhash64(F.lit(seed), line_no, text) for seed in (1, 2)]
+
+
+def _digest() -> Column:
+    return F.array(*map(F.bit_xor, _line_hashes("line_no", "raw_line")))
+
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    """In one pass, each state's ``line_count``, ``reached_at``, ``last_line`` and the ``digest`` of its other lines."""
+    states = lines.groupBy(*_STATE).agg(
+        F.max("line_no").alias("line_count"),
+        F.min("uploaded_at").alias("reached_at"),
+        _digest().alias("digest"),
+        F.max_by("raw_line", "line_no").alias("last_line"),
+    )
+    of_last = enumerate(_line_hashes("line_count", "last_line"))
+    return states.withColumn("digest", F.array(*(F.col("digest")[at].bitwiseXOR(own) for at, own in of_last)))
+
+
+def _openings(lines: DataFrame, followers: DataFrame) -> DataFrame:
+    """For each of the ``followers``, its ``seam_line`` at ``count_before`` and the ``opening_digest`` up to there."""
+    opening = Lookup(followers, _STATE).attach_to_few(lines, "inner").where("line_no <= count_before")
+    return _summaries(opening).selectExpr(*_STATE, "digest AS opening_digest", "last_line AS seam_line")
 
 
 @dataclass(frozen=True)
@@ -62,11 +83,8 @@ def follow_states(commit: Commit, lines: DataFrame) -> FileChanges:
     ``raw_line``; it should be cheap to read again. A path's versions rise with time, and a state whose version is not
     above the stored one is a replay and is left out.
     """
-    states = lines.groupBy(*_STATE).agg(F.max("line_no").alias("line_count"), F.min("uploaded_at").alias("reached_at"))
-    states = materialize(states, "file-states")
-    stored = states.limit(0).withColumns(
-        {"generation": F.lit(1), "digest": F.array(F.lit(0).cast("long")), "last_line": F.lit("")}
-    )
+    states = materialize(_summaries(lines), "file-states")
+    stored = states.limit(0).withColumn("generation", F.lit(1))
     if GENERATIONS in commit.store:
         of_paths = commit.store.read(GENERATIONS).join(states, "file_path", "left_semi")
         stored = latest_rows(of_paths, ["file_path"], ["version"])
@@ -81,19 +99,9 @@ def follow_states(commit: Commit, lines: DataFrame) -> FileChanges:
         .withColumn("count_before", F.lag("line_count", 1, 0).over(in_order))
     )
     chain = materialize(chain.drop("is_replay"), "state-chain")
-    fresh = chain.where(~is_stored).select(*_STATE, "line_count", "count_before", "reached_at")
-
-    position, last, last_before = F.col("line_no"), F.col("line_count"), F.col("count_before")
-    measured = Lookup(fresh, _STATE).attach(lines, "inner")
-    digests = measured.groupBy(*fresh.columns).agg(
-        _digest(position < last).alias("digest"), _digest(position < last_before).alias("opening_digest")
-    )
-    edge_lines = measured.where(position.isin(last, last_before)).groupBy(*_STATE)
-    edge_lines = edge_lines.agg(
-        F.max(F.when(position == last, F.col("raw_line"))).alias("last_line"),
-        F.max(F.when(position == last_before, F.col("raw_line"))).alias("seam_line"),
-    )
-    chain = digests.join(edge_lines, list(_STATE)).unionByName(chain.where(is_stored), allowMissingColumns=True)
+    last_before = F.col("count_before")
+    followers = chain.where(~is_stored & last_before.between(1, F.col("line_count"))).select(*_STATE, "count_before")
+    chain = chain.join(_openings(lines, followers), list(_STATE), "left")
 
     known_line = F.lag("last_line").over(in_order)
     continues = (F.col("opening_digest") == F.lag("digest").over(in_order)) & F.col("seam_line").startswith(known_line)

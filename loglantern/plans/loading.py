@@ -125,11 +125,10 @@ def growing_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_log_text(spark, folder).select(written_key(F.col("file_path")).alias("file_id"), "line_no", "raw_line")
     version = F.row_number().over(Window.partitionBy("file_path").orderBy("uploaded_at", "file_id")).cast("bigint")
     states = assign_batches(read_table(spark, data_dir, "log_files"), "uploaded_at", runs)
-    states = materialize(states.withColumn("version", version), "versions")
+    states = Lookup(materialize(states.withColumn("version", version), "versions"), ("file_id",))
     store = inputs.new_store(spark, "growing-files")
-    for run in range(runs):
-        of_run = Lookup(states.where(F.col("batch") == run), ("file_id",))
-        growing_files.load_file_states(store, of_run.attach(lines, "inner"))
+    for of_run in write_batches(states.attach(lines, "inner").drop("file_id"), runs):
+        growing_files.load_file_states(store, of_run)
     return growing_files.file_lines(store)
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from loglantern.jobs import ingest, uploads
 from loglantern.jobs.growing_files import file_lines, load_file_states
+from loglantern.operators.lookup import BROADCAST_SETTING, Lookup
 from loglantern.session import small_table
 from loglantern.sources.store import TableStore
+from loglantern.sources.text_files import read_log_text
 from tests.builders import YEAR, at, log_line
 from tests.comparison import assert_rows
 from tests.faults import stop_before_commit
@@ -32,6 +34,39 @@ def test_states_give_the_same_lines_however_they_are_grouped(spark, tmp_path, ru
     assert_rows(file_lines(TableStore(spark, tmp_path)), [("log", *line[:3], at(hours=line[3])) for line in STORED])
 
 
+@pytest.fixture
+def shuffled_lines(configure, monkeypatch):
+    """Broadcast no lookup, and gather each table of lines that is joined to one, with the result."""
+    joins, attach = [], Lookup.attach
+
+    def recorded(lookup, rows, how="left"):
+        joined = attach(lookup, rows, how)
+        if "raw_line" in rows.columns:
+            joins.append((rows, joined))
+        return joined
+
+    configure(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(Lookup, "attach", recorded)
+    return joins
+
+
+def test_lines_are_joined_once_and_again_only_to_compare_them(spark, tmp_path, shuffled_lines):
+    rows = [("log", n, at(hours=n), *line) for n, state in enumerate(STATES[2:4]) for line in enumerate(state, 1)]
+    rows += [("new", 0, at(), line_no, "x") for line_no in range(1, 21)]
+    load_file_states(store := TableStore(spark, tmp_path), small_table(spark, rows, SCHEMA))
+    assert sum(joined.count() for _, joined in shuffled_lines) == len(rows) + len(STATES[3])
+    expected = [(1, *line) for state in (STATES[3], ["x"] * 20) for line in enumerate(state, 1)]
+    assert_rows(file_lines(store).select("generation", "position", "raw_line"), expected)
+
+
+def test_lines_are_numbered_without_shuffling_their_paths(spark, tmp_path, shuffled_lines):
+    for name in ("a.log", "b.log"):
+        (tmp_path / name).write_text(f"{name}\nend\n")
+    lines = read_log_text(spark, tmp_path).select(F.substring_index("file_path", "/", -1), "line_no", "raw_line")
+    assert_rows(lines, [(name, *line) for name in ("a.log", "b.log") for line in enumerate([name, "end"], 1)])
+    assert ["file_path" in rows.columns for rows, _ in shuffled_lines] == [False]
+
+
 @pytest.fixture
 def changing_logs(tmp_path):
     """Write the first state of three files, and give a function that writes their second."""
