@@ -5,7 +5,8 @@
    its units on those for free, so it has no partner. Most documents end here.
 3. The rest are indexed again with their one-deletion neighbourhoods, and each spends its units on the shortest lists.
 4. Lists are verified on the texts themselves. Lists that begin with the same document form one *family*, so a text
-   travels a few times however many lists it shares, and a family returns only links that span it.
+   travels a few times however many lists it shares, and a family returns only links that span it. The members
+   of families too large for one task are first sorted anew by their rarest shingles (see ``prefixes``).
 5. The links are united into components.
 """
 
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.batches import arrow_schema, offsets_of, small_slices, valid_text
 from loglantern.llm.components import connected_components, local_roots, with_component
+from loglantern.llm.prefixes import into_blocks_by_reach, prefix_families
 from loglantern.llm.segments import Entries, SizeBands, deal, matched_entries, parcels, shard_count
-from loglantern.llm.tiles import by_tile, into_blocks, into_tiles, shared_item_counts
+from loglantern.llm.tiles import by_tile, into_tiles, shared_item_counts
 from loglantern.llm.words import exact_shingle_sets, hashed_shingle_sets
 from loglantern.operators.lookup import Lookup
 from loglantern.scratch import materialize
@@ -191,16 +193,22 @@ def _families(entries: DataFrame, sizes: DataFrame, bands: SizeBands) -> DataFra
     return found.where(~deleted | (F.col("unit") == 2)).select("family", "doc_id").distinct()
 
 
+def _weighed(members: DataFrame, block_rows: int) -> tuple[DataFrame, Lookup]:
+    """The members with the ``rows`` that their ``size`` counts for, and the families that need several ``blocks``."""
+    rows = F.least(F.ceil(F.col("size") / SHINGLES_PER_ROW), F.lit(block_rows))
+    members = materialize(members.withColumn("rows", rows), "family-members")
+    large = members.groupBy("family").agg(F.ceil(F.sum("rows") / block_rows).alias("blocks")).where("blocks > 1")
+    return members, Lookup(materialize(large, "large-families"), ("family",))
+
+
 def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_rows: int) -> DataFrame:
     """The components that the links within families make.
 
-    A family of several blocks is dealt into blocks twice, in different ways, which is enough to connect a large
-    group of near copies. Only members that this leaves outside the family's largest component then meet all blocks.
+    A family of one block is compared as it is. The members of all larger ones form new families by their rarest
+    shingles. Of those, one of several blocks is dealt into blocks twice, in different ways and with its most central
+    member in each, which is enough to connect a large group of near copies. Only members that this leaves outside
+    the family's largest component then meet further blocks, and only those within their reach.
     """
-    rows = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW), F.lit(block_rows))
-    members = materialize(members.join(texts.select("doc_id", rows.alias("rows")), "doc_id"), "family-members")
-    large = members.groupBy("family").agg(F.ceil(F.sum("rows") / block_rows).alias("blocks")).where("blocks > 1")
-    large = Lookup(materialize(large, "large-families"), ("family",))
 
     def links_in(dealt: DataFrame) -> DataFrame:
         tiles = into_tiles(dealt.join(texts.select("doc_id", "text"), "doc_id"))
@@ -210,15 +218,28 @@ def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fractio
         )
         return materialize(links, "verified-links")
 
-    blocks = F.col("blocks")
+    def within_blocks(dealt: DataFrame) -> DataFrame:
+        return connected_components(links_in(dealt.withColumn("partners", F.array("block"))))
+
+    sizes = texts.select("doc_id", F.col("n_shingles").alias("size"))
+    members, large = _weighed(members.join(sizes, "doc_id"), block_rows)
+    # Block -1 keeps these families apart from new ones of the same name.
+    small = large.attach(members, "left_anti").select("family", "doc_id", F.lit(-1).alias("block"))
+    if not large.row_count:
+        return within_blocks(small)
+
+    crowded = texts.join(large.attach(members, "left_semi"), "doc_id", "left_semi")
+    members, large = _weighed(prefix_families(materialize(crowded, "crowded-texts"), width, threshold), block_rows)
+    blocks, is_central = F.col("blocks"), F.col("doc_id") == F.col("family")
     twice = F.array(*(way * blocks + F.pmod(F.xxhash64("family", "doc_id", F.lit(way)), blocks) for way in (0, 1)))
-    dealt = large.attach(members).withColumn("block", F.explode(F.when(blocks > 1, twice).otherwise(F.lit([0]))))
-    components = connected_components(links_in(dealt.withColumn("partners", F.array("block"))))
+    own = F.when(blocks.isNull(), F.lit([0])).when(is_central, F.sequence(F.lit(0), 2 * blocks - 1)).otherwise(twice)
+    dealt = large.attach(members).select("family", "doc_id", F.explode(own).alias("block"))
+    components = within_blocks(small.unionByName(dealt))
     if not large.row_count:
         return components
 
     labelled = with_component(large.attach(members, "left_semi"), "doc_id", components)
-    unsettled = into_blocks(labelled, ["family"], "doc_id", "component_id", F.col("rows"), block_rows)
+    unsettled = into_blocks_by_reach(labelled, block_rows)
     if not unsettled.count():
         return components
     return connected_components(components.toDF("id", "other").unionByName(links_in(unsettled)))

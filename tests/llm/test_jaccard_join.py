@@ -1,16 +1,20 @@
 """The Jaccard join finds exactly the components that comparing every pair finds."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loglantern.llm import jaccard_join
 from loglantern.llm.batches import offsets_of
 from loglantern.llm.components import connected_components
 from loglantern.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from loglantern.llm.tiles import shared_item_counts
+from loglantern.llm.prefixes import into_blocks_by_reach, prefix_families
+from loglantern.llm.tiles import into_tiles, shared_item_counts
 from loglantern.llm.words import exact_shingle_sets, hashed_shingle_sets
 from loglantern.session import small_table
 from tests.comparison import assert_rows
@@ -60,6 +64,41 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert_rows(jaccard_components(small_table(spark, docs, SCHEMA), 1, 0.8), expected)
 
 
+def variants(count: int) -> list[tuple[int, str]]:
+    """A text, two cut copies of it, and many with one to six words replaced, of which half fall short of a link."""
+    rng, words = random.Random(4), numbered_words(0, 150).split()
+    texts = [numbered_words(0, end) for end in (150, 138, 128)]
+    for number in range(count):
+        places = rng.sample(range(150), 1 + number % 6)
+        texts.append(" ".join(f"own{number}" if at in places else word for at, word in enumerate(words)))
+    return list(zip(rng.sample(range(len(texts)), len(texts)), texts))
+
+
+def test_a_large_group_of_variants_is_verified_with_a_few_copies_of_each_text(spark, monkeypatch):
+    copies = []
+
+    def counted_tiles(rows):
+        copies.append(into_tiles(rows).count())
+        return into_tiles(rows)
+
+    monkeypatch.setattr(jaccard_join, "into_tiles", counted_tiles)
+    docs = variants(600)
+    assert_rows(jaccard_components(small_table(spark, docs, SCHEMA), 5, 0.8, 16), jaccard_rows(docs, 5, "0.8"))
+    assert sum(copies) <= 5 * len(docs)
+
+
+def test_the_prefix_filter_brings_every_linked_pair_into_one_tile(spark):
+    rng, words = random.Random(5), numbered_words(0, 16).split()
+    sets = [set(rng.sample(words, rng.randint(1, 15))) for _ in range(150)]
+    texts = small_table(spark, [(doc_id, " ".join(own)) for doc_id, own in enumerate(sets)], SCHEMA)
+    members = prefix_families(texts, 1, Fraction(4, 5)).selectExpr("*", "doc_id AS component_id", "1 AS rows")
+    tiles = into_tiles(into_blocks_by_reach(members, 2)).groupBy("family", "low_block", "high_block")
+    met = {pair for *_, ids in tiles.agg(F.collect_list("doc_id")).collect() for pair in combinations(sorted(ids), 2)}
+    pairs = combinations(enumerate(sets), 2)
+    linked = {(i, j) for (i, left), (j, right) in pairs if 5 * len(left & right) >= 4 * len(left | right)}
+    assert linked and linked <= met
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(random.Random(1), 200)
     rows = [(3, text, 1), (3, text, 1), (5, f"{text} more", 2), (4, text, 3)]
