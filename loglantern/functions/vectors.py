@@ -16,16 +16,17 @@ def sparse_vector(size: int, positions: Column, values: Column) -> Column:
     """An ML vector from ascending positions and their values.
 
     JSON is the one way from SQL values to a sparse vector that stays inside the JVM. For a few entries
-    out of hundreds it is more than twice as fast as ``array_to_vector`` on a dense array.
+    out of hundreds it is more than twice as fast as ``array_to_vector`` on a dense array. An array of numbers
+    cast to text is JSON already, and the empty vector is parsed once for the whole query.
     """
-    fields = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        F.lit(size).alias("size"),
-        positions.alias("indices"),
-        values.alias("values"),
-    )
-    wrapper = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), wrapper)["vector"]
+    wrapper = StructType([StructField("v", VectorUDT())])
+
+    def parsed(indices: Column, numbers: Column) -> Column:
+        head = F.lit(f'{{"v":{{"type":{_SPARSE},"size":{size},"indices":')
+        return F.from_json(F.concat(head, indices, F.lit(',"values":'), numbers, F.lit("}}")), wrapper)["v"]
+
+    empty = parsed(F.lit("[]"), F.lit("[]"))
+    return F.when(F.size(positions) == 0, empty).otherwise(parsed(positions.cast("string"), values.cast("string")))
 
 
 def size_metadata(size: int) -> dict:

@@ -1,7 +1,11 @@
 """What the plans must look like to hold up on very large inputs."""
 
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
+from loglantern.functions.arrays import index_range
+from loglantern.functions.vectors import sparse_vector
 from loglantern.operators import profiling
 from loglantern.plans.catalog import QUERIES
 
@@ -92,3 +96,11 @@ def test_only_ids_enter_the_window_over_fatal_lines(final_plan, monkeypatch):
     monkeypatch.setattr(profiling, "with_history", spy)
     assert "Exchange hashpartitioning" not in final_plan("fatal_line_context")
     assert {kind for _, kind in windowed} == {"bigint"}
+
+
+def test_sparse_vectors_keep_every_digit_without_a_json_writer(spark, capsys):
+    values, count = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, 2e23], F.col("id").cast("int")
+    vectors = spark.range(6).select(sparse_vector(9, index_range(count), F.slice(F.lit(values), 1, count)).alias("v"))
+    assert [row.v for row in vectors.collect()] == [SparseVector(9, range(n), values[:n]) for n in range(6)]
+    vectors.explain()
+    assert "StructsToJson" not in capsys.readouterr().out
